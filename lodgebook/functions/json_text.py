@@ -20,7 +20,7 @@ def _followed_by_end_mark(text: Column) -> Column:
 def is_json_object(text: Column) -> Column:
     """Whether `text` is exactly one well-formed JSON object; false for null."""
     marks = F.from_json(_followed_by_end_mark(text), f"array<struct<`{_END_MARK}` boolean>>", STRICT_JSON)
-    return marks[_END_MARK].eqNullSafe(F.expr("array(NULL, true)"))
+    return marks.eqNullSafe(F.expr("array(struct(boolean(NULL)), struct(true))"))
 
 
 def is_json_array(text: Column) -> Column:

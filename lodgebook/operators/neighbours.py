@@ -31,7 +31,7 @@ def nearest_by_shared_owners(holdings: DataFrame, item: str, owner: str, k: int)
     met = lookup(linked, stand_ins, "owner").where("item != partner").groupBy("item", "partner").count()
     # A candidate's count still lacks the shared owners for which it is no stand-in.
     passed_over = linked.withColumnRenamed("item", "partner").join(stand_ins, ["owner", "partner"], "anti")
-    unmet = lookup(met, passed_over, "partner").join(edges, ["item", "owner"], "semi")
+    unmet = lookup(lookup(met, passed_over, "partner"), edges, ["item", "owner"], "semi")
     votes = met.unionByName(unmet.select("item", "partner", F.lit(1).alias("count")))
     shared = votes.groupBy("item", "partner").agg(F.sum("count").alias("shared"))
     nearest = top_n(shared, k, [F.desc("shared"), "partner"], "rank", ["item"])

@@ -10,7 +10,7 @@ Every folder is overwritten, so a repeated or restarted export leaves no stale o
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgebook.functions.dates import check_out
@@ -55,6 +55,10 @@ def relational_tables(registrations: DataFrame, rooms: DataFrame) -> dict[str, D
     return {"clients": clients_rows(registrations), "rooms": rooms_rows(rooms), "stayed": stayed_rows(registrations, rooms)}
 
 
+def _stay_order() -> list[Column | str]:
+    return [F.asc_nulls_last("client_id"), "seq"]
+
+
 def _checked_columns(name: str, rows: DataFrame) -> list[str]:
     return [column for column in EXPORT_SCHEMAS[name] if column in rows.columns]
 
@@ -86,7 +90,7 @@ def exportable(name: str, rows: DataFrame) -> DataFrame:
     if name == "clients":
         complete = complete.withColumns({"card": F.to_json(as_written(F.col("card"), CARD)), "services": F.to_json("services")})
     elif name == "stayed":
-        complete = numbered(complete.drop("doc_key"), ["client_id", "seq"], "id")
+        complete = numbered(complete.drop("doc_key"), _stay_order(), "id")
     return complete.select(*EXPORT_SCHEMAS[name])
 
 
@@ -146,6 +150,12 @@ def run_rooms_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_back(spark, base_path, "rooms").selectExpr("id", "description", "int(price_per_day)")
 
 
+def run_stays_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stay with its check-in, check-out and a gapless id, before rows with nulls are set aside."""
+    stays = numbered(stayed_rows(*read_collections(spark, data_dir)), _stay_order(), "id")
+    return stays.select(*EXPORT_SCHEMAS["stayed"], "doc_key")
+
+
 def run_not_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls in each column of the three tables before an export."""
     return not_null_check(relational_tables(*read_collections(spark, data_dir)))

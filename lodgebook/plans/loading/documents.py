@@ -1,4 +1,4 @@
-"""Looking into collections and catalogs, and writing a collection back out as envelopes."""
+"""Looking into deliveries, collections and catalogs, and writing a collection back out as envelopes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +7,8 @@ from lodgebook.operators.ranking import top_n
 from lodgebook.schemas import CARD_FIELDS, GUEST, ROOM, DocumentKind
 from lodgebook.scratch import scratch_folder
 from lodgebook.sources.catalogs import catalog_entries
-from lodgebook.sources.envelopes import write_envelopes
+from lodgebook.sources.deliveries import guest_deliveries, room_deliveries
+from lodgebook.sources.envelopes import parse_envelopes, valid_envelopes, write_envelopes
 from lodgebook.sources.tables import read_collections, read_spread, read_table
 
 PREVIEW_SIZE = 30
@@ -31,6 +32,19 @@ def run_bounded_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview(registrations, GUEST).unionByName(preview(rooms, ROOM))
 
 
+def run_json_documents_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid envelope of the room files, superseded ones included, with its place in its file."""
+    envelopes = valid_envelopes(parse_envelopes(room_deliveries(spark, data_dir), ROOM))
+    return envelopes.withColumnRenamed("source_id", "file_id")
+
+
+def run_mapping_coerce(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid delivery of the guest feed as one flat row with the declared types, before any is replaced."""
+    envelopes = valid_envelopes(parse_envelopes(guest_deliveries(spark, data_dir), GUEST))
+    flat = ["card.*" if column == "card" else column for column in GUEST.columns]
+    return envelopes.selectExpr("source_id AS seq", "sent_at", "doc_key", *flat)
+
+
 def run_json_catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories of each room catalog, in the order of its file."""
     return catalog_entries(read_table(spark, data_dir, "room_catalogs")).drop("is_text")

@@ -45,6 +45,11 @@ def russian_word_counts(registrations: DataFrame, rooms: DataFrame, *per: str) -
     return used.groupBy(*per, "word").agg(F.count("*").alias("occurrences"))
 
 
+def text_stopwords(registrations: DataFrame, rooms: DataFrame) -> DataFrame:
+    """What analysis removes: per field, each stop word that occurs in it and how often."""
+    return russian_word_counts(registrations, rooms, "field_name").where(is_stop_word("word"))
+
+
 def text_stems(registrations: DataFrame, rooms: DataFrame) -> DataFrame:
     """The vocabulary: each word form with its stem, its frequency and the number of forms sharing the stem."""
     vocabulary = russian_word_counts(registrations, rooms).where(~is_stop_word("word"))
@@ -83,6 +88,11 @@ def run_text_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_tokens(read_spread(spark, data_dir, "rooms"))
 
 
+def run_text_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stop words that analysis removes from each text field, with their frequencies."""
+    return text_stopwords(*read_for_analysis(spark, data_dir))
+
+
 def run_text_stems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vocabulary of all Russian text fields with stems and frequencies."""
     return text_stems(*read_for_analysis(spark, data_dir))

@@ -4,11 +4,12 @@ A room id may have several documents; the first one written is *the room*. A reg
 its room exists, and a *booking* if it holds at least one night. Resubmitted registrations count again.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgebook.functions.dates import check_out
 from lodgebook.operators.joins import lookup
+from lodgebook.sources.tables import read_collections
 
 
 def current_rooms(rooms: DataFrame, *columns: str) -> DataFrame:
@@ -54,3 +55,14 @@ def bookings(registrations: DataFrame, *required: str) -> DataFrame:
 def with_arrival_year(registrations: DataFrame) -> DataFrame:
     """The registrations that have an arrival date, with its calendar `year`."""
     return registrations.where("arrival_date IS NOT NULL").withColumn("year", F.year("arrival_date"))
+
+
+def client_room_lookup(registrations: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Each stay with the key and price of the room document that counts for it."""
+    chosen = current_rooms(rooms.withColumnRenamed("doc_key", "room_key"), "room_key", "price_per_day")
+    return lookup(registrations.select("doc_key", "client_id", "room_id"), chosen, "room_id")
+
+
+def run_client_room_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which room document each registration resolves to; those for unknown rooms drop out."""
+    return client_room_lookup(*read_collections(spark, data_dir))
