@@ -42,7 +42,9 @@ def _bridge(punctuation: str, following: str) -> str:
     return f"{punctuation}{_ATTACHED}*+(?={following})"
 
 
-_HEBREW_QUOTE = f"""(?<={_HEBREW})(?:'|"(?={_HEBREW}))"""
+_AFTER_HEBREW = f"(?<={_HEBREW}{_ATTACHED}{{0,9}})"
+_HEBREW_QUOTE = '(?=")' + _AFTER_HEBREW + _bridge('"', _HEBREW)
+_HEBREW_APOSTROPHE = f"(?='){_AFTER_HEBREW}'{_ATTACHED}*+"
 _LETTERS = f"{_stretch(_LETTER)}(?:{_bridge(_BETWEEN_LETTERS, _LETTER)}|{_HEBREW_QUOTE})?+"
 _DIGITS = f"{_stretch(_DIGIT)}(?:{_bridge(_BETWEEN_DIGITS, _DIGIT)})?+"
 _CORE = f"(?:(?:{_LETTERS}|{_DIGITS})++|{_stretch(_KATAKANA)})"
@@ -52,7 +54,7 @@ _SINGLE = rf"\p{{L}}{_ATTACHED}*+"
 # Two short cuts spare ordinary text the general rules: plain letters or digits before a space are a
 # word at once, and the spaces and punctuation behind a word are passed over with it.
 _PLAIN = r"(?:[а-ё]++|[0-9]++)(?= |[.,] |\z)"
-_WORD = f"({_PLAIN}|{_JOINED}|{_SINGLE})[ -/]*+"
+_WORD = f"({_PLAIN}|{_JOINED}(?:{_HEBREW_APOSTROPHE})?+|{_SINGLE})[ -/]*+"
 
 
 def words(text: Column | str) -> Column:

@@ -65,7 +65,7 @@ def over_earlier_rows(
     local = materialize(sliced.withColumns({**partial, "_is_last": F.lead(F.lit(False), 1, True).over(in_slice)}))
 
     carried = F.broadcast(_carried_into_slices(local, columns))
-    completed = {name: running.combine(F.col(f"_{name}"), F.col(name)) for name, running in columns.items()}
+    completed = {name: running.combine(F.col(f"_carried_{name}"), F.col(name)) for name, running in columns.items()}
     return local.join(carried, ["_slice", "_group"], "left").withColumns(completed).select(*rows.columns, *columns)
 
 
@@ -80,7 +80,7 @@ def _carried_into_slices(local: DataFrame, columns: dict[str, Running]) -> DataF
     )
     along_group = Window.partitionBy("end._group").orderBy("_slice", "is_tail")
     gathered = [
-        running.aggregate(F.expr(f"IF(is_tail = 1, end.{name}, NULL)")).over(along_group).alias(f"_{name}")
+        running.aggregate(F.expr(f"IF(is_tail = 1, end.{name}, NULL)")).over(along_group).alias(f"_carried_{name}")
         for name, running in columns.items()
     ]
     return ends.select("_slice", "end._group", "is_tail", *gathered).where("is_tail = 0").drop("is_tail")

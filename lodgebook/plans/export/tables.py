@@ -101,13 +101,13 @@ def export_table(name: str, rows: DataFrame, base_path: str, single_file: bool =
     """
     ready = with_headings(exportable(name, rows), name)
     incomplete = rows.where(f"NOT ({_is_complete(name, rows)})")
-    writes = [
-        partial(write_csv, ready, f"{base_path}/{name}", single_file),
-        partial(incomplete.write.parquet, f"{base_path}/quarantine/{name}", mode="overwrite"),
-    ]
+    run_together(
+        rows.sparkSession,
+        lambda: write_csv(ready, f"{base_path}/{name}", single_file),
+        lambda: incomplete.write.parquet(f"{base_path}/quarantine/{name}", mode="overwrite"),
+    )
     if single_copy:
-        writes.append(partial(write_csv, ready, f"{base_path}/single/{name}", single_file=True))
-    run_together(rows.sparkSession, *writes)
+        write_csv(ready, f"{base_path}/single/{name}", single_file=True)
 
 
 def export_tables(

@@ -32,14 +32,19 @@ def monthly_guest_sketches(registrations: DataFrame) -> DataFrame:
 
 
 def approx_distinct_guests(monthly: DataFrame) -> DataFrame:
-    """Estimated distinct guests of each month, each year and 'all', from the monthly sketches alone."""
+    """Estimated distinct guests of each month, each year and 'all', from the monthly sketches alone.
+
+    A sketch that was never merged estimates from the order in which it saw its values. Merging it with itself
+    makes the estimate depend on the set of guests alone.
+    """
+    merged = F.hll_union_agg("sketch")
     periods = "explode(array(date_format(month, 'yyyy-MM'), date_format(month, 'yyyy'), 'all')) AS period"
     return (
         monthly.selectExpr("*", periods)
         .groupBy("period")
         .agg(
             F.sum("registration_count").alias("registration_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("guests"),
+            F.hll_sketch_estimate(F.hll_union(merged, merged)).alias("guests"),
         )
     )
 
