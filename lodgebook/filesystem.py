@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# A glob for every name other than those of Spark's part files, markers and hidden files.
+_NOT_SPARK_OUTPUT = "{[^p_.]*,p,p[^a]*,pa,pa[^r]*,par,par[^t]*,part,part[^-]*}"
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -21,6 +24,15 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
+def checked_output(spark: SparkSession, folder: str) -> str:
+    """`folder`, once it is certain that overwriting it can replace nothing but an earlier job's output."""
+    foreign = matching(spark, folder, _NOT_SPARK_OUTPUT)
+    system, location = _resolve(spark, folder)
+    if foreign or system.isFile(location):
+        raise FileExistsError(f"Refusing to overwrite {folder}, which Spark did not write: {foreign[:3]}")
+    return folder
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _resolve(spark, path)
     system.mkdirs(location)

@@ -18,6 +18,11 @@ def split_records(file_text: Column | str) -> Column:
     return F.regexp_extract_all(file_text, F.lit(_RECORD), 0)
 
 
+def first_record(file_text: Column | str) -> Column:
+    """A file's header line; empty if it has no record at all."""
+    return F.regexp_extract(file_text, _RECORD, 0)
+
+
 def split_fields(record: Column | str) -> Column:
     """The unquoted fields of one record, as an array."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)

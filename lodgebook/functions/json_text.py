@@ -36,16 +36,19 @@ def array_items(text: Column) -> Column:
 
 
 def is_json_string(value: Column) -> Column:
-    """Whether a variant holds a string."""
-    return F.schema_of_variant(value) == "STRING"
+    """Whether a variant holds a string; false for null."""
+    return F.schema_of_variant(value).eqNullSafe("STRING")
 
 
-def whole_number(value: Column, sql_type: str) -> Column:
-    """A variant's number, or plain decimal string, without its fraction; null otherwise or out of range."""
-    text = value.cast("string")
-    return F.when(text.rlike(_PLAIN_NUMBER), F.substring_index(text, ".", 1).try_cast(sql_type)).when(
-        ~is_json_string(value), text.try_cast("double").try_cast(sql_type)
-    )
+def whole_number(text: Column, sql_type: str, document: Column, path: str) -> Column:
+    """A JSON number, or plain decimal string, without its fraction; null otherwise or out of range.
+
+    Read as text, a number with an exponent looks like a string that spells one. Only such rare values are looked
+    up again, at their `path` in the `document`.
+    """
+    was_number = ~is_json_string(F.try_variant_get(F.try_parse_json(document), path, "variant"))
+    plain = F.when(text.rlike(_PLAIN_NUMBER), F.substring_index(text, ".", 1).try_cast(sql_type))
+    return plain.when(text.contains("E") & was_number, text.try_cast("double").try_cast(sql_type))
 
 
 def wire_type(fields: tuple[Field, ...]) -> str:
@@ -54,21 +57,21 @@ def wire_type(fields: tuple[Field, ...]) -> str:
     def loose(field: Field) -> str:
         if field.members:
             return wire_type(field.members)
-        return "string" if field.type in ("string", "date") else "variant"
+        return "variant" if field.type == "array<string>" else "string"
 
     return f"struct<{', '.join(f'`{field.name}` {loose(field)}' for field in fields)}>"
 
 
-def coerce(value: Column, field: Field) -> Column:
-    """A value parsed with `wire_type`, as the field's declared type; null where it is malformed."""
+def coerce(value: Column, field: Field, document: Column, path: str) -> Column:
+    """The value at `path` in a document parsed with `wire_type`, as its declared type; null where it is malformed."""
     if field.members:
-        members = [coerce(value[member.name], member).alias(member.column) for member in field.members]
+        members = (coerce(value[m.name], m, document, f"{path}['{m.name}']").alias(m.column) for m in field.members)
         return F.when(value.isNotNull(), F.struct(*members))
     if field.type == "date":
         return strict_date(value, field.layout)
     if field.type == "array<string>":
         return F.coalesce(value.try_cast(field.type), F.when(is_json_string(value), F.array(value.cast("string"))))
-    return value if field.type == "string" else whole_number(value, field.type)
+    return value if field.type == "string" else whole_number(value, field.type, document, path)
 
 
 def as_written(value: Column, field: Field) -> Column:

@@ -16,6 +16,14 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
+def across_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash rows over all shuffle partitions, ahead of costly per-row work.
+
+    Left to itself, adaptive execution sizes partitions by bytes, and would give a few tasks all the text to analyze.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def stack(*tables: DataFrame) -> DataFrame:
     """All rows of all tables, matched by column name; a column that a table lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

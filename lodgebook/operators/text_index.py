@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lodgebook.functions.relevance import idf
 from lodgebook.functions.russian import stem, without_stop_words
 from lodgebook.functions.words import words
-from lodgebook.operators.columns import compute_once
+from lodgebook.operators.columns import across_cores, compute_once
 from lodgebook.scratch import materialize
 
 # Positions skipped between two elements of a list, so that no phrase runs from one into the next.
@@ -76,7 +76,8 @@ def term_statistics(texts: DataFrame, fields: Sequence[TextField]) -> DataFrame:
 
     Equal texts are counted first and analyzed once, as most fields repeat a few values.
     """
-    analyzed = analyze(texts.groupBy("field_name", "texts").agg(F.count("*").alias("copies")), fields)
+    distinct = texts.groupBy("field_name", "texts").agg(F.count("*").alias("copies"))
+    analyzed = analyze(across_cores(distinct, "texts"), fields)
     # In a sorted list a term's first occurrence stands for its document, and the very first for the field's.
     ordered = compute_once(analyzed, sorted_terms=F.sort_array(F.array_compact("terms")))
     occurrences = ordered.selectExpr(

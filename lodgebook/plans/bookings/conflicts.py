@@ -19,12 +19,14 @@ _ROOM_PERIOD = ["room_id", *PERIOD]
 _CLAIM = ["client_id", *_ROOM_PERIOD]
 
 
-def room_claims(registrations: DataFrame) -> DataFrame:
+def _room_bookings(registrations: DataFrame) -> DataFrame:
+    return bookings(registrations, "client_id", "room_id").select("doc_key", "seq", *_CLAIM)
+
+
+def _claims(booked: DataFrame, *carry: str) -> DataFrame:
     """One row per guest, room and period: its number of `bookings` and the `first` of them to be written."""
-    return (
-        bookings(registrations, "client_id", "room_id")
-        .groupBy(*_CLAIM)
-        .agg(F.count("*").alias("bookings"), F.expr("min(struct(seq, doc_key, client_id)) AS first"))
+    return booked.groupBy(*_CLAIM, *carry).agg(
+        F.count("*").alias("bookings"), F.expr("min(struct(seq, doc_key, client_id)) AS first")
     )
 
 
@@ -34,32 +36,29 @@ def booking_conflicts(registrations: DataFrame) -> DataFrame:
     `conflicts` counts those rivals, `same_period` the ones with equal dates, and `first_rival` names the
     one written first. A count is everything overlapping in the room, less the guest's own bookings.
     """
-    claims = materialize(room_claims(registrations))
-    periods = claims.groupBy(*_ROOM_PERIOD).agg(F.sum("bookings").alias("period_bookings"))
-    contested = materialize(with_overlaps(periods, ["room_id"], "period_bookings").where("overlapping > 1"))
-    claims = lookup(claims, contested.select(*_ROOM_PERIOD), _ROOM_PERIOD, "semi")
-
-    own = with_overlaps(claims.drop("first"), ["room_id", "client_id"], "bookings")
-    in_room = contested.join(_earliest_rivals(claims, contested), _ROOM_PERIOD)
-    verdicts = lookup(own.selectExpr(*_CLAIM, "bookings", "overlapping AS own_overlapping"), in_room, _ROOM_PERIOD)
-    conflicted = verdicts.selectExpr(
+    booked = _room_bookings(registrations)
+    periods = booked.groupBy(*_ROOM_PERIOD).agg(F.count("*").alias("period_bookings"))
+    crowded = with_overlaps(periods, ["room_id"], "period_bookings").where("overlapping > 1")
+    contested = materialize(lookup(booked, crowded, _ROOM_PERIOD))
+
+    own = with_overlaps(_claims(contested).drop("first"), ["room_id", "client_id"], "bookings")
+    judged = lookup(contested, own.selectExpr(*_CLAIM, "bookings", "overlapping AS own_overlapping"), _CLAIM)
+    return lookup(judged.where("overlapping > own_overlapping"), _earliest_rivals(contested), _ROOM_PERIOD).selectExpr(
+        "doc_key",
         *_CLAIM,
         "overlapping - own_overlapping AS conflicts",
         "period_bookings - bookings AS same_period",
         "IF(earliest.client_id != client_id, earliest, runner_up).doc_key AS first_rival",
-    ).where("conflicts > 0")
-    listed = bookings(registrations).select("doc_key", *_CLAIM)
-    return lookup(listed, conflicted, _CLAIM)
+    )
 
 
-def _earliest_rivals(claims: DataFrame, periods: DataFrame) -> DataFrame:
+def _earliest_rivals(contested: DataFrame) -> DataFrame:
     """Per period, the `earliest` booking that overlaps it and the `runner_up`: the earliest of another guest.
 
     Whoever asks, one of the two is their first rival. The two are found for each calendar segment, from the
     two earliest claims of the periods covering it, and then for each period from its segments.
     """
-    segments = periods.selectExpr(*_ROOM_PERIOD, "first_segment", "last_segment")
-    leading = top_n(claims, 2, ["first"], "place", _ROOM_PERIOD).join(segments, _ROOM_PERIOD)
+    leading = top_n(_claims(contested, "first_segment", "last_segment"), 2, ["first"], "place", _ROOM_PERIOD)
     covering = leading.selectExpr(*_ROOM_PERIOD, "first", "explode(sequence(first_segment, last_segment)) AS segment")
 
     in_segment = Window.partitionBy("room_id", "segment")
@@ -79,7 +78,8 @@ def _earliest_rivals(claims: DataFrame, periods: DataFrame) -> DataFrame:
 
 def same_period_bookings(registrations: DataFrame) -> DataFrame:
     """Rooms given to several guests for exactly the same period, with those guests and the first of them."""
-    shared = room_claims(registrations).groupBy(*_ROOM_PERIOD).agg(
+    claims = _claims(_room_bookings(registrations))
+    shared = claims.groupBy(*_ROOM_PERIOD).agg(
         F.sort_array(F.collect_list("client_id")).alias("client_ids"),
         F.sum("bookings").alias("bookings"),
         F.min_by("client_id", "first.seq").alias("holder_id"),
@@ -91,8 +91,8 @@ def same_period_bookings(registrations: DataFrame) -> DataFrame:
 
 
 def monthly_claims(registrations: DataFrame) -> DataFrame:
-    """`room_claims` cut at month ends, so that a room's month can be judged without its other months."""
-    return split_by_month(room_claims(registrations))
+    """Each guest's claims to rooms, cut at month ends so that a room's month can be judged on its own."""
+    return split_by_month(_claims(_room_bookings(registrations)))
 
 
 def double_booked_nights(claims: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def restore_clients(export: CsvExport, path: str) -> VersionedTable:
     text = F.col("card")
     parsed = compute_once(clients, sent=F.when(is_json_object(text), F.from_json(text, wire_type(CARD.members), STRICT_JSON)))
     documents = parsed.withColumns(
-        {"client_id": F.col("id"), "card": coerce(F.col("sent"), CARD), "services": array_items(F.col("services"))}
+        {"client_id": F.col("id"), "card": coerce(F.col("sent"), CARD, text, "$"), "services": array_items(F.col("services"))}
     )
     table = VersionedTable(clients.sparkSession, path, _RESTORED_SCHEMA)
     table.replace(documents)

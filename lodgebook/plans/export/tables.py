@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgebook import filesystem
 from lodgebook.functions.dates import check_out
 from lodgebook.functions.json_text import as_written
 from lodgebook.operators.columns import stack
@@ -101,10 +102,11 @@ def export_table(name: str, rows: DataFrame, base_path: str, single_file: bool =
     """
     ready = with_headings(exportable(name, rows), name)
     incomplete = rows.where(f"NOT ({_is_complete(name, rows)})")
+    quarantine = filesystem.checked_output(rows.sparkSession, f"{base_path}/quarantine/{name}")
     run_together(
         rows.sparkSession,
         lambda: write_csv(ready, f"{base_path}/{name}", single_file),
-        lambda: incomplete.write.parquet(f"{base_path}/quarantine/{name}", mode="overwrite"),
+        lambda: incomplete.write.parquet(quarantine, mode="overwrite"),
     )
     if single_copy:
         write_csv(ready, f"{base_path}/single/{name}", single_file=True)

@@ -17,9 +17,9 @@ class Evaluated:
     quality: DataFrame
 
     def report(self, base_path: str) -> DataFrame:
-        """Log the quality, write it as JSON to `<base_path>/quality`, and return the output."""
+        """Log the quality, write it as JSON to the new folder `<base_path>/quality`, and return the output."""
         path = f"{base_path}/quality"
-        self.quality.write.json(path, mode="overwrite")
+        self.quality.write.json(path)
         figures = self.quality.sparkSession.read.schema(self.quality.schema).json(path).first()
         logger.info("%s over %d cases: model %s, baseline %s", *figures)
         return self.output

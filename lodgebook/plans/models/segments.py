@@ -61,10 +61,10 @@ def segment_profiles(shares: DataFrame, segmented: DataFrame) -> DataFrame:
 
 
 def segment_guests(registrations: DataFrame, base_path: str) -> DataFrame:
-    """Segment the guests and write the segments' sizes and mean profiles to `<base_path>/profiles`."""
+    """Segment the guests and write the segments' sizes and mean profiles to the new folder `<base_path>/profiles`."""
     shares = service_shares(registrations)
     segmented = guest_segments(shares)
-    segment_profiles(shares, segmented).write.parquet(f"{base_path}/profiles", mode="overwrite")
+    segment_profiles(shares, segmented).write.parquet(f"{base_path}/profiles")
     return segmented
 
 

@@ -13,9 +13,10 @@ from lodgebook.sources.versioned import VersionedTable
 # 2**14 HyperLogLog registers: a standard error of 0.8% in at most 16 KiB.
 _REGISTER_BITS = 14
 # A quantile's rank is off by at most the number of rows divided by this.
-_RANK_ACCURACY = 10_000
+_RANK_ACCURACY = 5_000
 # A frequent-items sketch fills 3/4 of its slots and miscounts by at most 3.5 / slots of all rows.
 _COUNTER_SLOTS = 2**16
+_MERGE_GROUPS = 256
 
 
 def guest_sketches(spark: SparkSession, path: str) -> VersionedTable:
@@ -69,11 +70,14 @@ def approx_busy_rooms(registrations: DataFrame, size: int = BUSIEST_ROOMS, slots
     """
     booked = with_arrival_year(registrations).where("room_id IS NOT NULL").select("year", "room_id")
     tracked = slots * 3 // 4
+    # Merging in two steps keeps the sketches of all input splits from meeting in one task per year.
+    merged_groups = booked.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("year", "group")
+    sketches = merged_groups.agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(room_id, {tracked}) AS sketch"))
     years = materialize(
-        booked.groupBy("year").agg(
-            F.count("*").alias("year_count"),
-            F.expr(f"IF(count(*) <= {tracked}, 0, bigint(3.5 * count(*) / {slots})) AS count_error"),
-            F.expr(f"approx_top_k(room_id, {size}, {tracked}) AS top"),
+        sketches.groupBy("year").agg(
+            F.sum("rows").alias("year_count"),
+            F.expr(f"IF(sum(rows) <= {tracked}, 0, bigint(3.5 * sum(rows) / {slots})) AS count_error"),
+            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {size}) AS top"),
         )
     )
     conclusive = F.expr(f"size(top) = {size} OR year_count <= {tracked}")

@@ -7,7 +7,7 @@ from lodgebook.plans.reports.arrivals import year_buckets
 from lodgebook.plans.reports.spending import leaderboard, spend_totals
 from lodgebook.plans.search.luxury import with_luxury_flag
 from lodgebook.plans.stays import priced_stays
-from lodgebook.sources.tables import read_collections
+from lodgebook.sources.tables import read_collections, spread
 
 
 def answer_standard_questions(registrations: DataFrame, rooms: DataFrame) -> DataFrame:
@@ -33,4 +33,5 @@ def answer_standard_questions(registrations: DataFrame, rooms: DataFrame) -> Dat
 
 def run_answer_standard_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals by year and room, the number of luxury rooms and the top spender, in one run."""
-    return answer_standard_questions(*read_collections(spark, data_dir))
+    registrations, rooms = read_collections(spark, data_dir)
+    return answer_standard_questions(registrations, spread(rooms))

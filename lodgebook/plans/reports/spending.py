@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgebook.operators.ranking import last_per_key, top_n
+from lodgebook.operators.joins import lookup
+from lodgebook.operators.ranking import top_n
 from lodgebook.operators.running import over_earlier_rows, running_count, running_sum
-from lodgebook.plans.stays import priced_stays, with_arrival_year
+from lodgebook.plans.stays import priced_stays, room_ids, with_arrival_year
 from lodgebook.sources.tables import read_collections
 
 LEADERBOARD_SIZE = 10
@@ -33,10 +34,8 @@ def top_spender(registrations: DataFrame, rooms: DataFrame) -> DataFrame:
     The totals are computed from three narrow columns; cards are fetched for the one winner only.
     """
     winner = leaderboard(spend_totals(priced_stays(registrations, rooms)), 1).select("client_id", "total_cost")
-    own = registrations.join(F.broadcast(winner), "client_id")
-    latest_per_room = last_per_key(own.select(*winner.columns, "room_id", "seq", "arrival_date", "card"), ["room_id"], ["seq"])
-    known = latest_per_room.join(rooms.select("room_id").distinct(), "room_id")
-    return known.orderBy(F.desc("seq")).limit(1).select("client_id", "total_cost", "arrival_date", "card.*")
+    own = lookup(registrations.join(F.broadcast(winner), "client_id"), room_ids(rooms), "room_id")
+    return own.orderBy(F.desc("seq")).limit(1).select("client_id", "total_cost", "arrival_date", "card.*")
 
 
 def client_spend(registrations: DataFrame, rooms: DataFrame) -> DataFrame:

@@ -3,35 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgebook.operators.columns import across_cores
 from lodgebook.operators.joins import lookup
 from lodgebook.operators.ranking import top_n
 from lodgebook.operators.text_index import with_terms
 from lodgebook.sources.catalogs import catalog_entries
-from lodgebook.sources.tables import read_spread, read_table
+from lodgebook.sources.tables import read_table
 
 
 def _distinct_terms(texts: DataFrame, key: list[str], size: str) -> DataFrame:
+    """One row per text and distinct term, or a null term if it has none."""
     sets = with_terms(texts, "description").select(*key, F.array_distinct("terms").alias("terms"))
-    return sets.withColumn(size, F.size("terms")).select(*key, size, F.explode("terms").alias("term"))
+    return sets.withColumn(size, F.size("terms")).select(*key, size, F.explode_outer("terms").alias("term"))
 
 
 def room_category_recovery(rooms: DataFrame, catalogs: DataFrame) -> DataFrame:
     """For each room document, the catalog entry whose terms are most like its own by Jaccard similarity.
 
-    Ties go to the newest catalog, then the first category. Rooms meet entries through shared terms, and a
-    room's terms lie in one task, so its counts are complete before they are shuffled.
+    Ties go to the newest catalog, then the first category. Rooms meet entries only through shared terms. They are
+    partitioned by key beforehand, so with a catalog small enough to broadcast no comparison is ever shuffled.
     """
-    entries = _distinct_terms(catalog_entries(catalogs).where("is_text"), ["catalog_id", "category"], "entry_terms")
-    shared = lookup(_distinct_terms(rooms, ["doc_key"], "room_terms"), entries, "term")
-    compared = shared.groupBy("doc_key", "room_terms", "catalog_id", "category", "entry_terms").agg(
-        F.expr("count(*) / (room_terms + entry_terms - count(*)) AS similarity")
+    room, entry = ["doc_key", "room_id"], ["category", "catalog_id"]
+    entries = _distinct_terms(catalog_entries(catalogs).where("is_text"), entry, "entry_terms")
+    shared = lookup(_distinct_terms(across_cores(rooms, "doc_key"), room, "room_terms"), entries, "term", "left")
+    compared = shared.groupBy(*room, "room_terms", *entry, "entry_terms").agg(
+        F.expr("coalesce(count(*) / (room_terms + entry_terms - count(*)), 0) AS similarity")
     )
     closest = top_n(compared, 1, [F.desc("similarity"), F.desc("catalog_id"), "category"], "rank", ["doc_key"])
-    return rooms.join(closest, "doc_key", "left").select(
-        "doc_key", "room_id", "category", "catalog_id", F.zeroifnull("similarity").alias("similarity")
-    )
+    return closest.select(*room, *entry, "similarity")
 
 
 def run_room_category_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each room's category, from the catalog text closest to its description."""
-    return room_category_recovery(read_spread(spark, data_dir, "rooms"), read_table(spark, data_dir, "room_catalogs"))
+    return room_category_recovery(read_table(spark, data_dir, "rooms"), read_table(spark, data_dir, "room_catalogs"))

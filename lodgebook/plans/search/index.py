@@ -10,7 +10,7 @@ from lodgebook.functions.words import words
 from lodgebook.operators.text_index import TextField, analyze, analyze_fields, field_texts, postings, term_statistics
 from lodgebook.schemas import CARD_FIELDS
 from lodgebook.scratch import scratch_folder
-from lodgebook.sources.tables import read_spread
+from lodgebook.sources.tables import read_collections, read_spread
 from lodgebook.sources.versioned import VersionedTable
 
 ROOM_TEXTS = (TextField("description"),)
@@ -107,4 +107,4 @@ def run_text_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per text field and term, the statistics that relevance scoring needs."""
-    return term_statistics(collection_texts(*read_for_analysis(spark, data_dir)), ALL_TEXTS)
+    return term_statistics(collection_texts(*read_collections(spark, data_dir)), ALL_TEXTS)

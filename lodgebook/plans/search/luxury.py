@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lodgebook.operators.phrase_scan import best_hits, with_phrase_flag
 from lodgebook.plans.search.saved_searches import BEST_HITS
 from lodgebook.plans.stays import current_rooms, priced_stays, with_arrival_year
-from lodgebook.sources.tables import read_collections, read_spread
+from lodgebook.sources.tables import read_collections, read_spread, spread
 
 # The words by which a luxury suite is recognized.
 LUXURY_PHRASE = "Мы рады предложить"
@@ -56,9 +56,11 @@ def run_luxury_room_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_luxury_revenue_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly use and revenue of luxury rooms against all others."""
-    return luxury_revenue_by_year(*read_collections(spark, data_dir))
+    registrations, rooms = read_collections(spark, data_dir)
+    return luxury_revenue_by_year(registrations, spread(rooms))
 
 
 def run_available_luxury_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The luxury rooms free for the first week of July 2024."""
-    return available_luxury_rooms(*read_collections(spark, data_dir), arrival=datetime.date(2024, 7, 1), nights=7)
+    registrations, rooms = read_collections(spark, data_dir)
+    return available_luxury_rooms(registrations, spread(rooms), arrival=datetime.date(2024, 7, 1), nights=7)

@@ -37,5 +37,5 @@ def catalog_entries(catalogs: DataFrame) -> DataFrame:
         "pos",
         "entry.category",
         value.cast("string").alias("description"),
-        F.coalesce(is_json_string(value), F.lit(False)).alias("is_text"),
+        is_json_string(value).alias("is_text"),
     )

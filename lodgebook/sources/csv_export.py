@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgebook.functions.csv_text import split_fields, split_records, typed_value
+from lodgebook.functions.csv_text import first_record, split_fields, split_records, typed_value
 from lodgebook.operators.columns import compute_once
 from lodgebook.schemas import GUEST_FIELDS, ROOM_FIELDS
 from lodgebook import filesystem
@@ -55,9 +55,10 @@ def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
 
     With `single_file`, one task writes all rows; the work before the write stays parallel.
     """
+    target = filesystem.checked_output(rows.sparkSession, path)
     writer = rows.repartition(1).write if single_file else rows.write
     limit = 0 if single_file else _RECORDS_PER_FILE
-    writer.options(**_DIALECT, maxRecordsPerFile=limit).csv(path, mode="overwrite")
+    writer.options(**_DIALECT, maxRecordsPerFile=limit).csv(target, mode="overwrite")
 
 
 def profile_fields(records: DataFrame) -> DataFrame:
@@ -136,8 +137,7 @@ class CsvArchive(CsvExport):
 
     def headers(self) -> DataFrame:
         """Per folder, the `names` in the header of its first file that has one."""
-        filled = self.files.where(F.col("file_text").rlike(r"[^\n]"))
-        lines = filled.select("folder", "file_id", F.get(split_records("file_text"), 0).alias("line"))
+        lines = self.files.select("folder", "file_id", first_record("file_text").alias("line")).where("line != ''")
         return lines.groupBy("folder").agg(split_fields(F.min_by("line", "file_id")).alias("names"))
 
     def all_records(self) -> DataFrame:

@@ -5,11 +5,12 @@ An envelope is *sound* if it has a non-empty string `index`, a bigint `id` and a
 and undeclared ones, `body.id` among them, are ignored.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgebook import filesystem
 from lodgebook.functions.json_text import STRICT_JSON, as_written, coerce, is_json_string, whole_number, wire_type
 from lodgebook.operators.columns import compute_once
 from lodgebook.operators.ranking import last_per_key
@@ -26,15 +27,21 @@ def parse_envelopes(deliveries: DataFrame, kind: DocumentKind) -> DataFrame:
     'unreadable', 'unsound' or the column name of the first malformed field. Only rejects keep `raw`.
     """
     raw, index, body = F.col("raw"), F.col("envelope.index"), F.col("envelope.body")
-    schema = f"index variant, id variant, body {wire_type(kind.fields)}"
+    schema = f"index variant, id string, body {wire_type(kind.fields)}"
     checked = compute_once(deliveries, is_readable=F.col("readable"))
     parsed = compute_once(checked, envelope=F.when(F.col("is_readable"), F.from_json(raw, schema, STRICT_JSON)))
-    typed = compute_once(
+
+    def values(fields: Iterable[Field]) -> dict[str, Column]:
+        return {field.column: coerce(body[field.name], field, raw, f"$.body['{field.name}']") for field in fields}
+
+    # Typed in two steps, because the code generated for all fields at once is too long for the JVM to compile.
+    identified = compute_once(
         parsed,
         doc_key=F.when(is_json_string(index) & (index.cast("string") != ""), index.cast("string")),
-        **{kind.id_column: whole_number(F.col("envelope.id"), "bigint")},
-        **{field.column: coerce(body[field.name], field) for field in kind.fields},
+        **{kind.id_column: whole_number(F.col("envelope.id"), "bigint", raw, "$.id")},
+        **values(field for field in kind.fields if field.members),
     )
+    typed = compute_once(identified, **values(field for field in kind.fields if not field.members))
     unsound = F.expr(f"doc_key IS NULL OR {kind.id_column} IS NULL OR envelope.body IS NULL")
     reason = F.when(~F.col("is_readable"), "unreadable").when(unsound, "unsound")
     for column, malformed in _field_checks(kind.fields):
@@ -84,5 +91,6 @@ def write_envelopes(documents: DataFrame, kind: DocumentKind, path: str) -> Data
         F.col(kind.id_column).alias("id"),
         F.struct(*body).alias("body"),
     )
-    envelopes.write.json(path, mode="overwrite", ignoreNullFields=False)
-    return documents.sparkSession.read.schema(envelopes.schema).json(path, mode="FAILFAST")
+    spark = documents.sparkSession
+    envelopes.write.json(filesystem.checked_output(spark, path), mode="overwrite", ignoreNullFields=False)
+    return spark.read.schema(envelopes.schema).json(path, mode="FAILFAST")

@@ -44,12 +44,14 @@ def read_collections(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan with few splits over all cores, ahead of costly per-row work such as parsing.
+    """Deal a scan of a few small files over all cores, ahead of costly per-row work such as parsing.
 
-    A table large enough to keep the cluster busy by itself is returned as it is, without a shuffle.
+    Spark would cut such files into a split per core, but a Parquet row group goes whole to one of them. A table
+    with enough files or bytes to keep the cluster busy is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    is_small = scan.rdd.getNumPartitions() <= cores and 2 * len(scan.inputFiles()) <= cores
+    return scan.repartition(cores) if is_small else scan
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

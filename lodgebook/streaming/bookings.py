@@ -6,7 +6,6 @@ batch touches. A room or guest with a large share of all bookings is thus never
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from lodgebook.operators.joins import lookup
 from lodgebook.operators.periods import PERIOD, merged_spans
@@ -16,19 +15,18 @@ from lodgebook.scratch import scratch_folder
 from lodgebook.streaming.job import LiveJob
 from lodgebook.streaming.live_table import LiveTable, newest_per
 
-_BOOKING = ["client_id", "room_id", "arrival_date", "duration_days"]
+_BOOKING = ("client_id", "room_id", "arrival_date", "duration_days")
 
 
-def _touched_history(table: LiveTable, batch_id: int, rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Add a batch's rows to a table, and return all rows so far that have one of the batch's keys."""
-    touched = table.commit(batch_id, rows).select(*keys).distinct()
-    return table.read(batch_id, only=lambda history: lookup(history, touched, keys, "semi"))
+def _touched_by(written: DataFrame, history: DataFrame, keys: list[str]) -> DataFrame:
+    return lookup(history, written.select(*keys).distinct(), keys, "semi")
 
 
 class DoubleBookingAlerts(LiveJob):
     """Keeps one alert for each room and night that is promised to more than one guest."""
 
     source = "registrations"
+    columns = ("doc_key", "seq", *_BOOKING)
 
     def __init__(self, spark: SparkSession, base_path: str):
         super().__init__(spark, base_path)
@@ -38,12 +36,12 @@ class DoubleBookingAlerts(LiveJob):
         self.claims = LiveTable(spark, f"{base_path}/claims", claims)
         self.alerts = LiveTable(spark, f"{base_path}/alerts", alerts, newest_per("room_id", "night"))
 
-    def prepare(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.select("doc_key", "seq", *_BOOKING).writeStream
-
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        claims = _touched_history(self.claims, batch_id, monthly_claims(batch), ["room_id", "month"])
-        self.alerts.commit(batch_id, double_booked_nights(claims))
+        # Files sorted by month let the scan of earlier claims skip the months that this batch leaves alone.
+        written = self.claims.commit(batch_id, monthly_claims(batch).sortWithinPartitions("month"))
+        first, last = written.agg(F.min("month"), F.max("month")).first()
+        history = self.claims.read(batch_id).where(F.col("month").between(first, last))
+        self.alerts.commit(batch_id, double_booked_nights(_touched_by(written, history, ["room_id", "month"])))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -69,6 +67,7 @@ class GuestVisits(LiveJob):
     """Keeps every guest's unbroken visits current. A late booking can merge two of them."""
 
     source = "registrations"
+    columns = _BOOKING
 
     def __init__(self, spark: SparkSession, base_path: str):
         super().__init__(spark, base_path)
@@ -77,12 +76,10 @@ class GuestVisits(LiveJob):
         self.periods = LiveTable(spark, f"{base_path}/periods", periods)
         self.visits = LiveTable(spark, f"{base_path}/visits", visits, _newest_visits)
 
-    def prepare(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.select(*_BOOKING).writeStream
-
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        booked = bookings(batch, "client_id").groupBy("client_id", "room_id", *PERIOD).agg(F.count("*").alias("bookings"))
-        self.visits.commit(batch_id, guest_visits(_touched_history(self.periods, batch_id, booked, ["client_id"])))
+        booked = bookings(batch, "client_id").groupBy("client_id", "room_id", *PERIOD)
+        written = self.periods.commit(batch_id, booked.agg(F.count("*").alias("bookings")))
+        self.visits.commit(batch_id, guest_visits(_touched_by(written, self.periods.read(batch_id), ["client_id"])))
 
     def result(self) -> DataFrame:
         return self.visits.read()

@@ -1,5 +1,8 @@
 """Continuous jobs over the feed of guest envelopes, which may come late, twice or broken."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,45 +13,51 @@ from lodgebook.schemas import GUEST
 from lodgebook.scratch import scratch_folder
 from lodgebook.session import run_together
 from lodgebook.sources.deliveries import from_payloads
-from lodgebook.sources.envelopes import REJECTS_SCHEMA, SENDER_ORDER, latest_documents, parse_envelopes, rejected_envelopes
+from lodgebook.sources.envelopes import (
+    REJECTS_SCHEMA,
+    SENDER_ORDER,
+    latest_documents,
+    parse_envelopes,
+    rejected_envelopes,
+    valid_envelopes,
+)
 from lodgebook.sources.tables import spread
 from lodgebook.streaming.job import LiveJob, held
 from lodgebook.streaming.live_table import LiveTable, combined_per, newest_per
 
 
-def _first_deliveries(feed: DataFrame) -> DataFrame:
-    """The feed's envelopes, each parsed once however often and however late it is delivered again."""
-    return parse_envelopes(from_payloads(feed.dropDuplicates(["seq"])), GUEST)
+def _envelopes(feed: DataFrame) -> DataFrame:
+    return parse_envelopes(from_payloads(feed), GUEST)
 
 
 class GuestUpsert(LiveJob):
-    """Keeps the guest collection current: per key, the valid envelope with the highest seq, whenever it came."""
+    """Keeps the guest collection current: per key, the valid envelope with the highest seq, whenever it came.
+
+    Both of its merges ignore order and repeats, so a batch never has to look at the documents stored before it.
+    """
 
     source = "guest_feed"
 
     def __init__(self, spark: SparkSession, base_path: str):
         super().__init__(spark, base_path)
-        schema = f"doc_key string, seq bigint, {GUEST.ddl}, versions bigint"
-        self.guests = LiveTable(spark, f"{base_path}/guests", schema, newest_per("doc_key"))
+        version = "doc_key string, seq bigint"
+        self.guests = LiveTable(spark, f"{base_path}/guests", f"{version}, {GUEST.ddl}", newest_per("doc_key", by="seq"))
+        self.versions = LiveTable(spark, f"{base_path}/versions", version, lambda rows: rows.drop("batch_id").distinct())
         self.quarantine = LiveTable(spark, f"{base_path}/quarantine", REJECTS_SCHEMA)
 
-    def prepare(self, stream: DataFrame) -> DataStreamWriter:
-        envelopes = _first_deliveries(stream)
-        # An invalid envelope is a group of its own, so it reaches the sink without touching its key's document.
-        groups = envelopes.groupBy("doc_key", F.expr("IF(reason IS NULL, NULL, source_id) AS rejected"))
-        newest = groups.agg(F.max_by(F.struct(*envelopes.columns), "source_id").alias("newest"), F.count("*").alias("versions"))
-        return newest.select("newest.*", "versions").writeStream.outputMode("update")
-
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with held(batch):
+        with held(_envelopes(spread(batch)).withColumn("seq", F.col("source_id"))) as envelopes:
+            versions = valid_envelopes(envelopes).select("doc_key", "seq").distinct()
+            rejects = rejected_envelopes(envelopes, GUEST).join(self.quarantine.read(batch_id - 1), "source_id", "anti")
             run_together(
                 self.spark,
-                lambda: self.guests.commit(batch_id, batch.where("reason IS NULL").withColumnRenamed("source_id", "seq")),
-                lambda: self.quarantine.commit(batch_id, rejected_envelopes(batch, GUEST)),
+                lambda: self.guests.commit(batch_id, latest_documents(envelopes)),
+                lambda: self.versions.commit(batch_id, versions),
+                lambda: self.quarantine.commit(batch_id, rejects),
             )
 
     def result(self) -> DataFrame:
-        return self.guests.read()
+        return self.guests.read().join(self.versions.read().groupBy("doc_key").agg(F.count("*").alias("versions")), "doc_key")
 
 
 class LiveArrivals(LiveJob):
@@ -72,8 +81,8 @@ class LiveArrivals(LiveJob):
         )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        envelopes = parse_envelopes(from_payloads(spread(batch)), GUEST)
-        cells = envelopes.selectExpr("doc_key", *SENDER_ORDER, "reason", "struct(year(arrival_date) AS year, room_id) AS cell")
+        cell = "struct(year(arrival_date) AS year, room_id) AS cell"
+        cells = _envelopes(spread(batch)).selectExpr("doc_key", *SENDER_ORDER, "reason", cell)
         with held(latest_documents(cells).withColumnRenamed("source_id", "seq")) as incoming:
             known = self.documents.read(batch_id - 1, only=lambda rows: rows.join(incoming, "doc_key", "semi"))
             compared = incoming.join(known.selectExpr("doc_key", "seq AS known_seq", "cell AS left_cell"), "doc_key", "left")
@@ -88,6 +97,20 @@ class LiveArrivals(LiveJob):
         return counts.join(F.broadcast(one_per_year), "year")
 
 
+def _first_copies(stream: DataFrame, key: str) -> DataFrame:
+    """A stream without repeats, where rows with one key are copies.
+
+    Streaming deduplication has no map-side step, so one is put before it: a storm of redeliveries would
+    otherwise all go to a single task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema).dropDuplicates([key])
+
+
 class FeedHealth(LiveJob):
     """Keeps hourly figures on the feed: its deliveries, the repeats among them, and the verdict on the rest."""
 
@@ -100,8 +123,8 @@ class FeedHealth(LiveJob):
         self.hours = LiveTable(spark, f"{base_path}/hours", schema, newest_per("window_start"))
 
     def prepare(self, stream: DataFrame) -> DataStreamWriter:
-        verdicts = _first_deliveries(stream).selectExpr("sent_at", "coalesce(reason, 'accepted') AS verdict")
-        events = stack(stream.select("sent_at"), verdicts)
+        verdicts = _envelopes(stream).selectExpr("source_id", "sent_at", "coalesce(reason, 'accepted') AS verdict")
+        events = stack(stream.select("sent_at"), _first_copies(verdicts, "source_id"))
         hours = events.groupBy(clock_hour("sent_at").alias("window_start")).agg(
             F.expr("count_if(verdict IS NULL) AS deliveries"),
             F.expr("count_if(verdict IS NULL) - count(verdict) AS redeliveries"),

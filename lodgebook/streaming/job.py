@@ -2,7 +2,7 @@
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Self
 
@@ -13,6 +13,7 @@ from lodgebook.scratch import scratch_folder
 from lodgebook.sources.tables import TABLE_SCHEMAS, read_table, table_path
 
 REPLAY_BATCHES = 3
+_MAX_ROWS_PER_FILE = 50_000
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
@@ -20,17 +21,18 @@ def table_stream(spark: SparkSession, folder: str, table: str, files_per_batch:
     return spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay_stream(spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of several batches, to backfill a continuous job.
+def replay_stream(spark: SparkSession, data_dir: str, table: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """A stored table as a stream of several batches, to backfill a continuous job that reads these columns.
 
     A batch is a whole number of files, so a table with too few of them is first copied into more.
     """
     rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
-    files = len(rows.inputFiles())
-    if files < max(batches, 2):
-        folder, files = f"{scratch_folder(spark, 'replay')}/{table}", batches
-        rows.repartition(batches).write.parquet(folder)
-    return table_stream(spark, folder, table, math.ceil(files / batches))
+    if len(rows.inputFiles()) < REPLAY_BATCHES:
+        folder = f"{scratch_folder(spark, 'replay')}/{table}"
+        rows_per_file = min(math.ceil(rows.count() / REPLAY_BATCHES), _MAX_ROWS_PER_FILE)
+        rows.select(*columns).write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    return table_stream(spark, folder, table, math.ceil(files / REPLAY_BATCHES))
 
 
 @contextmanager
@@ -45,13 +47,14 @@ def held(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 class LiveJob(ABC):
-    """A continuous job over the rows of the table `source`, with its state and results under `base_path`.
+    """A continuous job over these `columns` of the table `source`, with its state and results under `base_path`.
 
     Spark records each batch's input before it runs, and every write in `apply_batch` is keyed by the batch
     id. A job restarted on the same base path therefore neither loses nor doubles anything.
     """
 
     source: str
+    columns: Sequence[str] = ("*",)
 
     def __init__(self, spark: SparkSession, base_path: str):
         self.spark = spark
@@ -71,7 +74,8 @@ class LiveJob(ABC):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job over `stream`, ready to be given a trigger and started."""
-        return self.prepare(stream).foreachBatch(self.apply_batch).option("checkpointLocation", f"{self.base_path}/checkpoint")
+        prepared = self.prepare(stream.select(*self.columns))
+        return prepared.foreachBatch(self.apply_batch).option("checkpointLocation", f"{self.base_path}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> Self:
         """Process everything that has arrived so far, then stop."""
@@ -80,4 +84,4 @@ class LiveJob(ABC):
 
     def replay(self, data_dir: str) -> Self:
         """Feed the job its whole source table from a data folder."""
-        return self.catch_up(replay_stream(self.spark, data_dir, self.source))
+        return self.catch_up(replay_stream(self.spark, data_dir, self.source, self.columns))

@@ -14,9 +14,9 @@ Merge = Callable[[DataFrame], DataFrame]
 _COMPLETE = "_COMPLETE"
 
 
-def newest_per(*keys: str) -> Merge:
-    """A merge in which a later batch's row replaces the earlier one with its key."""
-    return lambda rows: last_per_key(rows, keys, ["batch_id"])
+def newest_per(*keys: str, by: str = "batch_id") -> Merge:
+    """A merge that keeps one row per key: the latest batch's, or the highest `by` another column."""
+    return lambda rows: last_per_key(rows, keys, [by])
 
 
 def combined_per(keys: Sequence[str], **aggregates: str) -> Merge:

@@ -21,6 +21,7 @@ class LiveStayExport(LiveJob):
     """Exports each new stay once, to CSV files below `stayed/`, and keeps every room's stay count current."""
 
     source = "registrations"
+    columns = ("doc_key", "client_id", "room_id", "arrival_date", "duration_days")
 
     def __init__(self, spark: SparkSession, base_path: str, rooms: DataFrame):
         super().__init__(spark, base_path)
@@ -33,9 +34,6 @@ class LiveStayExport(LiveJob):
             combined_per(["room_id"], total_stayed="sum", first_check_in="min", last_check_out="max"),
         )
 
-    def prepare(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.select("doc_key", "client_id", "room_id", "arrival_date", "duration_days").writeStream
-
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         reason = """CASE WHEN client_id IS NULL OR arrival_date IS NULL OR duration_days IS NULL THEN 'incomplete'
                          WHEN room_exists IS NULL THEN 'unknown_room' END AS reason"""
@@ -64,6 +62,7 @@ class LiveLeaderboard(LiveJob):
     """Publishes the top spenders after each batch. A total can fall, so every guest's total is kept as state."""
 
     source = "registrations"
+    columns = ("client_id", "room_id", "duration_days")
 
     def __init__(self, spark: SparkSession, base_path: str, rooms: DataFrame, size: int = LEADERBOARD_SIZE):
         super().__init__(spark, base_path)

@@ -24,6 +24,17 @@ def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
         filesystem.make_temporary_folder(spark, str(tmp_path))
 
 
+def test_only_earlier_output_may_be_overwritten(spark, tmp_path):
+    folder = tmp_path / "out"
+    assert filesystem.checked_output(spark, str(folder))
+    spark.range(3).write.csv(str(folder))
+    assert filesystem.checked_output(spark, str(folder))
+    (folder / "partners.csv").touch()
+    for path in (folder, folder / "partners.csv", tmp_path):
+        with pytest.raises(FileExistsError):
+            filesystem.checked_output(spark, str(path))
+
+
 def test_jobs_run_together_return_in_order_and_raise_failures(spark):
     assert run_together(spark, spark.range(5).count, spark.range(2).count) == [5, 2]
     with pytest.raises(ZeroDivisionError):
