@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgebook.operators.bipartite import breadth_first, page_rank
+from lodgebook.operators.columns import stack
 from lodgebook.operators.components import connected_components, group_links
 from lodgebook.operators.joins import lookup
 from lodgebook.operators.neighbours import nearest_by_shared_owners
@@ -28,16 +29,19 @@ def guest_room_components(registrations: DataFrame, rooms: DataFrame) -> DataFra
     linked = connected_components(group_links(edges, ["client_id"], "room_id")).toDF("room_id", "component")
 
     guests = edges.groupBy("client_id").agg(F.min("room_id").alias("room_id"))
-    vertices = guests.selectExpr("'Client' AS label", "client_id AS vertex_id", "room_id").unionByName(
-        edges.select("room_id").distinct().selectExpr("'Room' AS label", "room_id AS vertex_id", "room_id")
-    )
-    grouped = lookup(vertices, linked, "room_id", "left").withColumn("component", F.coalesce("component", "room_id"))
+    used = stack(edges.select("room_id"), guests).groupBy("room_id").agg(F.count("client_id").alias("followers"))
+    grouped = used.join(linked, "room_id", "left").withColumn("component", F.coalesce("component", "room_id"))
     summary = grouped.groupBy("component").agg(
         F.min("room_id").alias("component_id"),
-        F.expr("count_if(label = 'Client') AS component_guests"),
-        F.expr("count_if(label = 'Room') AS component_rooms"),
+        F.sum("followers").alias("component_guests"),
+        F.count("*").alias("component_rooms"),
+    )
+    figures = summary.columns[1:]
+    placed = materialize(lookup(grouped, summary, "component").select("room_id", *figures))
+    return stack(
+        placed.selectExpr("'Room' AS label", "room_id AS vertex_id", *figures),
+        lookup(guests, placed, "room_id").selectExpr("'Client' AS label", "client_id AS vertex_id", *figures),
     )
-    return lookup(grouped, summary, "component").drop("room_id", "component")
 
 
 def room_pagerank(registrations: DataFrame, rooms: DataFrame, iterations: int = 20) -> DataFrame:

@@ -12,7 +12,7 @@ from lodgebook.sources.tables import read_collections
 LEADERBOARD_SIZE = 10
 
 
-def highest_first() -> list[Column | str]:
+def _highest_first() -> list[Column | str]:
     return [F.desc("total_cost"), "client_id"]
 
 
@@ -25,7 +25,7 @@ def spend_totals(stays: DataFrame, *per: str) -> DataFrame:
 
 def leaderboard(totals: DataFrame, size: int = LEADERBOARD_SIZE, *per: str) -> DataFrame:
     """The guests with the highest totals and their `spend_rank`; ties go to the lower id."""
-    return top_n(totals, size, highest_first(), "spend_rank", per)
+    return top_n(totals, size, _highest_first(), "spend_rank", per)
 
 
 def top_spender(registrations: DataFrame, rooms: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def client_spend(registrations: DataFrame, rooms: DataFrame) -> DataFrame:
     """Every guest's total, ranked over all guests, with the running total down the ranking."""
     totals = spend_totals(priced_stays(registrations, rooms))
     ranked = over_earlier_rows(
-        totals, [], highest_first(), guests_above=running_count(), cost_above=running_sum(F.col("total_cost"))
+        totals, [], _highest_first(), guests_above=running_count(), cost_above=running_sum(F.col("total_cost"))
     )
     return ranked.selectExpr(*totals.columns, "guests_above + 1 AS spend_rank", "cost_above + total_cost AS running_cost")
 

@@ -2,19 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from lodgebook.functions.dates import check_out
+from lodgebook.operators.columns import stack
 from lodgebook.operators.joins import lookup
-from lodgebook.plans.reports.spending import LEADERBOARD_SIZE, highest_first, leaderboard, spend_totals
+from lodgebook.plans.reports.spending import LEADERBOARD_SIZE, leaderboard, spend_totals
 from lodgebook.plans.stays import current_rooms, room_ids, stay_cost
 from lodgebook.scratch import materialize, scratch_folder
 from lodgebook.session import run_together
 from lodgebook.sources.csv_export import write_csv
 from lodgebook.sources.tables import read_table
-from lodgebook.sources.versioned import VersionedTable
 from lodgebook.streaming.job import LiveJob, held
-from lodgebook.streaming.live_table import LiveTable, combined_per
+from lodgebook.streaming.live_table import LiveTable, combined_per, newest_per
 
 
 class LiveStayExport(LiveJob):
@@ -59,25 +58,34 @@ class LiveStayExport(LiveJob):
 
 
 class LiveLeaderboard(LiveJob):
-    """Publishes the top spenders after each batch. A total can fall, so every guest's total is kept as state."""
+    """Publishes the top spenders after each batch.
+
+    Only guests in the batch can overtake the leaders, so only their totals are worked out. The exception is a
+    batch in which a leader's total falls: then anyone might, and all totals are ranked.
+    """
 
     source = "registrations"
     columns = ("client_id", "room_id", "duration_days")
 
     def __init__(self, spark: SparkSession, base_path: str, rooms: DataFrame, size: int = LEADERBOARD_SIZE):
         super().__init__(spark, base_path)
-        self.rooms = rooms
         self.size = size
-        schema = "spend_rank int, client_id bigint, stays bigint, total_cost bigint"
-        self.board = VersionedTable(spark, f"{base_path}/leaderboard", schema)
-
-    def prepare(self, stream: DataFrame) -> DataStreamWriter:
-        prices = materialize(current_rooms(self.rooms, "price_per_day"))
-        stays = lookup(stream.where("client_id IS NOT NULL"), prices, "room_id").withColumn("stay_cost", stay_cost())
-        return spend_totals(stays).orderBy(*highest_first()).limit(self.size).writeStream.outputMode("complete")
+        self.prices = materialize(current_rooms(rooms, "price_per_day"))
+        total = "client_id bigint, stays bigint, total_cost bigint"
+        summed = combined_per(["client_id"], stays="sum", total_cost="sum")
+        self.totals = LiveTable(spark, f"{base_path}/totals", total, summed)
+        self.board = LiveTable(spark, f"{base_path}/leaderboard", f"spend_rank int, {total}", newest_per("spend_rank"))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.board.replace(leaderboard(batch, self.size))
+        stays = lookup(batch.where("client_id IS NOT NULL"), self.prices, "room_id")
+        added = self.totals.commit(batch_id, spend_totals(stays.withColumn("stay_cost", stay_cost())))
+        leaders = self.board.read(batch_id - 1)
+        if added.where("total_cost < 0").join(F.broadcast(leaders), "client_id", "semi").isEmpty():
+            contenders = stack(added, leaders).select("client_id")
+            totals = self.totals.read(batch_id, only=lambda rows: rows.join(contenders, "client_id", "semi"))
+        else:
+            totals = self.totals.read(batch_id)
+        self.board.commit(batch_id, leaderboard(totals, self.size))
 
     def result(self) -> DataFrame:
         return self.board.read()

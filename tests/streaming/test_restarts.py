@@ -12,7 +12,18 @@ from lodgebook.streaming.guest_feed import FeedHealth, GuestUpsert, LiveArrivals
 from lodgebook.streaming.job import table_stream
 from lodgebook.streaming.phrase_alerts import PhraseAlerts
 from lodgebook.streaming.stays import LiveLeaderboard, LiveStayExport
-from tests.support.rows import assert_rows, day, feed_row, guest_envelope, read_rows, registration, sql_tables, write_table
+from tests.support.rows import (
+    assert_rows,
+    day,
+    feed_row,
+    frame,
+    guest_envelope,
+    read_rows,
+    registration,
+    room,
+    sql_tables,
+    write_table,
+)
 
 JOBS = {
     "stream_guest_upsert": (GuestUpsert, []),
@@ -87,3 +98,9 @@ def test_a_correction_takes_back_its_count_and_a_stale_envelope_does_not(spark,
     assert_rows(deliver(job, folder, feed_row(5, guest_envelope("k", 1, None, "01/01/2021"))), [(2021, None, 1, 1)])
     assert_rows(deliver(job, folder, feed_row(3, guest_envelope("k"))), [(2021, None, 1, 1)])
     assert deliver(job, folder, feed_row(6, guest_envelope("k", arrival=None))).isEmpty()
+
+
+def test_a_falling_leader_makes_way_for_a_guest_of_an_earlier_batch(spark, tmp_path):
+    job, folder = LiveLeaderboard(spark, str(tmp_path / "job"), frame(spark, "rooms", [room(1, 1)]), size=1), tmp_path / "in"
+    assert_rows(deliver(job, folder, registration(1, 1, nights=5), registration(2, 2, nights=4)), [(1, 1, 1, 5000)])
+    assert_rows(deliver(job, folder, registration(3, 1, nights=-2)), [(1, 2, 1, 4000)])

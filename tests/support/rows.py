@@ -145,5 +145,7 @@ def cluster_like(spark: SparkSession) -> SparkSession:
 
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan that collecting `rows` ended up with."""
+    rows.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    rows.sparkSession.conf.set("spark.sql.debug.maxToStringFields", "10000")
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().rsplit("== Initial Plan ==", 1)[0]
