@@ -38,7 +38,9 @@ def nearest_by_shared_owners(holdings: DataFrame, item: str, owner: str, k: int)
 
     owners = edges.groupBy("item").agg(F.count("*").alias("owners"))
     sized = lookup(nearest.join(owners, "item"), owners.toDF("partner", "partner_owners"), "partner")
-    return sized.selectExpr("item", "rank", "partner", "shared", "shared / (owners + partner_owners - shared) AS jaccard")
+    return sized.selectExpr(
+        "item", "rank", "partner", "shared", "shared / (owners + partner_owners - shared) AS jaccard"
+    )
 
 
 def _with_class(edges: DataFrame) -> DataFrame:

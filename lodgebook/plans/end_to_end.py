@@ -17,7 +17,9 @@ from lodgebook.sources.csv_export import EXPORT_SCHEMAS
 from lodgebook.sources.tables import table_path
 
 
-def documents_to_room_counts(spark: SparkSession, guests_location: str, rooms_location: str, base_path: str) -> DataFrame:
+def documents_to_room_counts(
+    spark: SparkSession, guests_location: str, rooms_location: str, base_path: str
+) -> DataFrame:
     """Run the stages that `base_path` has not seen finish, and answer from the written CSV files.
 
     A stage that was cut off starts over and replaces what it left. New input needs a new base path.

@@ -3,19 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodgebook.functions.dates import check_out
 from lodgebook.functions.json_text import STRICT_JSON, array_items, coerce, is_json_object, wire_type
 from lodgebook.operators.columns import compute_once, stack
-from lodgebook.plans.stays import in_known_rooms
+from lodgebook.plans.stays import in_known_rooms, with_stay_dates
 from lodgebook.schemas import CARD
 from lodgebook.scratch import scratch_folder
 from lodgebook.sources.csv_export import EXPORT_SCHEMAS, CsvArchive, CsvExport, profile_fields
 from lodgebook.sources.tables import read_spread
 from lodgebook.sources.versioned import VersionedTable
 
-_RESTORED_SCHEMA = (
-    f"client_id bigint, card {CARD.sql_type}, arrival_date date, duration_days bigint, services array<string>, room_id bigint"
-)
+_RESTORED_SCHEMA = f"""client_id bigint, card {CARD.sql_type}, arrival_date date, duration_days bigint,
+                       services array<string>, room_id bigint"""
 
 
 def csv_scan_inferred(archive: CsvArchive) -> DataFrame:
@@ -35,9 +33,8 @@ def csv_scan_inferred(archive: CsvArchive) -> DataFrame:
 def csv_export_reconciliation(export: CsvExport) -> DataFrame:
     """The stays that `stayed` holds more or less often than `clients` and `rooms` imply. Empty if all is well."""
     clients, rooms, stayed = (export.table(name, schema) for name, schema in EXPORT_SCHEMAS.items())
-    implied = in_known_rooms(clients, rooms.selectExpr("id AS room_id")).select(
-        F.col("id").alias("client_id"), "room_id", F.col("arrival_date").alias("check_in"), check_out().alias("check_out")
-    )
+    known = in_known_rooms(clients, rooms.selectExpr("id AS room_id"))
+    implied = with_stay_dates(known).selectExpr("id AS client_id", "room_id", "check_in", "check_out")
     sides = stack(implied.withColumn("is_implied", F.lit(True)), stayed.withColumn("is_implied", F.lit(False)))
     counts = sides.groupBy(*implied.columns).agg(
         F.expr("count_if(is_implied) AS expected_count"), F.expr("count_if(NOT is_implied) AS found_count")
@@ -49,9 +46,15 @@ def restore_clients(export: CsvExport, path: str) -> VersionedTable:
     """Write an export's clients as typed documents again, with the card nested. What cannot be decoded is null."""
     clients = export.table("clients", EXPORT_SCHEMAS["clients"])
     text = F.col("card")
-    parsed = compute_once(clients, sent=F.when(is_json_object(text), F.from_json(text, wire_type(CARD.members), STRICT_JSON)))
+    parsed = compute_once(
+        clients, sent=F.when(is_json_object(text), F.from_json(text, wire_type(CARD.members), STRICT_JSON))
+    )
     documents = parsed.withColumns(
-        {"client_id": F.col("id"), "card": coerce(F.col("sent"), CARD, text, "$"), "services": array_items(F.col("services"))}
+        {
+            "client_id": F.col("id"),
+            "card": coerce(F.col("sent"), CARD, text, "$"),
+            "services": array_items(F.col("services")),
+        }
     )
     table = VersionedTable(clients.sparkSession, path, _RESTORED_SCHEMA)
     table.replace(documents)

@@ -2,7 +2,8 @@
 WITH filled AS (
     SELECT 'clients' AS table_name, count(*) AS row_count,
            unnest(['id', 'card', 'arrival_date', 'duration_days', 'services', 'room_id']) AS column_name,
-           unnest([count(client_id), count(card), count(*), count(duration_days), count(services), count(room_id)]) AS values
+           unnest([count(client_id), count(card), count(*), count(duration_days), count(services), count(room_id)])
+               AS values
     FROM registrations
     UNION ALL
     SELECT 'rooms', count(*), unnest(['id', 'description', 'price_per_day']),

@@ -14,11 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgebook import filesystem
-from lodgebook.functions.dates import check_out
 from lodgebook.functions.json_text import as_written
 from lodgebook.operators.columns import stack
 from lodgebook.operators.running import numbered
-from lodgebook.plans.stays import in_known_rooms
+from lodgebook.plans.stays import in_known_rooms, with_stay_dates
 from lodgebook.schemas import CARD
 from lodgebook.scratch import scratch_folder
 from lodgebook.session import run_together
@@ -36,7 +35,9 @@ class NullValuesError(ValueError):
 def clients_rows(registrations: DataFrame) -> DataFrame:
     """One row per registration, whether its room exists or not."""
     arrival = f"coalesce(arrival_date, DATE '{UNKNOWN_ARRIVAL}') AS arrival_date"
-    return registrations.selectExpr("doc_key", "client_id AS id", "card", arrival, "duration_days", "services", "room_id")
+    return registrations.selectExpr(
+        "doc_key", "client_id AS id", "card", arrival, "duration_days", "services", "room_id"
+    )
 
 
 def rooms_rows(rooms: DataFrame) -> DataFrame:
@@ -46,14 +47,17 @@ def rooms_rows(rooms: DataFrame) -> DataFrame:
 
 def stayed_rows(registrations: DataFrame, rooms: DataFrame) -> DataFrame:
     """One row per registration whose room exists. Ids are given later, to the rows that are exported."""
-    return in_known_rooms(registrations, rooms).select(
-        "doc_key", "seq", "client_id", "room_id", F.col("arrival_date").alias("check_in"), check_out().alias("check_out")
-    )
+    stays = with_stay_dates(in_known_rooms(registrations, rooms))
+    return stays.select("doc_key", "seq", "client_id", "room_id", "check_in", "check_out")
 
 
 def relational_tables(registrations: DataFrame, rooms: DataFrame) -> dict[str, DataFrame]:
     """The three tables before any check, each row with the key of the document it came from."""
-    return {"clients": clients_rows(registrations), "rooms": rooms_rows(rooms), "stayed": stayed_rows(registrations, rooms)}
+    return {
+        "clients": clients_rows(registrations),
+        "rooms": rooms_rows(rooms),
+        "stayed": stayed_rows(registrations, rooms),
+    }
 
 
 def _stay_order() -> list[Column | str]:
@@ -89,13 +93,17 @@ def exportable(name: str, rows: DataFrame) -> DataFrame:
     """A table as it is written: complete rows only, nested values as JSON text, stays numbered from 0."""
     complete = rows.where(_is_complete(name, rows))
     if name == "clients":
-        complete = complete.withColumns({"card": F.to_json(as_written(F.col("card"), CARD)), "services": F.to_json("services")})
+        complete = complete.withColumns(
+            {"card": F.to_json(as_written(F.col("card"), CARD)), "services": F.to_json("services")}
+        )
     elif name == "stayed":
         complete = numbered(complete.drop("doc_key"), _stay_order(), "id")
     return complete.select(*EXPORT_SCHEMAS[name])
 
 
-def export_table(name: str, rows: DataFrame, base_path: str, single_file: bool = False, single_copy: bool = False) -> None:
+def export_table(
+    name: str, rows: DataFrame, base_path: str, single_file: bool = False, single_copy: bool = False
+) -> None:
     """Write one table and quarantine its incomplete rows.
 
     `single_file` puts the table itself into one file, and `single_copy` adds such a file beside the parts.

@@ -82,7 +82,9 @@ class GraphStore:
 
     def read(self) -> StayGraph:
         saved = self._table.read()
-        return StayGraph(*(saved.where(F.col("label") == label).select(*names) for label, names in _COLUMNS_BY_LABEL.items()))
+        return StayGraph(
+            *(saved.where(F.col("label") == label).select(*names) for label, names in _COLUMNS_BY_LABEL.items())
+        )
 
 
 def run_graph_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +93,9 @@ def run_graph_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     store = GraphStore(spark, scratch_folder(spark, "graph"))
     store.replace(graph)
     element_id = "coalesce(doc_key, string(client_id), string(room_id)) AS element_id"
-    return store.read().elements().selectExpr("label", element_id, "client_id", "room_id", "arrival_date", "cost", "duration")
+    return store.read().elements().selectExpr(
+        "label", element_id, "client_id", "room_id", "arrival_date", "cost", "duration"
+    )
 
 
 def run_client_vertices(spark: SparkSession, data_dir: str) -> DataFrame:

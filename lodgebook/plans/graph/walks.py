@@ -15,7 +15,7 @@ from lodgebook.sources.tables import read_collections
 
 
 def rooms_sharing_guests(registrations: DataFrame, rooms: DataFrame, size: int = 5) -> DataFrame:
-    """For each room, the rooms that most of its guests also used, and the share of guests that the two have in common."""
+    """For each room, the rooms that most of its guests also used, with the share of guests in common."""
     nearest = nearest_by_shared_owners(guest_stays(registrations, rooms), "room_id", "client_id", size)
     return nearest.toDF("room_id", "neighbour_rank", "other_room_id", "shared_guests", "overlap")
 

@@ -1,6 +1,7 @@
 -- uses: text_postings, load_room_documents
 WITH earlier AS (
-    SELECT doc_key, pos, term FROM text_postings SEMI JOIN load_room_documents USING (doc_key) WHERE field_name = 'description'
+    SELECT doc_key, pos, term FROM text_postings SEMI JOIN load_room_documents USING (doc_key)
+    WHERE field_name = 'description'
 ),
 later AS (
     SELECT doc_key, pos, term

@@ -65,7 +65,8 @@ def booking_price_as_of(guests: DataFrame, room_updates: DataFrame, rooms: DataF
         "room_id",
         "duration_days",
         "IF(announced IS NULL, stored.price_per_day, announced.price_per_day) AS price_per_day",
-        "CASE WHEN announced IS NOT NULL THEN 'file' WHEN stored IS NOT NULL THEN 'stored' ELSE 'none' END AS price_source",
+        """CASE WHEN announced IS NOT NULL THEN 'file' WHEN stored IS NOT NULL THEN 'stored'
+           ELSE 'none' END AS price_source""",
     )
     return priced.withColumn("stay_cost", stay_cost())
 

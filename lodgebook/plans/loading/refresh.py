@@ -70,7 +70,8 @@ def refresh_description_index(table: VersionedTable, deliveries: DataFrame) -> D
     incoming = materialize(latest_documents(parse_envelopes(deliveries, ROOM)).select("doc_key", "description"))
     touched = incoming.selectExpr("doc_key", "'description' AS field_name")
     before = table.read()
-    write_index(table, before.join(touched, touched.columns, "anti").unionByName(description_postings(spread(incoming))))
+    untouched = before.join(touched, touched.columns, "anti")
+    write_index(table, untouched.unionByName(description_postings(spread(incoming))))
     old, new = (index.join(touched, touched.columns, "semi").select(*_POSTING) for index in (before, table.read()))
     return differences(old, new)
 

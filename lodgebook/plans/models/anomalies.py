@@ -55,15 +55,21 @@ def registration_anomaly_scores(registrations: DataFrame, rooms: DataFrame) -> D
     histograms = observed.where("bin IS NOT NULL").groupBy("trait", "bin").count()
     one_per_trait = histograms.groupBy("trait").agg(F.max("count").alias("most_common"))
     surprises = materialize(
-        histograms.join(F.broadcast(one_per_trait), "trait").selectExpr("trait", "bin", "log2(most_common / count) AS bits")
+        histograms.join(F.broadcast(one_per_trait), "trait").selectExpr(
+            "trait", "bin", "log2(most_common / count) AS bits"
+        )
     )
     scored = lookup(observed, surprises, ["trait", "bin"], "left").groupBy("doc_key", "client_id").agg(
         F.round(F.zeroifnull(F.sum("bits")), 6).alias("anomaly_score"),
         F.expr("max(IF(bits > 0, struct(bits, trait, bin), NULL)) AS rarest"),
     )
-    return scored.selectExpr("doc_key", "client_id", "anomaly_score", "rarest.trait AS rarest_trait", "rarest.bin AS rarest_bin")
+    return scored.selectExpr(
+        "doc_key", "client_id", "anomaly_score", "rarest.trait AS rarest_trait", "rarest.bin AS rarest_bin"
+    )
 
 
 def run_registration_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each registration is, and why, for staff to look into."""
-    return registration_anomaly_scores(read_spread(spark, data_dir, "registrations"), read_table(spark, data_dir, "rooms"))
+    return registration_anomaly_scores(
+        read_spread(spark, data_dir, "registrations"), read_table(spark, data_dir, "rooms")
+    )

@@ -60,4 +60,5 @@ def arrivals_forecast(registrations: DataFrame, year: int) -> Evaluated:
 
 def run_arrivals_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily arrivals of 2024 beside their forecast from the earlier years."""
-    return arrivals_forecast(read_table(spark, data_dir, "registrations"), 2024).report(scratch_folder(spark, "forecast"))
+    forecast = arrivals_forecast(read_table(spark, data_dir, "registrations"), 2024)
+    return forecast.report(scratch_folder(spark, "forecast"))

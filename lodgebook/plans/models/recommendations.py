@@ -47,7 +47,9 @@ def _popular_rooms(history: DataFrame, offers: int) -> DataFrame:
     return lookup(places, ranking, "place")
 
 
-def room_recommendations(registrations: DataFrame, rooms: DataFrame, cutoff: datetime.date, offers: int = OFFERS) -> Evaluated:
+def room_recommendations(
+    registrations: DataFrame, rooms: DataFrame, cutoff: datetime.date, offers: int = OFFERS
+) -> Evaluated:
     """For each guest with stays before `cutoff`, rooms new to them; popular ones fill what similar ones leave.
 
     A guest who later stayed in a new room is a hit if one was offered. The baseline offers popular rooms alone.
@@ -58,10 +60,16 @@ def room_recommendations(registrations: DataFrame, rooms: DataFrame, cutoff: dat
     candidates = materialize(
         stack(*sources, history.withColumn("is_own", F.lit(True)))
         .groupBy(*_VISIT)
-        .agg(F.round(F.sum("affinity"), 6).alias("affinity"), F.min("place").alias("place"), F.count("is_own").alias("own"))
+        .agg(
+            F.round(F.sum("affinity"), 6).alias("affinity"),
+            F.min("place").alias("place"),
+            F.count("is_own").alias("own"),
+        )
         .where("own = 0")
     )
-    offered = top_n(candidates, offers, [F.desc("affinity"), F.asc_nulls_last("place"), "room_id"], "offer_rank", ["client_id"])
+    offered = top_n(
+        candidates, offers, [F.desc("affinity"), F.asc_nulls_last("place"), "room_id"], "offer_rank", ["client_id"]
+    )
     popular = top_n(candidates.where("place IS NOT NULL"), offers, ["place"], "offer_rank", ["client_id"])
 
     later = stays.where(F.col("arrival_date") >= cutoff).select(*_VISIT).distinct().join(history, _VISIT, "anti")
@@ -72,8 +80,12 @@ def room_recommendations(registrations: DataFrame, rooms: DataFrame, cutoff: dat
 def _hit_rates(later: DataFrame, offered: DataFrame, popular: DataFrame) -> DataFrame:
     marked = later.join(offered.selectExpr(*_VISIT, "1 AS by_model"), _VISIT, "left")
     marked = marked.join(popular.selectExpr(*_VISIT, "1 AS by_baseline"), _VISIT, "left").fillna(0)
-    guests = marked.groupBy("client_id").agg(F.max("by_model").alias("by_model"), F.max("by_baseline").alias("by_baseline"))
-    return guests.selectExpr("'hit rate' AS metric", "count(*) AS cases", "avg(by_model) AS model", "avg(by_baseline) AS baseline")
+    guests = marked.groupBy("client_id").agg(
+        F.max("by_model").alias("by_model"), F.max("by_baseline").alias("by_baseline")
+    )
+    return guests.selectExpr(
+        "'hit rate' AS metric", "count(*) AS cases", "avg(by_model) AS model", "avg(by_baseline) AS baseline"
+    )
 
 
 def run_room_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

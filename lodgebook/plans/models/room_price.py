@@ -26,11 +26,10 @@ def room_price_model(rooms: DataFrame) -> Evaluated:
     """
     described = with_terms(rooms.select("doc_key", "seq", "room_id", "price_per_day", "description"), "description")
     label = F.when(F.col("price_per_day").between(*PLAUSIBLE_PRICES), F.col("price_per_day") / _PRICE_UNIT)
-    examples = materialize(
-        with_hashed_features(described, "terms").select(
-            "doc_key", "room_id", "price_per_day", F.expr(f"int(pmod(seq, {FOLDS})) AS fold"), label.alias("label"), "features"
-        )
+    featured = with_hashed_features(described, "terms").withColumns(
+        {"fold": F.expr(f"int(pmod(seq, {FOLDS}))"), "label": label}
     )
+    examples = materialize(featured.select("doc_key", "room_id", "price_per_day", "fold", "label", "features"))
     labelled = examples.where("label IS NOT NULL")
     fold_sizes = dict(labelled.groupBy("fold").count().collect())
 

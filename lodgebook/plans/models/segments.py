@@ -31,7 +31,7 @@ def service_shares(registrations: DataFrame) -> DataFrame:
 
 
 def guest_segments(shares: DataFrame, segments: int = SEGMENTS) -> DataFrame:
-    """Each guest's `segment`, by k-means on the profiles in `service_shares`. Equal profiles are fitted as one point."""
+    """Each guest's `segment`, by k-means on the profiles in `service_shares`. Equal ones are fitted as one point."""
     popularity = shares.groupBy("service").count()
     axes = materialize(top_n(popularity, PROFILE_WIDTH, [F.desc("count"), "service"], "axis"))
     by_axis = (

@@ -43,7 +43,9 @@ def stay_length_model(registrations: DataFrame, cutoff: datetime.date, model_pat
     The model is linear in the logarithm of the length: effects multiply, and the prediction lies near the median.
     """
     dated = with_check_in_features(registrations.where("arrival_date IS NOT NULL"))
-    examples = materialize(dated.select("doc_key", "duration_days", (F.col("arrival_date") < cutoff).alias("is_past"), "features"))
+    examples = materialize(
+        dated.select("doc_key", "duration_days", (F.col("arrival_date") < cutoff).alias("is_past"), "features")
+    )
     is_plausible = F.col("duration_days").between(*PLAUSIBLE_NIGHTS)
     training, upcoming = examples.where(F.col("is_past") & is_plausible), examples.where("NOT is_past")
 
@@ -57,7 +59,9 @@ def stay_length_model(registrations: DataFrame, cutoff: datetime.date, model_pat
 
     predictions = scored.select("doc_key", "duration_days", "predicted_days")
     median = training.agg(F.median("duration_days")).scalar()
-    return Evaluated(predictions, absolute_errors(predictions.where(is_plausible), "duration_days", "predicted_days", median))
+    return Evaluated(
+        predictions, absolute_errors(predictions.where(is_plausible), "duration_days", "predicted_days", median)
+    )
 
 
 def run_stay_length_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,10 +33,14 @@ def description_topics(rooms: DataFrame, topics: int = TOPICS) -> DataFrame:
     pasted into many rooms does not claim a topic for itself.
     """
     described = with_terms(rooms.select("doc_key", "room_id", "description"), "description")
-    documents = materialize(described.select("doc_key", "room_id", F.sort_array(F.array_distinct("terms")).alias("terms")))
+    documents = materialize(
+        described.select("doc_key", "room_id", F.sort_array(F.array_distinct("terms")).alias("terms"))
+    )
     texts = materialize(documents.where("size(terms) > 0").select("terms").distinct().sortWithinPartitions("terms"))
 
-    counter = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=VOCABULARY_SIZE, minDF=_MIN_SHARE).fit(texts)
+    counter = CountVectorizer(
+        inputCol="terms", outputCol="counts", vocabSize=VOCABULARY_SIZE, minDF=_MIN_SHARE
+    ).fit(texts)
     vocabulary = counter.vocabulary
     if not vocabulary:
         return documents.selectExpr("doc_key", "room_id", "int(NULL) AS topic", "string(NULL) AS telling_terms")

@@ -7,5 +7,6 @@ WITH ranked AS (
     GROUP BY year, room_id
 )
 SELECT years.year, doc_count AS year_count, room_id, room_count, room_rank,
-       (SELECT coalesce(sum(room_count), 0) FROM ranked WHERE year = years.year AND room_rank > 10)::BIGINT AS other_count
+       (SELECT coalesce(sum(room_count), 0) FROM ranked WHERE year = years.year AND room_rank > 10)::BIGINT
+           AS other_count
 FROM arrivals_by_year AS years LEFT JOIN ranked AS top ON top.year = years.year AND room_rank <= 10

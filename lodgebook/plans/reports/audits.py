@@ -48,7 +48,9 @@ def room_reference_audit(registrations: DataFrame, rooms: DataFrame) -> DataFram
             F.count_distinct("price_per_day").alias("distinct_prices"),
         )
     )
-    both = booked.join(described, "room_id", "full").fillna(0, ["registration_count", "document_count", "distinct_prices"])
+    both = booked.join(described, "room_id", "full").fillna(
+        0, ["registration_count", "document_count", "distinct_prices"]
+    )
     return both.selectExpr("room_id", _each_that_holds(ROOM_FINDINGS, "finding"), *both.columns[1:])
 
 

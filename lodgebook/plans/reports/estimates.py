@@ -72,7 +72,9 @@ def approx_busy_rooms(registrations: DataFrame, size: int = BUSIEST_ROOMS, slots
     tracked = slots * 3 // 4
     # Merging in two steps keeps the sketches of all input splits from meeting in one task per year.
     merged_groups = booked.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("year", "group")
-    sketches = merged_groups.agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(room_id, {tracked}) AS sketch"))
+    sketches = merged_groups.agg(
+        F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(room_id, {tracked}) AS sketch")
+    )
     years = materialize(
         sketches.groupBy("year").agg(
             F.sum("rows").alias("year_count"),

@@ -2,7 +2,8 @@
 WITH RECURSIVE subsets AS (
     SELECT doc_key, [service] AS items FROM service_orders
     UNION ALL
-    SELECT doc_key, list_append(items, service) FROM subsets JOIN service_orders USING (doc_key) WHERE service > items[-1]
+    SELECT doc_key, list_append(items, service)
+    FROM subsets JOIN service_orders USING (doc_key) WHERE service > items[-1]
 ),
 frequent AS (
     SELECT items, count(*) AS baskets, (SELECT count(DISTINCT doc_key) FROM service_orders) AS total

@@ -9,6 +9,7 @@ grid AS (
     FROM arrivals
     GROUP BY cohort_year
 )
-SELECT cohort_year, year, cohort_size, count(DISTINCT client_id) AS active_guests, active_guests / cohort_size AS retention
+SELECT cohort_year, year, cohort_size, count(DISTINCT client_id) AS active_guests,
+       active_guests / cohort_size AS retention
 FROM grid LEFT JOIN arrivals USING (cohort_year, year)
 GROUP BY cohort_year, year, cohort_size

@@ -15,7 +15,9 @@ def guest_return_intervals(registrations: DataFrame, rooms: DataFrame) -> DataFr
 
     `days_away` counts from the latest of all earlier check-outs and is negative where stays overlap.
     """
-    stays = bookings(guest_stays(registrations, rooms)).select("doc_key", "seq", "client_id", "room_id", "check_in", "check_out")
+    stays = bookings(guest_stays(registrations, rooms)).select(
+        "doc_key", "seq", "client_id", "room_id", "check_in", "check_out"
+    )
     history = over_earlier_rows(
         stays,
         ["client_id"],

@@ -53,7 +53,9 @@ def frequent_service_sets(registrations: DataFrame, min_support: Fraction = MIN_
 
     singles = found.where("size(items) = 1").selectExpr("items[0] AS service", f"freq / {total} AS single_support")
     members = found.selectExpr("sort_array(items) AS items", "freq", "explode(items) AS service")
-    expected = lookup(members, singles, "service").groupBy("items", "freq").agg(F.product("single_support").alias("by_chance"))
+    expected = lookup(members, singles, "service").groupBy("items", "freq").agg(
+        F.product("single_support").alias("by_chance")
+    )
     return expected.selectExpr(
         "array_join(items, ' | ') AS service_set",
         "size(items) AS set_size",

@@ -44,7 +44,9 @@ def client_spend(registrations: DataFrame, rooms: DataFrame) -> DataFrame:
     ranked = over_earlier_rows(
         totals, [], _highest_first(), guests_above=running_count(), cost_above=running_sum(F.col("total_cost"))
     )
-    return ranked.selectExpr(*totals.columns, "guests_above + 1 AS spend_rank", "cost_above + total_cost AS running_cost")
+    return ranked.selectExpr(
+        *totals.columns, "guests_above + 1 AS spend_rank", "cost_above + total_cost AS running_cost"
+    )
 
 
 def top_spenders_per_year(registrations: DataFrame, rooms: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:

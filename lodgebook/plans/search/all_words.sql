@@ -7,7 +7,8 @@ WITH cards AS (
     FROM registrations
 ),
 texts AS (
-    SELECT 'stored' AS source, 'description' AS field_name, doc_key AS owner, 1 AS element, description AS text FROM rooms
+    SELECT 'stored' AS source, 'description' AS field_name, doc_key AS owner, 1 AS element, description AS text
+    FROM rooms
     UNION ALL
     SELECT 'stored', 'services', doc_key, generate_subscripts(services, 1), unnest(services) FROM registrations
     UNION ALL
@@ -31,7 +32,8 @@ split AS (
     WHERE text IS NOT NULL
 ),
 started AS (
-    SELECT *, sum(len(words) + 100) OVER (PARTITION BY source, field_name, owner ORDER BY element) - len(words) - 100 AS start
+    SELECT *, sum(len(words) + 100) OVER (PARTITION BY source, field_name, owner ORDER BY element) - len(words) - 100
+           AS start
     FROM split
 ),
 placed AS (

@@ -37,7 +37,9 @@ def luxury_revenue_by_year(registrations: DataFrame, rooms: DataFrame) -> DataFr
     )
 
 
-def available_luxury_rooms(registrations: DataFrame, rooms: DataFrame, arrival: datetime.date, nights: int) -> DataFrame:
+def available_luxury_rooms(
+    registrations: DataFrame, rooms: DataFrame, arrival: datetime.date, nights: int
+) -> DataFrame:
     """The luxury rooms free for `nights` nights from `arrival`, with a quote and the next arrival after them."""
     luxury = current_rooms(with_luxury_flag(rooms), "price_per_day", "is_luxury").where("is_luxury")
     timed = registrations.withColumn("days_ahead", F.datediff("arrival_date", F.lit(arrival)))

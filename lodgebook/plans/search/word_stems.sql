@@ -19,7 +19,8 @@ attempts AS (
                    || '|[иы](?:л[аио]?|м|ть?)|ен[аоы]?|[еу]й(?:те)?|ите|ишь|ят|ует|уют?|ю)$',
                '\1'
            ) AS no_verb,
-           regexp_replace(plain, '(?:[ео]в|[иь]?[еюя]|(?:а|и?я)(?:ми?|х)|[еи]?и|и?е[йм]|[ио]?й|ом|[аоуыь])$', '') AS no_noun
+           regexp_replace(plain, '(?:[ео]в|[иь]?[еюя]|(?:а|и?я)(?:ми?|х)|[еи]?и|и?е[йм]|[ио]?й|ом|[аоуыь])$', '')
+               AS no_noun
     FROM regions
 ),
 uninflected AS (

@@ -44,12 +44,16 @@ def priced_stays(registrations: DataFrame, rooms: DataFrame, *room_columns: str)
     return stays.withColumn("stay_cost", stay_cost())
 
 
+def with_stay_dates(registrations: DataFrame) -> DataFrame:
+    """Add `check_in` and `check_out`."""
+    return registrations.withColumns({"check_in": F.col("arrival_date"), "check_out": check_out()})
+
+
 def bookings(registrations: DataFrame, *required: str) -> DataFrame:
     """The registrations that hold a night and have the `required` columns, with `check_in` and `check_out`."""
     complete = " AND ".join(f"{column} IS NOT NULL" for column in ("arrival_date", *required))
     holding = registrations.where(f"duration_days > 0 AND {complete}")
-    dated = holding.withColumns({"check_in": F.col("arrival_date"), "check_out": check_out()})
-    return dated.where("check_out IS NOT NULL")
+    return with_stay_dates(holding).where("check_out IS NOT NULL")
 
 
 def with_arrival_year(registrations: DataFrame) -> DataFrame:

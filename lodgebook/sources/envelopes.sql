@@ -58,7 +58,8 @@ SELECT collection, source_id, item_pos::INT AS item_pos, sent_at,
        card ->> '$."Адрес места жительства (регистрации)"' AS address,
        dates[3] AS arrival_date,
        try_cast(numbers[4] AS INT) AS duration_days,
-       CASE json_type(ordered) WHEN 'ARRAY' THEN ordered ->> '$[*]' WHEN 'VARCHAR' THEN [ordered ->> '$'] END AS services,
+       CASE json_type(ordered) WHEN 'ARRAY' THEN ordered ->> '$[*]' WHEN 'VARCHAR' THEN [ordered ->> '$'] END
+           AS services,
        CASE collection WHEN 'client' THEN numbers[5] ELSE envelope_id END AS room_id,
        room ->> '$.описание_номера' AS description,
        try_cast(numbers[6] AS INT) AS price_per_day,

@@ -41,8 +41,12 @@ class GuestUpsert(LiveJob):
     def __init__(self, spark: SparkSession, base_path: str):
         super().__init__(spark, base_path)
         version = "doc_key string, seq bigint"
-        self.guests = LiveTable(spark, f"{base_path}/guests", f"{version}, {GUEST.ddl}", newest_per("doc_key", by="seq"))
-        self.versions = LiveTable(spark, f"{base_path}/versions", version, lambda rows: rows.drop("batch_id").distinct())
+        self.guests = LiveTable(
+            spark, f"{base_path}/guests", f"{version}, {GUEST.ddl}", newest_per("doc_key", by="seq")
+        )
+        self.versions = LiveTable(
+            spark, f"{base_path}/versions", version, lambda rows: rows.drop("batch_id").distinct()
+        )
         self.quarantine = LiveTable(spark, f"{base_path}/quarantine", REJECTS_SCHEMA)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -57,7 +61,8 @@ class GuestUpsert(LiveJob):
             )
 
     def result(self) -> DataFrame:
-        return self.guests.read().join(self.versions.read().groupBy("doc_key").agg(F.count("*").alias("versions")), "doc_key")
+        counted = self.versions.read().groupBy("doc_key").agg(F.count("*").alias("versions"))
+        return self.guests.read().join(counted, "doc_key")
 
 
 class LiveArrivals(LiveJob):
@@ -67,16 +72,17 @@ class LiveArrivals(LiveJob):
 
     def __init__(self, spark: SparkSession, base_path: str):
         super().__init__(spark, base_path)
+        cell = "year int, room_id bigint"
         self.documents = LiveTable(
             spark,
             f"{base_path}/documents",
-            "doc_key string, seq bigint, cell struct<year int, room_id bigint>, left_cell struct<year int, room_id bigint>",
+            f"doc_key string, seq bigint, cell struct<{cell}>, left_cell struct<{cell}>",
             newest_per("doc_key"),
         )
         self.counts = LiveTable(
             spark,
             f"{base_path}/counts",
-            "year int, room_id bigint, room_count bigint",
+            f"{cell}, room_count bigint",
             combined_per(["year", "room_id"], room_count="sum"),
         )
 
@@ -85,7 +91,9 @@ class LiveArrivals(LiveJob):
         cells = _envelopes(spread(batch)).selectExpr("doc_key", *SENDER_ORDER, "reason", cell)
         with held(latest_documents(cells).withColumnRenamed("source_id", "seq")) as incoming:
             known = self.documents.read(batch_id - 1, only=lambda rows: rows.join(incoming, "doc_key", "semi"))
-            compared = incoming.join(known.selectExpr("doc_key", "seq AS known_seq", "cell AS left_cell"), "doc_key", "left")
+            compared = incoming.join(
+                known.selectExpr("doc_key", "seq AS known_seq", "cell AS left_cell"), "doc_key", "left"
+            )
             moves = self.documents.commit(batch_id, compared.where("known_seq IS NULL OR known_seq < seq"))
         steps = moves.selectExpr("stack(2, cell, 1, left_cell, -1) AS (cell, step)").select("cell.*", "step")
         net = steps.where("year IS NOT NULL").groupBy("year", "room_id").agg(F.sum("step").alias("room_count"))
@@ -144,9 +152,8 @@ class FeedHealth(LiveJob):
 def run_stream_guest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The guest collection after the whole feed has been streamed into it."""
     guests = GuestUpsert(spark, scratch_folder(spark, "live-guests")).replay(data_dir).result()
-    return guests.select(
-        "doc_key", "seq", "client_id", "card.last_name", "arrival_date", "duration_days", "services", "room_id", "versions"
-    )
+    booking = ["arrival_date", "duration_days", "services", "room_id"]
+    return guests.select("doc_key", "seq", "client_id", "card.last_name", *booking, "versions")
 
 
 def run_stream_arrivals_by_year_and_room(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,9 @@ def newest_per(*keys: str, by: str = "batch_id") -> Merge:
 
 def combined_per(keys: Sequence[str], **aggregates: str) -> Merge:
     """A merge that folds the batches' partial figures per key, each column with the SQL aggregate named."""
-    return lambda rows: rows.groupBy(*keys).agg(*(F.expr(f"{how}({name}) AS {name}") for name, how in aggregates.items()))
+    return lambda rows: rows.groupBy(*keys).agg(
+        *(F.expr(f"{how}({name}) AS {name}") for name, how in aggregates.items())
+    )
 
 
 @dataclass(frozen=True)
@@ -64,4 +66,8 @@ class LiveTable:
         markers = (marker.split("/") for marker in filesystem.matching(self.spark, self.path, f"*/*/{_COMPLETE}"))
         complete = [(kind, int(batch)) for kind, batch, _ in markers if up_to is None or int(batch) <= up_to]
         base = max((batch for kind, batch in complete if kind == "compacted"), default=-1)
-        return [f"{self.path}/{kind}/{batch}" for kind, batch in complete if batch > base or (kind, batch) == ("compacted", base)]
+        return [
+            f"{self.path}/{kind}/{batch}"
+            for kind, batch in complete
+            if batch > base or (kind, batch) == ("compacted", base)
+        ]

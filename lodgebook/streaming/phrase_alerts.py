@@ -9,7 +9,13 @@ from lodgebook.schemas import ROOM
 from lodgebook.scratch import materialize, scratch_folder
 from lodgebook.session import run_together
 from lodgebook.sources.deliveries import from_array_files
-from lodgebook.sources.envelopes import REJECTS_SCHEMA, SENDER_ORDER, parse_envelopes, rejected_envelopes, valid_envelopes
+from lodgebook.sources.envelopes import (
+    REJECTS_SCHEMA,
+    SENDER_ORDER,
+    parse_envelopes,
+    rejected_envelopes,
+    valid_envelopes,
+)
 from lodgebook.sources.tables import read_table, spread
 from lodgebook.streaming.job import LiveJob, held
 from lodgebook.streaming.live_table import LiveTable, combined_per

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgebook.functions.dates import check_out
 from lodgebook.operators.columns import stack
 from lodgebook.operators.joins import lookup
 from lodgebook.plans.reports.spending import LEADERBOARD_SIZE, leaderboard, spend_totals
-from lodgebook.plans.stays import current_rooms, room_ids, stay_cost
+from lodgebook.plans.stays import current_rooms, room_ids, stay_cost, with_stay_dates
 from lodgebook.scratch import materialize, scratch_folder
 from lodgebook.session import run_together
 from lodgebook.sources.csv_export import write_csv
@@ -36,9 +35,8 @@ class LiveStayExport(LiveJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         reason = """CASE WHEN client_id IS NULL OR arrival_date IS NULL OR duration_days IS NULL THEN 'incomplete'
                          WHEN room_exists IS NULL THEN 'unknown_room' END AS reason"""
-        judged = lookup(batch, self.known_rooms, "room_id", "left").select(
-            "doc_key", "client_id", "room_id", F.col("arrival_date").alias("check_in"), check_out().alias("check_out"), F.expr(reason)
-        )
+        matched = with_stay_dates(lookup(batch, self.known_rooms, "room_id", "left"))
+        judged = matched.selectExpr("doc_key", "client_id", "room_id", "check_in", "check_out", reason)
         with held(judged):
             stays = judged.where("reason IS NULL").drop("reason")
             counts = stays.groupBy("room_id").agg(

@@ -22,7 +22,9 @@ def test_check_out_is_null_off_the_calendar(spark):
         ("2020-01-01", None): None,
         (None, 1): None,
     }
-    stays = frame(spark, "arrival_date date, duration_days bigint", [(day(arrival), nights) for arrival, nights in expected])
+    stays = frame(
+        spark, "arrival_date date, duration_days bigint", [(day(arrival), nights) for arrival, nights in expected]
+    )
     assert [row[0] for row in stays.select(check_out().cast("string")).collect()] == list(expected.values())
 
 

@@ -6,7 +6,9 @@ from tests.support.rows import frame
 
 
 def split(spark, texts):
-    return {text: found for text, found in frame(spark, "text string", zip(texts)).select("text", words("text")).collect()}
+    return {
+        text: found for text, found in frame(spark, "text string", zip(texts)).select("text", words("text")).collect()
+    }
 
 
 def test_known_boundaries(spark):
@@ -27,7 +29,8 @@ def test_known_boundaries(spark):
 
 def test_random_text_follows_the_unicode_rules(spark):
     random = Random(1)
-    alphabet = "аЯёzQé19٣  .,:;'’\"-_\\\n·客のカーאבก" + "\N{COMBINING BREVE}\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{NO-BREAK SPACE}"
+    alphabet = "аЯёzQé19٣  .,:;'’\"-_\\\n·客のカーאבก"
+    alphabet += "\N{COMBINING BREVE}\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{NO-BREAK SPACE}"
     texts = {"".join(random.choices(alphabet, k=random.randint(1, 9))) for _ in range(6000)}
     wrong = {text: found for text, found in split(spark, texts).items() if found != brute_force.words(text)}
     assert not wrong

@@ -18,7 +18,9 @@ def test_components_of_a_long_chain_a_hub_and_noise(cluster):
     links = [(n, n + 1) for n in range(300)] + [(2**63 - 1, -n) for n in range(1, 200)]
     links += [tuple(random.sample(range(1000, 1300), 2)) for _ in range(150)]
     found = defaultdict(set)
-    for vertex, component in connected_components(frame(cluster, "a bigint, b bigint", links), links_in_memory=40).collect():
+    for vertex, component in connected_components(
+        frame(cluster, "a bigint, b bigint", links), links_in_memory=40
+    ).collect():
         found[component].add(vertex)
     assert set(map(frozenset, found.values())) == brute_force.components(links)
     assert all(component in members for component, members in found.items())
@@ -27,7 +29,9 @@ def test_components_of_a_long_chain_a_hub_and_noise(cluster):
 @pytest.mark.parametrize("iterations", [0, 3, 6])
 def test_page_rank_equals_updating_every_vertex_every_time(cluster, iterations):
     random = Random(1)
-    edges = [(random.choice([1, random.randrange(12)]), random.choice([1, *random.sample(range(80), 3)])) for _ in range(120)]
+    edges = [
+        (random.choice([1, random.randrange(12)]), random.choice([1, *random.sample(range(80), 3)])) for _ in range(120)
+    ]
     scores = brute_force.page_rank([(("room", room), ("guest", guest)) for room, guest in edges], iterations)
     found = page_rank(frame(cluster, EDGES, edges), "room", "guest", iterations).collect()
     assert {row.room: row.score for row in found} == pytest.approx({room: scores["room", room] for room, _ in edges})
@@ -36,7 +40,9 @@ def test_page_rank_equals_updating_every_vertex_every_time(cluster, iterations):
 
 def test_breadth_first_follows_a_cycle_from_both_sides(cluster):
     ring = [(room, guest % 4) for room in range(4) for guest in (room, room + 1)]
-    reached = breadth_first(frame(cluster, EDGES, [*ring, *ring, (9, 9)]), frame(cluster, "guest bigint", [(0,)]), "guest", "room")
+    reached = breadth_first(
+        frame(cluster, EDGES, [*ring, *ring, (9, 9)]), frame(cluster, "guest bigint", [(0,)]), "guest", "room"
+    )
     assert_rows(reached, [(0, None, 0), (0, 0, 1), (3, 0, 1), (1, 0, 2), (3, 3, 2), (1, 1, 3), (2, 3, 3), (2, 1, 4)])
 
 

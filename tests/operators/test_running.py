@@ -14,7 +14,9 @@ from tests.support.rows import assert_rows, frame
 def skewed(cluster):
     cluster.conf.set("spark.sql.shuffle.partitions", "12")
     random = Random(1)
-    rows = [(random.choice([5, 5, None, random.randrange(40)]), n, random.choice([None, -3, n % 17])) for n in range(600)]
+    rows = [
+        (random.choice([5, 5, None, random.randrange(40)]), n, random.choice([None, -3, n % 17])) for n in range(600)
+    ]
     return frame(cluster, "key int, n int, value bigint", random.sample(rows, len(rows)))
 
 
@@ -55,8 +57,14 @@ def test_numbers_have_no_gaps_with_fewer_rows_than_slices(skewed):
 
 
 def test_as_of_join_takes_the_latest_event_that_is_not_later(cluster):
-    rows = frame(cluster, "key int, time int, id int", [(1, 4, 0), (1, 5, 1), (1, 5, 2), (1, 8, 3), (2, 9, 4), (None, 9, 5)])
-    events = frame(cluster, "key int, time int, rank int, price int", [(1, 5, 2, 20), (1, 5, 1, 99), (1, 7, 0, None), (None, 1, 0, 1)])
+    rows = frame(
+        cluster, "key int, time int, id int", [(1, 4, 0), (1, 5, 1), (1, 5, 2), (1, 8, 3), (2, 9, 4), (None, 9, 5)]
+    )
+    events = frame(
+        cluster,
+        "key int, time int, rank int, price int",
+        [(1, 5, 2, 20), (1, 5, 1, 99), (1, 7, 0, None), (None, 1, 0, 1)],
+    )
     assert_rows(
         as_of_join(rows, events, "key", "time", "id", ["rank"], "event").select("id", "event.time", "event.price"),
         [(0, None, None), (1, 5, 20), (2, 5, 20), (3, 7, None), (4, None, None), (5, None, None)],

@@ -17,7 +17,12 @@ HEADERS = {
 
 @pytest.fixture
 def collections(spark):
-    guests = [registration(1, 5), registration(2, 4, card=None), registration(3, 3, arrival=None), registration(4, 2, 9)]
+    guests = [
+        registration(1, 5),
+        registration(2, 4, card=None),
+        registration(3, 3, arrival=None),
+        registration(4, 2, 9),
+    ]
     return frame(spark, "registrations", guests), frame(spark, "rooms", [room(1, 1), room(2, 1, price=None)])
 
 
@@ -29,12 +34,16 @@ def test_an_export_writes_headers_single_files_and_a_quarantine(spark, collectio
         (single,) = (tmp_path / "single" / name).glob("*.csv")
         parts = [path.read_text(encoding="utf-8").splitlines() for path in (tmp_path / name).glob("*.csv")]
         assert {lines[0] for lines in parts} == {header}
-        assert sorted(single.read_text(encoding="utf-8").splitlines()[1:]) == sorted(sum((lines[1:] for lines in parts), []))
+        assert sorted(single.read_text(encoding="utf-8").splitlines()[1:]) == sorted(
+            sum((lines[1:] for lines in parts), [])
+        )
     set_aside = {name: spark.read.parquet(str(tmp_path / "quarantine" / name)).first().doc_key for name in HEADERS}
     assert set_aside == {"clients": "g2", "rooms": "r2", "stayed": "g3"}
 
     sql = "SELECT stayed.id, client_id, check_out, `стоимость_день` * 2 FROM stayed JOIN rooms ON room_id = rooms.id"
-    assert_rows(query_export(spark, str(tmp_path), sql), [(0, 4, day("2020-01-02"), 2000), (1, 5, day("2020-01-02"), 2000)])
+    assert_rows(
+        query_export(spark, str(tmp_path), sql), [(0, 4, day("2020-01-02"), 2000), (1, 5, day("2020-01-02"), 2000)]
+    )
 
 
 def test_a_strict_export_names_the_columns_and_writes_nothing(collections, tmp_path):

@@ -55,7 +55,9 @@ def test_identity_clusters(spark, data_dir):
     named = [row for row in read_rows(data_dir, "registrations") if row["client_id"] is not None]
     links = [(row["client_id"], row["client_id"]) for row in named]
     for fields in (("birth_date", "id_number", "issuer_code"), ("birth_date", "last_name", "given_names")):
-        shown = [(row["client_id"], tuple(normal(row["card"][name]) for name in fields)) for row in named if row["card"]]
+        shown = [
+            (row["client_id"], tuple(normal(row["card"][name]) for name in fields)) for row in named if row["card"]
+        ]
         links += [(guest, (fields, values)) for guest, values in shown if None not in values]
 
     registrations = Counter(row["client_id"] for row in named)

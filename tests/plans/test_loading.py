@@ -45,7 +45,11 @@ def test_merging_twice_leaves_the_same_documents_in_the_same_order(spark, tmp_pa
     guests.merge(deliveries)
 
     assert guests.read().orderBy("seq").drop("seq").collect() == once
-    assert [(row.doc_key, row.room_id, row.card is None) for row in once] == [("g2", 1, False), ("new", 1, False), ("g1", 5, True)]
+    assert [(row.doc_key, row.room_id, row.card is None) for row in once] == [
+        ("g2", 1, False),
+        ("new", 1, False),
+        ("g1", 5, True),
+    ]
 
 
 def test_nothing_of_an_earlier_graph_remains(spark, tmp_path):
@@ -53,13 +57,18 @@ def test_nothing_of_an_earlier_graph_remains(spark, tmp_path):
     store.replace(build_graph(frame(spark, "registrations", [registration(1, client_id=1, room_id=1)]), rooms))
     store.replace(build_graph(frame(spark, "registrations", [registration(2, client_id=2, room_id=2)]), rooms))
     graph = store.read()
-    assert_rows(graph.elements().select("label", "client_id", "room_id"), [("Client", 2, None), ("Room", None, 2), ("STAYED", 2, 2)])
+    assert_rows(
+        graph.elements().select("label", "client_id", "room_id"),
+        [("Client", 2, None), ("Room", None, 2), ("STAYED", 2, 2)],
+    )
     assert graph.clients.first().issuer_code == "1111-2222" and "services" not in graph.clients.columns
 
 
 def test_a_stays_refresh_rewrites_only_changed_years_and_only_once(spark, tmp_path):
     rooms = frame(spark, "rooms", [room(1, 1)])
-    stored = frame(spark, "registrations", [registration(1, arrival="2019-05-05"), registration(2, arrival="2020-01-01")])
+    stored = frame(
+        spark, "registrations", [registration(1, arrival="2019-05-05"), registration(2, arrival="2020-01-01")]
+    )
     table = stays_by_year(spark, str(tmp_path))
     table.replace_partitions(dated_stays(stored, rooms), "year")
     untouched = table.partitions()[2020]

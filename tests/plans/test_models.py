@@ -34,18 +34,24 @@ def test_room_prices_halve_the_baseline_error_without_seeing_their_own_fold(spar
 
     tampered = rooms.withColumn("price_per_day", F.expr("IF(seq % 5 = 2, 5000, price_per_day)"))
     again = room_price.room_price_model(tampered).output
-    assert_rows(*(rows.where("fold = 2").select("doc_key", F.round("predicted_price", 2)) for rows in (again, predictions)))
+    assert_rows(
+        *(rows.where("fold = 2").select("doc_key", F.round("predicted_price", 2)) for rows in (again, predictions))
+    )
 
 
 def test_every_awkward_room_gets_a_plausible_price(spark, awkward_dir):
     rows = room_price.run_room_price_model(spark, awkward_dir).collect()
-    assert {row.doc_key: row.fold for row in rows} == {row["doc_key"]: row["seq"] % 5 for row in read_rows(awkward_dir, "rooms")}
+    assert {row.doc_key: row.fold for row in rows} == {
+        row["doc_key"]: row["seq"] % 5 for row in read_rows(awkward_dir, "rooms")
+    }
     assert all(1000 <= row.predicted_price <= 5000 for row in rows)
 
 
 def test_stay_lengths_beat_the_median_and_the_saved_model_scores_anything(spark, given_dir, awkward_dir, tmp_path):
     registrations, path = read_table(spark, given_dir, "registrations"), str(tmp_path / "model")
-    hidden = registrations.withColumn("duration_days", F.when(F.col("arrival_date") < CUTOFF, F.col("duration_days")).otherwise(30))
+    hidden = registrations.withColumn(
+        "duration_days", F.when(F.col("arrival_date") < CUTOFF, F.col("duration_days")).otherwise(30)
+    )
     predicted = stay_length.stay_length_model(hidden, CUTOFF, path).output.drop("duration_days")
     labelled = registrations.where("duration_days BETWEEN 1 AND 30")
     cases = labelled.join(predicted, "doc_key").select("duration_days", "predicted_days").toPandas()
@@ -80,7 +86,9 @@ def test_segments_are_compact_and_described(request, spark, tables, tmp_path):
     baskets = [
         {"client_id": row["client_id"]} | dict.fromkeys(names, 1.0)
         for row in read_rows(data_dir, "registrations")
-        if row["client_id"] is not None and (names := {name.strip(" ").lower() for name in row["services"] or [] if name} - {""})
+        if row["client_id"] is not None and (
+            names := {name.strip(" ").lower() for name in row["services"] or [] if name} - {""}
+        )
     ]
     by_guest = pd.DataFrame(baskets).fillna(0).groupby("client_id")
     profiles = by_guest.mean()

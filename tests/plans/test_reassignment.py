@@ -12,7 +12,9 @@ def check_plan(plan, registrations, rooms):
     for stay in sorted(brute_force.priced_stays(registrations, rooms), key=lambda stay: stay["seq"]):
         if stay["arrival_date"] and (stay["duration_days"] or 0) > 0:
             start = stay["arrival_date"].toordinal()
-            originals.setdefault((stay["client_id"], stay["room_id"], range(start, start + stay["duration_days"])), stay["doc_key"])
+            originals.setdefault(
+                (stay["client_id"], stay["room_id"], range(start, start + stay["duration_days"])), stay["doc_key"]
+            )
     rows = {row.doc_key: row for row in plan}
     assert len(plan) == len(originals)
 
@@ -50,8 +52,12 @@ def test_a_full_house_is_packed_across_many_small_pools(spark):
     random = Random(1)
     rooms = [room(n, n) for n in range(60)]
     guests = [
-        registration(n, n, random.choice([7, random.randrange(40)]), f"2020-01-{random.randint(1, 28):02}", random.randint(1, 6))
+        registration(
+            n, n, random.choice([7, random.randrange(40)]), f"2020-01-{random.randint(1, 28):02}", random.randint(1, 6)
+        )
         for n in range(700)
     ]
-    plan = room_reassignment(frame(spark, "registrations", guests), frame(spark, "rooms", rooms), pool_rows=40).collect()
+    plan = room_reassignment(
+        frame(spark, "registrations", guests), frame(spark, "rooms", rooms), pool_rows=40
+    ).collect()
     assert 0 < check_plan(plan, guests, rooms) < 300

@@ -33,7 +33,12 @@ def test_types_are_inferred_from_all_records(export_of):
     assert table.dtypes == [("id", "bigint"), ("когда", "date"), ("что", "string")]
     assert_rows(
         table,
-        [(1, day("2020-02-29"), 'а, "б"\n\nв\\'), (2, None, None), (3, None, None), (2**63 - 1, day("2021-01-01"), " г ")],
+        [
+            (1, day("2020-02-29"), 'а, "б"\n\nв\\'),
+            (2, None, None),
+            (3, None, None),
+            (2**63 - 1, day("2021-01-01"), " г "),
+        ],
     )
 
 

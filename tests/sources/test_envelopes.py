@@ -31,7 +31,10 @@ def test_values_are_coerced_to_their_declared_types(spark):
 def test_each_reject_gets_the_first_reason_that_applies(spark):
     whole = json.dumps(guest_envelope("k"))
     cases = [
-        *((text, "unreadable") for text in (None, "", "null", "[]", whole[:-1], whole + "x", whole + "]", f"{whole},{whole}")),
+        *(
+            (text, "unreadable")
+            for text in (None, "", "null", "[]", whole[:-1], whole + "x", whole + "]", f"{whole},{whole}")
+        ),
         *((text, "unreadable") for text in (json.dumps(whole), whole.replace('"', "'"), '{"id": NaN}', '{"a": "\n"}')),
         *((guest_envelope("k") | flaw, "unsound") for flaw in ({"index": 1}, {"id": 2**63}, {"body": "{}"})),
         (guest_envelope("k", client_id="x", room_id="x"), "client_id"),
@@ -45,7 +48,13 @@ def test_each_reject_gets_the_first_reason_that_applies(spark):
 
 
 def test_a_bad_element_keeps_its_place_and_spares_its_neighbours(spark):
-    elements = [None, room_envelope("a"), json.dumps(room_envelope("b")), room_envelope("c", price=True), room_envelope("d")]
+    elements = [
+        None,
+        room_envelope("a"),
+        json.dumps(room_envelope("b")),
+        room_envelope("c", price=True),
+        room_envelope("d"),
+    ]
     files = frame(spark, "room_files", [room_file(1, elements), room_file(2, []), room_file(3, room_envelope("e"))])
     assert_rows(
         parse_envelopes(from_array_files(files), ROOM).select("source_id", "item_pos", "doc_key", "reason"),
@@ -90,7 +99,9 @@ def test_written_envelopes_load_again_unchanged(spark, awkward_dir, tmp_path):
 
 
 def test_a_catalog_file_keeps_first_places_and_last_descriptions(spark, tmp_path):
-    (tmp_path / "rooms.json").write_text('{\n "Я": "старое",\n "\\u0410": [1],\n "Я": "новое",\n "Б": null\n}', encoding="utf-8")
+    (tmp_path / "rooms.json").write_text(
+        '{\n "Я": "старое",\n "\\u0410": [1],\n "Я": "новое",\n "Б": null\n}', encoding="utf-8"
+    )
     assert_rows(
         catalog_entries(read_catalog_files(spark, str(tmp_path))),
         [(1, 0, "Я", "новое", True), (1, 1, "А", "[1]", False), (1, 2, "Б", None, False)],

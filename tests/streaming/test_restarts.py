@@ -101,6 +101,8 @@ def test_a_correction_takes_back_its_count_and_a_stale_envelope_does_not(spark,
 
 
 def test_a_falling_leader_makes_way_for_a_guest_of_an_earlier_batch(spark, tmp_path):
-    job, folder = LiveLeaderboard(spark, str(tmp_path / "job"), frame(spark, "rooms", [room(1, 1)]), size=1), tmp_path / "in"
+    job, folder = LiveLeaderboard(
+        spark, str(tmp_path / "job"), frame(spark, "rooms", [room(1, 1)]), size=1
+    ), tmp_path / "in"
     assert_rows(deliver(job, folder, registration(1, 1, nights=5), registration(2, 2, nights=4)), [(1, 1, 1, 5000)])
     assert_rows(deliver(job, folder, registration(3, 1, nights=-2)), [(1, 2, 1, 4000)])

@@ -83,7 +83,9 @@ def _registrations(random: Random) -> list[dict]:
     for seq in random.sample(range(5_000_000_000, 5_000_100_000), 300):
         if rows and random.random() < 0.2:
             copy = random.choice([rows[0], random.choice(rows)]) | {"doc_key": f"g{seq}", "seq": seq}
-            rows.append(copy | random.choice([{}, {"card": None}, {"card": {}}, {"client_id": random.choice(CLIENT_IDS)}]))
+            rows.append(
+                copy | random.choice([{}, {"card": None}, {"card": {}}, {"client_id": random.choice(CLIENT_IDS)}])
+            )
             continue
         values = {
             "envelope_id": random.choice(CLIENT_IDS),
@@ -105,7 +107,16 @@ def _sent_at(random: Random) -> datetime.datetime:
 def _spoiled(random: Random, envelope: dict):
     if random.random() < 0.85:
         return envelope
-    flaws = [{"index": ""}, {"index": 5}, {"id": None}, {"id": "x"}, {"id": "12"}, {"body": []}, {"body": None}, {"body": {}}]
+    flaws = [
+        {"index": ""},
+        {"index": 5},
+        {"id": None},
+        {"id": "x"},
+        {"id": "12"},
+        {"body": []},
+        {"body": None},
+        {"body": {}},
+    ]
     return random.choice([*(envelope | flaw for flaw in flaws), [envelope], 17, None, json.dumps(envelope)[:-9]])
 
 
@@ -123,7 +134,9 @@ def _guest_feed(random: Random) -> list[dict]:
     keys = ["hot"] * 20 + ["g1", "g2", "HOT", *(f"k{n}" for n in range(40))]
     rows = []
     for seq, oddity in enumerate(oddities + [{}] * 90):
-        booking = random.choice(CLIENT_IDS), random.choice(ROOM_IDS), f"{_arrival(random):%d/%m/%Y}", random.randint(0, 4)
+        booking = random.choice(
+            CLIENT_IDS
+        ), random.choice(ROOM_IDS), f"{_arrival(random):%d/%m/%Y}", random.randint(0, 4)
         envelope = guest_envelope(random.choice(keys), *booking, **oddity)
         rows.append(feed_row(seq * 37 % 1009, envelope if oddity else _spoiled(random, envelope), _sent_at(random)))
     rows += [feed_row(2000 + n, text, FEED_START) for n, text in enumerate(["", "null", "{} {}", "сбой"])]
@@ -156,7 +169,10 @@ def _csv_files(random: Random) -> list[tuple]:
 
     folders = {
         "clients": ("id,карточка_регистрации,дата_прибытия,продолжительность_проживания,услуга,id_номера", client),
-        "rooms": ("id,описание_номера,стоимость_день", lambda: [random.choice(ROOM_IDS), _description(random), random.choice(PRICES)]),
+        "rooms": (
+            "id,описание_номера,стоимость_день",
+            lambda: [random.choice(ROOM_IDS), _description(random), random.choice(PRICES)],
+        ),
         "stayed": ("id,client_id,room_id,check_in,check_out", stay),
     }
     files = [("stayed", None), ("rooms", ""), ("notes", "\nчто,когда")]
@@ -165,14 +181,23 @@ def _csv_files(random: Random) -> list[tuple]:
             text = io.StringIO()
             for _ in range(size):
                 fields = [_maybe(random, value) for value in record()]
-                csv.writer(text, lineterminator="\n").writerow(random.choice([fields] * 12 + [fields[:2], [*fields, 1], []]))
+                csv.writer(text, lineterminator="\n").writerow(
+                    random.choice([fields] * 12 + [fields[:2], [*fields, 1], []])
+                )
             files.append((folder, f"{header}\n{text.getvalue()}"))
     return [(file_id, *file) for file_id, file in enumerate(files)]
 
 
 def _search_requests() -> list[tuple]:
     phrases = {
-        "description": ["Мы рады предложить", "рады ему предложить", "тихо тихо", "вид на озеро", "вид на озеро", "вид озеро"]
+        "description": [
+            "Мы рады предложить",
+            "рады ему предложить",
+            "тихо тихо",
+            "вид на озеро",
+            "вид на озеро",
+            "вид озеро",
+        ]
         + ["теплый пол", "31,5", "chef's", "14:00", "уютный", "уютный", "и вот", "?!", "", None],
         "services": ["бани", "лыж баня", "место парковке", "место у парковки", "на"],
         "issuer_code": ["1111-2222", "на", "стол"],

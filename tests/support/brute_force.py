@@ -7,7 +7,9 @@ import regex
 
 from lodgebook.functions import russian
 
-_BREAK_CLASSES = "ALetter Hebrew_Letter Numeric Katakana ExtendNumLet MidLetter MidNum MidNumLet Single_Quote Double_Quote"
+_BREAK_CLASSES = """
+    ALetter Hebrew_Letter Numeric Katakana ExtendNumLet MidLetter MidNum MidNumLet Single_Quote Double_Quote
+"""
 _LETTERS = {"ALetter", "Hebrew_Letter"}
 _WORDLIKE = _LETTERS | {"Numeric"}
 
@@ -127,7 +129,9 @@ def nearest_by_shared_owners(holdings: Iterable[tuple], k: int) -> list[tuple]:
         owners[item].add(owner)
     rows = []
     for item, own in owners.items():
-        ranking = sorted((-len(own & theirs), other) for other, theirs in owners.items() if other != item and own & theirs)
+        ranking = sorted(
+            (-len(own & theirs), other) for other, theirs in owners.items() if other != item and own & theirs
+        )
         for rank, (minus_shared, other) in enumerate(ranking[:k], 1):
             rows.append((item, rank, other, -minus_shared, -minus_shared / len(own | owners[other])))
     return rows

@@ -67,7 +67,12 @@ def guest_envelope(key, client_id=1, room_id=1, arrival="01/01/2020", nights=1,
 
 
 def room_envelope(key, room_id=1, description="Тихий номер.", price=1000) -> dict:
-    return {"index": key, "doc_type": "room", "id": room_id, "body": {"описание_номера": description, "стоимость_день": price}}
+    return {
+        "index": key,
+        "doc_type": "room",
+        "id": room_id,
+        "body": {"описание_номера": description, "стоимость_день": price},
+    }
 
 
 def _as_text(content) -> str | None:
