@@ -14,9 +14,10 @@ from lodgebook.plans.export.tables import export_tables
 from lodgebook.plans.loading.load import load_store
 from lodgebook.plans.loading.store import DocumentStore
 from lodgebook.plans.loading.synthesis import DEFAULT_SEED, synthetic_registrations, synthetic_rooms
-from lodgebook.plans.reports.questions import answer_standard_questions
+from lodgebook.plans.reports.questions import answer_from_store
 from lodgebook.plans.search.index import ALL_TEXTS
-from lodgebook.plans.search.saved_searches import search_index
+from lodgebook.plans.search.luxury import search_rooms
+from lodgebook.plans.search.saved_searches import BEST_HITS, search_index
 from lodgebook.schemas import GUEST, ROOM
 from lodgebook.session import build_session
 from lodgebook.sources.catalogs import read_catalog_files
@@ -51,7 +52,7 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Arrivals by year and room, the number of luxury rooms and the top spender of a store."""
-    return answer_standard_questions(*DocumentStore(spark, args.store).collections())
+    return answer_from_store(DocumentStore(spark, args.store))
 
 
 def search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -59,6 +60,11 @@ def search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return search_index(DocumentStore(spark, args.store).text_index.read(), args.field, args.phrase)
 
 
+def rank(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """The rooms of a store whose description best matches a phrase, with their fields and the number of hits."""
+    return search_rooms(DocumentStore(spark, args.store).rooms.read(), args.phrase, args.size)
+
+
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a store's collections as the CSV tables clients, rooms and stayed."""
     export_tables(*DocumentStore(spark, args.store).collections(), args.target, args.strict, args.single_files)
@@ -111,6 +117,9 @@ def _parser() -> argparse.ArgumentParser:
     sub = add(search, "store", "phrase")
     sub.add_argument("--field", default="description", choices=[field.name for field in ALL_TEXTS])
 
+    sub = add(rank, "store", "phrase")
+    sub.add_argument("--size", type=int, default=BEST_HITS)
+
     sub = add(export, "store", "target")
     sub.add_argument("--strict", action="store_true", help="fail on nulls instead of quarantining their rows")
     sub.add_argument("--single-files", action="store_true", help="also write each table as one file")

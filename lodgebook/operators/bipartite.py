@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from lodgebook.operators.joins import lookup
 from lodgebook.scratch import materialize, scratch_folder
 
-_STEPS_PER_PLAN = 4
+# Steps planned together share one shuffle of the edges, but a long plan is slow to optimize.
+_STEPS_PER_PLAN = 10
 
 
 def page_rank(edges: DataFrame, side: str, other: str, iterations: int, damping: float = 0.85) -> DataFrame:
@@ -32,7 +33,7 @@ def page_rank(edges: DataFrame, side: str, other: str, iterations: int, damping:
         received = lookup(to_side if steps_left % 2 else to_other, scores, "source")
         score = (1 - damping) * F.max("members") + damping * F.expr("sum(score * share)")
         scores = received.groupBy("target").agg(score.alias("score")).withColumnRenamed("target", "source")
-        if steps_left % _STEPS_PER_PLAN == 0:
+        if steps_left % _STEPS_PER_PLAN == 1:
             scores = materialize(scores)
     return degrees.join(scores.withColumnRenamed("source", side), side)
 

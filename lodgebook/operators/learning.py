@@ -7,12 +7,15 @@ from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 
+from lodgebook.scratch import materialize
 from lodgebook.session import run_together
 
 # Few enough for the normal equations, which need one pass over the data and a matrix of 4 MB per task.
 FEATURE_BUCKETS = 1024
 # A feature needs about this many examples before it is trusted more than the overall mean.
 _PRIOR_EXAMPLES = 5
+# Points have a length of about 1, so a centre that moves less than this has settled.
+_SETTLED = 0.01
 
 
 def with_hashed_features(rows: DataFrame, tokens: str) -> DataFrame:
@@ -27,5 +30,7 @@ def fit_ridge(examples: DataFrame, count: int) -> LinearRegressionModel:
 
 def fit_kmeans(points: DataFrame, k: int, starts: int = 3) -> KMeansModel:
     """k-means on `features` with a `weight`: the best of a few starts, since any one can end in a poor optimum."""
-    fits = [partial(KMeans(k=k, seed=seed, weightCol="weight", tol=1e-3).fit, points) for seed in range(starts)]
-    return min(run_together(points.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
+    spark = points.sparkSession
+    written = materialize(points.select("features", "weight"))
+    fits = [partial(KMeans(k=k, seed=seed, weightCol="weight", tol=_SETTLED).fit, written) for seed in range(starts)]
+    return min(run_together(spark, *fits), key=lambda model: model.summary.trainingCost)

@@ -87,9 +87,19 @@ def _carried_into_slices(local: DataFrame, columns: dict[str, Running]) -> DataF
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0) -> DataFrame:
-    """Number all rows in `order`, without gaps, as a bigint."""
-    counted = over_earlier_rows(rows, [], order, **{name: running_count()})
-    return counted.withColumn(name, F.col(name) + start)
+    """Number all rows in `order`, without gaps, as a bigint.
+
+    Counting needs no window, so this takes one shuffle: a sort, in which the low 33 bits of Spark's row id
+    number the rows of each slice. The slices' offsets are one row per shuffle partition.
+    """
+    in_slice = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    sliced = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    local = materialize(sliced.withColumns({"_slice": F.spark_partition_id(), name: in_slice}))
+    before = F.sum("count").over(Window.orderBy("_slice")) - F.col("count")
+    offsets = local.groupBy("_slice").count().select("_slice", (before + start).alias("_offset"))
+    return local.join(F.broadcast(offsets), "_slice").select(
+        *rows.columns, (F.col(name) + F.col("_offset")).alias(name)
+    )
 
 
 def as_of_join(

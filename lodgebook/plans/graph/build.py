@@ -32,19 +32,16 @@ class StayGraph:
     rooms: DataFrame
     stayed: DataFrame
 
+    def priced_edges(self) -> DataFrame:
+        """Each edge with its room's daily `cost` and the `stay_cost`."""
+        priced = lookup(self.stayed, self.rooms.select("room_id", "cost"), "room_id")
+        return priced.withColumn("stay_cost", F.expr("bigint(duration) * cost"))
+
     def triplets(self) -> DataFrame:
-        """The one-hop pattern: each edge with properties of both its vertices, and the cost of the stay."""
-        with_guest = lookup(self.stayed, self.clients.select("client_id", "last_name", "given_names"), "client_id")
-        return lookup(with_guest, self.rooms.select("room_id", "cost"), "room_id").selectExpr(
-            "doc_key",
-            "client_id",
-            "last_name",
-            "given_names",
-            "duration",
-            "room_id",
-            "cost",
-            "bigint(duration) * cost AS stay_cost",
-        )
+        """The one-hop pattern: each edge with properties of both its vertices."""
+        names = self.clients.select("client_id", "last_name", "given_names")
+        matched = lookup(self.priced_edges(), names, "client_id")
+        return matched.select("doc_key", *names.columns, "duration", "room_id", "cost", "stay_cost")
 
     def elements(self) -> DataFrame:
         """All vertices and edges in one table, told apart by `label`."""

@@ -37,7 +37,7 @@ def run_load_collections_and_graph(spark: SparkSession, data_dir: str) -> DataFr
     """Load both collections, index their text, rebuild the graph, and list its stays."""
     inputs = table_path(data_dir, "guest_feed"), table_path(data_dir, "room_files")
     store = load_store(spark, *inputs, scratch_folder(spark, "store"))
-    return store.graph.read().triplets().select("doc_key", "client_id", "room_id", "duration", "cost")
+    return store.graph.read().priced_edges().select("doc_key", "client_id", "room_id", "duration", "cost")
 
 
 def run_load_guest_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def guest_segments(shares: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 
     dense = f"transform(sequence(1, {width}), axis -> coalesce(shares[axis], 0)) AS profile"
     profiles = materialize(by_axis.selectExpr("client_id", "registration_count", dense))
-    points = materialize(profiles.groupBy("profile").agg(F.count("*").alias("weight")).sortWithinPartitions("profile"))
+    points = profiles.groupBy("profile").agg(F.count("*").alias("weight")).sortWithinPartitions("profile")
     features = array_to_vector(F.col("profile"))
     model = fit_kmeans(points.withColumn("features", features), segments)
     assigned = model.transform(profiles.withColumn("features", features))

@@ -47,7 +47,7 @@ def description_topics(rooms: DataFrame, topics: int = TOPICS) -> DataFrame:
 
     steps = [counter, IDF(inputCol="counts", outputCol="weights"), Normalizer(inputCol="weights", outputCol="features")]
     vectorizer = Pipeline(stages=steps).fit(texts)
-    model = fit_kmeans(vectorizer.transform(texts).withColumn("weight", F.lit(1.0)), topics)
+    model = fit_kmeans(vectorizer.transform(texts).withColumn("weight", F.lit(1)), topics)
 
     topic = F.when(F.size("terms") > 0, F.col("prediction"))
     terms = F.get(F.lit(_telling_terms(model, vocabulary)), topic)

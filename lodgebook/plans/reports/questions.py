@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgebook.operators.columns import stack
+from lodgebook.plans.loading.load import load_store
+from lodgebook.plans.loading.store import DocumentStore
 from lodgebook.plans.reports.arrivals import year_buckets
 from lodgebook.plans.reports.spending import leaderboard, spend_totals
-from lodgebook.plans.search.luxury import with_luxury_flag
+from lodgebook.plans.search.luxury import LUXURY_PHRASE, with_luxury_flag
+from lodgebook.plans.search.saved_searches import search_index
 from lodgebook.plans.stays import priced_stays
-from lodgebook.sources.tables import read_collections, spread
+from lodgebook.scratch import scratch_folder
+from lodgebook.sources.tables import read_collections, spread, table_path
 
 
 def answer_standard_questions(registrations: DataFrame, rooms: DataFrame) -> DataFrame:
@@ -16,6 +20,16 @@ def answer_standard_questions(registrations: DataFrame, rooms: DataFrame) -> Dat
     'arrivals' counts each year's registrations and 'arrivals_by_room' those of its ten busiest rooms.
     'luxury_rooms' counts room documents with the luxury phrase. 'top_spender' names a guest and a total.
     """
+    return _answers(registrations, with_luxury_flag(rooms).where("is_luxury"), priced_stays(registrations, rooms))
+
+
+def answer_from_store(store: DocumentStore) -> DataFrame:
+    """The same answers from a loaded store, where the text index and the graph have done most of the work."""
+    luxury_rooms = search_index(store.text_index.read(), "description", LUXURY_PHRASE)
+    return _answers(store.guests.read(), luxury_rooms, store.graph.read().priced_edges())
+
+
+def _answers(registrations: DataFrame, luxury_rooms: DataFrame, stays: DataFrame) -> DataFrame:
     arrivals = year_buckets(registrations).selectExpr(
         "year",
         """inline(concat(
@@ -24,8 +38,8 @@ def answer_standard_questions(registrations: DataFrame, rooms: DataFrame) -> Dat
                    struct('arrivals_by_room' AS question, room.value AS subject_id, room.count AS answer))
            ))""",
     )
-    luxury = with_luxury_flag(rooms).selectExpr("'luxury_rooms' AS question", "count_if(is_luxury) AS answer")
-    spender = leaderboard(spend_totals(priced_stays(registrations, rooms)), 1).selectExpr(
+    luxury = luxury_rooms.selectExpr("'luxury_rooms' AS question", "count(*) AS answer")
+    spender = leaderboard(spend_totals(stays), 1).selectExpr(
         "'top_spender' AS question", "client_id AS subject_id", "total_cost AS answer"
     )
     return stack(arrivals, luxury, spender).select("question", "year", "subject_id", "answer")
@@ -35,3 +49,9 @@ def run_answer_standard_questions(spark: SparkSession, data_dir: str) -> DataFra
     """Arrivals by year and room, the number of luxury rooms and the top spender, in one run."""
     registrations, rooms = read_collections(spark, data_dir)
     return answer_standard_questions(registrations, spread(rooms))
+
+
+def run_documents_to_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the incoming documents and answer the standard questions from the store's index and graph."""
+    inputs = table_path(data_dir, "guest_feed"), table_path(data_dir, "room_files")
+    return answer_from_store(load_store(spark, *inputs, scratch_folder(spark, "store")))

@@ -11,7 +11,6 @@ from tests.support.rows import cluster_like, write_tables
 # The tests run thousands of tiny stages, for which compiling costs more than executing.
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
-    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.ui.showConsoleProgress": "false",

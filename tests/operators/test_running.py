@@ -52,8 +52,10 @@ def test_a_hot_key_is_spread_over_slices_of_even_size(skewed, monkeypatch):
     assert written[0].groupBy("_slice").count().agg(F.max("count")).first()[0] < 100
 
 
-def test_numbers_have_no_gaps_with_fewer_rows_than_slices(skewed):
-    assert_rows(numbered(skewed.where("n < 3").select("n"), ["n"], "id", start=1), [(0, 1), (1, 2), (2, 3)])
+@pytest.mark.parametrize("size", [3, 600])
+def test_numbers_have_no_gaps_with_fewer_or_more_rows_than_slices(skewed, size):
+    rows = skewed.where(F.col("n") < size).select("n")
+    assert_rows(numbered(rows, ["n"], "id", start=1), [(n, n + 1) for n in range(size)])
 
 
 def test_as_of_join_takes_the_latest_event_that_is_not_later(cluster):

@@ -31,6 +31,7 @@ def test_from_generated_documents_to_every_answer(tmp_path):
     hits = answer("search", store, "рады предложить")
     assert report.sum()["arrivals"] == answer("sql", tmp_path / "csv").total_stayed.sum() == 200
     assert 1 < report.sum()["luxury_rooms"] == len(hits) < 31
+    assert set(answer("rank", store, "рады предложить", "--size", 50).doc_key) == set(hits.doc_key)
     assert "new" in set(hits.doc_key) and report.size()["top_spender"] == 1
 
 
