@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+# The marker file that is put into a folder once it has been written in full.
+COMPLETE = "_COMPLETE"
 # A glob for every name other than those of Spark's part files, markers and hidden files.
 _NOT_SPARK_OUTPUT = "{[^p_.]*,p,p[^a]*,pa,pa[^r]*,par,par[^t]*,part,part[^-]*}"
 

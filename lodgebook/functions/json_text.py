@@ -9,30 +9,27 @@ from lodgebook.schemas import Field
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _PLAIN_NUMBER = r"\A[+-]?[0-9]++(?:\.[0-9]++)?\z"
+# Spark's parser stops after the first value. Making it read on to this mark exposes anything in between.
 _END_MARK = "end of text"
 
 
-def _followed_by_end_mark(text: Column) -> Column:
-    """Spark's parser stops after the first value. Making it read on to a mark exposes trailing junk."""
-    return F.concat(F.lit("["), text, F.lit(f', {{"{_END_MARK}": true}}]'))
+def _parse_before(text: Column, mark: str, value_type: str) -> Column:
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f", {mark}]")), f"array<{value_type}>", STRICT_JSON)
 
 
 def is_json_object(text: Column) -> Column:
     """Whether `text` is exactly one well-formed JSON object; false for null."""
-    marks = F.from_json(_followed_by_end_mark(text), f"array<struct<`{_END_MARK}` boolean>>", STRICT_JSON)
-    return marks.eqNullSafe(F.expr("array(struct(boolean(NULL)), struct(true))"))
+    objects = _parse_before(text, f'{{"{_END_MARK}": true}}', f"struct<`{_END_MARK}` boolean>")
+    return objects.eqNullSafe(F.expr("array(struct(boolean(NULL)), struct(true))"))
 
 
-def is_json_array(text: Column) -> Column:
-    """Whether `text` is exactly one well-formed JSON array; false for null."""
-    bare = F.btrim(text, F.lit(" \t\r\n"))
-    well_formed = is_json_object(F.concat(F.lit('{"items": '), text, F.lit("}")))
-    return well_formed & bare.startswith("[") & bare.endswith("]")
+def array_items(text: Column) -> Column:
+    """The elements of exactly one well-formed JSON array: strings decoded, others as JSON text. Otherwise null."""
 
+    def if_marked(arrays: Column) -> Column:
+        return F.when(F.slice(arrays, 2, 2) == F.lit([[_END_MARK]]), arrays[0])
 
-def array_items(text: Column) -> Column:
-    """The elements of a JSON array: strings decoded, other values as JSON text. Null if it is no array."""
-    return F.when(is_json_array(text), F.from_json(text, "array<string>", STRICT_JSON))
+    return F.transform(F.array(_parse_before(text, f'["{_END_MARK}"]', "array<string>")), if_marked)[0]
 
 
 def is_json_string(value: Column) -> Column:

@@ -1,6 +1,7 @@
 -- uses: all_terms
-WITH sets AS (SELECT source, owner, list(DISTINCT term) AS terms
-    FROM all_terms WHERE field_name = 'description' GROUP BY ALL),
+WITH sets AS (
+    SELECT source, owner, list(DISTINCT term) AS terms FROM all_terms WHERE field_name = 'description' GROUP BY ALL
+),
 compared AS (
     SELECT room.owner AS doc_key, category, catalog_id,
            len(list_intersect(room.terms, entry.terms)) / list_unique(room.terms || entry.terms) AS similarity

@@ -7,20 +7,27 @@ WITH regions AS (
            length(regexp_extract(folded, '^(?:[^аеиоуыэюя]*[аеиоуыэюя]+[^аеиоуыэюя]){2}|^.*')) AS before_r2
     FROM (SELECT DISTINCT word FROM all_words)
 ),
+-- The published endings. Those in a first group count only behind а or я, which stays.
 attempts AS (
     SELECT *,
-           regexp_replace(rv, '(?:([ая])(?:в|вши|вшись)|[иы](?:в|вши|вшись))$', '\1') AS no_gerund,
-           regexp_replace(rv, 'с[яь]$', '') AS plain,
-           regexp_replace(plain, '(?:[еиыо][ейм]|[иы]ми|[ео]го|[ео]му|[иы]х|[уюое]ю|[ая]я)$', '') AS no_adjective,
-           regexp_replace(no_adjective, '(?:([ая])(?:ем|нн|вш|ющ|щ)|[иы]вш|ующ)$', '\1') AS no_participle,
+           regexp_replace(rv, '(?:([ая])(?:в|вши|вшись)|ив|ивши|ившись|ыв|ывши|ывшись)$', '\1') AS no_gerund,
+           regexp_replace(rv, '(?:ся|сь)$', '') AS plain,
+           regexp_replace(
+               plain, '(?:ее|ие|ые|ое|ими|ыми|ей|ий|ый|ой|ем|им|ым|ом|его|ого|ему|ому|их|ых|ую|юю|ая|яя|ою|ею)$', ''
+           ) AS no_adjective,
+           regexp_replace(no_adjective, '(?:([ая])(?:ем|нн|вш|ющ|щ)|ивш|ывш|ующ)$', '\1') AS no_participle,
            regexp_replace(
                plain,
-               '(?:([ая])(?:л[аио]?|н[аоы]?|нно|[ей]те|й|е[мт]|ют|ть|ешь)'
-                   || '|[иы](?:л[аио]?|м|ть?)|ен[аоы]?|[еу]й(?:те)?|ите|ишь|ят|ует|уют?|ю)$',
+               '(?:([ая])(?:ла|на|ете|йте|ли|й|л|ем|н|ло|но|ет|ют|ны|ть|ешь|нно)|ила|ыла|ена|ейте|уйте|ите|или|ыли'
+                   || '|ей|уй|ил|ыл|им|ым|ен|ило|ыло|ено|ят|ует|уют|ит|ыт|ены|ить|ыть|ишь|ую|ю)$',
                '\1'
            ) AS no_verb,
-           regexp_replace(plain, '(?:[ео]в|[иь]?[еюя]|(?:а|и?я)(?:ми?|х)|[еи]?и|и?е[йм]|[ио]?й|ом|[аоуыь])$', '')
-               AS no_noun
+           regexp_replace(
+               plain,
+               '(?:а|ев|ов|ие|ье|е|иями|ями|ами|еи|ии|и|ией|ей|ой|ий|й|иям|ям|ием|ем|ам|ом|о|у|ах|иях|ях|ы|ь'
+                   || '|ию|ью|ю|ия|ья|я)$',
+               ''
+           ) AS no_noun
     FROM regions
 ),
 uninflected AS (

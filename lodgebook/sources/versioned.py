@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from lodgebook import filesystem
 from lodgebook.sources.tables import MissingTableError
 
-_COMPLETE = "_COMPLETE"
-
 
 @dataclass(frozen=True)
 class _Versions:
@@ -24,11 +22,8 @@ class _Versions:
     path: str
     schema: str
 
-    def exists(self) -> bool:
-        return bool(filesystem.matching(self.spark, self.path, f"v*/{_COMPLETE}"))
-
     def _complete_versions(self) -> list[str]:
-        markers = filesystem.matching(self.spark, self.path, f"v*/{_COMPLETE}")
+        markers = filesystem.matching(self.spark, self.path, f"v*/{filesystem.COMPLETE}")
         if not markers:
             raise MissingTableError(self.path.rsplit("/", 1)[-1], self.path)
         return [marker.split("/")[0] for marker in markers]
@@ -54,7 +49,7 @@ class VersionedTable(_Versions):
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> None:
         folder = self._next_folder()
         self._conform(rows).write.parquet(folder, partitionBy=partition_by)
-        filesystem.touch(self.spark, f"{folder}/{_COMPLETE}")
+        filesystem.touch(self.spark, f"{folder}/{filesystem.COMPLETE}")
 
     def reset(self) -> None:
         """Drop the content, if any, and leave an empty table with the declared schema."""
@@ -83,4 +78,4 @@ class PartitionedTable(_Versions):
         self._conform(rows).selectExpr("*", f"{column} AS part").write.parquet(folder, partitionBy="part")
         for value in values:
             filesystem.make_folder(self.spark, f"{folder}/part={value}")
-        filesystem.touch(self.spark, f"{folder}/{_COMPLETE}")
+        filesystem.touch(self.spark, f"{folder}/{filesystem.COMPLETE}")

@@ -89,11 +89,11 @@ class LiveArrivals(LiveJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         cell = "struct(year(arrival_date) AS year, room_id) AS cell"
         cells = _envelopes(spread(batch)).selectExpr("doc_key", *SENDER_ORDER, "reason", cell)
-        with held(latest_documents(cells).withColumnRenamed("source_id", "seq")) as incoming:
+        with held(cells):
+            incoming = latest_documents(cells).withColumnRenamed("source_id", "seq")
             known = self.documents.read(batch_id - 1, only=lambda rows: rows.join(incoming, "doc_key", "semi"))
-            compared = incoming.join(
-                known.selectExpr("doc_key", "seq AS known_seq", "cell AS left_cell"), "doc_key", "left"
-            )
+            before = known.selectExpr("doc_key", "seq AS known_seq", "cell AS left_cell")
+            compared = incoming.join(before, "doc_key", "left")
             moves = self.documents.commit(batch_id, compared.where("known_seq IS NULL OR known_seq < seq"))
         steps = moves.selectExpr("stack(2, cell, 1, left_cell, -1) AS (cell, step)").select("cell.*", "step")
         net = steps.where("year IS NOT NULL").groupBy("year", "room_id").agg(F.sum("step").alias("room_count"))

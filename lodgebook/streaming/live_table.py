@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from lodgebook import filesystem
 from lodgebook.operators.ranking import last_per_key
 
+# Takes the rows of some batches, each with its `batch_id`, and returns what they amount to.
 Merge = Callable[[DataFrame], DataFrame]
-
-_COMPLETE = "_COMPLETE"
+# The first and last of some consecutive batches.
+Run = tuple[int, int]
 
 
 def newest_per(*keys: str, by: str = "batch_id") -> Merge:
@@ -28,46 +29,53 @@ def combined_per(keys: Sequence[str], **aggregates: str) -> Merge:
 
 @dataclass(frozen=True)
 class LiveTable:
-    """Each batch writes only its own rows, and `merge` folds them, tagged with `batch_id`, into the table.
+    """Each batch writes only its own rows, and the associative `merge` folds them into the table on reading.
 
-    A batch's folder is named after it and counts once its marker is set, so a batch that is delivered again
-    after a stop replaces itself. Every `compact_after` batches the merged rows are written down, which bounds
-    what a reader has to merge. Folders older than that are left to the owner's retention policy.
+    A folder is named after the first and last batch in it, and counts once its marker is set. A batch that is
+    delivered again after a stop therefore replaces itself. Whenever `fan_in` folders of equally many batches
+    have gathered they are merged into one, so a reader opens few folders and a row is rewritten only a
+    logarithmic number of times. Folders that were merged are left to the owner's retention policy.
     """
 
     spark: SparkSession
     path: str
     schema: str
     merge: Merge = lambda rows: rows
-    compact_after: int = 16
+    fan_in: int = 16
 
     def commit(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Add a batch's rows, and return them as written."""
-        written = self._write("changes", batch_id, rows)
-        if len(self._folders(batch_id)) > self.compact_after:
-            self._write("compacted", batch_id, self.read(batch_id))
-        return written
+        self._write((batch_id, batch_id), rows)
+        span = 1
+        while (batch_id + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        gathered = [run for run in self._runs(batch_id) if run[0] > batch_id - span]
+        if len(gathered) > 1:
+            self._write((gathered[0][0], batch_id), self.merge(self._scan(*gathered)))
+        return self._scan((batch_id, batch_id)).drop("batch_id")
 
     def read(self, up_to: int | None = None, only: Merge | None = None) -> DataFrame:
         """The table after batch `up_to`, or after the latest. `only` picks keys before the merge, to spare it."""
-        rows = self._scan(*self._folders(up_to))
-        return self.merge(only(rows) if only else rows).select(*rows.columns[:-1])
-
-    def _scan(self, *folders: str) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(*folders)
-
-    def _write(self, kind: str, batch_id: int, rows: DataFrame) -> DataFrame:
-        folder = f"{self.path}/{kind}/{batch_id}"
-        rows.withColumn("batch_id", F.lit(batch_id)).to(self._scan().schema).write.parquet(folder, mode="overwrite")
-        filesystem.touch(self.spark, f"{folder}/{_COMPLETE}")
-        return self._scan(folder).drop("batch_id")
-
-    def _folders(self, up_to: int | None) -> list[str]:
-        markers = (marker.split("/") for marker in filesystem.matching(self.spark, self.path, f"*/*/{_COMPLETE}"))
-        complete = [(kind, int(batch)) for kind, batch, _ in markers if up_to is None or int(batch) <= up_to]
-        base = max((batch for kind, batch in complete if kind == "compacted"), default=-1)
-        return [
-            f"{self.path}/{kind}/{batch}"
-            for kind, batch in complete
-            if batch > base or (kind, batch) == ("compacted", base)
-        ]
+        rows = self._scan(*self._runs(up_to))
+        return self.merge(only(rows) if only else rows).select(*rows.drop("batch_id").columns)
+
+    def _runs(self, up_to: int | None) -> list[Run]:
+        """The fewest complete folders that cover the batches."""
+        markers = filesystem.matching(self.spark, self.path, f"*/{filesystem.COMPLETE}")
+        complete = [tuple(map(int, marker.split("/")[0].split("-"))) for marker in markers]
+        runs = []
+        for first, last in sorted(complete, key=lambda run: (run[0], -run[1])):
+            if (up_to is None or last <= up_to) and (not runs or first > runs[-1][1]):
+                runs.append((first, last))
+        return runs
+
+    def _folder(self, run: Run) -> str:
+        return f"{self.path}/{run[0]}-{run[1]}"
+
+    def _scan(self, *runs: Run) -> DataFrame:
+        return self.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(*map(self._folder, runs))
+
+    def _write(self, run: Run, rows: DataFrame) -> None:
+        tagged = rows.withColumn("batch_id", F.lit(run[1])).to(self._scan().schema)
+        tagged.write.parquet(self._folder(run), mode="overwrite")
+        filesystem.touch(self.spark, f"{self._folder(run)}/{filesystem.COMPLETE}")

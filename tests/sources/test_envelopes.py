@@ -69,6 +69,12 @@ def test_a_bad_element_keeps_its_place_and_spares_its_neighbours(spark):
     )
 
 
+def test_a_file_is_unreadable_unless_it_is_exactly_one_array(spark):
+    texts = [None, "", "null", "[1", "[1,]", "[1] x", "[1]]", "[1], [2]", '[1], "a": [2]', '"[1]"', '[{"a": tru}]']
+    files = frame(spark, "room_files", [room_file(file_id, text) for file_id, text in enumerate(texts)])
+    assert_rows(from_array_files(files).select("raw", "readable"), [(text, False) for text in texts])
+
+
 def test_indented_array_files_count_in_the_order_of_their_names(spark, tmp_path):
     files = {"b.json": [room_envelope("k", price=3)], "a.json": [room_envelope("j"), room_envelope("k", price=2)]}
     for name, envelopes in files.items():

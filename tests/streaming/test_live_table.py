@@ -5,14 +5,14 @@ SCHEMA = "key string, total bigint"
 
 
 def test_a_repeated_batch_replaces_itself_before_and_after_compaction(spark, tmp_path):
-    table = LiveTable(spark, str(tmp_path), SCHEMA, combined_per(["key"], total="sum"), compact_after=2)
+    table = LiveTable(spark, str(tmp_path), SCHEMA, combined_per(["key"], total="sum"), fan_in=2)
     assert table.read().isEmpty()
-    for batch_id in (0, 1, 1, 2, 2, 3):
+    for batch_id in (0, 1, 1, 2, 2, 3, 3, 4, 5, 6):
         table.commit(batch_id, frame(spark, SCHEMA, [("a", 10**batch_id)]))
 
-    assert_rows(table.read(), [("a", 1111)])
-    assert_rows(table.read(up_to=1), [("a", 11)])
-    assert {"/".join(path.split("/")[-3:-1]) for path in table.read().inputFiles()} == {"compacted/2", "changes/3"}
+    assert_rows(table.read(), [("a", 1_111_111)])
+    assert_rows(table.read(up_to=2), [("a", 111)])
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"0-3", "4-5", "6-6"}
 
 
 def test_batches_are_ordered_by_number_and_not_by_name(spark, tmp_path):
