@@ -1,10 +1,11 @@
 """The CSV export: a folder of files for each of the tables clients, rooms and stayed."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lodgebook.functions.csv_text import first_record, split_fields, split_records, typed_value
 from lodgebook.operators.columns import compute_once
@@ -45,9 +46,13 @@ _RECORDS_PER_FILE = 500_000
 _SQL_TYPES = {"integer": "bigint", "date": "date", "string": "string"}
 
 
+def _headings(table: str, columns: Iterable[str]) -> list[str]:
+    return [_HEADINGS.get(table, {}).get(column, column) for column in columns]
+
+
 def with_headings(rows: DataFrame, table: str) -> DataFrame:
     """An exported table under the column names of its header line."""
-    return rows.withColumnsRenamed(_HEADINGS.get(table, {}))
+    return rows.toDF(*_headings(table, rows.columns))
 
 
 def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
@@ -88,13 +93,13 @@ class CsvExport(ABC):
         """The column names in a folder's header line."""
 
     @abstractmethod
-    def records(self, folder: str, width: int) -> DataFrame:
-        """A folder's records as `(folder, fields)`. Fields beyond `width` may be left out."""
+    def records(self, folder: str, header: list[str]) -> DataFrame:
+        """A folder's records as `(folder, fields)`. Fields beyond those of the `header` may be left out."""
 
     def infer_schema(self, folder: str) -> Schema:
         """The header's names, each with the narrowest type that fits every record."""
         names = self.header(folder)
-        profile = profile_fields(self.records(folder, len(names))).where(F.col("pos") < len(names))
+        profile = profile_fields(self.records(folder, names)).where(F.col("pos") < len(names))
         inferred = dict(profile.select("pos", "inferred_type").collect())
         return {name: _SQL_TYPES[inferred.get(pos, "string")] for pos, name in enumerate(names)}
 
@@ -105,7 +110,7 @@ class CsvExport(ABC):
             typed_value(F.get("fields", pos), sql_type).alias(name)
             for pos, (name, sql_type) in enumerate(schema.items())
         ]
-        return self.records(folder, len(schema)).select(*columns)
+        return self.records(folder, _headings(folder, schema)).select(*columns)
 
 
 class CsvFolders(CsvExport):
@@ -115,7 +120,7 @@ class CsvFolders(CsvExport):
         self.spark = spark
         self.base_path = base_path
 
-    def _read(self, folder: str, schema: str | None = None) -> DataFrame:
+    def _read(self, folder: str, schema: StructType | None = None) -> DataFrame:
         path = f"{self.base_path}/{folder}"
         if not filesystem.exists(self.spark, path):
             raise MissingTableError(folder, path)
@@ -124,9 +129,9 @@ class CsvFolders(CsvExport):
     def header(self, folder: str) -> list[str]:
         return self._read(folder).columns
 
-    def records(self, folder: str, width: int) -> DataFrame:
-        text = self._read(folder, ", ".join(f"field_{pos} string" for pos in range(max(width, 1))))
-        return text.select(F.lit(folder).alias("folder"), F.array(*text.columns).alias("fields"))
+    def records(self, folder: str, header: list[str]) -> DataFrame:
+        text = self._read(folder, StructType([StructField(name, StringType()) for name in header]))
+        return text.select(F.lit(folder).alias("folder"), F.array("*").cast("array<string>").alias("fields"))
 
 
 class CsvArchive(CsvExport):
@@ -149,7 +154,7 @@ class CsvArchive(CsvExport):
         found = self.headers().where(F.col("folder") == folder).first()
         return found.names if found else []
 
-    def records(self, folder: str, width: int) -> DataFrame:
+    def records(self, folder: str, header: list[str]) -> DataFrame:
         return self.all_records().where(F.col("folder") == folder)
 
 

@@ -1,5 +1,7 @@
 """The input tables: one Parquet file or folder each, named `<table>.parquet`, in one data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +45,11 @@ def read_collections(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     return read_table(spark, data_dir, "registrations"), read_table(spark, data_dir, "rooms")
 
 
+def read_folders(spark: SparkSession, schema: str, folders: Sequence[str]) -> DataFrame:
+    """Parquet folders as one table with the given schema; an empty table if there are none."""
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema).limit(0)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan of a few small files over all cores, ahead of costly per-row work such as parsing.
 

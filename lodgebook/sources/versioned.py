@@ -4,9 +4,10 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lodgebook import filesystem
-from lodgebook.sources.tables import MissingTableError
+from lodgebook.sources.tables import MissingTableError, read_folders
 
 
 @dataclass(frozen=True)
@@ -33,10 +34,10 @@ class _Versions:
         return f"{self.path}/v{int(started[-1][1:]) + 1 if started else 1:08d}"
 
     def _scan(self, *folders: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return read_folders(self.spark, self.schema, folders)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.to(self._scan().schema)
+        return rows.to(StructType.fromDDL(self.schema))
 
 
 class VersionedTable(_Versions):

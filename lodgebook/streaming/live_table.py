@@ -5,9 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lodgebook import filesystem
 from lodgebook.operators.ranking import last_per_key
+from lodgebook.sources.tables import read_folders
 
 # Takes the rows of some batches, each with its `batch_id`, and returns what they amount to.
 Merge = Callable[[DataFrame], DataFrame]
@@ -72,10 +74,14 @@ class LiveTable:
     def _folder(self, run: Run) -> str:
         return f"{self.path}/{run[0]}-{run[1]}"
 
+    @property
+    def _stored_schema(self) -> str:
+        return f"{self.schema}, batch_id bigint"
+
     def _scan(self, *runs: Run) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(*map(self._folder, runs))
+        return read_folders(self.spark, self._stored_schema, [self._folder(run) for run in runs])
 
     def _write(self, run: Run, rows: DataFrame) -> None:
-        tagged = rows.withColumn("batch_id", F.lit(run[1])).to(self._scan().schema)
+        tagged = rows.withColumn("batch_id", F.lit(run[1])).to(StructType.fromDDL(self._stored_schema))
         tagged.write.parquet(self._folder(run), mode="overwrite")
         filesystem.touch(self.spark, f"{self._folder(run)}/{filesystem.COMPLETE}")
