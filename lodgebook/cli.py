@@ -24,9 +24,25 @@ from lodgebook.sources.catalogs import read_catalog_files
 from lodgebook.sources.csv_export import EXPORT_SCHEMAS
 from lodgebook.sources.deliveries import read_deliveries
 from lodgebook.sources.envelopes import write_envelopes
+from lodgebook.streaming.bookings import DoubleBookingAlerts, GuestVisits
+from lodgebook.streaming.guest_feed import FeedHealth, GuestUpsert, LiveArrivals
+from lodgebook.streaming.job import table_stream
+from lodgebook.streaming.phrase_alerts import PhraseAlerts
+from lodgebook.streaming.stays import LiveLeaderboard, LiveStayExport
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
+LIVE_JOBS = {
+    "guests": GuestUpsert,
+    "arrivals": LiveArrivals,
+    "feed-health": FeedHealth,
+    "stays": LiveStayExport,
+    "leaderboard": LiveLeaderboard,
+    "double-bookings": DoubleBookingAlerts,
+    "visits": GuestVisits,
+    "phrase-alerts": PhraseAlerts,
+}
+
 
 def generate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write repeatable test envelopes to TARGET/clients and TARGET/rooms."""
@@ -80,6 +96,21 @@ def process(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return documents_to_room_counts(spark, args.guests, args.rooms, args.base)
 
 
+def stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a continuous job over the Parquet files that land in SOURCE, keeping its tables under BASE."""
+    job_class = LIVE_JOBS[args.job]
+    if job_class.static_table and not args.static:
+        raise SystemExit(f"{args.job} needs --static with the path of the table {job_class.static_table}")
+    static = [spark.read.parquet(args.static)] if job_class.static_table else []
+    job = job_class(spark, args.base, *static)
+    rows = table_stream(spark, args.source, job.source, args.files_per_batch)
+    if args.every:
+        job.writer(rows).trigger(processingTime=args.every).start().awaitTermination()
+    else:
+        job.catch_up(rows)
+    return job.result()
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query over a folder of Parquet tables."""
     return named_queries()[args.name](spark, args.data_dir)
@@ -130,6 +161,14 @@ def _parser() -> argparse.ArgumentParser:
 
     add(process, "guests", "rooms", "base")
 
+    sub = add(stream)
+    sub.add_argument("job", choices=LIVE_JOBS)
+    sub.add_argument("source", metavar="SOURCE")
+    sub.add_argument("base", metavar="BASE")
+    sub.add_argument("--static", metavar="TABLE", help="the Parquet table of rooms or saved searches that a job needs")
+    sub.add_argument("--files-per-batch", type=int, default=100)
+    sub.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; by default, catch up and stop")
+
     sub = add(query)
     sub.add_argument("name", metavar="NAME", choices=named_queries())
     sub.add_argument("data_dir", metavar="DATA_DIR")

@@ -97,9 +97,8 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str, start: i
     local = materialize(sliced.withColumns({"_slice": F.spark_partition_id(), name: in_slice}))
     before = F.sum("count").over(Window.orderBy("_slice")) - F.col("count")
     offsets = local.groupBy("_slice").count().select("_slice", (before + start).alias("_offset"))
-    return local.join(F.broadcast(offsets), "_slice").select(
-        *rows.columns, (F.col(name) + F.col("_offset")).alias(name)
-    )
+    shifted = local.join(F.broadcast(offsets), "_slice").withColumn(name, F.col(name) + F.col("_offset"))
+    return shifted.select(*rows.columns, name)
 
 
 def as_of_join(

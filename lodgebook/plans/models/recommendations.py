@@ -67,25 +67,25 @@ def room_recommendations(
         )
         .where("own = 0")
     )
-    offered = top_n(
-        candidates, offers, [F.desc("affinity"), F.asc_nulls_last("place"), "room_id"], "offer_rank", ["client_id"]
-    )
-    popular = top_n(candidates.where("place IS NOT NULL"), offers, ["place"], "offer_rank", ["client_id"])
-
     later = stays.where(F.col("arrival_date") >= cutoff).select(*_VISIT).distinct().join(history, _VISIT, "anti")
     tested = lookup(later, history.select("client_id").distinct(), "client_id", "semi")
-    return Evaluated(offered.select("client_id", "offer_rank", "room_id"), _hit_rates(tested, offered, popular))
+    return Evaluated(_best_offers(candidates, offers), _hit_rates(tested, candidates, offers))
 
 
-def _hit_rates(later: DataFrame, offered: DataFrame, popular: DataFrame) -> DataFrame:
-    marked = later.join(offered.selectExpr(*_VISIT, "1 AS by_model"), _VISIT, "left")
-    marked = marked.join(popular.selectExpr(*_VISIT, "1 AS by_baseline"), _VISIT, "left").fillna(0)
-    guests = marked.groupBy("client_id").agg(
-        F.max("by_model").alias("by_model"), F.max("by_baseline").alias("by_baseline")
-    )
-    return guests.selectExpr(
-        "'hit rate' AS metric", "count(*) AS cases", "avg(by_model) AS model", "avg(by_baseline) AS baseline"
-    )
+def _best_offers(candidates: DataFrame, offers: int) -> DataFrame:
+    order = [F.desc("affinity"), F.asc_nulls_last("place"), "room_id"]
+    return top_n(candidates, offers, order, "offer_rank", ["client_id"]).select("client_id", "offer_rank", "room_id")
+
+
+def _hit_rates(tested: DataFrame, candidates: DataFrame, offers: int) -> DataFrame:
+    """The quality row, from the new rooms that guests did go on to stay in."""
+    candidates = lookup(candidates, tested.select("client_id").distinct(), "client_id", "semi")
+    rankings = {"model": candidates, "baseline": candidates.withColumn("affinity", F.lit(0.0))}
+    for name, ranking in rankings.items():
+        tested = tested.join(_best_offers(ranking, offers).withColumnRenamed("offer_rank", name), _VISIT, "left")
+    guests = tested.groupBy("client_id").agg(*(F.expr(f"int(count({name}) > 0) AS {name}") for name in rankings))
+    rates = [f"avg({name}) AS {name}" for name in rankings]
+    return guests.selectExpr("'hit rate' AS metric", "count(*) AS cases", *rates)
 
 
 def run_room_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

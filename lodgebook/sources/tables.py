@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodgebook.schemas import GUEST, ROOM
 
@@ -51,14 +52,16 @@ def read_folders(spark: SparkSession, schema: str, folders: Sequence[str]) -> Da
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan of a few small files over all cores, ahead of costly per-row work such as parsing.
+    """Deal a scan that would leave most cores idle over all of them, ahead of costly per-row work such as parsing.
 
-    Spark would cut such files into a split per core, but a Parquet row group goes whole to one of them. A table
-    with enough files or bytes to keep the cluster busy is returned as it is, without a shuffle.
+    A table that keeps the cluster busy by itself is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_small = scan.rdd.getNumPartitions() <= cores and 2 * len(scan.inputFiles()) <= cores
-    return scan.repartition(cores) if is_small else scan
+    busy = scan.rdd.getNumPartitions()
+    if cores / 2 < busy <= cores and len(scan.inputFiles()) < busy:
+        # Spark cuts a small file into a split per core, but a Parquet row group goes whole to one of them.
+        busy = scan.select(F.spark_partition_id()).distinct().count()
+    return scan if busy > cores / 2 else scan.repartition(cores)
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

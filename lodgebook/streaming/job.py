@@ -55,6 +55,8 @@ class LiveJob(ABC):
 
     source: str
     columns: Sequence[str] = ("*",)
+    # The stored table, if any, that the job's constructor takes as its third argument.
+    static_table: str | None = None
 
     def __init__(self, spark: SparkSession, base_path: str):
         self.spark = spark

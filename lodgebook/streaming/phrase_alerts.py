@@ -25,6 +25,7 @@ class PhraseAlerts(LiveJob):
     """Keeps one alert for each description search and room document of which any version has matched."""
 
     source = "room_files"
+    static_table = "search_requests"
 
     def __init__(self, spark: SparkSession, base_path: str, requests: DataFrame):
         super().__init__(spark, base_path)

@@ -20,6 +20,7 @@ class LiveStayExport(LiveJob):
 
     source = "registrations"
     columns = ("doc_key", "client_id", "room_id", "arrival_date", "duration_days")
+    static_table = "rooms"
 
     def __init__(self, spark: SparkSession, base_path: str, rooms: DataFrame):
         super().__init__(spark, base_path)
@@ -64,6 +65,7 @@ class LiveLeaderboard(LiveJob):
 
     source = "registrations"
     columns = ("client_id", "room_id", "duration_days")
+    static_table = "rooms"
 
     def __init__(self, spark: SparkSession, base_path: str, rooms: DataFrame, size: int = LEADERBOARD_SIZE):
         super().__init__(spark, base_path)

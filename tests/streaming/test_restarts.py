@@ -26,14 +26,14 @@ from tests.support.rows import (
 )
 
 JOBS = {
-    "stream_guest_upsert": (GuestUpsert, []),
-    "stream_arrivals_by_year_and_room": (LiveArrivals, []),
-    "stream_feed_health": (FeedHealth, []),
-    "stream_stays_per_room": (LiveStayExport, ["rooms"]),
-    "stream_top_spenders": (LiveLeaderboard, ["rooms"]),
-    "stream_double_booking_alerts": (DoubleBookingAlerts, []),
-    "stream_guest_visits": (GuestVisits, []),
-    "stream_phrase_alerts": (PhraseAlerts, ["search_requests"]),
+    "stream_guest_upsert": GuestUpsert,
+    "stream_arrivals_by_year_and_room": LiveArrivals,
+    "stream_feed_health": FeedHealth,
+    "stream_stays_per_room": LiveStayExport,
+    "stream_top_spenders": LiveLeaderboard,
+    "stream_double_booking_alerts": DoubleBookingAlerts,
+    "stream_guest_visits": GuestVisits,
+    "stream_phrase_alerts": PhraseAlerts,
 }
 
 
@@ -51,12 +51,13 @@ def stopping_after(job, last_batch):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_a_restarted_job_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, name):
-    job_class, static_tables = JOBS[name]
+    job_class = JOBS[name]
     rows = read_rows(awkward_dir, job_class.source)
     for part in range(3):
         write_table(tmp_path / "in" / f"{part}.parquet", job_class.source, rows[part::3])
     stream = table_stream(spark, str(tmp_path / "in"), job_class.source, files_per_batch=1)
-    arguments = spark, str(tmp_path / "job"), *(read_table(spark, awkward_dir, table) for table in static_tables)
+    static = [read_table(spark, awkward_dir, job_class.static_table)] if job_class.static_table else []
+    arguments = spark, str(tmp_path / "job"), *static
 
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         stopping_after(job_class(*arguments), 1).catch_up(stream)

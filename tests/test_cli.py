@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 from lodgebook.cli import main
-from tests.support.rows import room_envelope
+from tests.support.rows import registration, room, room_envelope, write_table
 
 
 @pytest.mark.usefixtures("spark")
@@ -41,3 +41,14 @@ def test_queries_can_be_listed_and_shown(data_root, capsys):
     assert "room_terms" in capsys.readouterr().out
     main(["query", "room_terms", f"{data_root}/sf0.001"])
     assert "other_count" in capsys.readouterr().out
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_streaming_job_catches_up_and_asks_for_its_static_table(tmp_path):
+    write_table(tmp_path / "landing" / "0.parquet", "registrations", [registration(1, nights=3)])
+    write_table(tmp_path / "rooms.parquet", "rooms", [room(1, 1)])
+    command = ["stream", "leaderboard", str(tmp_path / "landing"), str(tmp_path / "job")]
+    with pytest.raises(SystemExit, match="rooms"):
+        main(command)
+    main(["--output", str(tmp_path / "board"), *command, "--static", str(tmp_path / "rooms.parquet")])
+    assert pd.read_parquet(tmp_path / "board").total_cost.tolist() == [3000]

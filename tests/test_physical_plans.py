@@ -2,6 +2,8 @@
 
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from lodgebook.catalog import named_queries
@@ -48,7 +50,9 @@ def test_reports_stay_in_the_jvm_and_force_no_broadcast(plan_of, name):
     assert not re.search("Python|Arrow|Pandas|Cartesian|Broadcast", plan_of(name))
 
 
-def test_a_table_of_many_files_is_not_shuffled_to_spread_it(spark, tmp_path):
-    spark.range(0, 100, 1, 2 * spark.sparkContext.defaultParallelism).write.parquet(str(tmp_path / "table"))
-    scan = spark.read.parquet(str(tmp_path / "table"))
-    assert spread(scan) is scan
+@pytest.mark.parametrize(("row_groups", "is_shuffled"), [(1, True), (500, False)])
+def test_a_file_is_spread_only_if_its_row_groups_leave_cores_idle(cluster, tmp_path, row_groups, is_shuffled):
+    pq.write_table(pa.table({"n": range(50_000)}), tmp_path / "table.parquet", row_group_size=50_000 // row_groups)
+    cluster.conf.set("spark.sql.files.openCostInBytes", "1k")
+    scan = cluster.read.parquet(str(tmp_path / "table.parquet"))
+    assert (spread(scan) is not scan) == is_shuffled
