@@ -1,16 +1,16 @@
 """Text fields as terms with positions: the rows of an inverted index, and its statistics.
 
-Analysis needs no shuffle. Each text becomes an array of terms in the task that reads it.
+Analysis needs no shuffle. Each text becomes terms in the task that reads it.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgebook.functions.relevance import idf
-from lodgebook.functions.russian import stem, without_stop_words
+from lodgebook.functions.russian import is_stop_word, stem, without_stop_words
 from lodgebook.functions.words import words
 from lodgebook.operators.columns import across_cores, compute_once
 from lodgebook.scratch import materialize
@@ -42,35 +42,39 @@ def field_texts(documents: DataFrame, fields: Sequence[TextField], carry: Sequen
     return unpivoted.withColumn("texts", F.array_compact("texts"))
 
 
-def analyze(texts: DataFrame, fields: Sequence[TextField]) -> DataFrame:
-    """Replace `texts` by `terms`, with null for each stop word, and `elements`, the text each came from."""
-    split = compute_once(texts, word_lists=F.transform("texts", lambda text: words(text)))
-    stems = F.transform(without_stop_words("flatten(word_lists)"), lambda word: stem(word))
-    is_russian = F.col("field_name").isin([field.name for field in fields if field.russian])
-    analyzed = compute_once(split, terms=F.when(is_russian, stems).otherwise(F.flatten("word_lists")))
-    elements = F.expr("flatten(transform(word_lists, (list, element) -> array_repeat(element, size(list))))")
-    return analyzed.withColumn("elements", elements).drop("texts", "word_lists")
+def _is_russian(fields: Sequence[TextField]) -> Column:
+    return F.col("field_name").isin([field.name for field in fields if field.russian])
+
+
+def _with_word_lists(texts: DataFrame) -> DataFrame:
+    return compute_once(texts, word_lists=F.transform("texts", words)).drop("texts")
 
 
-def analyze_fields(documents: DataFrame, fields: Sequence[TextField], carry: Sequence[str]) -> DataFrame:
-    return analyze(field_texts(documents, fields, carry), fields)
+def postings(texts: DataFrame, fields: Sequence[TextField]) -> DataFrame:
+    """Replace `texts` by one row per occurrence of a `term`, with its `pos`. Stop words leave gaps."""
+    carry = texts.drop("texts").columns
+    elements = _with_word_lists(texts).selectExpr("*", "posexplode(word_lists) AS (element, words)")
+    start = f"IF(element = 0, 0, size(flatten(slice(word_lists, 1, element))) + {ELEMENT_GAP} * element)"
+    tokens = elements.withColumn("start", F.expr(start)).selectExpr("*", "posexplode(words) AS (number, word)")
+    kept = tokens.where(~(_is_russian(fields) & is_stop_word("word")))
+    stemmed = compute_once(kept, term=F.when(_is_russian(fields), stem("word")).otherwise(F.col("word")))
+    return stemmed.selectExpr(*carry, "start + number AS pos", "term")
+
+
+def analyze(texts: DataFrame, fields: Sequence[TextField]) -> DataFrame:
+    """Replace `texts` by one array of all their `terms`, with null for each stop word."""
+    stems = F.transform(without_stop_words("flatten(word_lists)"), stem)
+    terms = F.when(_is_russian(fields), stems).otherwise(F.flatten("word_lists"))
+    return compute_once(_with_word_lists(texts), terms=terms).drop("word_lists")
 
 
 def with_terms(documents: DataFrame, column: str) -> DataFrame:
     """Add the `terms` of one Russian text column as a plain list without gaps; empty for null."""
-    analyzed = analyze_fields(documents, [TextField(column)], documents.columns)
+    fields = [TextField(column)]
+    analyzed = analyze(field_texts(documents, fields, documents.columns), fields)
     return analyzed.select(*documents.columns, F.array_compact("terms").alias("terms"))
 
 
-def postings(analyzed: DataFrame) -> DataFrame:
-    """One row per occurrence of a term, with its `pos`. Stop words leave their positions unused."""
-    carry = [name for name in analyzed.columns if name not in ("terms", "elements")]
-    placed = analyzed.selectExpr(*carry, "posexplode(arrays_zip(terms, elements)) AS (number, word)")
-    return placed.where("word.terms IS NOT NULL").selectExpr(
-        *carry, f"number + {ELEMENT_GAP} * word.elements AS pos", "word.terms AS term"
-    )
-
-
 def term_statistics(texts: DataFrame, fields: Sequence[TextField]) -> DataFrame:
     """Per field and term: `doc_freq`, `total_freq`, the field's `field_docs` and `avg_length`, and `idf`.
 

@@ -96,12 +96,24 @@ def monthly_claims(registrations: DataFrame) -> DataFrame:
 
 
 def double_booked_nights(claims: DataFrame) -> DataFrame:
-    """Each room and night that `monthly_claims` give to several guests, with the booking that came first."""
-    guests = claims.groupBy("room_id", "month").agg(F.expr("min(client_id) < max(client_id) AS several"))
-    crowded = lookup(claims, guests.where("several"), ["room_id", "month"], "semi")
-    nights = crowded.selectExpr("*", "explode(sequence(check_in, check_out - 1)) AS night")
+    """Each room and night that `monthly_claims` give to several guests, with the booking that came first.
+
+    A claim adds a guest only from the night on which that guest's earlier claims end. Claims can then be added
+    up without regard to whose they are, and only the sums are expanded into nights.
+    """
+    room_month = ["room_id", "month"]
+    guests = claims.groupBy(*room_month).agg(F.expr("min(client_id) < max(client_id) AS several"))
+    crowded = lookup(claims, guests.where("several"), room_month, "semi")
+
+    earlier = Window.partitionBy(*room_month, "client_id").orderBy(*PERIOD).rowsBetween(Window.unboundedPreceding, -1)
+    sums = (
+        crowded.withColumn("adds_guest_from", F.greatest("check_in", F.max("check_out").over(earlier)))
+        .groupBy(*_ROOM_PERIOD, "adds_guest_from")
+        .agg(F.count("*").alias("claims"), F.sum("bookings").alias("bookings"), F.min("first").alias("first"))
+    )
+    nights = sums.selectExpr("*", "explode(sequence(check_in, check_out - 1)) AS night")
     held = nights.groupBy("room_id", "night").agg(
-        F.count_distinct("client_id").alias("guests"),
+        F.expr("sum(IF(night >= adds_guest_from, claims, 0)) AS guests"),
         F.sum("bookings").alias("bookings"),
         F.expr("min(first).doc_key AS holder_key"),
     )

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from lodgebook.functions.russian import is_stop_word, stem
 from lodgebook.functions.words import words
-from lodgebook.operators.text_index import TextField, analyze, analyze_fields, field_texts, postings, term_statistics
+from lodgebook.operators.text_index import TextField, field_texts, postings, term_statistics
 from lodgebook.schemas import CARD_FIELDS
 from lodgebook.scratch import scratch_folder
 from lodgebook.sources.tables import read_collections, read_spread
 from lodgebook.sources.versioned import VersionedTable
 
-ROOM_TEXTS = (TextField("description"),)
+DESCRIPTION = TextField("description")
+ROOM_TEXTS = (DESCRIPTION,)
 GUEST_TEXTS = (
     TextField("services", is_list=True),
     *(
@@ -59,11 +60,12 @@ def text_stems(registrations: DataFrame, rooms: DataFrame) -> DataFrame:
 
 def text_postings(registrations: DataFrame, rooms: DataFrame) -> DataFrame:
     """The positional index of both collections: `(doc_key, field_name, pos, term)`."""
-    return postings(analyze(collection_texts(registrations, rooms), ALL_TEXTS))
+    return postings(collection_texts(registrations, rooms), ALL_TEXTS)
 
 
 def description_postings(rooms: DataFrame, carry: Sequence[str] = ("doc_key",)) -> DataFrame:
-    return postings(analyze_fields(rooms, ROOM_TEXTS, carry))
+    """The part of the index that comes from room descriptions."""
+    return postings(field_texts(rooms, ROOM_TEXTS, carry), ROOM_TEXTS)
 
 
 def index_table(spark: SparkSession, path: str) -> VersionedTable:

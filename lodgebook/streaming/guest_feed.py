@@ -66,7 +66,10 @@ class GuestUpsert(LiveJob):
 
 
 class LiveArrivals(LiveJob):
-    """Keeps arrival counts by year and room current. A corrected document takes back its earlier count."""
+    """Keeps arrival counts by year and room current. A corrected document takes back its earlier count.
+
+    `documents` records the `cell` of year and room that each document counts in, and the one it left for it.
+    """
 
     source = "guest_feed"
 
