@@ -23,9 +23,10 @@ def with_hashed_features(rows: DataFrame, tokens: str) -> DataFrame:
     return HashingTF(inputCol=tokens, outputCol="features", numFeatures=FEATURE_BUCKETS, binary=True).transform(rows)
 
 
-def fit_ridge(examples: DataFrame, count: int) -> LinearRegressionModel:
-    """Ridge regression of a `label` with a spread of about 1 on `features`, from `count` examples."""
-    return LinearRegression(solver="normal", standardization=False, regParam=_PRIOR_EXAMPLES / count).fit(examples)
+def fit_linear(examples: DataFrame, count: int) -> LinearRegressionModel:
+    """Elastic-net regression of a `label` with a spread of about 1 on `features`, from `count` examples."""
+    penalty = _PRIOR_EXAMPLES / count
+    return LinearRegression(solver="normal", standardization=False, regParam=penalty, elasticNetParam=0.1).fit(examples)
 
 
 def fit_kmeans(points: DataFrame, k: int, starts: int = 3) -> KMeansModel:

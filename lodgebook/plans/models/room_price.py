@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgebook.operators.columns import stack
-from lodgebook.operators.learning import fit_ridge, with_hashed_features
+from lodgebook.operators.learning import fit_linear, with_hashed_features
 from lodgebook.operators.text_index import with_terms
 from lodgebook.plans.models.evaluation import Evaluated, absolute_errors, clamped
 from lodgebook.scratch import materialize, scratch_folder
@@ -19,10 +19,10 @@ _PRICE_UNIT = 1000
 
 
 def room_price_model(rooms: DataFrame) -> Evaluated:
-    """A `predicted_price` for every room document, by ridge regression on the terms of its description.
+    """A `predicted_price` for every room document, by linear regression on the terms of its description.
 
-    Documents fall into folds by write order. Each fold is predicted from the plausible prices of the others,
-    so a suggestion never merely repeats the room's own price and the reported error is an honest one.
+    Documents fall into folds by their numeric `seq`. Each fold is predicted from the plausible prices of the
+    others, so a suggestion never merely repeats the room's own price and the reported error is an honest one.
     """
     described = with_terms(rooms.select("doc_key", "seq", "room_id", "price_per_day", "description"), "description")
     label = F.when(F.col("price_per_day").between(*PLAUSIBLE_PRICES), F.col("price_per_day") / _PRICE_UNIT)
@@ -38,7 +38,7 @@ def room_price_model(rooms: DataFrame) -> Evaluated:
         training_size = sum(fold_sizes.values()) - fold_sizes.get(fold, 0)
         if training_size == 0:
             return held_out.withColumn("prediction", F.lit(sum(PLAUSIBLE_PRICES) / 2 / _PRICE_UNIT))
-        return fit_ridge(labelled.where(F.col("fold") != fold), training_size).transform(held_out)
+        return fit_linear(labelled.where(F.col("fold") != fold), training_size).transform(held_out)
 
     folds = run_together(rooms.sparkSession, *(partial(predict, fold) for fold in range(FOLDS)))
     price = clamped(F.col("prediction") * _PRICE_UNIT, PLAUSIBLE_PRICES).alias("predicted_price")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lodgebook.functions.dates import completed_years
 from lodgebook.functions.labels import service_names, tidy
-from lodgebook.operators.learning import fit_ridge, with_hashed_features
+from lodgebook.operators.learning import fit_linear, with_hashed_features
 from lodgebook.plans.models.evaluation import Evaluated, absolute_errors, clamped
 from lodgebook.scratch import materialize, scratch_folder
 from lodgebook.sources.tables import read_spread
@@ -51,7 +51,7 @@ def stay_length_model(registrations: DataFrame, cutoff: datetime.date, model_pat
 
     training_size = training.count()
     if training_size:
-        model = fit_ridge(training.withColumn("label", F.log("duration_days")), training_size)
+        model = fit_linear(training.withColumn("label", F.log("duration_days")), training_size)
         model.save(model_path)
         scored = predict_stay_length(model, upcoming)
     else:

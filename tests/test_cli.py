@@ -1,10 +1,13 @@
 """The commands, one after another, as a user would run them."""
 
 import json
+import re
+from pathlib import Path
 
 import pandas as pd
 import pytest
 
+from lodgebook.catalog import named_queries
 from lodgebook.cli import main
 from tests.support.rows import registration, room, room_envelope, write_table
 
@@ -52,3 +55,8 @@ def test_a_streaming_job_catches_up_and_asks_for_its_static_table(tmp_path):
         main(command)
     main(["--output", str(tmp_path / "board"), *command, "--static", str(tmp_path / "rooms.parquet")])
     assert pd.read_parquet(tmp_path / "board").total_cost.tolist() == [3000]
+
+
+def test_the_documented_queries_are_those_of_the_library():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| \[`(\w+)`\]", listing, re.MULTILINE)) == list(named_queries())
