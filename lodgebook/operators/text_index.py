@@ -53,12 +53,13 @@ def _with_word_lists(texts: DataFrame) -> DataFrame:
 def postings(texts: DataFrame, fields: Sequence[TextField]) -> DataFrame:
     """Replace `texts` by one row per occurrence of a `term`, with its `pos`. Stop words leave gaps."""
     carry = texts.drop("texts").columns
-    elements = _with_word_lists(texts).selectExpr("*", "posexplode(word_lists) AS (element, words)")
-    start = f"IF(element = 0, 0, size(flatten(slice(word_lists, 1, element))) + {ELEMENT_GAP} * element)"
-    tokens = elements.withColumn("start", F.expr(start)).selectExpr("*", "posexplode(words) AS (number, word)")
+    element_of_each_word = "flatten(transform(word_lists, (list, element) -> array_repeat(element, size(list))))"
+    elements = F.when(F.size("word_lists") > 1, F.expr(element_of_each_word))
+    split = _with_word_lists(texts).withColumn("elements", elements)
+    tokens = split.selectExpr("*", "posexplode(flatten(word_lists)) AS (number, word)")
     kept = tokens.where(~(_is_russian(fields) & is_stop_word("word")))
     stemmed = compute_once(kept, term=F.when(_is_russian(fields), stem("word")).otherwise(F.col("word")))
-    return stemmed.selectExpr(*carry, "start + number AS pos", "term")
+    return stemmed.selectExpr(*carry, f"number + {ELEMENT_GAP} * coalesce(elements[number], 0) AS pos", "term")
 
 
 def analyze(texts: DataFrame, fields: Sequence[TextField]) -> DataFrame:

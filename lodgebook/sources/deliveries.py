@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgebook.functions.json_text import array_items, is_json_object, is_json_string
-from lodgebook.operators.columns import compute_once
+from lodgebook.operators.columns import across_cores, compute_once
 from lodgebook.operators.joins import lookup
 from lodgebook.operators.running import numbered
 from lodgebook.sources.tables import read_spread, spread
@@ -42,12 +42,10 @@ def from_array_files(files: DataFrame) -> DataFrame:
         value = F.get("values", position)
         return F.when(is_json_string(value), F.to_json(value)).otherwise(item)
 
-    return opened.select(
-        F.col("file_id").alias("source_id"),
-        F.posexplode(F.coalesce(F.transform("items", json_text), F.array(text))).alias("item_pos", "raw"),
-        "sent_at",
-        F.col("items").isNotNull().alias("readable"),
-    )
+    # `readable` comes first, since any column still needed after the explosion is copied into every row.
+    texts = F.coalesce(F.transform("items", json_text), F.array(text))
+    listed = compute_once(opened, texts=texts, readable=F.col("items").isNotNull())
+    return listed.selectExpr("file_id AS source_id", "sent_at", "posexplode(texts) AS (item_pos, raw)", "readable")
 
 
 def guest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +61,8 @@ def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
 
     A path ending in `.parquet` is a table of payloads or of array files. Any other path is a UTF-8
     file, or a folder of them, holding either JSON arrays or JSON Lines; files count in the order of
-    their names. Only JSON Lines can be split across tasks, so prefer it for large files.
+    their names. An array has to be cut up by one task before its envelopes are dealt out, so prefer
+    JSON Lines for large files.
     """
     if location.rstrip("/").endswith(".parquet"):
         table = spread(spark.read.parquet(location))
@@ -72,7 +71,7 @@ def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
     first = opening.where("bracket != ''").first()
     if first and first.bracket == "[":
         files = _read_text(spark, location, whole_files=True).withColumnRenamed("value", "file_text")
-        return from_array_files(files)
+        return across_cores(from_array_files(files), "source_id", "item_pos")
     return _read_text(spark, location, whole_files=False).select(
         (F.shiftleft("file_id", _OFFSET_BITS) + F.col("file_block_start")).alias("source_id"),
         F.col("line_in_task").alias("item_pos"),

@@ -83,6 +83,12 @@ def test_indented_array_files_count_in_the_order_of_their_names(spark, tmp_path)
     assert_rows(documents.select("doc_key", "price_per_day"), [("j", 1000), ("k", 3)])
 
 
+def test_one_large_array_file_is_cut_up_in_linear_time(spark):
+    """Copying the array along with each envelope would move a terabyte."""
+    files = frame(spark, "room_files", [room_file(1, [room_envelope(f"k{n}") for n in range(100_000)])])
+    assert from_array_files(files).agg(F.count_if("readable"), F.count_distinct("raw")).first() == (100_000, 100_000)
+
+
 def test_json_lines_keep_their_order_across_splits(spark, tmp_path):
     for part in range(2):
         lines = (json.dumps(room_envelope(f"k{n % 7}", price=1000 * part + n)) for n in range(300))
