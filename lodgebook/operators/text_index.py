@@ -33,13 +33,10 @@ class TextField:
 
 
 def field_texts(documents: DataFrame, fields: Sequence[TextField], carry: Sequence[str] = ()) -> DataFrame:
-    """One row per document and field: the `carry` columns, `field_name` and the non-null `texts`."""
-    entries = ", ".join(
-        f"struct('{field.name}' AS field_name, {field.column if field.is_list else f'array({field.column})'} AS texts)"
-        for field in fields
-    )
-    unpivoted = documents.selectExpr(*carry, f"inline(array({entries}))")
-    return unpivoted.withColumn("texts", F.array_compact("texts"))
+    """One row per document and field: the `carry` columns, `field_name` and the list of its `texts`."""
+    lists = {field.name: field.column if field.is_list else f"array({field.column})" for field in fields}
+    entries = ", ".join(f"struct('{name}' AS field_name, {texts} AS texts)" for name, texts in lists.items())
+    return documents.selectExpr(*carry, f"inline(array({entries}))")
 
 
 def _is_russian(fields: Sequence[TextField]) -> Column:
@@ -47,7 +44,7 @@ def _is_russian(fields: Sequence[TextField]) -> Column:
 
 
 def _with_word_lists(texts: DataFrame) -> DataFrame:
-    return compute_once(texts, word_lists=F.transform("texts", words)).drop("texts")
+    return compute_once(texts, word_lists=F.transform(F.array_compact("texts"), words)).drop("texts")
 
 
 def postings(texts: DataFrame, fields: Sequence[TextField]) -> DataFrame:
