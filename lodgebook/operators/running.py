@@ -30,6 +30,7 @@ def running_sum(value: Column) -> Running:
 
 
 def running_count() -> Running:
+    """The number of rows."""
     return running_sum(F.lit(1))
 
 

@@ -54,9 +54,9 @@ def postings(texts: DataFrame, fields: Sequence[TextField]) -> DataFrame:
     elements = F.when(F.size("word_lists") > 1, F.expr(element_of_each_word))
     split = _with_word_lists(texts).withColumn("elements", elements)
     tokens = split.selectExpr("*", "posexplode(flatten(word_lists)) AS (number, word)")
-    kept = tokens.where(~(_is_russian(fields) & is_stop_word("word")))
-    stemmed = compute_once(kept, term=F.when(_is_russian(fields), stem("word")).otherwise(F.col("word")))
-    return stemmed.selectExpr(*carry, f"number + {ELEMENT_GAP} * coalesce(elements[number], 0) AS pos", "term")
+    placed = tokens.selectExpr(*carry, f"number + {ELEMENT_GAP} * coalesce(elements[number], 0) AS pos", "word")
+    kept = placed.where(~(_is_russian(fields) & is_stop_word("word")))
+    return compute_once(kept, term=F.when(_is_russian(fields), stem("word")).otherwise(F.col("word"))).drop("word")
 
 
 def analyze(texts: DataFrame, fields: Sequence[TextField]) -> DataFrame:

@@ -78,6 +78,7 @@ class GraphStore:
         self._table.replace(graph.elements(), partition_by="label")
 
     def read(self) -> StayGraph:
+        """The graph as last saved."""
         saved = self._table.read()
         return StayGraph(
             *(saved.where(F.col("label") == label).select(*names) for label, names in _COLUMNS_BY_LABEL.items())

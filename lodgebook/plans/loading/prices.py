@@ -8,11 +8,12 @@ from lodgebook.operators.joins import lookup
 from lodgebook.operators.running import as_of_join, over_earlier_rows, running_count, running_max
 from lodgebook.plans.stays import current_rooms, stay_cost
 from lodgebook.schemas import GUEST, ROOM
-from lodgebook.scratch import materialize
+from lodgebook.scratch import materialize, scratch_folder
 from lodgebook.session import run_together
 from lodgebook.sources.deliveries import guest_deliveries, room_deliveries
 from lodgebook.sources.envelopes import SENDER_ORDER, latest_documents, parse_envelopes, valid_envelopes
 from lodgebook.sources.tables import read_table
+from lodgebook.sources.versioned import VersionedTable
 
 
 def _announced_prices(deliveries: DataFrame) -> DataFrame:
@@ -26,6 +27,13 @@ def _incoming_bookings(deliveries: DataFrame) -> DataFrame:
     return materialize(latest_documents(narrow).drop(*SENDER_ORDER))
 
 
+def price_history_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The table at `path` that keeps the result of `room_price_history`."""
+    schema = """doc_key string, version int, room_id bigint, price_per_day int, envelopes bigint,
+                valid_from timestamp_ntz, valid_to timestamp_ntz"""
+    return VersionedTable(spark, path, schema)
+
+
 def room_price_history(deliveries: DataFrame) -> DataFrame:
     """Per room document, each run of consecutive envelopes with one price, valid until the next run began."""
     prices = _announced_prices(deliveries).withColumn("is_end", F.lit(False))
@@ -73,7 +81,9 @@ def booking_price_as_of(guests: DataFrame, room_updates: DataFrame, rooms: DataF
 
 def run_room_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the price history of each room document as validity periods."""
-    return materialize(room_price_history(room_deliveries(spark, data_dir)))
+    table = price_history_table(spark, scratch_folder(spark, "price-history"))
+    table.replace(room_price_history(room_deliveries(spark, data_dir)))
+    return table.read()
 
 
 def run_booking_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,4 +36,5 @@ def absolute_errors(cases: DataFrame, actual: str, predicted: str, baseline: Col
 
 
 def clamped(value: Column, bounds: tuple[float, float]) -> Column:
+    """The value, or the nearer bound if it lies outside them."""
     return F.least(F.greatest(value, F.lit(float(bounds[0]))), F.lit(float(bounds[1])))

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgebook.operators.columns import stack
@@ -18,17 +18,16 @@ FOLDS = 5
 _PRICE_UNIT = 1000
 
 
-def room_price_model(rooms: DataFrame) -> Evaluated:
+def room_price_model(rooms: DataFrame, fold_by: Column | str = "seq") -> Evaluated:
     """A `predicted_price` for every room document, by linear regression on the terms of its description.
 
-    Documents fall into folds by their numeric `seq`. Each fold is predicted from the plausible prices of the
+    Documents fall into folds by the integer `fold_by`. Each fold is predicted from the plausible prices of the
     others, so a suggestion never merely repeats the room's own price and the reported error is an honest one.
     """
     described = with_terms(rooms.select("doc_key", "seq", "room_id", "price_per_day", "description"), "description")
     label = F.when(F.col("price_per_day").between(*PLAUSIBLE_PRICES), F.col("price_per_day") / _PRICE_UNIT)
-    featured = with_hashed_features(described, "terms").withColumns(
-        {"fold": F.expr(f"int(pmod(seq, {FOLDS}))"), "label": label}
-    )
+    fold = F.pmod(fold_by, F.lit(FOLDS)).cast("int")
+    featured = with_hashed_features(described, "terms").withColumns({"fold": fold, "label": label})
     examples = materialize(featured.select("doc_key", "room_id", "price_per_day", "fold", "label", "features"))
     labelled = examples.where("label IS NOT NULL")
     fold_sizes = dict(labelled.groupBy("fold").count().collect())

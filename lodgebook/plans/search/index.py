@@ -69,6 +69,7 @@ def description_postings(rooms: DataFrame, carry: Sequence[str] = ("doc_key",))
 
 
 def index_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The saved text index at `path`."""
     return VersionedTable(spark, path, "doc_key string, pos int, term string, field_name string")
 
 
@@ -82,6 +83,7 @@ def write_index(table: VersionedTable, index: DataFrame) -> None:
 
 
 def read_for_analysis(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stored guest and room collections, spread over all cores."""
     return read_spread(spark, data_dir, "registrations"), read_spread(spark, data_dir, "rooms")
 
 

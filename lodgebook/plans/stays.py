@@ -19,6 +19,7 @@ def current_rooms(rooms: DataFrame, *columns: str) -> DataFrame:
 
 
 def room_ids(rooms: DataFrame) -> DataFrame:
+    """The distinct ids of the rooms that exist."""
     return rooms.select("room_id").where("room_id IS NOT NULL").distinct()
 
 

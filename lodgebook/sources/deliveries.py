@@ -8,7 +8,7 @@ Whatever the source, the result is a table of *deliveries*:
     readable              whether the payload was a JSON object, or the file a JSON array
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgebook.functions.json_text import array_items, is_json_object, is_json_string
@@ -37,7 +37,7 @@ def from_array_files(files: DataFrame) -> DataFrame:
     text = F.col("file_text")
     opened = compute_once(files, items=array_items(text), values=F.try_parse_json(text).try_cast("array<variant>"))
 
-    def json_text(item, position):
+    def json_text(item: Column, position: Column) -> Column:
         """A string element gets its quotes back, or one that spells an envelope would pass for one."""
         value = F.get("values", position)
         return F.when(is_json_string(value), F.to_json(value)).otherwise(item)
@@ -49,10 +49,12 @@ def from_array_files(files: DataFrame) -> DataFrame:
 
 
 def guest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries in a data folder's guest feed."""
     return from_payloads(read_spread(spark, data_dir, "guest_feed"))
 
 
 def room_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries in a data folder's room files."""
     return from_array_files(read_spread(spark, data_dir, "room_files"))
 
 

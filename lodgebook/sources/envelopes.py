@@ -68,6 +68,7 @@ def _was_sent(field: Field) -> Column:
 
 
 def valid_envelopes(envelopes: DataFrame) -> DataFrame:
+    """The parsed envelopes that were not rejected."""
     return envelopes.where("reason IS NULL").drop("reason", "raw")
 
 

@@ -48,6 +48,7 @@ class VersionedTable(_Versions):
         return self._scan(f"{self.path}/{self._complete_versions()[-1]}")
 
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Write the declared columns of `rows` as the next version."""
         folder = self._next_folder()
         self._conform(rows).write.parquet(folder, partitionBy=partition_by)
         filesystem.touch(self.spark, f"{folder}/{filesystem.COMPLETE}")

@@ -32,9 +32,9 @@ def check_plan(plan, registrations, rooms):
         if assigned is not None:
             assert assigned in room_ids and taken[assigned].isdisjoint(nights)
             taken[assigned].update(nights)
-    homeless = [nights for assigned, nights in displaced if assigned is None]
-    assert not any(taken[room_id].isdisjoint(nights) for nights in homeless for room_id in room_ids)
-    return len(homeless)
+    unplaced = [nights for assigned, nights in displaced if assigned is None]
+    assert not any(taken[room_id].isdisjoint(nights) for nights in unplaced for room_id in room_ids)
+    return len(unplaced)
 
 
 def test_the_given_bookings_all_find_a_room(spark, data_root):

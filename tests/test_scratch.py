@@ -3,8 +3,10 @@ from types import SimpleNamespace
 import pytest
 
 from lodgebook import filesystem
+from lodgebook.catalog import named_queries
 from lodgebook.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
 from lodgebook.session import run_together
+from tests.support.rows import assert_rows
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
@@ -12,6 +14,17 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
 
 
+@pytest.mark.parametrize("name", ["client_spend", "stays_table"])
+def test_a_result_survives_the_loss_of_everything_that_executors_hold(cluster, awkward_dir, name):
+    result = named_queries()[name](cluster, awkward_dir)
+    before = result.collect()
+    executor = cluster._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in cluster._jsc.getPersistentRDDs():
+        executor.blockManager().removeRdd(cached)
+    assert_rows(result, before)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_folder(SimpleNamespace(conf={SHARED_FOLDER_SETTING: "/shared/"}, sparkContext=context)) == "/shared"
