@@ -4,6 +4,7 @@ The matches are those of `phrase_search`. A stem is always a prefix of its word,
 that begin like a term of the phrase are stemmed at all.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import add, and_
 
@@ -15,6 +16,7 @@ from lodgebook.functions.russian import fold_yo, stem, without_stop_words
 from lodgebook.functions.words import words
 from lodgebook.operators.columns import compute_once
 from lodgebook.operators.ranking import top_n
+from lodgebook.scratch import materialize
 
 
 def _terms_by_offset(spark: SparkSession, phrase: str) -> dict[int, str]:
@@ -55,20 +57,22 @@ def with_phrase_flag(documents: DataFrame, column: str, phrase: str, flag: str)
     return counted.select(*documents.columns, (F.col("_matches") > 0).alias(flag))
 
 
-def best_hits(documents: DataFrame, column: str, phrase: str, size: int, tie_break: str) -> DataFrame:
-    """The `size` most relevant documents with their BM25 `score`, `hit_rank` and the exact `total_hits`."""
+def best_hits(documents: DataFrame, column: str, phrase: str, size: int, key: Sequence[str]) -> DataFrame:
+    """The `size` most relevant documents with their BM25 `score`, `hit_rank` and the exact `total_hits`.
+
+    The `key` columns identify a document and break ties. The texts are analyzed once, into a few numbers each.
+    """
     terms = _terms_by_offset(documents.sparkSession, phrase)
-    weights = (idf(F.count("*"), F.expr(f"count_if(size(_starts[{i}]) > 0)")) for i in range(len(terms)))
+    counted = _count_matches(documents, F.col(column), terms).where("_length > 0")
+    figures = materialize(counted.select(*key, "_length", "_matches", F.transform("_starts", F.size).alias("_uses")))
+
+    weights = (idf(F.count("*"), F.expr(f"count_if(_uses[{i}] > 0)")) for i in range(len(terms)))
     summary = F.struct(
         reduce(add, weights, F.lit(0.0)).alias("weight"),
         F.avg("_length").alias("avg_length"),
         F.expr("count_if(_matches > 0) AS total_hits"),
     )
-    collection = _count_matches(documents, F.col(column), terms).where("_length > 0").agg(summary)
-
-    hits = _count_matches(documents, _if_promising(column, terms), terms).where("_matches > 0")
+    hits = figures.where("_matches > 0").withColumn("_all", figures.agg(summary).scalar())
     score = bm25(F.col("_all.weight"), F.col("_matches"), F.col("_length"), F.col("_all.avg_length"))
-    scored = hits.withColumn("_all", collection.scalar()).select(
-        *documents.columns, score.alias("score"), "_all.total_hits"
-    )
-    return top_n(scored, size, [best_score_first(), tie_break], "hit_rank")
+    scored = hits.select(*key, score.alias("score"), "_all.total_hits")
+    return documents.join(F.broadcast(top_n(scored, size, [best_score_first(), *key], "hit_rank")), list(key))

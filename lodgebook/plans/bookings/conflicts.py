@@ -42,8 +42,8 @@ def booking_conflicts(registrations: DataFrame) -> DataFrame:
     contested = materialize(lookup(booked, crowded, _ROOM_PERIOD))
 
     own = with_overlaps(_claims(contested).drop("first"), ["room_id", "client_id"], "bookings")
-    judged = lookup(contested, own.selectExpr(*_CLAIM, "bookings", "overlapping AS own_overlapping"), _CLAIM)
-    return lookup(judged.where("overlapping > own_overlapping"), _earliest_rivals(contested), _ROOM_PERIOD).selectExpr(
+    checked = lookup(contested, own.selectExpr(*_CLAIM, "bookings", "overlapping AS own_overlapping"), _CLAIM)
+    return lookup(checked.where("overlapping > own_overlapping"), _earliest_rivals(contested), _ROOM_PERIOD).selectExpr(
         "doc_key",
         *_CLAIM,
         "overlapping - own_overlapping AS conflicts",
@@ -91,7 +91,7 @@ def same_period_bookings(registrations: DataFrame) -> DataFrame:
 
 
 def monthly_claims(registrations: DataFrame) -> DataFrame:
-    """Each guest's claims to rooms, cut at month ends so that a room's month can be judged on its own."""
+    """Each guest's claims to rooms, cut at month ends so that a room's month can be checked on its own."""
     return split_by_month(_claims(_room_bookings(registrations)))
 
 

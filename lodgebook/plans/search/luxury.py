@@ -21,7 +21,7 @@ def with_luxury_flag(rooms: DataFrame, phrase: str = LUXURY_PHRASE) -> DataFrame
 
 def search_rooms(rooms: DataFrame, phrase: str = LUXURY_PHRASE, size: int = BEST_HITS) -> DataFrame:
     """The room documents whose description best matches a phrase, and how many match at all."""
-    hits = best_hits(rooms, "description", phrase, size, tie_break="seq")
+    hits = best_hits(rooms, "description", phrase, size, key=["seq", "doc_key"])
     return hits.select("hit_rank", "doc_key", "room_id", "description", "price_per_day", "score", "total_hits")
 
 

@@ -12,7 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from lodgebook.scratch import scratch_folder
 from lodgebook.sources.tables import TABLE_SCHEMAS, read_table, table_path
 
+# A replay takes this many batches, or as many more as it needs to keep each to a few files per core.
 REPLAY_BATCHES = 3
+_FILES_PER_CORE = 8
 _MAX_ROWS_PER_FILE = 50_000
 
 
@@ -32,7 +34,8 @@ def replay_stream(spark: SparkSession, data_dir: str, table: str, columns: Seque
         rows_per_file = min(math.ceil(rows.count() / REPLAY_BATCHES), _MAX_ROWS_PER_FILE)
         rows.select(*columns).write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return table_stream(spark, folder, table, math.ceil(files / REPLAY_BATCHES))
+    most_files = _FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    return table_stream(spark, folder, table, min(math.ceil(files / REPLAY_BATCHES), most_files))
 
 
 @contextmanager

@@ -37,9 +37,9 @@ class LiveStayExport(LiveJob):
         reason = """CASE WHEN client_id IS NULL OR arrival_date IS NULL OR duration_days IS NULL THEN 'incomplete'
                          WHEN room_exists IS NULL THEN 'unknown_room' END AS reason"""
         matched = with_stay_dates(lookup(batch, self.known_rooms, "room_id", "left"))
-        judged = matched.selectExpr("doc_key", "client_id", "room_id", "check_in", "check_out", reason)
-        with held(judged):
-            stays = judged.where("reason IS NULL").drop("reason")
+        checked = matched.selectExpr("doc_key", "client_id", "room_id", "check_in", "check_out", reason)
+        with held(checked):
+            stays = checked.where("reason IS NULL").drop("reason")
             counts = stays.groupBy("room_id").agg(
                 F.count("*").alias("total_stayed"),
                 F.min("check_in").alias("first_check_in"),
@@ -49,7 +49,7 @@ class LiveStayExport(LiveJob):
                 self.spark,
                 lambda: write_csv(stays, f"{self.base_path}/stayed/batch={batch_id}"),
                 lambda: self.counts.commit(batch_id, counts),
-                lambda: self.set_aside.commit(batch_id, judged.where("reason IS NOT NULL")),
+                lambda: self.set_aside.commit(batch_id, checked.where("reason IS NOT NULL")),
             )
 
     def result(self) -> DataFrame:
