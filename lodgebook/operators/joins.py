@@ -1,10 +1,13 @@
-"""The equi-join for keys that may be hot."""
+"""Equi-joins for keys that may be hot."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most rows of a few fixed-width columns that are broadcast: a hash table of about 100 MB.
+BROADCAST_ROWS = 2_000_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """`rows.join(table, on, how)` for an inner, left, semi or anti join in which a key of `rows` may be hot.
@@ -21,3 +24,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     same_key = F.expr(" AND ".join(f"{key} <=> {twin}" for key, twin in twins.items()))
     candidates = rows.where(keyed) if how in ("inner", "semi") else rows
     return candidates.join(table.where(keyed).withColumnsRenamed(twins), same_key, how).drop(*twins.values())
+
+
+def lookup_narrow(rows: DataFrame, table: DataFrame, on: str, at_most: int, how: str = "inner") -> DataFrame:
+    """`lookup` in a table of a few fixed-width columns that is known to have `at_most` so many rows.
+
+    Spark sizes such a table by the files it comes from, long texts included, and would shuffle `rows` to meet it
+    long before that is necessary. A row count is the tighter bound. A session that turns broadcasts off gets none.
+    """
+    may_broadcast = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if may_broadcast and at_most <= BROADCAST_ROWS:
+        joined = rows.join(F.broadcast(table), on, how)
+        return joined.select(*rows.columns, *joined.columns[len(rows.columns) :])
+    return lookup(rows, table, on, how)

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgebook.operators.buckets import fill_gaps
-from lodgebook.operators.joins import lookup
 from lodgebook.operators.periods import load_profile, split_by_month
-from lodgebook.plans.stays import bookings, current_rooms, in_known_rooms
+from lodgebook.plans.stays import bookings, in_known_rooms, with_room_price
 from lodgebook.sources.tables import read_collections
 
 _NIGHTS = "datediff(check_out, check_in)"
@@ -22,7 +21,7 @@ def _room_load(registrations: DataFrame, rooms: DataFrame) -> DataFrame:
 
 def monthly_revenue(registrations: DataFrame, rooms: DataFrame) -> DataFrame:
     """Nights and revenue by the month in which each night was spent, with the average rate and the year before."""
-    stays = lookup(bookings(registrations), current_rooms(rooms, "price_per_day"), "room_id")
+    stays = with_room_price(bookings(registrations), rooms)
     months = (
         split_by_month(stays)
         .groupBy("month")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from lodgebook.functions.json_text import STRICT_JSON, array_items, coerce, is_json_object, wire_type
 from lodgebook.operators.columns import compute_once, stack
-from lodgebook.plans.stays import in_known_rooms, with_stay_dates
+from lodgebook.operators.joins import lookup
+from lodgebook.plans.stays import room_ids, with_stay_dates
 from lodgebook.schemas import CARD
 from lodgebook.scratch import scratch_folder
 from lodgebook.sources.csv_export import EXPORT_SCHEMAS, CsvArchive, CsvExport, profile_fields
@@ -33,7 +34,7 @@ def csv_scan_inferred(archive: CsvArchive) -> DataFrame:
 def csv_export_reconciliation(export: CsvExport) -> DataFrame:
     """The stays that `stayed` holds more or less often than `clients` and `rooms` imply. Empty if all is well."""
     clients, rooms, stayed = (export.table(name, schema) for name, schema in EXPORT_SCHEMAS.items())
-    known = in_known_rooms(clients, rooms.selectExpr("id AS room_id"))
+    known = lookup(clients, room_ids(rooms.selectExpr("id AS room_id")), "room_id", "semi")
     implied = with_stay_dates(known).selectExpr("id AS client_id", "room_id", "check_in", "check_out")
     sides = stack(implied.withColumn("is_implied", F.lit(True)), stayed.withColumn("is_implied", F.lit(False)))
     counts = sides.groupBy(*implied.columns).agg(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lodgebook.functions.dates import completed_years
 from lodgebook.functions.labels import service_names, tidy
 from lodgebook.operators.joins import lookup
-from lodgebook.plans.stays import current_rooms, stay_cost
+from lodgebook.plans.stays import stay_cost, with_room_price
 from lodgebook.scratch import materialize
 from lodgebook.sources.tables import read_spread, read_table
 
@@ -45,7 +45,7 @@ def registration_anomaly_scores(registrations: DataFrame, rooms: DataFrame) -> D
     Numbers are binned by decade or by power of two. A trait that cannot be told adds nothing, since the
     null checks already report missing values.
     """
-    priced = lookup(registrations, current_rooms(rooms, "price_per_day"), "room_id", "left")
+    priced = with_room_price(registrations, rooms, "left")
     traits = _traits()
     binned = materialize(
         priced.select("doc_key", "client_id", *(value.cast("string").alias(name) for name, value in traits.items()))

@@ -5,9 +5,10 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgebook.operators.joins import lookup_narrow
 from lodgebook.operators.phrase_scan import best_hits, with_phrase_flag
 from lodgebook.plans.search.saved_searches import BEST_HITS
-from lodgebook.plans.stays import current_rooms, priced_stays, with_arrival_year
+from lodgebook.plans.stays import current_rooms, stay_cost, with_arrival_year
 from lodgebook.sources.tables import read_collections, read_spread, spread
 
 # The words by which a luxury suite is recognized.
@@ -27,13 +28,15 @@ def search_rooms(rooms: DataFrame, phrase: str = LUXURY_PHRASE, size: int = BEST
 
 def luxury_revenue_by_year(registrations: DataFrame, rooms: DataFrame) -> DataFrame:
     """Per arrival year, the use and revenue of luxury rooms beside that of all others."""
-    stays = priced_stays(with_arrival_year(registrations), with_luxury_flag(rooms), "is_luxury")
+    flagged = current_rooms(with_luxury_flag(rooms), "price_per_day", "is_luxury")
+    named = with_arrival_year(registrations).where("client_id IS NOT NULL")
+    stays = lookup_narrow(named, flagged, "room_id", rooms.count())
     return stays.groupBy("year", "is_luxury").agg(
         F.count("*").alias("stays"),
         F.count_distinct("client_id").alias("guests"),
         F.count_distinct("room_id").alias("rooms_used"),
         F.zeroifnull(F.sum("duration_days")).alias("nights"),
-        F.zeroifnull(F.sum("stay_cost")).alias("revenue"),
+        F.zeroifnull(F.sum(stay_cost())).alias("revenue"),
     )
 
 

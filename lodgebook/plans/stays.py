@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgebook.functions.dates import check_out
-from lodgebook.operators.joins import lookup
+from lodgebook.operators.joins import lookup, lookup_narrow
 from lodgebook.sources.tables import read_collections
 
 
@@ -25,7 +25,7 @@ def room_ids(rooms: DataFrame) -> DataFrame:
 
 def in_known_rooms(registrations: DataFrame, rooms: DataFrame) -> DataFrame:
     """The registrations whose room exists. Further documents for a room never multiply them."""
-    return lookup(registrations, room_ids(rooms), "room_id", "semi")
+    return lookup_narrow(registrations, room_ids(rooms), "room_id", rooms.count(), "semi")
 
 
 def guest_stays(registrations: DataFrame, rooms: DataFrame) -> DataFrame:
@@ -38,11 +38,14 @@ def stay_cost() -> Column:
     return F.expr("bigint(duration_days) * price_per_day")
 
 
-def priced_stays(registrations: DataFrame, rooms: DataFrame, *room_columns: str) -> DataFrame:
-    """`guest_stays` with the room's `price_per_day`, any other of its columns, and the `stay_cost`."""
-    priced_rooms = current_rooms(rooms, "price_per_day", *room_columns)
-    stays = lookup(registrations.where("client_id IS NOT NULL"), priced_rooms, "room_id")
-    return stays.withColumn("stay_cost", stay_cost())
+def with_room_price(registrations: DataFrame, rooms: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the room's `price_per_day`. A left join also keeps the registrations whose room does not exist."""
+    return lookup_narrow(registrations, current_rooms(rooms, "price_per_day"), "room_id", rooms.count(), how)
+
+
+def priced_stays(registrations: DataFrame, rooms: DataFrame) -> DataFrame:
+    """`guest_stays` with the room's `price_per_day` and the `stay_cost`."""
+    return with_room_price(registrations.where("client_id IS NOT NULL"), rooms).withColumn("stay_cost", stay_cost())
 
 
 def with_stay_dates(registrations: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lodgebook.operators.joins import lookup
+from lodgebook.operators.joins import BROADCAST_ROWS, lookup, lookup_narrow
 from tests.support.rows import assert_rows, executed_plan, frame
 
 JOIN_TYPES = ["inner", "left", "semi", "anti"]
@@ -22,3 +22,14 @@ def test_a_hot_key_is_split_even_between_aggregations_on_that_key(cluster, how):
     rows = cluster.range(0, 60_000, 1, 8).selectExpr("id", "IF(id % 3 = 0, 7, id % 5000) AS key")
     table = cluster.range(8000).groupBy((F.col("id") % 4000).alias("key")).agg(F.min("id").alias("value"))
     assert "skew=true" in executed_plan(lookup(rows, table, "key", how).groupBy("key").sum())
+
+
+@pytest.mark.parametrize("how", JOIN_TYPES)
+@pytest.mark.parametrize(("at_most", "is_broadcast"), [(BROADCAST_ROWS, True), (BROADCAST_ROWS + 1, False)])
+def test_a_narrow_table_is_broadcast_only_up_to_its_limit(cluster, how, at_most, is_broadcast):
+    cluster.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    rows = frame(cluster, "id int, key int", [(10, 1), (11, None), (12, 2)])
+    table = frame(cluster, "value int, key int", [(20, 1), (21, None)])
+    joined = lookup_narrow(rows, table, "key", at_most, how)
+    assert ("BroadcastHashJoin" in executed_plan(joined)) == is_broadcast
+    assert_rows(joined, lookup(rows, table, "key", how))
