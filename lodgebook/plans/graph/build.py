@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgebook.operators.columns import stack
-from lodgebook.operators.joins import lookup
+from lodgebook.operators.joins import lookup, lookup_narrow
 from lodgebook.plans.stays import current_rooms, guest_stays
 from lodgebook.schemas import CARD_FIELDS, columns_ddl
 from lodgebook.scratch import scratch_folder
@@ -26,15 +26,16 @@ _COLUMNS_BY_LABEL = {
 
 @dataclass(frozen=True)
 class StayGraph:
-    """Every edge has both its vertices, and every vertex has an edge."""
+    """Every edge has both its vertices, and every vertex has an edge. There are `most_rooms` rooms or fewer."""
 
     clients: DataFrame
     rooms: DataFrame
     stayed: DataFrame
+    most_rooms: int
 
     def priced_edges(self) -> DataFrame:
         """Each edge with its room's daily `cost` and the `stay_cost`."""
-        priced = lookup(self.stayed, self.rooms.select("room_id", "cost"), "room_id")
+        priced = lookup_narrow(self.stayed, self.rooms.select("room_id", "cost"), "room_id", self.most_rooms)
         return priced.withColumn("stay_cost", F.expr("bigint(duration) * cost"))
 
     def triplets(self) -> DataFrame:
@@ -62,6 +63,7 @@ def build_graph(registrations: DataFrame, rooms: DataFrame) -> StayGraph:
         clients=stays.select("client_id", "seq", "arrival_date", "card.*").groupBy("client_id").agg(*latest, degree),
         rooms=current_rooms(rooms, "price_per_day").toDF("room_id", "cost").join(visits, "room_id"),
         stayed=stays.selectExpr("doc_key", "client_id", "room_id", "duration_days AS duration"),
+        most_rooms=rooms.count(),
     )
 
 
@@ -80,9 +82,10 @@ class GraphStore:
     def read(self) -> StayGraph:
         """The graph as last saved."""
         saved = self._table.read()
-        return StayGraph(
-            *(saved.where(F.col("label") == label).select(*names) for label, names in _COLUMNS_BY_LABEL.items())
+        clients, rooms, stayed = (
+            saved.where(F.col("label") == label).select(*names) for label, names in _COLUMNS_BY_LABEL.items()
         )
+        return StayGraph(clients, rooms, stayed, most_rooms=rooms.count())
 
 
 def run_graph_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:

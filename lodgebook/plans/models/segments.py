@@ -54,9 +54,9 @@ def guest_segments(shares: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 
 def segment_profiles(shares: DataFrame, segmented: DataFrame) -> DataFrame:
     """Each segment's number of `guests`, with their `mean_share` of every service that any of them ordered."""
-    sizes = segmented.groupBy("segment").agg(F.count("*").alias("guests"))
+    one_per_segment = segmented.groupBy("segment").agg(F.count("*").alias("guests"))
     totals = lookup(shares, segmented.select("client_id", "segment"), "client_id").groupBy("segment", "service")
-    described = totals.agg(F.sum("share").alias("shares")).join(F.broadcast(sizes), "segment")
+    described = totals.agg(F.sum("share").alias("shares")).join(F.broadcast(one_per_segment), "segment")
     return described.selectExpr("segment", "guests", "service", "shares / guests AS mean_share")
 
 
