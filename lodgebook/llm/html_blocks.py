@@ -211,42 +211,51 @@ def text_blocks(page: str) -> list[Block]:
 def block_features(pages: list[list[Block]]) -> dict[str, np.ndarray]:
     """The features of all blocks of some pages, end to end.
 
-    `zone` is furniture also for what lies outside the zone in which a page has marked its text. `container_share` is
-    the unlinked words of the block's container, as a share of the page's words outside furniture. A page's first and
-    last blocks have a neighbour without words that is all link.
+    A block has its own words and link density, those of the previous and the next block, the link density of all its
+    adjacent siblings, and the share of the page's words in its `run`: its neighbours as far as the nearest that is
+    mostly links or in another container. Beyond a page's ends lies a neighbour without words that is all link.
     """
-    counts = np.array([len(blocks) for blocks in pages], np.int64)
-    rows = [row for blocks in pages for row in _page_features(blocks)]
-    names = ("zone", "link_density", "words", "container_share", "is_prose")
-    features = dict(zip(names, np.array(rows, float).reshape(-1, len(names)).T))
-    opens_page = is_new(owners(counts))
+    page = owners(np.array([len(blocks) for blocks in pages], np.int64))
+    blocks = [block for blocks in pages for block in blocks]
+    words = np.array([block.words for block in blocks], float)
+    link_density = np.array([block.link_density for block in blocks], float)
+    zones = np.array([zone for blocks in pages for zone in _zones(blocks)], float)
+    features = {"zone": zones, "words": words, "link_density": link_density}
+
+    opens_page = is_new(page)
     for name, absent in (("words", 0), ("link_density", 1)):
         features[f"previous_{name}"] = np.where(opens_page, absent, np.roll(features[name], 1))
         features[f"next_{name}"] = np.where(np.roll(opens_page, -1), absent, np.roll(features[name], -1))
+
+    siblings = np.cumsum(is_new(np.array([id(block.container) for block in blocks]))) - 1
+    linked_share = np.bincount(siblings, words * link_density) / np.bincount(siblings, words)
+    features["sibling_link_density"] = linked_share[siblings]
+
+    is_text = (link_density <= 0.5) & (zones != Zone.FURNITURE)
+    run = np.cumsum(is_new(np.array([id(_shared_container(block)) for block in blocks])) | is_new(is_text)) - 1
+    page_words = np.bincount(page, words * (zones != Zone.FURNITURE)).clip(1)
+    features["run_words"] = np.bincount(run, words * is_text)[run] / page_words[page]
     return features
 
 
-def _page_features(blocks: list[Block]) -> list[tuple]:
-    by_zone, by_container, headed = Counter(), Counter(), set()
+def _shared_container(block: Block) -> _Element:
+    """The nearest container that holds more than this block."""
+    container = block.container
+    while container.parent and container.words == block.words:
+        container = container.parent
+    return container
+
+
+def _zones(blocks: list[Block]) -> list[Zone]:
+    """The zones of a page's blocks. Where a page marks its own text, all else but the headline is furniture."""
+    unlinked, headed = Counter(), set()
     for block in blocks:
-        if block.element.zone != Zone.FURNITURE:
-            unlinked = block.words * (1 - block.link_density)
-            by_container[block.container] += unlinked
-            if block.element.name == "h1":
-                headed.add(block.element.zone)
-            else:
-                by_zone[block.element.zone] += unlinked
+        if block.element.name == "h1":
+            headed.add(block.element.zone)
+        elif block.element.zone != Zone.FURNITURE:
+            unlinked[block.element.zone] += block.words * (1 - block.link_density)
     # A zone with little text and no headline holds teasers, not the page's own text.
-    trusted = (zone for zone, words in by_zone.items() if zone in headed or words > by_container.total() / 4)
+    trusted = (zone for zone, words in unlinked.items() if zone in headed or words > unlinked.total() / 4)
     marked = max(trusted, default=Zone.UNMARKED)
-    total = sum(block.words for block in blocks if block.element.zone != Zone.FURNITURE) or 1
-    return [
-        (
-            block.element.zone if block.element.zone >= marked or block.element.name == "h1" else Zone.FURNITURE,
-            block.link_density,
-            block.words,
-            by_container[block.container] / total,
-            block.element.name in _PROSE,
-        )
-        for block in blocks
-    ]
+    elements = (block.element for block in blocks)
+    return [one.zone if one.zone >= marked or one.name == "h1" else Zone.FURNITURE for one in elements]

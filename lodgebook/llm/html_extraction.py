@@ -1,6 +1,6 @@
 """The main text of web pages, by classifying flat text blocks (Kohlschütter, Fankhauser and Nejdl, 2010).
 
-A decision tree judges each block by its word count and link density, those of its two neighbours, and what little
+A decision tree judges each block by its word count and link density, those of its neighbours, and what little
 the markup says about its place. The tree is trained on a small table of labelled blocks.
 """
 
@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lodgebook.llm.batches import add_columns
-from lodgebook.llm.html_blocks import block_features, text_blocks
-from lodgebook.llm.trees import Node, grow_tree, predict
+from lodgebook.llm.html_blocks import Zone, block_features, text_blocks
+from lodgebook.llm.trees import Condition, Node, grow_tree, holds, predict
 
 
 @dataclass(frozen=True)
@@ -43,9 +43,12 @@ def labelled_blocks() -> list[tuple[str, bool, str]]:
 
 
 def train_block_classifier(
-    table: Iterable[tuple[str, bool, str]], depth: int = 5, min_blocks: int = 2
+    table: Iterable[tuple[str, bool, str]], depth: int = 4, min_blocks: int = 2
 ) -> BlockClassifier:
-    """Grow a tree on rows `(page, is_main, html)`: each page's markup in order, cut so that a row holds one block."""
+    """Grow a tree on rows `(page, is_main, html)`: each page's markup in order, cut so that a row holds one block.
+
+    The root always branches by zone, since the same short block is a caption in an article and a label outside it.
+    """
     pages, labels = [], []
     for page, rows in groupby(table, key=lambda row: row[0]):
         _, is_main, fragments = zip(*rows)
@@ -53,7 +56,14 @@ def train_block_classifier(
         labels.extend(is_main)
         if len(pages[-1]) != len(fragments):
             raise ValueError(f"Page {page} has {len(pages[-1])} blocks but {len(fragments)} labels")
-    return BlockClassifier(list(grow_tree(block_features(pages), np.array(labels, float), depth, min_blocks)))
+
+    features, targets, tree = block_features(pages), np.array(labels, float), []
+    for zone in Zone:
+        branch = Condition("zone", True, zone - 0.5), Condition("zone", False, zone + 0.5)
+        inside = holds(branch, features)
+        part = {name: values[inside] for name, values in features.items()}
+        tree += grow_tree(part, targets[inside], depth, min_blocks, branch)
+    return BlockClassifier(tree)
 
 
 def extract_main_text(pages: DataFrame, classifier: BlockClassifier | None = None) -> DataFrame:
