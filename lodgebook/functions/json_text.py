@@ -1,5 +1,7 @@
 """Turning JSON text into declared fields, and back."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,15 @@ _PLAIN_NUMBER = r"\A[+-]?[0-9]++(?:\.[0-9]++)?\z"
 # Spark's parser stops after the first value. Making it read on to this mark exposes anything in between.
 _END_MARK = "end of text"
 
+# Spark's parser rounds a number with a fraction or exponent to a double. Such a number therefore passes through it as
+# a string that opens with this mark. Unicode reserves its first character for a program's internal use.
+_NUMBER_MARK = "\ufdd0number:"
+_MAY_HOLD_FRACTION = r"[:,\[]\s*+-?[0-9]++[.eE]"
+_UP_TO_NEXT_FRACTION = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|-?[0-9]++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*+:)"
+)
+
 
 def _parse_before(text: Column, mark: str, value_type: str) -> Column:
     return F.from_json(F.concat(F.lit("["), text, F.lit(f", {mark}]")), f"array<{value_type}>", STRICT_JSON)
@@ -23,29 +34,52 @@ def is_json_object(text: Column) -> Column:
     return objects.eqNullSafe(F.expr("array(struct(boolean(NULL)), struct(true))"))
 
 
+def guard_numbers(text: Column) -> Column:
+    """JSON text in which no number can lose a digit by being parsed. `coerce` and `as_sent` read the results."""
+    guarded = F.regexp_replace(text, _UP_TO_NEXT_FRACTION, f'$1"{_NUMBER_MARK}$2"')
+    return F.when(text.rlike(_MAY_HOLD_FRACTION), guarded).otherwise(text)
+
+
+def as_sent(text: Column) -> Column:
+    """A value parsed as text from `guard_numbers`, with its numbers as the sender wrote them."""
+    restored = F.regexp_replace(text, f'"?{_NUMBER_MARK}([-+.0-9eE]++)"?', "$1")
+    return F.when(text.contains(_NUMBER_MARK), restored).otherwise(text)
+
+
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, evaluating `value` once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def array_items(text: Column) -> Column:
     """The elements of exactly one well-formed JSON array: strings decoded, others as JSON text. Otherwise null."""
 
     def if_marked(arrays: Column) -> Column:
-        return F.when(F.slice(arrays, 2, 2) == F.lit([[_END_MARK]]), arrays[0])
+        return F.when(F.slice(arrays, 2, 2) == F.lit([[_END_MARK]]), F.transform(arrays[0], as_sent))
 
-    return F.transform(F.array(_parse_before(text, f'["{_END_MARK}"]', "array<string>")), if_marked)[0]
+    return _with_value(_parse_before(guard_numbers(text), f'["{_END_MARK}"]', "array<string>"), if_marked)
 
 
 def is_json_string(value: Column) -> Column:
-    """Whether a variant holds a string; false for null."""
-    return F.schema_of_variant(value).eqNullSafe("STRING")
+    """Whether a variant holds what was sent as a string; false for null."""
+    return F.schema_of_variant(value).eqNullSafe("STRING") & ~value.cast("string").startswith(_NUMBER_MARK)
 
 
-def whole_number(text: Column, sql_type: str, document: Column, path: str) -> Column:
-    """A JSON number, or plain decimal string, without its fraction; null otherwise or out of range.
+def whole_number(text: Column, sql_type: str) -> Column:
+    """A guarded JSON number, or plain decimal string, without its fraction; null otherwise or out of range."""
+    digits = F.when(text.rlike(_PLAIN_NUMBER), F.substring_index(text, ".", 1))
+    number = F.lower(F.substring_index(text, ":", -1))
+    return digits.when(text.startswith(_NUMBER_MARK), _with_value(number, _integer_part)).try_cast(sql_type)
 
-    Read as text, a number with an exponent looks like a string that spells one. Only such rare values are looked
-    up again, at their `path` in the `document`.
-    """
-    was_number = ~is_json_string(F.try_variant_get(F.try_parse_json(document), path, "variant"))
-    plain = F.when(text.rlike(_PLAIN_NUMBER), F.substring_index(text, ".", 1).try_cast(sql_type))
-    return plain.when(text.contains("E") & was_number, text.try_cast("double").try_cast(sql_type))
+
+def _integer_part(number: Column) -> Column:
+    """The digits before the point once the exponent has moved it, or twenty of them if there are more."""
+    mantissa = F.substring_index(number, "e", 1)
+    significant = F.ltrim(F.translate(mantissa, "-.", ""), F.lit("0"))
+    exponent = F.zeroifnull(F.regexp_extract(number, "e(.*)", 1).try_cast("double"))
+    places = F.length(significant) - F.length(F.regexp_extract(mantissa, r"\.(.*)", 1)) + exponent
+    sign = F.when(number.startswith("-"), "-0").otherwise("0")
+    return F.concat(sign, F.rpad(significant, F.greatest(F.least(places, F.lit(20)), F.lit(0)).cast("int"), "0"))
 
 
 def wire_type(fields: tuple[Field, ...]) -> str:
@@ -59,16 +93,25 @@ def wire_type(fields: tuple[Field, ...]) -> str:
     return f"struct<{', '.join(f'`{field.name}` {loose(field)}' for field in fields)}>"
 
 
-def coerce(value: Column, field: Field, document: Column, path: str) -> Column:
-    """The value at `path` in a document parsed with `wire_type`, as its declared type; null where it is malformed."""
+def coerce(value: Column, field: Field, as_text: Column | None = None) -> Column:
+    """A value parsed with `wire_type` from `guard_numbers`, as its declared type; null where it is malformed.
+
+    A list needs the same value `as_text`, which is read only if it holds a fraction or an object, whose members a
+    variant would sort.
+    """
     if field.members:
-        members = (coerce(value[m.name], m, document, f"{path}['{m.name}']").alias(m.column) for m in field.members)
-        return F.when(value.isNotNull(), F.struct(*members))
+        return F.when(value.isNotNull(), F.struct(*(coerce(value[m.name], m).alias(m.column) for m in field.members)))
     if field.type == "date":
         return strict_date(value, field.layout)
     if field.type == "array<string>":
-        return F.coalesce(value.try_cast(field.type), F.when(is_json_string(value), F.array(value.cast("string"))))
-    return value if field.type == "string" else whole_number(value, field.type, document, path)
+
+        def exactly(items: Column) -> Column:
+            is_unusual = F.array_join(items, "").rlike(r"\{|" + _NUMBER_MARK)
+            return F.when(is_unusual, array_items(as_text)).otherwise(items)
+
+        lone = F.when(is_json_string(value), F.array(value.cast("string")))
+        return F.coalesce(_with_value(value.try_cast(field.type), exactly), lone)
+    return as_sent(value) if field.type == "string" else whole_number(value, field.type)
 
 
 def as_written(value: Column, field: Field) -> Column:

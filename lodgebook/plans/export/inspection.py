@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodgebook.functions.json_text import STRICT_JSON, array_items, coerce, is_json_object, wire_type
+from lodgebook.functions.json_text import STRICT_JSON, array_items, coerce, guard_numbers, is_json_object, wire_type
 from lodgebook.operators.columns import compute_once, stack
 from lodgebook.operators.joins import lookup
 from lodgebook.plans.stays import room_ids, with_stay_dates
@@ -47,13 +47,12 @@ def restore_clients(export: CsvExport, path: str) -> VersionedTable:
     """Write an export's clients as typed documents again, with the card nested. What cannot be decoded is null."""
     clients = export.table("clients", EXPORT_SCHEMAS["clients"])
     text = F.col("card")
-    parsed = compute_once(
-        clients, sent=F.when(is_json_object(text), F.from_json(text, wire_type(CARD.members), STRICT_JSON))
-    )
+    card = F.from_json(guard_numbers(text), wire_type(CARD.members), STRICT_JSON)
+    parsed = compute_once(clients, sent=F.when(is_json_object(text), card))
     documents = parsed.withColumns(
         {
             "client_id": F.col("id"),
-            "card": coerce(F.col("sent"), CARD, text, "$"),
+            "card": coerce(F.col("sent"), CARD),
             "services": array_items(F.col("services")),
         }
     )

@@ -62,34 +62,50 @@ def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
     """Deliveries from a location of any supported form.
 
     A path ending in `.parquet` is a table of payloads or of array files. Any other path is a UTF-8
-    file, or a folder of them, holding either JSON arrays or JSON Lines; files count in the order of
+    file, or a folder of them, each holding a JSON array or JSON Lines; files count in the order of
     their names. An array has to be cut up by one task before its envelopes are dealt out, so prefer
     JSON Lines for large files.
     """
     if location.rstrip("/").endswith(".parquet"):
         table = spread(spark.read.parquet(location))
         return from_payloads(table) if "payload" in table.columns else from_array_files(table)
-    opening = spark.read.text(location).select(F.regexp_extract("value", r"^\s*([\[{])", 1).alias("bracket"))
-    first = opening.where("bracket != ''").first()
-    if first and first.bracket == "[":
-        files = _read_text(spark, location, whole_files=True).withColumnRenamed("value", "file_text")
-        return across_cores(from_array_files(files), "source_id", "item_pos")
-    return _read_text(spark, location, whole_files=False).select(
+
+    lines = _read_text(spark, location, whole_files=False).withColumn("readable", is_json_object(F.col("value")))
+    files = numbered(_file_formats(lines), ["file_path"], "file_id")
+    deliveries = lookup(lines, files.where("NOT is_array").select("file_path", "file_id"), "file_path").select(
         (F.shiftleft("file_id", _OFFSET_BITS) + F.col("file_block_start")).alias("source_id"),
         F.col("line_in_task").alias("item_pos"),
         "sent_at",
         F.col("value").alias("raw"),
-        is_json_object(F.col("value")).alias("readable"),
+        "readable",
     )
+    arrays = files.where("is_array")
+    if largest := arrays.agg(F.max("file_size")).first()[0]:
+        texts = _read_text(spark, location, whole_files=True, max_size=largest).withColumnRenamed("value", "file_text")
+        elements = from_array_files(lookup(texts, arrays.select("file_path", "file_id"), "file_path"))
+        deliveries = deliveries.unionByName(across_cores(elements, "source_id", "item_pos"))
+    return deliveries
+
+
+def _file_formats(lines: DataFrame) -> DataFrame:
+    """Per file, from all its lines, whether it `is_array`: it opens like one, and under half its lines are objects.
+
+    That is true of every well-formed array, where commas keep the objects apart. In JSON Lines it takes a majority of
+    bad lines, the first among them.
+    """
+    opens_array = F.min_by(F.col("value").rlike(r"^\s*\["), F.struct("file_block_start", "line_in_task"))
+    is_array = opens_array & (2 * F.count_if("readable") < F.count("*"))
+    return lines.groupBy("file_path", "file_size").agg(is_array.alias("is_array"))
 
 
-def _read_text(spark: SparkSession, location: str, whole_files: bool) -> DataFrame:
-    listing = spark.read.format("binaryFile").load(location).select("_metadata.file_path")
-    text = spark.read.text(location, wholetext=whole_files).selectExpr(
+def _read_text(spark: SparkSession, location: str, whole_files: bool, max_size: int = 2**63 - 1) -> DataFrame:
+    """The non-blank lines or whole texts of a location. Files beyond `max_size` are not opened."""
+    text = spark.read.text(location, wholetext=whole_files).where(F.col("_metadata.file_size") <= max_size)
+    return text.selectExpr(
         "value",
         "_metadata.file_path",
+        "_metadata.file_size",
         "_metadata.file_block_start",
         "convert_timezone('UTC', _metadata.file_modification_time) AS sent_at",
         "int(monotonically_increasing_id() & 2147483647) AS line_in_task",
-    )
-    return lookup(text.where("trim(value) != ''"), numbered(listing, ["file_path"], "file_id"), "file_path")
+    ).where("trim(value) != ''")

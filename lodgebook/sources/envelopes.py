@@ -11,7 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgebook import filesystem
-from lodgebook.functions.json_text import STRICT_JSON, as_written, coerce, is_json_string, whole_number, wire_type
+from lodgebook.functions.json_text import (
+    STRICT_JSON,
+    as_written,
+    coerce,
+    guard_numbers,
+    is_json_string,
+    whole_number,
+    wire_type,
+)
 from lodgebook.operators.columns import compute_once
 from lodgebook.operators.ranking import last_per_key
 from lodgebook.schemas import DocumentKind, Field
@@ -26,19 +34,19 @@ def parse_envelopes(deliveries: DataFrame, kind: DocumentKind) -> DataFrame:
     Adds `doc_key`, the kind's columns and `reason`. That is null for a valid envelope; otherwise it is
     'unreadable', 'unsound' or the column name of the first malformed field. Only rejects keep `raw`.
     """
-    raw, index, body = F.col("raw"), F.col("envelope.index"), F.col("envelope.body")
+    text, index, body = guard_numbers(F.col("raw")), F.col("envelope.index"), F.col("envelope.body")
     schema = f"index variant, id string, body {wire_type(kind.fields)}"
     checked = compute_once(deliveries, is_readable=F.col("readable"))
-    parsed = compute_once(checked, envelope=F.when(F.col("is_readable"), F.from_json(raw, schema, STRICT_JSON)))
+    parsed = compute_once(checked, envelope=F.when(F.col("is_readable"), F.from_json(text, schema, STRICT_JSON)))
 
     def values(fields: Iterable[Field]) -> dict[str, Column]:
-        return {field.column: coerce(body[field.name], field, raw, f"$.body['{field.name}']") for field in fields}
+        return {field.column: coerce(body[field.name], field, _sent_text(field)) for field in fields}
 
     # Typed in two steps, because the code generated for all fields at once is too long for the JVM to compile.
     identified = compute_once(
         parsed,
         doc_key=F.when(is_json_string(index) & (index.cast("string") != ""), index.cast("string")),
-        **{kind.id_column: whole_number(F.col("envelope.id"), "bigint", raw, "$.id")},
+        **{kind.id_column: whole_number(F.col("envelope.id"), "bigint")},
         **values(field for field in kind.fields if field.members),
     )
     typed = compute_once(identified, **values(field for field in kind.fields if not field.members))
@@ -56,15 +64,16 @@ def _field_checks(fields: tuple[Field, ...], sent: str = "envelope.body", typed:
     for field in fields:
         value, column = f"{sent}.`{field.name}`", f"{typed}{field.column}"
         if field.members:
-            yield field.column, F.col(value).isNull() & _was_sent(field)
+            # Anything else in the place of an object parses as null.
+            yield field.column, F.col(value).isNull() & _sent_text(field).isNotNull()
             yield from _field_checks(field.members, value, f"{column}.")
         elif field.type != "string":
             yield field.column, F.expr(f"{column} IS NULL AND string({value}) IS NOT NULL")
 
 
-def _was_sent(field: Field) -> Column:
-    """A non-object where an object belongs parses as null, so the few such envelopes get a second look."""
-    return F.from_json("raw", f"body struct<`{field.name}` string>", STRICT_JSON)["body"][field.name].isNotNull()
+def _sent_text(field: Field) -> Column:
+    """A field of the body as text. This parses the envelope again, so it is only for the rare cases."""
+    return F.from_json(guard_numbers(F.col("raw")), f"body struct<`{field.name}` string>", STRICT_JSON).body[field.name]
 
 
 def valid_envelopes(envelopes: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from lodgebook.schemas import GUEST, ROOM
@@ -118,3 +119,48 @@ def test_a_catalog_file_keeps_first_places_and_last_descriptions(spark, tmp_path
         catalog_entries(read_catalog_files(spark, str(tmp_path))),
         [(1, 0, "Я", "новое", True), (1, 1, "А", "[1]", False), (1, 2, "Б", None, False)],
     )
+
+
+def test_each_file_has_its_own_format_and_a_stray_line_costs_only_itself(spark, tmp_path):
+    lines = [json.dumps(room_envelope(f"k{n}")) for n in range(100)]
+    (tmp_path / "a.json").write_text("\n".join(["[]", *lines]))
+    (tmp_path / "b.json").write_text("[\n" + "\n,\n".join(lines[:3]) + "\n]")
+    (tmp_path / "c.json").write_text("[\n" + ",\n".join(lines[:5]))
+    (tmp_path / "d.json").write_text(f"[]\n{lines[0]}")
+    reasons = parse_envelopes(read_deliveries(spark, str(tmp_path)), ROOM).groupBy("reason").count()
+    assert_rows(reasons, [(None, 104), ("unreadable", 3)])
+
+
+WHOLE_NUMBERS = {
+    "9007199254740993.0": 2**53 + 1,
+    "1234567890123456789.5": 1234567890123456789,
+    "2.99999999999999999": 2,
+    "-9223372036854775808.9": -(2**63),
+    "9.007199254740993E+15": 2**53 + 1,
+    "0.00123e5": 123,
+    "-125e-2": -1,
+    "0e999999999999": 0,
+    "7e-999999999999": 0,
+    "9223372036854775808.0": None,
+    "1e999999999999": None,
+}
+TEXTS = ["12345678.50", "1e3", '{"я":[0.10],"а":"1.50, \\"2.50\\""}']
+
+
+@pytest.mark.parametrize("source", ["payloads", "array file"])
+def test_unquoted_numbers_lose_no_digit(spark, source):
+    bodies = [f'"id_клиента": {number}' for number in WHOLE_NUMBERS]
+    bodies += [f'"карточка_регистрации": {{"Пол": {text}}}, "услуга": ["1.50", {text}]' for text in TEXTS]
+    texts = [f'{{"index": "k", "id": 1.5, "body": {{{body}}}}}' for body in [*bodies, '"услуга": 1.5']]
+    texts.append('{"index": 1.5, "id": 1, "body": {}}')
+    if source == "payloads":
+        rows = parse(spark, texts)
+    else:
+        files = frame(spark, "room_files", [room_file(1, f"[{', '.join(texts)}]")])
+        rows = parse_envelopes(from_array_files(files), GUEST).orderBy("item_pos").collect()
+
+    expected = [(number, "client_id" if number is None else None) for number in WHOLE_NUMBERS.values()]
+    assert [(row.client_id, row.reason) for row in rows[: len(expected)]] == expected
+    assert [(row.card.sex, row.services) for row in rows[len(expected) : -2]] == [(t, ["1.50", t]) for t in TEXTS]
+    assert [row.reason for row in rows[-2:]] == ["services", "unsound"]
+    assert json.loads(rows[-1].raw) == json.loads(texts[-1])
