@@ -9,6 +9,14 @@ from pyspark.sql import functions as F
 
 from lodgebook.functions.dates import ISO, strict_date
 
+DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 _FIELD = r'(?:"[^"]*+"?+)*+[^,\n]*+'
 _RECORD = rf"(?=[^\n]){_FIELD}(?:,{_FIELD})*+"
 
@@ -30,8 +38,8 @@ def split_fields(record: Column | str) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.substr(field, F.lit(2), F.length(field) - 1 - field.endswith('"').cast("int"))
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """Spark's own parser reads a quoted field, so a damaged one comes out as it does from a file."""
+    return F.when(field.startswith('"'), F.from_csv(field, "value string", DIALECT).value).otherwise(field)
 
 
 def typed_value(text: Column, sql_type: str) -> Column:

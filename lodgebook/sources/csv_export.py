@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from lodgebook.functions.csv_text import first_record, split_fields, split_records, typed_value
+from lodgebook import filesystem
+from lodgebook.functions.csv_text import DIALECT, first_record, split_fields, split_records, typed_value
 from lodgebook.operators.columns import compute_once
 from lodgebook.schemas import GUEST_FIELDS, ROOM_FIELDS
-from lodgebook import filesystem
 from lodgebook.sources.tables import TABLE_SCHEMAS, MissingTableError, spread
 
 Schema = Mapping[str, str]
@@ -33,14 +33,6 @@ _HEADINGS = {
     "clients": {field.column: field.name for field in GUEST_FIELDS},
     "rooms": {field.column: field.name for field in ROOM_FIELDS},
 }
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
 # A file whose fields may span lines is read by one task, so files are kept to a task's size.
 _RECORDS_PER_FILE = 500_000
 _SQL_TYPES = {"integer": "bigint", "date": "date", "string": "string"}
@@ -63,7 +55,7 @@ def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
     target = filesystem.checked_output(rows.sparkSession, path)
     writer = rows.repartition(1).write if single_file else rows.write
     limit = 0 if single_file else _RECORDS_PER_FILE
-    writer.options(**_DIALECT, maxRecordsPerFile=limit).csv(target, mode="overwrite")
+    writer.options(**DIALECT, header=True, maxRecordsPerFile=limit).csv(target, mode="overwrite")
 
 
 def profile_fields(records: DataFrame) -> DataFrame:
@@ -124,7 +116,8 @@ class CsvFolders(CsvExport):
         path = f"{self.base_path}/{folder}"
         if not filesystem.exists(self.spark, path):
             raise MissingTableError(folder, path)
-        return self.spark.read.options(**_DIALECT).csv(path, schema, multiLine=True, recursiveFileLookup=True)
+        reader = self.spark.read.options(**DIALECT, header=True)
+        return reader.csv(path, schema, multiLine=True, recursiveFileLookup=True)
 
     def header(self, folder: str) -> list[str]:
         return self._read(folder).columns

@@ -61,3 +61,9 @@ def test_any_text_survives_writing_and_reading(spark, export_of, tmp_path):
 def test_a_missing_folder_is_named(spark, tmp_path):
     with pytest.raises(MissingTableError, match="stayed"):
         CsvFolders(spark, str(tmp_path)).table("stayed")
+
+
+def test_both_readers_agree_on_damaged_quotes(export_of):
+    export = export_of(['text,n\n"x" ,6\n"x"y,7\nx"y",8\n"",9\n"cut off'])
+    expected = [("x", 6), ('"x"y', 7), ('x"y"', 8), (None, 9), ("cut off", None)]
+    assert_rows(export.table("notes", {"text": "string", "n": "bigint"}), expected)
