@@ -1,5 +1,7 @@
 """Date layouts and the arithmetic of stays."""
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,8 +9,7 @@ from pyspark.sql import functions as F
 ISO = "yyyy-MM-dd"
 DAY_FIRST = "dd/MM/yyyy"
 
-_FIRST_DAY = "unix_date(DATE '0001-01-01')"
-_LAST_DAY = "unix_date(DATE '9999-12-31')"
+_FIRST_DAY, _LAST_DAY = ((day - datetime.date(1970, 1, 1)).days for day in (datetime.date.min, datetime.date.max))
 _MILLIS_PER_DAY = 86_400_000
 
 
@@ -19,11 +20,24 @@ def strict_date(text: Column, layout: str) -> Column:
     return F.when(text.rlike(rf"\A{shape}\z"), F.concat_ws("-", year, month, day).try_cast("date"))
 
 
+def leaving_day(arrival: str = "arrival_date", nights: str = "duration_days") -> Column:
+    """The day of leaving as a bigint of days since 1970, which no length of stay can overflow."""
+    return F.expr(f"try_add(bigint(unix_date({arrival})), {nights})")
+
+
+def calendar_date(day: Column) -> Column:
+    """The date of a day number; null outside the years 1 to 9999, which no layout or client can show."""
+    return F.when(day.between(_FIRST_DAY, _LAST_DAY), F.date_from_unix_date(day.cast("int")))
+
+
 def check_out(arrival: str = "arrival_date", nights: str = "duration_days") -> Column:
-    """The day of leaving; null if an input is null or the day lies outside the years 1 to 9999."""
-    arrived = f"unix_date({arrival})"
-    on_calendar = f"{nights} >= {_FIRST_DAY} - {arrived} AND {nights} <= {_LAST_DAY} - {arrived}"
-    return F.expr(f"CASE WHEN {on_calendar} THEN date_add({arrival}, int({nights})) END")
+    """The date of leaving; null if an input is null or the day lies outside the years 1 to 9999."""
+    return calendar_date(leaving_day(arrival, nights))
+
+
+def end_on_calendar(day: Column) -> Column:
+    """The date of a period's end, or at the latest the day after the calendar's last. No overlap depends on more."""
+    return F.date_from_unix_date(F.least(day, F.lit(_LAST_DAY + 1)).cast("int"))
 
 
 def completed_years(born: str, on: str) -> Column:

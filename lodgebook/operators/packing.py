@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lodgebook.operators.columns import stack
 from lodgebook.operators.joins import lookup
-from lodgebook.operators.periods import PERIOD
+from lodgebook.operators.periods import EACH_NIGHT, PERIOD, split_by_month
 from lodgebook.operators.ranking import first_per_key
 from lodgebook.scratch import materialize
 
@@ -35,13 +35,38 @@ _BOARD = "claim string, resource bigint, start int, end int"
 def first_come_first_kept(claims: DataFrame) -> DataFrame:
     """Of the rows `(claim, resource, priority, check_in, check_out)`, those that keep their resource.
 
-    Taken by ascending priority, a claim is kept unless it shares a night with one already kept. Only the
-    first claim to a period can be kept, so the calendar bounds what is walked through for one resource.
+    Taken by ascending priority, a claim is kept unless it shares a night with one already kept. A claim that comes
+    first on all its nights is sure to be kept, and those that clash with it sure to go. The rest are walked through
+    in order, each gap between sure claims on its own, so a busy resource is spread over many tasks.
     """
-    contenders = first_per_key(claims, ["resource", *PERIOD], ["priority", "claim"])
-    queue = contenders.selectExpr("*", *_AS_DAY_NUMBERS).repartition("resource")
+    sure = materialize(_first_on_all_nights(claims))
+    queue = _undecided(claims, sure).selectExpr("*", *_AS_DAY_NUMBERS).repartition("resource", "gap_start")
     kept = queue.sortWithinPartitions("resource", "priority", "claim").mapInArrow(_keep_if_free, queue.schema)
-    return kept.select(*claims.columns)
+    return stack(sure, kept).select(*claims.columns)
+
+
+def _first_on_all_nights(claims: DataFrame) -> DataFrame:
+    pieces = split_by_month(claims.withColumn("first", F.struct("priority", "claim", *PERIOD)))
+    first = F.min("first").alias("first")
+    nights = pieces.groupBy("resource", *PERIOD).agg(first).selectExpr("resource", "first", EACH_NIGHT)
+    won = nights.groupBy("resource", "night").agg(first).groupBy("resource", "first").count()
+    return won.where("count = datediff(first.check_out, first.check_in)").select("resource", "first.*")
+
+
+def _undecided(claims: DataFrame, sure: DataFrame) -> DataFrame:
+    """The first claim to each period that lies in a gap between `sure` claims, found from one row per day."""
+    days = stack(claims.select("resource", "check_in"), sure.select("resource", *PERIOD))
+    days = days.groupBy("resource", "check_in").agg(F.max("check_out").alias("sure_until"))
+    forward, backward = (Window.partitionBy("resource").orderBy(order("check_in")) for order in (F.asc, F.desc))
+    gaps = days.select(
+        "resource",
+        "check_in",
+        F.max("sure_until").over(forward).alias("gap_start"),
+        F.min(F.expr("IF(sure_until IS NULL, NULL, check_in)")).over(backward).alias("gap_end"),
+    )
+    inside = lookup(claims, gaps.where("gap_start IS NULL OR gap_start <= check_in"), ["resource", "check_in"])
+    inside = inside.where("gap_end IS NULL OR check_out <= gap_end").drop("gap_end")
+    return first_per_key(inside, ["resource", *PERIOD], ["priority", "claim"])
 
 
 def _keep_if_free(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

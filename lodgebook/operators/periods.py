@@ -1,7 +1,7 @@
 """Sweeps over half-open date periods `[check_in, check_out)`.
 
-Nothing here pairs periods with each other. They are first counted per day or per distinct period, so
-a window over one key sees as many rows as the calendar allows, however many periods the key has.
+Nothing here pairs periods with each other. A window sees either one row per day of a key, or the distinct
+periods that touch one month of it, however many periods the key has.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PERIOD = ["check_in", "check_out"]
+EACH_NIGHT = "explode(sequence(check_in, check_out - 1)) AS night"
+
+_EACH_MONTH = "explode(sequence(trunc(check_in, 'month'), trunc(check_out - 1, 'month'), INTERVAL 1 MONTH)) AS month"
 
 
 def load_profile(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -27,8 +30,7 @@ def load_profile(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def split_by_month(periods: DataFrame) -> DataFrame:
     """Cut periods at month ends: one row per `month` touched, with the period narrowed to that month."""
-    months = "sequence(trunc(check_in, 'month'), trunc(check_out - 1, 'month'), INTERVAL 1 MONTH)"
-    return periods.selectExpr("*", f"explode({months}) AS month").withColumns(
+    return periods.selectExpr("*", _EACH_MONTH).withColumns(
         {
             "check_in": F.greatest("check_in", "month"),
             "check_out": F.least("check_out", F.add_months("month", 1)),
@@ -39,25 +41,22 @@ def split_by_month(periods: DataFrame) -> DataFrame:
 def with_overlaps(periods: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
     """Add to each distinct period of a key the total `weight` of those `overlapping` it, its own included.
 
-    That is what began before its end, less what ended by its start. The key's boundary days cut the
-    calendar into numbered segments, and the period covers `first_segment` to `last_segment`: two periods
-    overlap exactly if they share a segment.
+    Each month of a key is swept on its own. There a period meets what began before its end, less what ended by
+    its start. Two periods that were both carried into the month have met before, and are not counted again.
     """
-    boundaries = periods.selectExpr("*", "posexplode(array(check_in, check_out)) AS (is_end, day)")
-    by_day = Window.partitionBy(*keys).orderBy("day")
-    ends_first = Window.partitionBy(*keys).orderBy("day", F.desc("is_end"))
+    boundaries = periods.selectExpr("*", _EACH_MONTH).selectExpr(
+        "*", "check_in < month AS is_carried", "posexplode(array(check_in, check_out)) AS (is_end, day)"
+    )
+    ends_first = Window.partitionBy(*keys, "month").orderBy("day", F.desc("is_end"))
     swept = boundaries.withColumns(
         {
             "begun": F.sum(F.expr(f"(1 - is_end) * {weight}")).over(ends_first),
+            "begun_in_month": F.sum(F.expr(f"IF(is_carried, 0, (1 - is_end) * {weight})")).over(ends_first),
             "ended": F.sum(F.expr(f"is_end * {weight}")).over(ends_first),
-            "segment": F.dense_rank().over(by_day),
         }
     )
-    return swept.groupBy(*periods.columns).agg(
-        F.expr("sum(IF(is_end = 1, begun, -ended)) AS overlapping"),
-        F.expr("min(segment) AS first_segment"),
-        F.expr("max(segment) - 1 AS last_segment"),
-    )
+    met = "CASE WHEN is_end = 0 THEN -ended WHEN is_carried THEN begun_in_month ELSE begun END"
+    return swept.groupBy(*periods.columns).agg(F.expr(f"sum({met}) AS overlapping"))
 
 
 def merged_spans(periods: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,28 +4,32 @@ A catch-all room can hold a large share of all bookings, most of them overlappin
 counted by sweeping over the calendar, and never by listing pairs.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodgebook.functions.dates import DAY_FIRST
+from lodgebook.functions.dates import DAY_FIRST, check_out
 from lodgebook.operators.joins import lookup
-from lodgebook.operators.periods import PERIOD, split_by_month, with_overlaps
+from lodgebook.operators.periods import EACH_NIGHT, PERIOD, split_by_month, with_overlaps
 from lodgebook.operators.ranking import top_n
 from lodgebook.plans.stays import bookings
 from lodgebook.scratch import materialize
 from lodgebook.sources.tables import read_table
 
 _ROOM_PERIOD = ["room_id", *PERIOD]
-_CLAIM = ["client_id", *_ROOM_PERIOD]
+# The length tells apart periods that both outlast the calendar.
+_ROOM_STAY = [*_ROOM_PERIOD, "duration_days"]
+_CLAIM = ["client_id", *_ROOM_STAY]
 
 
 def _room_bookings(registrations: DataFrame) -> DataFrame:
     return bookings(registrations, "client_id", "room_id").select("doc_key", "seq", *_CLAIM)
 
 
-def _claims(booked: DataFrame, *carry: str) -> DataFrame:
+def _claims(booked: DataFrame, keys: Sequence[str] = _CLAIM) -> DataFrame:
     """One row per guest, room and period: its number of `bookings` and the `first` of them to be written."""
-    return booked.groupBy(*_CLAIM, *carry).agg(
+    return booked.groupBy(*keys).agg(
         F.count("*").alias("bookings"), F.expr("min(struct(seq, doc_key, client_id)) AS first")
     )
 
@@ -35,59 +39,66 @@ def booking_conflicts(registrations: DataFrame) -> DataFrame:
 
     `conflicts` counts those rivals, `same_period` the ones with equal dates, and `first_rival` names the
     one written first. A count is everything overlapping in the room, less the guest's own bookings.
+    `check_out` is null beyond the year 9999.
     """
     booked = _room_bookings(registrations)
-    periods = booked.groupBy(*_ROOM_PERIOD).agg(F.count("*").alias("period_bookings"))
+    periods = booked.groupBy(*_ROOM_STAY).agg(F.count("*").alias("period_bookings"))
     crowded = with_overlaps(periods, ["room_id"], "period_bookings").where("overlapping > 1")
-    contested = materialize(lookup(booked, crowded, _ROOM_PERIOD))
+    contested = materialize(lookup(booked, crowded, _ROOM_STAY))
 
     own = with_overlaps(_claims(contested).drop("first"), ["room_id", "client_id"], "bookings")
-    checked = lookup(contested, own.selectExpr(*_CLAIM, "bookings", "overlapping AS own_overlapping"), _CLAIM)
-    return lookup(checked.where("overlapping > own_overlapping"), _earliest_rivals(contested), _ROOM_PERIOD).selectExpr(
+    own = own.selectExpr(*_CLAIM, "bookings", "overlapping AS own_overlapping")
+    return lookup(_with_first_rival(contested), own, _CLAIM).select(
         "doc_key",
-        *_CLAIM,
-        "overlapping - own_overlapping AS conflicts",
-        "period_bookings - bookings AS same_period",
-        "IF(earliest.client_id != client_id, earliest, runner_up).doc_key AS first_rival",
+        "client_id",
+        "room_id",
+        "check_in",
+        check_out("check_in").alias("check_out"),
+        F.expr("overlapping - own_overlapping AS conflicts"),
+        F.expr("period_bookings - bookings AS same_period"),
+        F.col("rival.doc_key").alias("first_rival"),
     )
 
 
-def _earliest_rivals(contested: DataFrame) -> DataFrame:
-    """Per period, the `earliest` booking that overlaps it and the `runner_up`: the earliest of another guest.
+def _with_first_rival(contested: DataFrame) -> DataFrame:
+    """The bookings that overlap another guest's, with the earliest such `rival`.
 
-    Whoever asks, one of the two is their first rival. The two are found for each calendar segment, from the
-    two earliest claims of the periods covering it, and then for each period from its segments.
+    Whoever asks, that is either the `earliest` booking of some night or its `runner_up`, the earliest of another
+    guest. Periods are cut at month ends first, so a room's month has at most 496 different ones to expand into
+    nights, however many bookings it has and however long they are.
     """
-    leading = top_n(_claims(contested, "first_segment", "last_segment"), 2, ["first"], "place", _ROOM_PERIOD)
-    covering = leading.selectExpr(*_ROOM_PERIOD, "first", "explode(sequence(first_segment, last_segment)) AS segment")
-
-    in_segment = Window.partitionBy("room_id", "segment")
-    of_another_guest = F.expr("IF(first.client_id != earliest.client_id, first, NULL)")
-    per_segment = covering.withColumn("earliest", F.min("first").over(in_segment)).withColumn(
-        "runner_up", F.min(of_another_guest).over(in_segment)
-    )
-    per_period = per_segment.groupBy(*_ROOM_PERIOD).agg(
-        F.expr("sort_array(concat(collect_set(earliest), collect_set(runner_up))) AS rivals")
-    )
-    return per_period.selectExpr(
-        *_ROOM_PERIOD,
-        "rivals[0] AS earliest",
-        "get(filter(rivals, rival -> rival.client_id != rivals[0].client_id), 0) AS runner_up",
+    pieces = split_by_month(contested.withColumn("booking", F.struct("*")))
+    leading = top_n(_claims(pieces, ["client_id", *_ROOM_PERIOD]), 2, ["first"], "place", _ROOM_PERIOD)
+
+    in_night = Window.partitionBy("room_id", "night").orderBy("first.seq")
+    nights = leading.selectExpr("*", EACH_NIGHT).withColumn("earliest", F.first("first").over(in_night))
+    of_another_guest = F.first(F.expr("IF(first.client_id != earliest.client_id, first, NULL)"), ignorenulls=True)
+    whole_night = in_night.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    per_piece = (
+        nights.withColumn("runner_up", of_another_guest.over(whole_night))
+        .where("runner_up IS NOT NULL")
+        .groupBy(*_ROOM_PERIOD)
+        .agg(F.expr("sort_array(concat(collect_set(earliest), collect_set(runner_up))) AS rivals"))
     )
+    rival = F.min(F.expr("get(filter(rivals, other -> other.client_id != client_id), 0)")).alias("rival")
+    found = lookup(pieces, per_piece, _ROOM_PERIOD).select("booking.*", "rivals")
+    return found.groupBy(*contested.columns).agg(rival).where("rival IS NOT NULL")
 
 
 def same_period_bookings(registrations: DataFrame) -> DataFrame:
-    """Rooms given to several guests for exactly the same period, with those guests and the first of them."""
+    """Rooms given to several guests for exactly the same period, with those guests and the first of them.
+
+    Beyond the year 9999, `check_out` and the `period` label are null.
+    """
     claims = _claims(_room_bookings(registrations))
-    shared = claims.groupBy(*_ROOM_PERIOD).agg(
+    shared = claims.groupBy(*_ROOM_STAY).agg(
         F.sort_array(F.collect_list("client_id")).alias("client_ids"),
         F.sum("bookings").alias("bookings"),
         F.min_by("client_id", "first.seq").alias("holder_id"),
     )
-    label = F.concat_ws("-", *(F.date_format(day, DAY_FIRST) for day in PERIOD))
-    return shared.where("size(client_ids) > 1").select(
-        *_ROOM_PERIOD, label.alias("period"), "client_ids", "bookings", "holder_id"
-    )
+    dated = shared.where("size(client_ids) > 1").withColumn("check_out", check_out("check_in"))
+    label = F.concat(F.date_format("check_in", DAY_FIRST), F.lit("-"), F.date_format("check_out", DAY_FIRST))
+    return dated.select(*_ROOM_PERIOD, label.alias("period"), "client_ids", "bookings", "holder_id")
 
 
 def monthly_claims(registrations: DataFrame) -> DataFrame:
@@ -111,7 +122,7 @@ def double_booked_nights(claims: DataFrame) -> DataFrame:
         .groupBy(*_ROOM_PERIOD, "adds_guest_from")
         .agg(F.count("*").alias("claims"), F.sum("bookings").alias("bookings"), F.min("first").alias("first"))
     )
-    nights = sums.selectExpr("*", "explode(sequence(check_in, check_out - 1)) AS night")
+    nights = sums.selectExpr("*", EACH_NIGHT)
     held = nights.groupBy("room_id", "night").agg(
         F.expr("sum(IF(night >= adds_guest_from, claims, 0)) AS guests"),
         F.sum("bookings").alias("bookings"),

@@ -1,9 +1,11 @@
 """How full the rooms were and what their nights earned.
 
 Stays are never expanded into single nights: they are counted on the days they begin and end, or cut at
-month ends.
+month ends. The series stop at the end of the year 9999, even if a stay does not.
 """
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -64,7 +66,8 @@ def daily_guests_in_house(registrations: DataFrame, rooms: DataFrame) -> DataFra
         )
     )
     so_far = Window.orderBy("day")
-    return fill_gaps(changes, "day", "INTERVAL 1 DAY", zero=changes.columns).select(
+    days = fill_gaps(changes, "day", "INTERVAL 1 DAY", zero=changes.columns).where(F.col("day") <= datetime.date.max)
+    return days.select(
         "day",
         "arrivals",
         "departures",

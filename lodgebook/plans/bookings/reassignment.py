@@ -16,8 +16,9 @@ def room_reassignment(registrations: DataFrame, rooms: DataFrame, pool_rows: int
     In the order they were written, bookings keep their room if it is still free. The others move to any room
     that is free for all their nights; `assigned_room_id` is null only where there is none.
     """
-    stays = bookings(guest_stays(registrations, rooms)).select("client_id", "room_id", *PERIOD, "seq", "doc_key")
-    originals = first_per_key(stays, ["client_id", "room_id", *PERIOD], ["seq", "doc_key"])
+    booking = ["client_id", "room_id", *PERIOD, "duration_days"]
+    stays = bookings(guest_stays(registrations, rooms)).select(*booking, "seq", "doc_key")
+    originals = first_per_key(stays, booking, ["seq", "doc_key"])
     claims = materialize(originals.selectExpr("doc_key AS claim", "room_id AS resource", "seq AS priority", *PERIOD))
 
     kept = materialize(first_come_first_kept(claims))

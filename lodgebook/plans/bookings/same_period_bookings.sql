@@ -4,5 +4,5 @@ SELECT room_id, check_in, check_out, strftime(check_in, '%d/%m/%Y') || '-' || st
        arg_min(client_id, seq) AS holder_id
 FROM bookings
 WHERE client_id IS NOT NULL AND room_id IS NOT NULL
-GROUP BY room_id, check_in, check_out
+GROUP BY room_id, check_in, check_out, day_out
 HAVING count(DISTINCT client_id) > 1

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodgebook.functions.dates import completed_years
+from lodgebook.functions.dates import completed_years, leaving_day
 from lodgebook.functions.labels import tidy
 from lodgebook.operators.running import over_earlier_rows, running_count, running_max
 from lodgebook.plans.stays import bookings, guest_stays, with_arrival_year
@@ -16,21 +16,21 @@ def guest_return_intervals(registrations: DataFrame, rooms: DataFrame) -> DataFr
     `days_away` counts from the latest of all earlier check-outs and is negative where stays overlap.
     """
     stays = bookings(guest_stays(registrations, rooms)).select(
-        "doc_key", "seq", "client_id", "room_id", "check_in", "check_out"
+        "doc_key", "seq", "client_id", "room_id", "check_in", leaving_day().alias("leaving_day")
     )
     history = over_earlier_rows(
         stays,
         ["client_id"],
         ["check_in", "seq"],
         earlier_stays=running_count(),
-        last_left=running_max(F.col("check_out")),
+        last_left=running_max(F.col("leaving_day")),
         previous=running_max(F.struct("check_in", "seq", "room_id")),
     )
     return history.selectExpr(
         "doc_key",
         "client_id",
         "earlier_stays + 1 AS stay_number",
-        "datediff(check_in, last_left) AS days_away",
+        "int(unix_date(check_in) - last_left) AS days_away",
         "room_id = previous.room_id AS same_room",
     )
 

@@ -7,7 +7,7 @@ its room exists, and a *booking* if it holds at least one night. Resubmitted reg
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgebook.functions.dates import check_out
+from lodgebook.functions.dates import check_out, end_on_calendar, leaving_day
 from lodgebook.operators.joins import lookup, lookup_narrow
 from lodgebook.sources.tables import read_collections
 
@@ -54,10 +54,13 @@ def with_stay_dates(registrations: DataFrame) -> DataFrame:
 
 
 def bookings(registrations: DataFrame, *required: str) -> DataFrame:
-    """The registrations that hold a night and have the `required` columns, with `check_in` and `check_out`."""
+    """The registrations that hold a night and have the `required` columns, with `check_in` and `check_out`.
+
+    A booking that outlasts the year 9999 has `check_out` 10000-01-01; `duration_days` still tells its true end.
+    """
     complete = " AND ".join(f"{column} IS NOT NULL" for column in ("arrival_date", *required))
     holding = registrations.where(f"duration_days > 0 AND {complete}")
-    return with_stay_dates(holding).where("check_out IS NOT NULL")
+    return holding.withColumns({"check_in": F.col("arrival_date"), "check_out": end_on_calendar(leaving_day())})
 
 
 def with_arrival_year(registrations: DataFrame) -> DataFrame:
