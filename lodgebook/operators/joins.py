@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # The most rows of a few fixed-width columns that are broadcast: a hash table of about 100 MB.
 BROADCAST_ROWS = 2_000_000
+# The most keys that are handed to a scan as a list of literals.
+LITERAL_KEYS = 1_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -37,3 +39,18 @@ def lookup_narrow(rows: DataFrame, table: DataFrame, on: str, at_most: int, how:
         joined = rows.join(F.broadcast(table), on, how)
         return joined.select(*rows.columns, *joined.columns[len(rows.columns) :])
     return lookup(rows, table, on, how)
+
+
+def with_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal a row of `keys` in all its columns.
+
+    Where there are few keys they also reach the scan as filters, so that Parquet skips the pages without them.
+    """
+    distinct = keys.distinct()
+    few = distinct.take(LITERAL_KEYS + 1)
+    if len(few) <= LITERAL_KEYS:
+        for column in keys.columns:
+            rows = rows.where(F.col(column).isin(list({key[column] for key in few})))
+        if len(keys.columns) == 1:
+            return rows
+    return lookup(rows, distinct, keys.columns, "semi")

@@ -4,10 +4,11 @@ Both keep a compact table of what has been booked, and work out again only the r
 batch touches. A room or guest with a large share of all bookings is thus never one value in a state store.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgebook.operators.joins import lookup
+from lodgebook.functions.dates import calendar_date
+from lodgebook.operators.joins import lookup, with_keys_in
 from lodgebook.operators.periods import PERIOD, merged_spans
 from lodgebook.plans.bookings.conflicts import double_booked_nights, monthly_claims
 from lodgebook.plans.stays import bookings
@@ -18,10 +19,6 @@ from lodgebook.streaming.live_table import LiveTable, newest_per
 _BOOKING = ("client_id", "room_id", "arrival_date", "duration_days")
 
 
-def _touched_by(written: DataFrame, history: DataFrame, keys: list[str]) -> DataFrame:
-    return lookup(history, written.select(*keys).distinct(), keys, "semi")
-
-
 class DoubleBookingAlerts(LiveJob):
     """Keeps one alert for each room and night that is promised to more than one guest."""
 
@@ -33,15 +30,12 @@ class DoubleBookingAlerts(LiveJob):
         claims = """room_id bigint, month date, client_id bigint, check_in date, check_out date, bookings bigint,
                     first struct<seq bigint, doc_key string>"""
         alerts = "room_id bigint, night date, guests bigint, bookings bigint, holder_key string"
-        self.claims = LiveTable(spark, f"{base_path}/claims", claims)
+        self.claims = LiveTable(spark, f"{base_path}/claims", claims, sorted_by=("room_id", "month"))
         self.alerts = LiveTable(spark, f"{base_path}/alerts", alerts, newest_per("room_id", "night"))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Files sorted by month let the scan of earlier claims skip the months that this batch leaves alone.
-        written = self.claims.commit(batch_id, monthly_claims(batch).sortWithinPartitions("month"))
-        first, last = written.agg(F.min("month"), F.max("month")).first()
-        history = self.claims.read(batch_id).where(F.col("month").between(first, last))
-        self.alerts.commit(batch_id, double_booked_nights(_touched_by(written, history, ["room_id", "month"])))
+        touched = self.claims.commit(batch_id, monthly_claims(batch)).select("room_id", "month")
+        self.alerts.commit(batch_id, double_booked_nights(with_keys_in(self.claims.read(batch_id), touched)))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -51,7 +45,7 @@ def guest_visits(periods: DataFrame) -> DataFrame:
     """Join each guest's overlapping and back-to-back periods, which carry a count of `bookings`, into visits."""
     spans = lookup(periods, merged_spans(periods, ["client_id"]), ["client_id", "check_in"])
     return spans.groupBy("client_id", F.col("span_start").alias("visit_start")).agg(
-        F.max("check_out").alias("visit_end"),
+        calendar_date(F.unix_date(F.max("check_out"))).alias("visit_end"),
         F.sum("bookings").alias("bookings"),
         F.count_distinct("room_id").alias("rooms_used"),
     )
@@ -59,8 +53,8 @@ def guest_visits(periods: DataFrame) -> DataFrame:
 
 def _newest_visits(rows: DataFrame) -> DataFrame:
     """A batch lists all visits of each guest it touches, and so supersedes that guest's earlier ones."""
-    newest = F.max("batch_id").over(Window.partitionBy("client_id"))
-    return rows.withColumn("newest", newest).where("batch_id = newest")
+    newest = rows.groupBy("client_id").agg(F.max("batch_id").alias("batch_id"))
+    return lookup(rows, newest, ["client_id", "batch_id"], "semi")
 
 
 class GuestVisits(LiveJob):
@@ -73,13 +67,13 @@ class GuestVisits(LiveJob):
         super().__init__(spark, base_path)
         periods = "client_id bigint, room_id bigint, check_in date, check_out date, bookings bigint"
         visits = "client_id bigint, visit_start date, visit_end date, bookings bigint, rooms_used bigint"
-        self.periods = LiveTable(spark, f"{base_path}/periods", periods)
+        self.periods = LiveTable(spark, f"{base_path}/periods", periods, sorted_by=("client_id",))
         self.visits = LiveTable(spark, f"{base_path}/visits", visits, _newest_visits)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         booked = bookings(batch, "client_id").groupBy("client_id", "room_id", *PERIOD)
-        written = self.periods.commit(batch_id, booked.agg(F.count("*").alias("bookings")))
-        self.visits.commit(batch_id, guest_visits(_touched_by(written, self.periods.read(batch_id), ["client_id"])))
+        touched = self.periods.commit(batch_id, booked.agg(F.count("*").alias("bookings"))).select("client_id")
+        self.visits.commit(batch_id, guest_visits(with_keys_in(self.periods.read(batch_id), touched)))
 
     def result(self) -> DataFrame:
         return self.visits.read()

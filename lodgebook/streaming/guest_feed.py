@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lodgebook.functions.dates import clock_hour
 from lodgebook.operators.columns import stack
+from lodgebook.operators.joins import with_keys_in
 from lodgebook.schemas import GUEST
 from lodgebook.scratch import scratch_folder
 from lodgebook.session import run_together
@@ -81,6 +82,7 @@ class LiveArrivals(LiveJob):
             f"{base_path}/documents",
             f"doc_key string, seq bigint, cell struct<{cell}>, left_cell struct<{cell}>",
             newest_per("doc_key"),
+            sorted_by=("doc_key",),
         )
         self.counts = LiveTable(
             spark,
@@ -94,7 +96,7 @@ class LiveArrivals(LiveJob):
         cells = _envelopes(spread(batch)).selectExpr("doc_key", *SENDER_ORDER, "reason", cell)
         with held(cells):
             incoming = latest_documents(cells).withColumnRenamed("source_id", "seq")
-            known = self.documents.read(batch_id - 1, only=lambda rows: rows.join(incoming, "doc_key", "semi"))
+            known = self.documents.read(batch_id - 1, only=lambda rows: with_keys_in(rows, incoming.select("doc_key")))
             before = known.selectExpr("doc_key", "seq AS known_seq", "cell AS left_cell")
             compared = incoming.join(before, "doc_key", "left")
             moves = self.documents.commit(batch_id, compared.where("known_seq IS NULL OR known_seq < seq"))

@@ -36,7 +36,8 @@ class LiveTable:
     A folder is named after the first and last batch in it, and counts once its marker is set. A batch that is
     delivered again after a stop therefore replaces itself. Whenever `fan_in` folders of equally many batches
     have gathered they are merged into one, so a reader opens few folders and a row is rewritten only a
-    logarithmic number of times. Folders that were merged are left to the owner's retention policy.
+    logarithmic number of times. Folders that were merged are left to the owner's retention policy. Files are
+    `sorted_by` the keys that later batches look up, which then read only the pages that hold theirs.
     """
 
     spark: SparkSession
@@ -44,6 +45,7 @@ class LiveTable:
     schema: str
     merge: Merge = lambda rows: rows
     fan_in: int = 16
+    sorted_by: Sequence[str] = ()
 
     def commit(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Add a batch's rows, and return them as written."""
@@ -83,5 +85,6 @@ class LiveTable:
 
     def _write(self, run: Run, rows: DataFrame) -> None:
         tagged = rows.withColumn("batch_id", F.lit(run[1])).to(StructType.fromDDL(self._stored_schema))
-        tagged.write.parquet(self._folder(run), mode="overwrite")
+        ordered = tagged.sortWithinPartitions(*self.sorted_by) if self.sorted_by else tagged
+        ordered.write.parquet(self._folder(run), mode="overwrite")
         filesystem.touch(self.spark, f"{self._folder(run)}/{filesystem.COMPLETE}")

@@ -3,23 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgebook.functions.dates import calendar_date, leaving_day
 from lodgebook.operators.columns import stack
-from lodgebook.operators.joins import lookup
+from lodgebook.operators.joins import lookup, with_keys_in
 from lodgebook.plans.reports.spending import LEADERBOARD_SIZE, leaderboard, spend_totals
 from lodgebook.plans.stays import current_rooms, room_ids, stay_cost, with_stay_dates
 from lodgebook.scratch import materialize, scratch_folder
 from lodgebook.session import run_together
-from lodgebook.sources.csv_export import write_csv
+from lodgebook.sources.csv_export import EXPORT_SCHEMAS, write_csv
 from lodgebook.sources.tables import read_table
 from lodgebook.streaming.job import LiveJob, held
 from lodgebook.streaming.live_table import LiveTable, combined_per, newest_per
 
 
 class LiveStayExport(LiveJob):
-    """Exports each new stay once, to CSV files below `stayed/`, and keeps every room's stay count current."""
+    """Exports each new stay once, to CSV files below `stayed/`, and keeps every room's stay count current.
+
+    The files have the columns of the batch export. A stay's `id` is the `seq` of its registration.
+    """
 
     source = "registrations"
-    columns = ("doc_key", "client_id", "room_id", "arrival_date", "duration_days")
+    columns = ("doc_key", "seq", "client_id", "room_id", "arrival_date", "duration_days")
     static_table = "rooms"
 
     def __init__(self, spark: SparkSession, base_path: str, rooms: DataFrame):
@@ -29,31 +33,33 @@ class LiveStayExport(LiveJob):
         self.counts = LiveTable(
             spark,
             f"{base_path}/counts",
-            "room_id bigint, total_stayed bigint, first_check_in date, last_check_out date",
-            combined_per(["room_id"], total_stayed="sum", first_check_in="min", last_check_out="max"),
+            "room_id bigint, total_stayed bigint, first_check_in date, last_leaving_day bigint",
+            combined_per(["room_id"], total_stayed="sum", first_check_in="min", last_leaving_day="max"),
         )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         reason = """CASE WHEN client_id IS NULL OR arrival_date IS NULL OR duration_days IS NULL THEN 'incomplete'
                          WHEN room_exists IS NULL THEN 'unknown_room' END AS reason"""
         matched = with_stay_dates(lookup(batch, self.known_rooms, "room_id", "left"))
-        checked = matched.selectExpr("doc_key", "client_id", "room_id", "check_in", "check_out", reason)
+        checked = matched.selectExpr("*", "seq AS id", reason)
         with held(checked):
-            stays = checked.where("reason IS NULL").drop("reason")
+            stays = checked.where("reason IS NULL")
+            exported = stays.select(*EXPORT_SCHEMAS["stayed"])
             counts = stays.groupBy("room_id").agg(
                 F.count("*").alias("total_stayed"),
                 F.min("check_in").alias("first_check_in"),
-                F.max("check_out").alias("last_check_out"),
+                F.max(leaving_day()).alias("last_leaving_day"),
             )
             run_together(
                 self.spark,
-                lambda: write_csv(stays, f"{self.base_path}/stayed/batch={batch_id}"),
+                lambda: write_csv(exported, f"{self.base_path}/stayed/batch={batch_id}"),
                 lambda: self.counts.commit(batch_id, counts),
                 lambda: self.set_aside.commit(batch_id, checked.where("reason IS NOT NULL")),
             )
 
     def result(self) -> DataFrame:
-        return self.counts.read()
+        last_check_out = calendar_date(F.col("last_leaving_day"))
+        return self.counts.read().withColumn("last_check_out", last_check_out).drop("last_leaving_day")
 
 
 class LiveLeaderboard(LiveJob):
@@ -73,7 +79,7 @@ class LiveLeaderboard(LiveJob):
         self.prices = materialize(current_rooms(rooms, "price_per_day"))
         total = "client_id bigint, stays bigint, total_cost bigint"
         summed = combined_per(["client_id"], stays="sum", total_cost="sum")
-        self.totals = LiveTable(spark, f"{base_path}/totals", total, summed)
+        self.totals = LiveTable(spark, f"{base_path}/totals", total, summed, sorted_by=("client_id",))
         self.board = LiveTable(spark, f"{base_path}/leaderboard", f"spend_rank int, {total}", newest_per("spend_rank"))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -82,7 +88,7 @@ class LiveLeaderboard(LiveJob):
         leaders = self.board.read(batch_id - 1)
         if added.where("total_cost < 0").join(F.broadcast(leaders), "client_id", "semi").isEmpty():
             contenders = stack(added, leaders).select("client_id")
-            totals = self.totals.read(batch_id, only=lambda rows: rows.join(contenders, "client_id", "semi"))
+            totals = self.totals.read(batch_id, only=lambda rows: with_keys_in(rows, contenders))
         else:
             totals = self.totals.read(batch_id)
         self.board.commit(batch_id, leaderboard(totals, self.size))

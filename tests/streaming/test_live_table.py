@@ -1,3 +1,4 @@
+from lodgebook.operators.joins import with_keys_in
 from lodgebook.streaming.live_table import LiveTable, combined_per, newest_per
 from tests.support.rows import assert_rows, frame
 
@@ -20,3 +21,18 @@ def test_batches_are_ordered_by_number_and_not_by_name(spark, tmp_path):
     table.commit(9, frame(spark, SCHEMA, [("a", 1), ("b", 2)]))
     table.commit(10, frame(spark, SCHEMA, [("a", None)]))
     assert_rows(table.read(), [("a", None), ("b", 2)])
+
+
+def test_after_twenty_batches_a_few_keys_read_only_their_pages(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("parquet.page.row.count.limit", "100")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    table = LiveTable(session, str(tmp_path), SCHEMA, combined_per(["key"], total="sum"), sorted_by=["key"])
+    for batch_id in range(20):
+        table.commit(batch_id, session.range(0, 20_000, 1, 1).selectExpr("md5(string(id)) AS key", "1 AS total"))
+
+    touched = session.range(3).selectExpr("md5(string(id)) AS key")
+    found = table.read(only=lambda rows: with_keys_in(rows, touched))
+    assert [row.total for row in found.collect()] == [20, 20, 20]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 5 * 3 * 100

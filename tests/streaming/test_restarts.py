@@ -1,11 +1,10 @@
 """Each job is stopped at the worst moment, after a batch has written everything and before Spark records it."""
 
-import csv
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from lodgebook.catalog import sql_definition
+from lodgebook.sources.csv_export import EXPORT_SCHEMAS, CsvFolders
 from lodgebook.sources.tables import read_table
 from lodgebook.streaming.bookings import DoubleBookingAlerts, GuestVisits
 from lodgebook.streaming.guest_feed import FeedHealth, GuestUpsert, LiveArrivals
@@ -73,10 +72,11 @@ def test_a_restarted_job_loses_and_doubles_nothing(spark, awkward_dir, tmp_path,
         rejects = database.sql(sql_definition("mapping_rejects")).filter(f"collection = '{collection}'")
         assert_rows(job.quarantine.read().drop("raw"), rejects.fetchall())
     if job_class is LiveStayExport:
-        files = (tmp_path / "job" / "stayed").rglob("*.csv")
-        exported = [record["doc_key"] for path in files for record in csv.DictReader(path.read_text().splitlines())]
+        stayed = CsvFolders(spark, job.base_path).table("stayed", EXPORT_SCHEMAS["stayed"])
+        keys = {row["seq"]: row["doc_key"] for row in rows}
+        exported = [keys[stay.id] for stay in stayed.collect()]
         set_aside = [row.doc_key for row in job.set_aside.read().collect()]
-        assert sorted(exported + set_aside) == sorted(row["doc_key"] for row in rows)
+        assert sorted(exported + set_aside) == sorted(keys.values())
         assert len(exported) == sum(row.total_stayed for row in found.collect())
 
 
