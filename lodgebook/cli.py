@@ -8,16 +8,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgebook.catalog import named_queries
+from lodgebook.operators.joins import with_keys_in
 from lodgebook.plans.end_to_end import documents_to_room_counts
 from lodgebook.plans.export.sql_reports import STAYS_PER_ROOM, query_export
 from lodgebook.plans.export.tables import export_tables
 from lodgebook.plans.loading.load import load_store
 from lodgebook.plans.loading.store import DocumentStore
 from lodgebook.plans.loading.synthesis import DEFAULT_SEED, synthetic_registrations, synthetic_rooms
-from lodgebook.plans.reports.questions import answer_from_store
-from lodgebook.plans.search.index import ALL_TEXTS
-from lodgebook.plans.search.luxury import search_rooms
-from lodgebook.plans.search.saved_searches import BEST_HITS, search_index
+from lodgebook.plans.reports.questions import answer_from_store, spender_cards
+from lodgebook.plans.search.index import ALL_TEXTS, DESCRIPTION
+from lodgebook.plans.search.saved_searches import BEST_HITS, one_request, rank_from_index, search_index
 from lodgebook.schemas import GUEST, ROOM
 from lodgebook.session import build_session
 from lodgebook.sources.catalogs import read_catalog_files
@@ -58,12 +58,14 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge further envelopes into a store by document key."""
-    store = DocumentStore(spark, args.store)
-    for collection, location in ((store.guests, args.guests), (store.rooms, args.rooms)):
-        if location:
-            collection.merge(read_deliveries(spark, location))
-    store.rebuild_derived()
+    """Merge further envelopes into a store by document key, writing only what changes."""
+    deliveries = (read_deliveries(spark, location) if location else None for location in (args.guests, args.rooms))
+    DocumentStore(spark, args.store).merge(*deliveries)
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold the merges of a store into its tables."""
+    DocumentStore(spark, args.store).compact()
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -71,14 +73,24 @@ def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return answer_from_store(DocumentStore(spark, args.store))
 
 
+def spender(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """The whole card of a store's top spender, and of the one among the stays that each saved search finds."""
+    return spender_cards(DocumentStore(spark, args.store), spark.read.parquet(args.searches) if args.searches else None)
+
+
 def search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """The documents of a store that hold a phrase, from its text index."""
-    return search_index(DocumentStore(spark, args.store).text_index.read(), args.field, args.phrase)
+    index = DocumentStore(spark, args.store).text_index
+    return search_index(index, one_request(spark, args.field, args.phrase)).select("doc_key", "phrase_freq")
 
 
 def rank(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """The rooms of a store whose description best matches a phrase, with their fields and the number of hits."""
-    return search_rooms(DocumentStore(spark, args.store).rooms.read(), args.phrase, args.size)
+    """The documents of a store that best match a phrase, from its text index, with the number of all hits."""
+    store = DocumentStore(spark, args.store)
+    hits = rank_from_index(store.text_index, one_request(spark, args.field, args.phrase), args.size).drop("request_id")
+    collection = store.rooms if args.field == DESCRIPTION.name else store.guests
+    documents = with_keys_in(collection.read(), hits.select("doc_key")).select("doc_key", *collection.kind.columns)
+    return hits.join(documents, "doc_key").orderBy("hit_rank")
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -143,12 +155,13 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--guests")
     sub.add_argument("--rooms")
 
+    add(compact, "store")
     add(report, "store")
+    add(spender, "store").add_argument("--searches", metavar="TABLE", help="a Parquet table of saved searches")
 
-    sub = add(search, "store", "phrase")
-    sub.add_argument("--field", default="description", choices=[field.name for field in ALL_TEXTS])
-
-    sub = add(rank, "store", "phrase")
+    for command in (search, rank):
+        sub = add(command, "store", "phrase")
+        sub.add_argument("--field", default=DESCRIPTION.name, choices=[field.name for field in ALL_TEXTS])
     sub.add_argument("--size", type=int, default=BEST_HITS)
 
     sub = add(export, "store", "target")

@@ -61,6 +61,7 @@ def best_hits(documents: DataFrame, column: str, phrase: str, size: int, key: Se
     """The `size` most relevant documents with their BM25 `score`, `hit_rank` and the exact `total_hits`.
 
     The `key` columns identify a document and break ties. The texts are analyzed once, into a few numbers each.
+    The winners are then fetched by their last key column, which reaches the scan as a filter.
     """
     terms = _terms_by_offset(documents.sparkSession, phrase)
     counted = _count_matches(documents, F.col(column), terms).where("_length > 0")
@@ -75,4 +76,7 @@ def best_hits(documents: DataFrame, column: str, phrase: str, size: int, key: Se
     hits = figures.where("_matches > 0").withColumn("_all", figures.agg(summary).scalar())
     score = bm25(F.col("_all.weight"), F.col("_matches"), F.col("_length"), F.col("_all.avg_length"))
     scored = hits.select(*key, score.alias("score"), "_all.total_hits")
-    return documents.join(F.broadcast(top_n(scored, size, [best_score_first(), *key], "hit_rank")), list(key))
+    best = top_n(scored, size, [best_score_first(), *key], "hit_rank")
+    winners = best.toArrow()
+    fetched = documents.where(F.col(key[-1]).isin(winners[key[-1]].to_pylist()))
+    return fetched.join(F.broadcast(documents.sparkSession.createDataFrame(winners, best.schema)), list(key))

@@ -59,6 +59,13 @@ def postings(texts: DataFrame, fields: Sequence[TextField]) -> DataFrame:
     return compute_once(kept, term=F.when(_is_russian(fields), stem("word")).otherwise(F.col("word"))).drop("word")
 
 
+def text_lengths(texts: DataFrame, fields: Sequence[TextField]) -> DataFrame:
+    """Replace `texts` by their `length` in terms, which takes no stemming. Texts without a term are left out."""
+    kept = F.when(_is_russian(fields), without_stop_words("flatten(word_lists)")).otherwise(F.flatten("word_lists"))
+    measured = compute_once(_with_word_lists(texts), length=F.size(F.array_compact(kept)))
+    return measured.where("length > 0").drop("word_lists")
+
+
 def analyze(texts: DataFrame, fields: Sequence[TextField]) -> DataFrame:
     """Replace `texts` by one array of all their `terms`, with null for each stop word."""
     stems = F.transform(without_stop_words("flatten(word_lists)"), stem)

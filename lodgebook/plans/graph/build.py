@@ -4,22 +4,27 @@ Guest ids and room ids overlap in value, so a vertex is identified by its label
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgebook.operators.columns import stack
-from lodgebook.operators.joins import lookup, lookup_narrow
+from lodgebook.operators.joins import lookup, lookup_narrow, with_keys_in
 from lodgebook.plans.stays import current_rooms, guest_stays
 from lodgebook.schemas import CARD_FIELDS, columns_ddl
 from lodgebook.scratch import scratch_folder
+from lodgebook.session import run_together
 from lodgebook.sources.tables import read_collections
-from lodgebook.sources.versioned import VersionedTable
+from lodgebook.sources.versioned import KeyedTable, Ledger
+
+ELEMENT = ("label", "element_id")
 
 _CARD_COLUMNS = [field.column for field in CARD_FIELDS]
+# The first column identifies an element. `room_key` is the key of the document that counts for a room.
 _COLUMNS_BY_LABEL = {
     "Client": ["client_id", "arrival_date", *_CARD_COLUMNS, "degree"],
-    "Room": ["room_id", "cost", "degree"],
+    "Room": ["room_id", "cost", "room_key", "degree"],
     "STAYED": ["doc_key", "client_id", "room_id", "duration"],
 }
 
@@ -45,9 +50,10 @@ class StayGraph:
         return matched.select("doc_key", *names.columns, "duration", "room_id", "cost", "stay_cost")
 
     def elements(self) -> DataFrame:
-        """All vertices and edges in one table, told apart by `label`."""
+        """All vertices and edges in one table, told apart by `label` and `element_id`."""
         parts = zip(_COLUMNS_BY_LABEL, (self.clients, self.rooms, self.stayed))
-        return stack(*(part.withColumn("label", F.lit(label)) for label, part in parts))
+        labelled = stack(*(part.withColumn("label", F.lit(label)) for label, part in parts))
+        return labelled.selectExpr("*", "coalesce(doc_key, string(client_id), string(room_id)) AS element_id")
 
 
 def build_graph(registrations: DataFrame, rooms: DataFrame) -> StayGraph:
@@ -59,44 +65,59 @@ def build_graph(registrations: DataFrame, rooms: DataFrame) -> StayGraph:
     latest = [F.max_by(column, "seq").alias(column) for column in ("arrival_date", *_CARD_COLUMNS)]
     degree = F.count("*").alias("degree")
     visits = registrations.where("client_id IS NOT NULL").groupBy("room_id").agg(degree)
+    described = current_rooms(rooms, "price_per_day", "doc_key").toDF("room_id", "cost", "room_key")
     return StayGraph(
         clients=stays.select("client_id", "seq", "arrival_date", "card.*").groupBy("client_id").agg(*latest, degree),
-        rooms=current_rooms(rooms, "price_per_day").toDF("room_id", "cost").join(visits, "room_id"),
+        rooms=described.join(visits, "room_id"),
         stayed=stays.selectExpr("doc_key", "client_id", "room_id", "duration_days AS duration"),
         most_rooms=rooms.count(),
     )
 
 
 class GraphStore:
-    """A saved graph, with a folder per label. All three are replaced in one step, so they always agree."""
+    """A saved graph, with a folder per label. All three are replaced or amended in one step, so they always agree."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        schema = f"""doc_key string, client_id bigint, room_id bigint, arrival_date date, {columns_ddl(CARD_FIELDS)},
-                     cost int, duration int, degree bigint, label string"""
-        self._table = VersionedTable(spark, path, schema)
+    def __init__(self, spark: SparkSession, path: str, ledger: Ledger | None = None):
+        schema = f"""element_id string, client_id bigint, room_id bigint, arrival_date date, {columns_ddl(CARD_FIELDS)},
+                     cost int, room_key string, duration int, degree bigint, label string"""
+        self.table = KeyedTable(spark, path, schema, ELEMENT, ledger or Ledger(spark, f"{path}/_changes"))
 
     def replace(self, graph: StayGraph) -> None:
         """Save `graph`. Nothing of an earlier one remains."""
-        self._table.replace(graph.elements(), partition_by="label")
+        self.table.replace(graph.elements(), partition_by="label")
 
     def read(self) -> StayGraph:
         """The graph as last saved."""
-        saved = self._table.read()
+        saved = self.table.read().withColumnRenamed("element_id", "doc_key")
         clients, rooms, stayed = (
             saved.where(F.col("label") == label).select(*names) for label, names in _COLUMNS_BY_LABEL.items()
         )
         return StayGraph(clients, rooms, stayed, most_rooms=rooms.count())
 
+    def amend(self, change: str, touched: DataFrame, registrations: DataFrame, rooms: DataFrame) -> DataFrame:
+        """As part of a change, work out some elements again from the new collections, and return their keys.
+
+        These are the edges, guests and rooms that the columns `doc_key`, `client_id` and `room_id` of `touched` name.
+        """
+
+        def rebuilt(label: str) -> tuple[DataFrame, DataFrame]:
+            column = _COLUMNS_BY_LABEL[label][0]
+            ids = touched.select(column).dropna().distinct()
+            elements = build_graph(with_keys_in(registrations, ids), rooms).elements().where(F.col("label") == label)
+            return ids.select(F.lit(label).alias("label"), F.col(column).cast("string").alias("element_id")), elements
+
+        parts = run_together(touched.sparkSession, *(partial(rebuilt, label) for label in _COLUMNS_BY_LABEL))
+        keys, elements = (stack(*tables) for tables in zip(*parts))
+        self.table.amend(change, keys, elements, partition_by="label")
+        return keys
+
 
 def run_graph_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and save the graph from the collections, and list its vertices and edges."""
     graph = build_graph(*read_collections(spark, data_dir))
     store = GraphStore(spark, scratch_folder(spark, "graph"))
     store.replace(graph)
-    element_id = "coalesce(doc_key, string(client_id), string(room_id)) AS element_id"
-    return store.read().elements().selectExpr(
-        "label", element_id, "client_id", "room_id", "arrival_date", "cost", "duration"
-    )
+    return store.table.read().select(*ELEMENT, "client_id", "room_id", "arrival_date", "cost", "duration")
 
 
 def run_client_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +127,7 @@ def run_client_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_room_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily cost and the number of stays of each room that had a guest."""
-    return build_graph(*read_collections(spark, data_dir)).rooms
+    return build_graph(*read_collections(spark, data_dir)).rooms.drop("room_key")
 
 
 def run_stayed_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,18 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgebook.plans.loading.store import Collection
+from lodgebook.operators.columns import stack
+from lodgebook.operators.joins import with_keys_in
+from lodgebook.plans.graph.build import ELEMENT
+from lodgebook.plans.loading.store import Collection, DocumentStore
 from lodgebook.schemas import GUEST, ROOM
 from lodgebook.scratch import scratch_folder
 from lodgebook.sources.deliveries import guest_deliveries, room_deliveries
-from lodgebook.sources.tables import read_table
+from lodgebook.sources.tables import read_collections, read_spread, read_table
 
 
 def with_outcome(before: DataFrame, after: DataFrame, load: int) -> DataFrame:
     """A merged collection with what the given load did to each document: 'kept', 'replaced' or 'inserted'."""
-    compared = after.join(before.selectExpr("doc_key", "true AS was_stored"), "doc_key", "left")
-    outcome = f"CASE WHEN seq.load != {load} THEN 'kept' WHEN was_stored THEN 'replaced' ELSE 'inserted' END"
-    return compared.withColumn("outcome", F.expr(outcome)).drop("was_stored")
+    written = after.where(F.col("seq.load") == load)
+    replaced = before.join(written, "doc_key", "semi").selectExpr("doc_key", "'replaced' AS outcome")
+    kept = after.where(F.col("seq.load") != load).withColumn("outcome", F.lit("kept"))
+    return stack(kept, written.join(replaced, "doc_key", "left").fillna({"outcome": "inserted"}))
+
+
+def graph_changes(before: DataFrame, after: DataFrame, keys: DataFrame) -> DataFrame:
+    """Of the graph elements with these keys, those 'added', 'changed' or 'removed', the last with their old values.
+
+    An element whose degree or room document alone differs has not changed.
+    """
+    values = F.struct(*before.drop(*ELEMENT, "degree", "room_key").columns)
+    old = with_keys_in(before, keys).select(*ELEMENT, values.alias("old"))
+    new = with_keys_in(after, keys).select(*ELEMENT, values.alias("new"))
+    kind = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change_kind"
+    differing = old.join(new, list(ELEMENT), "full").where("NOT old <=> new")
+    shown = differing.selectExpr(*ELEMENT, kind, "coalesce(new, old) AS shown")
+    return shown.select(*ELEMENT, "change_kind", "shown.*")
 
 
 def room_changes(before: DataFrame, after: DataFrame, load: int) -> DataFrame:
@@ -33,10 +51,11 @@ def room_changes(before: DataFrame, after: DataFrame, load: int) -> DataFrame:
 
 def run_keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the guest feed into the stored registrations; a repeated key replaces the whole document."""
-    stored = read_table(spark, data_dir, "registrations")
     guests = Collection(spark, scratch_folder(spark, "store"), GUEST)
-    load = guests.merge(guest_deliveries(spark, data_dir), stored)
-    return with_outcome(stored, guests.read(), load).select(
+    guests.adopt(read_spread(spark, data_dir, "registrations"))
+    stored = guests.read()
+    guests.merge(guest_deliveries(spark, data_dir))
+    return with_outcome(stored, guests.read(), load=1).select(
         "doc_key",
         "outcome",
         "envelope_id",
@@ -53,5 +72,16 @@ def run_room_upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the room files into the stored rooms and report what each touched document became."""
     stored = read_table(spark, data_dir, "rooms")
     rooms = Collection(spark, scratch_folder(spark, "store"), ROOM)
-    load = rooms.merge(room_deliveries(spark, data_dir), stored)
-    return room_changes(stored, rooms.read(), load)
+    rooms.adopt(stored)
+    rooms.merge(room_deliveries(spark, data_dir))
+    return room_changes(stored, rooms.read(), load=1)
+
+
+def run_merge_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the incoming guests and rooms into a whole store, and list what changed in its graph."""
+    store = DocumentStore(spark, scratch_folder(spark, "store"))
+    store.adopt(*read_collections(spark, data_dir))
+    before = store.graph.table.read()
+    keys = store.merge(guest_deliveries(spark, data_dir), room_deliveries(spark, data_dir))
+    shown = ["client_id", "room_id", "duration AS duration_days", "arrival_date", "last_name", "cost"]
+    return graph_changes(before, store.graph.table.read(), keys).selectExpr(*ELEMENT, "change_kind", *shown)

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgebook.operators.columns import stack
-from lodgebook.plans.search.index import description_postings, index_table, write_index
+from lodgebook.operators.joins import with_keys_in
+from lodgebook.operators.text_index import field_texts
+from lodgebook.plans.search.index import ROOM_TEXTS, TextIndex
 from lodgebook.plans.stays import guest_stays, with_arrival_year
 from lodgebook.schemas import GUEST, ROOM
 from lodgebook.scratch import materialize, scratch_folder
 from lodgebook.sources.deliveries import guest_deliveries, room_deliveries
 from lodgebook.sources.envelopes import latest_documents, parse_envelopes
 from lodgebook.sources.tables import read_collections, read_spread, spread
-from lodgebook.sources.versioned import PartitionedTable, VersionedTable
+from lodgebook.sources.versioned import PartitionedTable
 
 _STAY = ["doc_key", "client_id", "room_id", "arrival_date", "duration_days", "year"]
 _POSTING = ["doc_key", "pos", "term"]
@@ -62,17 +64,19 @@ def refresh_stays(table: PartitionedTable, deliveries: DataFrame, rooms: DataFra
     )
 
 
-def refresh_description_index(table: VersionedTable, deliveries: DataFrame) -> DataFrame:
-    """Apply new and replaced room documents to a saved text index, and return the postings that changed.
+def refresh_description_index(index: TextIndex, deliveries: DataFrame) -> DataFrame:
+    """Apply new and replaced room documents to the postings of a saved index, and return those that changed.
 
-    Only the incoming descriptions are analyzed. Postings of other documents and fields are carried over.
+    Only the incoming descriptions are analyzed and written. The files of all other postings stay as they are.
     """
     incoming = materialize(latest_documents(parse_envelopes(deliveries, ROOM)).select("doc_key", "description"))
-    touched = incoming.selectExpr("doc_key", "'description' AS field_name")
-    before = table.read()
-    untouched = before.join(touched, touched.columns, "anti")
-    write_index(table, untouched.unionByName(description_postings(spread(incoming))))
-    old, new = (index.join(touched, touched.columns, "semi").select(*_POSTING) for index in (before, table.read()))
+    before = index.postings.read()
+    with index.ledger.change() as change:
+        index.amend_postings(change, field_texts(spread(incoming), ROOM_TEXTS, ["doc_key"]))
+    old, new = (
+        with_keys_in(postings.where("field_name = 'description'"), incoming.select("doc_key")).select(*_POSTING)
+        for postings in (before, index.postings.read())
+    )
     return differences(old, new)
 
 
@@ -86,6 +90,6 @@ def run_stays_year_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_postings_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the stored rooms, refresh the index from the room files and list the postings that changed."""
-    table = index_table(spark, scratch_folder(spark, "text-index"))
-    write_index(table, description_postings(read_spread(spark, data_dir, "rooms")))
-    return refresh_description_index(table, room_deliveries(spark, data_dir))
+    index = TextIndex(spark, scratch_folder(spark, "text-index"))
+    index.replace_postings(field_texts(read_spread(spark, data_dir, "rooms"), ROOM_TEXTS, ["doc_key"]))
+    return refresh_description_index(index, room_deliveries(spark, data_dir))

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgebook.operators.columns import stack
+from lodgebook.operators.joins import lookup, with_keys_in
 from lodgebook.plans.loading.load import load_store
 from lodgebook.plans.loading.store import DocumentStore
 from lodgebook.plans.reports.arrivals import year_buckets
 from lodgebook.plans.reports.spending import leaderboard, spend_totals
 from lodgebook.plans.search.luxury import LUXURY_PHRASE, with_luxury_flag
-from lodgebook.plans.search.saved_searches import search_index
+from lodgebook.plans.search.saved_searches import one_request, search_index
 from lodgebook.plans.stays import priced_stays
-from lodgebook.scratch import scratch_folder
-from lodgebook.sources.tables import read_collections, spread, table_path
+from lodgebook.scratch import materialize, scratch_folder
+from lodgebook.sources.tables import read_collections, read_table, spread, table_path
 
 
 def answer_standard_questions(registrations: DataFrame, rooms: DataFrame) -> DataFrame:
@@ -25,10 +26,28 @@ def answer_standard_questions(registrations: DataFrame, rooms: DataFrame) -> Dat
 
 def answer_from_store(store: DocumentStore) -> DataFrame:
     """The same answers from a loaded store, where the text index and the graph have done most of the work."""
-    luxury_rooms = search_index(store.text_index.read(), "description", LUXURY_PHRASE)
+    luxury_rooms = search_index(store.text_index, one_request(store.spark, "description", LUXURY_PHRASE))
     return _answers(store.guests.read(), luxury_rooms, store.graph.read().priced_edges())
 
 
+def spender_cards(store: DocumentStore, requests: DataFrame | None = None) -> DataFrame:
+    """The top spender's total and whole card, among all stays (`request_id` null) and among those of each request.
+
+    A request selects the stays whose own text, or whose room's description, holds its phrase.
+    """
+    graph = store.graph.read()
+    stays = graph.priced_edges()
+    selected = [stays.selectExpr("*", "bigint(NULL) AS request_id")]
+    if requests is not None:
+        found = materialize(search_index(store.text_index, requests))
+        documents = found.where("field_name = 'description'").selectExpr("request_id", "doc_key AS room_key")
+        rooms = documents.join(graph.rooms, "room_key").select("request_id", "room_id")
+        selected += [lookup(stays, rooms, "room_id"), stays.join(found.where("field_name != 'description'"), "doc_key")]
+    winners = materialize(leaderboard(spend_totals(stack(*selected), "request_id"), 1, "request_id"))
+    cards = with_keys_in(graph.clients, winners.select("client_id")).drop("degree")
+    return winners.join(cards, "client_id").select("request_id", "client_id", "total_cost", *cards.columns[1:])
+
+
 def _answers(registrations: DataFrame, luxury_rooms: DataFrame, stays: DataFrame) -> DataFrame:
     arrivals = year_buckets(registrations).selectExpr(
         "year",
@@ -55,3 +74,10 @@ def run_documents_to_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the incoming documents and answer the standard questions from the store's index and graph."""
     inputs = table_path(data_dir, "guest_feed"), table_path(data_dir, "room_files")
     return answer_from_store(load_store(spark, *inputs, scratch_folder(spark, "store")))
+
+
+def run_stored_spender_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From a store's index and graph, the top spender's card overall and for each saved search."""
+    store = DocumentStore(spark, scratch_folder(spark, "store"))
+    store.adopt(*read_collections(spark, data_dir))
+    return spender_cards(store, read_table(spark, data_dir, "search_requests"))

@@ -31,11 +31,13 @@ def leaderboard(totals: DataFrame, size: int = LEADERBOARD_SIZE, *per: str) -> D
 def top_spender(registrations: DataFrame, rooms: DataFrame) -> DataFrame:
     """The guest who spent most, with the arrival date and card of their latest stay.
 
-    The totals are computed from three narrow columns; cards are fetched for the one winner only.
+    The totals are computed from three narrow columns. The winner's id then reaches the scan of the cards as a filter.
     """
-    winner = leaderboard(spend_totals(priced_stays(registrations, rooms)), 1).select("client_id", "total_cost")
-    own = lookup(registrations.join(F.broadcast(winner), "client_id"), room_ids(rooms), "room_id")
-    return own.orderBy(F.desc("seq")).limit(1).select("client_id", "total_cost", "arrival_date", "card.*")
+    winner = leaderboard(spend_totals(priced_stays(registrations, rooms)), 1).select("client_id", "total_cost").first()
+    client_id, total_cost = (F.lit(value).cast("bigint") for value in winner or (None, None))
+    own = lookup(registrations.where(F.col("client_id") == client_id), room_ids(rooms), "room_id")
+    latest = own.orderBy(F.desc("seq")).limit(1)
+    return latest.select("client_id", total_cost.alias("total_cost"), "arrival_date", "card.*")
 
 
 def client_spend(registrations: DataFrame, rooms: DataFrame) -> DataFrame:

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from lodgebook.functions.russian import is_stop_word, stem
 from lodgebook.functions.words import words
-from lodgebook.operators.text_index import TextField, field_texts, postings, term_statistics
-from lodgebook.schemas import CARD_FIELDS
+from lodgebook.operators.joins import with_keys_in
+from lodgebook.operators.text_index import TextField, field_texts, postings, term_statistics, text_lengths
+from lodgebook.schemas import CARD_FIELDS, STORE_SEQ
 from lodgebook.scratch import scratch_folder
+from lodgebook.session import run_together
 from lodgebook.sources.tables import read_spread
-from lodgebook.sources.versioned import VersionedTable
+from lodgebook.sources.versioned import KeyedTable, Ledger
 
 DESCRIPTION = TextField("description")
 ROOM_TEXTS = (DESCRIPTION,)
@@ -25,11 +27,12 @@ GUEST_TEXTS = (
 )
 ALL_TEXTS = (*ROOM_TEXTS, *GUEST_TEXTS)
 
+_TEXT = ("doc_key", "field_name")
 
-def collection_texts(registrations: DataFrame, rooms: DataFrame) -> DataFrame:
-    """`(doc_key, field_name, texts)` for all ten text fields."""
-    guests = field_texts(registrations, GUEST_TEXTS, ["doc_key"])
-    return guests.unionByName(field_texts(rooms, ROOM_TEXTS, ["doc_key"]))
+
+def collection_texts(registrations: DataFrame, rooms: DataFrame, carry: Sequence[str] = ("doc_key",)) -> DataFrame:
+    """The `carry` columns, `field_name` and `texts` for all ten text fields."""
+    return field_texts(registrations, GUEST_TEXTS, carry).unionByName(field_texts(rooms, ROOM_TEXTS, carry))
 
 
 def text_tokens(rooms: DataFrame) -> DataFrame:
@@ -68,18 +71,50 @@ def description_postings(rooms: DataFrame, carry: Sequence[str] = ("doc_key",))
     return postings(field_texts(rooms, ROOM_TEXTS, carry), ROOM_TEXTS)
 
 
-def index_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The saved text index at `path`."""
-    return VersionedTable(spark, path, "doc_key string, pos int, term string, field_name string")
+class TextIndex:
+    """A saved index: the `postings`, and for ranking the `lengths` of all texts with their documents' write order.
 
+    Each field has a folder of postings, in which those of a term lie together. A search therefore skips the other
+    fields' files and, by Parquet's statistics, the other terms' pages.
+    """
 
-def write_index(table: VersionedTable, index: DataFrame) -> None:
-    """Replace a saved index, without a shuffle.
+    def __init__(self, spark: SparkSession, path: str, ledger: Ledger | None = None):
+        self.spark, self.ledger = spark, ledger or Ledger(spark, f"{path}/_changes")
+        terms, sizes = "pos int, term string", f"{STORE_SEQ}, length int"
+        self.postings, self.lengths = (
+            KeyedTable(spark, f"{path}/{name}", f"doc_key string, {columns}, field_name string", _TEXT, self.ledger)
+            for name, columns in (("postings", terms), ("lengths", sizes))
+        )
 
-    Each field gets a folder and each file is sorted by term, so a search skips the other fields' files and,
-    by Parquet's statistics, the other terms' pages.
-    """
-    table.replace(index.sortWithinPartitions("field_name", "term"), partition_by="field_name")
+    def replace(self, texts: DataFrame) -> None:
+        """Index `field_texts` that carry their documents' `doc_key` and store order `seq`. Nothing earlier remains."""
+        lengths = text_lengths(texts, ALL_TEXTS)
+        run_together(self.spark, lambda: self.replace_postings(texts), lambda: self.lengths.replace(lengths))
+
+    def replace_postings(self, texts: DataFrame) -> None:
+        """The part of `replace` that is enough for searches without ranking."""
+        self.postings.replace(_clustered_postings(texts), "field_name")
+
+    def amend(self, change: str, texts: DataFrame) -> None:
+        """As part of a change, index these texts in place of what their documents and fields held before."""
+        run_together(
+            self.spark,
+            lambda: self.amend_postings(change, texts),
+            lambda: self.lengths.amend(change, texts, text_lengths(texts, ALL_TEXTS)),
+        )
+
+    def amend_postings(self, change: str, texts: DataFrame) -> None:
+        self.postings.amend(change, texts, _clustered_postings(texts), "field_name")
+
+    def postings_of(self, wanted: DataFrame) -> DataFrame:
+        """The postings of some `phrase_terms`."""
+        return with_keys_in(self.postings.read(), wanted.select("field_name", "term"))
+
+
+def _clustered_postings(texts: DataFrame) -> DataFrame:
+    """Rebalancing brings a term's postings together, yet splits those of a very frequent one."""
+    index = postings(texts.select(*_TEXT, "texts"), ALL_TEXTS)
+    return index.hint("rebalance", "field_name", "term").sortWithinPartitions("field_name", "term")
 
 
 def read_for_analysis(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -104,9 +139,9 @@ def run_text_stems(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_text_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and save the positional index of all ten text fields."""
-    table = index_table(spark, scratch_folder(spark, "text-index"))
-    write_index(table, text_postings(*read_for_analysis(spark, data_dir)))
-    return table.read().select("field_name", "doc_key", "pos", "term")
+    index = TextIndex(spark, scratch_folder(spark, "text-index"))
+    index.replace_postings(collection_texts(*read_for_analysis(spark, data_dir)))
+    return index.postings.read().select("field_name", "doc_key", "pos", "term")
 
 
 def run_term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

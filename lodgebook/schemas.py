@@ -77,5 +77,8 @@ class DocumentKind:
         return f"{self.id_column} bigint, {columns_ddl(self.fields)}"
 
 
+# Write order in a store: the load that brought a document, then the sender's order. Jobs only ever sort by it.
+STORE_SEQ = "seq struct<load int, source_id bigint, item_pos int>"
+
 GUEST = DocumentKind("client", GUEST_FIELDS, "envelope_id")
 ROOM = DocumentKind("room", ROOM_FIELDS, "room_id")

@@ -1,17 +1,22 @@
 """Parquet tables that are replaced without ever being half-written."""
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lodgebook import filesystem
+from lodgebook.operators.columns import stack
+from lodgebook.session import run_together
 from lodgebook.sources.tables import MissingTableError, read_folders
 
 
 @dataclass(frozen=True)
-class _Versions:
+class Versions:
     """Numbered folders, of which only those with a marker count.
 
     Every write goes to a new folder and sets the marker last. A job can therefore read the table that
@@ -21,7 +26,18 @@ class _Versions:
 
     spark: SparkSession
     path: str
-    schema: str
+
+    def latest(self) -> str:
+        """The folder of the newest complete version."""
+        return f"{self.path}/{self._complete_versions()[-1]}"
+
+    @contextmanager
+    def new_version(self) -> Iterator[str]:
+        """A folder to write, which becomes the latest if the block ends without an error."""
+        started = filesystem.matching(self.spark, self.path, "v[0-9]*")
+        folder = f"{self.path}/v{int(started[-1][1:]) + 1 if started else 1:08d}"
+        yield folder
+        filesystem.touch(self.spark, f"{folder}/{filesystem.COMPLETE}")
 
     def _complete_versions(self) -> list[str]:
         markers = filesystem.matching(self.spark, self.path, f"v*/{filesystem.COMPLETE}")
@@ -29,9 +45,10 @@ class _Versions:
             raise MissingTableError(self.path.rsplit("/", 1)[-1], self.path)
         return [marker.split("/")[0] for marker in markers]
 
-    def _next_folder(self) -> str:
-        started = filesystem.matching(self.spark, self.path, "v[0-9]*")
-        return f"{self.path}/v{int(started[-1][1:]) + 1 if started else 1:08d}"
+
+@dataclass(frozen=True)
+class _Table(Versions):
+    schema: str
 
     def _scan(self, *folders: str) -> DataFrame:
         return read_folders(self.spark, self.schema, folders)
@@ -40,25 +57,81 @@ class _Versions:
         return rows.to(StructType.fromDDL(self.schema))
 
 
-class VersionedTable(_Versions):
+class VersionedTable(_Table):
     """A table that is always replaced whole."""
 
     def read(self) -> DataFrame:
         """The newest complete version. The result stays valid when the table is replaced later."""
-        return self._scan(f"{self.path}/{self._complete_versions()[-1]}")
+        return self._scan(self.latest())
 
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> None:
         """Write the declared columns of `rows` as the next version."""
-        folder = self._next_folder()
-        self._conform(rows).write.parquet(folder, partitionBy=partition_by)
-        filesystem.touch(self.spark, f"{folder}/{filesystem.COMPLETE}")
+        with self.new_version() as folder:
+            self._conform(rows).write.parquet(folder, partitionBy=partition_by)
 
     def reset(self) -> None:
         """Drop the content, if any, and leave an empty table with the declared schema."""
         self.replace(self._scan())
 
 
-class PartitionedTable(_Versions):
+@dataclass(frozen=True)
+class Ledger:
+    """A folder with a marker for each change that is complete in all the tables that it amends."""
+
+    spark: SparkSession
+    path: str
+
+    @contextmanager
+    def change(self) -> Iterator[str]:
+        """The name of a new change, whose amendments take effect together if the block ends without an error."""
+        name = uuid.uuid4().hex
+        yield name
+        filesystem.touch(self.spark, f"{self.path}/{name}")
+
+    def holds(self, change: str) -> bool:
+        return filesystem.exists(self.spark, f"{self.path}/{change}")
+
+
+@dataclass(frozen=True)
+class KeyedTable(VersionedTable):
+    """A table in which the rows of some `keys` can also be replaced, at the cost of writing only those.
+
+    Reading anti-joins the amended keys. Once they are many, `replace(read())` folds them in. One writer at a time.
+    """
+
+    keys: Sequence[str]
+    ledger: Ledger
+
+    def read(self, pending: str | None = None) -> DataFrame:
+        """The newest complete version with its complete amendments, and those of a `pending` change."""
+        rows, folder = super().read(), self._amendments_folder()
+        names = [name.split("-") for name in filesystem.matching(self.spark, folder, "*-*")]
+        counted = [f"{folder}/{turn}-{name}" for turn, name in names if name == pending or self.ledger.holds(name)]
+        if not counted:
+            return rows
+        key_reader = self.spark.read.schema(rows.select(*self.keys).schema)
+        layers = [rows, *(self._scan(f"{path}/rows") for path in counted)]
+        written = stack(*(layer.withColumn("_written", F.lit(turn)) for turn, layer in enumerate(layers)))
+        keys = (key_reader.parquet(f"{path}/keys") for path in counted)
+        replaced = stack(*(layer.withColumn("_replaced", F.lit(turn)) for turn, layer in enumerate(keys, 1)))
+        is_stale = [*(written[key] == replaced[key] for key in self.keys), F.expr("_written < _replaced")]
+        return written.join(replaced, is_stale, "anti").drop("_written")
+
+    def amend(self, change: str, keys: DataFrame, rows: DataFrame, partition_by: str | None = None) -> None:
+        """As part of a change of the ledger, replace all rows that have one of the `keys` by `rows`."""
+        folder = self._amendments_folder()
+        path = f"{folder}/{len(filesystem.matching(self.spark, folder, '*-*')) + 1:08d}-{change}"
+        run_together(
+            self.spark,
+            lambda: keys.select(*self.keys).write.parquet(f"{path}/keys"),
+            lambda: self._conform(rows).write.parquet(f"{path}/rows", partitionBy=partition_by),
+        )
+
+    def _amendments_folder(self) -> str:
+        return f"{self.path}/amendments/{self._complete_versions()[-1]}"
+
+
+class PartitionedTable(_Table):
     """A table of which a write replaces some partitions, all at once, and leaves the rest untouched."""
 
     def partitions(self) -> dict[int, str]:
@@ -76,8 +149,7 @@ class PartitionedTable(_Versions):
 
     def replace_partitions(self, rows: DataFrame, column: str, values: Iterable[int] = ()) -> None:
         """Replace the partitions that occur in the integer `column`; those of `values` that don't become empty."""
-        folder = self._next_folder()
-        self._conform(rows).selectExpr("*", f"{column} AS part").write.parquet(folder, partitionBy="part")
-        for value in values:
-            filesystem.make_folder(self.spark, f"{folder}/part={value}")
-        filesystem.touch(self.spark, f"{folder}/{filesystem.COMPLETE}")
+        with self.new_version() as folder:
+            self._conform(rows).selectExpr("*", f"{column} AS part").write.parquet(folder, partitionBy="part")
+            for value in values:
+                filesystem.make_folder(self.spark, f"{folder}/part={value}")

@@ -6,7 +6,7 @@ from lodgebook.plans import end_to_end
 from lodgebook.plans.graph.build import GraphStore, build_graph
 from lodgebook.plans.loading.refresh import dated_stays, refresh_description_index, refresh_stays, stays_by_year
 from lodgebook.plans.loading.store import Collection
-from lodgebook.plans.search.index import index_table, text_postings, write_index
+from lodgebook.plans.search.index import TextIndex, collection_texts, text_postings
 from lodgebook.schemas import GUEST
 from lodgebook.sources.deliveries import from_array_files, from_payloads
 from lodgebook.sources.tables import table_path
@@ -40,7 +40,8 @@ def test_a_load_forgets_earlier_documents_and_quarantines_raw_text(spark, tmp_pa
 def test_merging_twice_leaves_the_same_documents_in_the_same_order(spark, tmp_path):
     guests = Collection(spark, str(tmp_path), GUEST)
     deliveries = sent_guests(spark, guest_envelope("new"), guest_envelope("g1") | {"body": {"id_номера": 5}})
-    guests.merge(deliveries, stored=frame(spark, "registrations", [registration(1), registration(2)]))
+    guests.adopt(frame(spark, "registrations", [registration(1), registration(2)]))
+    guests.merge(deliveries)
     once = guests.read().orderBy("seq").drop("seq").collect()
     guests.merge(deliveries)
 
@@ -89,13 +90,14 @@ def test_a_refreshed_index_equals_a_fresh_one(spark, tmp_path):
     after = [room(1, 1, "ВИД НА РЕКУ"), room(2, 2, None), room(3, 3, "Зимний сад"), room(4, 4, "Камин")]
     sent = [room_envelope(row["doc_key"], description=row["description"]) for row in after if row not in before]
     deliveries = from_array_files(frame(spark, "room_files", [room_file(1, sent)]))
-    table = index_table(spark, str(tmp_path))
-    write_index(table, text_postings(guests, frame(spark, "rooms", before)))
+    index = TextIndex(spark, str(tmp_path))
+    index.replace_postings(collection_texts(guests, frame(spark, "rooms", before)))
 
-    changes = refresh_description_index(table, deliveries)
+    changes = refresh_description_index(index, deliveries)
     assert_rows(changes.where("doc_key = 'r1'"), [("r1", 2, "озер", "removed"), ("r1", 2, "рек", "added")])
-    assert refresh_description_index(table, deliveries).isEmpty()
-    assert_rows(table.read(), text_postings(guests, frame(spark, "rooms", after)).select(table.read().columns))
+    assert refresh_description_index(index, deliveries).isEmpty()
+    postings = index.postings.read()
+    assert_rows(postings, text_postings(guests, frame(spark, "rooms", after)).select(postings.columns))
 
 
 def test_a_stopped_run_resumes_without_repeating_the_load(spark, tmp_path, monkeypatch):

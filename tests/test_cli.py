@@ -36,6 +36,7 @@ def test_from_generated_documents_to_every_answer(tmp_path):
     assert 1 < report.sum()["luxury_rooms"] == len(hits) < 31
     assert set(answer("rank", store, "рады предложить", "--size", 50).doc_key) == set(hits.doc_key)
     assert "new" in set(hits.doc_key) and report.size()["top_spender"] == 1
+    assert answer("spender", store).dropna(subset="last_name").total_cost.tolist() == [report.sum()["top_spender"]]
 
 
 @pytest.mark.usefixtures("spark")

@@ -56,3 +56,9 @@ def test_a_file_is_spread_only_if_its_row_groups_leave_cores_idle(cluster, tmp_p
     cluster.conf.set("spark.sql.files.openCostInBytes", "1k")
     scan = cluster.read.parquet(str(tmp_path / "table.parquet"))
     assert (spread(scan) is not scan) == is_shuffled
+
+
+@pytest.mark.parametrize("name, pushed", [("top_spender", "EqualTo(client_id"), ("luxury_room_search", "In(doc_key")])
+def test_the_wide_columns_of_winners_are_fetched_by_key(plan_of, name, pushed):
+    (scan,) = (line for line in plan_of(name).splitlines() if re.search("ReadSchema: .*(card|description)", line))
+    assert pushed in scan.split("PushedFilters")[1]
