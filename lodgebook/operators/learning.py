@@ -4,8 +4,11 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lodgebook.scratch import materialize
 from lodgebook.session import run_together
@@ -18,9 +21,16 @@ _PRIOR_EXAMPLES = 5
 _SETTLED = 0.01
 
 
-def with_hashed_features(rows: DataFrame, tokens: str) -> DataFrame:
+def with_hashed_features(rows: DataFrame, tokens: str, buckets: int = FEATURE_BUCKETS) -> DataFrame:
     """Add `features`, marking which tokens a row has. Nothing is fitted, so nothing leaks from held-out rows."""
-    return HashingTF(inputCol=tokens, outputCol="features", numFeatures=FEATURE_BUCKETS, binary=True).transform(rows)
+    return HashingTF(inputCol=tokens, outputCol="features", numFeatures=buckets, binary=True).transform(rows)
+
+
+def sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """An MLlib vector from ascending `indices` and their `values`. Only parsing builds a sparse one inside the JVM."""
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(part.alias(name) for name, part in parts.items()))
+    return F.from_json(F.to_json(F.struct(vector.alias("vector"))), StructType().add("vector", VectorUDT())).vector
 
 
 def fit_linear(examples: DataFrame, count: int) -> LinearRegressionModel:

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgebook.sources.versioned import Versions
+
 logger = logging.getLogger(__name__)
 
 
@@ -17,9 +19,9 @@ class Evaluated:
     quality: DataFrame
 
     def report(self, base_path: str) -> DataFrame:
-        """Log the quality, write it as JSON to the new folder `<base_path>/quality`, and return the output."""
-        path = f"{base_path}/quality"
-        self.quality.write.json(path)
+        """Log the quality, write it as JSON to the next version of `<base_path>/quality`, and return the output."""
+        with Versions(self.quality.sparkSession, f"{base_path}/quality").new_version() as path:
+            self.quality.write.json(path)
         figures = self.quality.sparkSession.read.schema(self.quality.schema).json(path).first()
         logger.info("%s over %d cases: model %s, baseline %s", *figures)
         return self.output

@@ -6,55 +6,66 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgebook.operators.buckets import fill_gaps
-from lodgebook.plans.models.evaluation import Evaluated, absolute_errors, clamped
+from lodgebook.plans.models.evaluation import Evaluated, absolute_errors
 from lodgebook.scratch import materialize, scratch_folder
 from lodgebook.sources.tables import read_table
 
-TRAINING_YEARS = 6
+# A day this many years older has half the weight. Every day on record counts.
+HALF_LIFE_YEARS = 1.5
 _HARMONICS = 3
-# Days busier than this share of all days count as that busy, so that one bulk import cannot bend the seasons.
-_USUAL_SHARE = 0.999
+# The Huber loss turns linear this many standard deviations from the fit, so one bulk import cannot bend the seasons.
+_ROBUST_DEVIATIONS = 3.0
+_ROBUST_FITS = 2
+# An effect needs about this many arrivals before it is trusted.
+_PRIOR_ARRIVALS = 10
 
 
-def _calendar_features(year: int) -> Column:
-    """A trend, a few waves with the period of a year, and the day of the week."""
-    years = f"datediff(day, make_date({year}, 1, 1)) / 365.25D"
-    seasons = [f"{wave}(2 * pi() * {n} * {years})" for n in range(1, _HARMONICS + 1) for wave in ("sin", "cos")]
+def _calendar_features(has_whole_year: bool) -> Column:
+    """The day of the week. With a year's history to tell them apart, also a trend and a few yearly waves."""
     weekdays = [f"double(weekday(day) = {weekday})" for weekday in range(1, 7)]
-    return array_to_vector(F.expr(f"array({', '.join([years, *seasons, *weekdays])})"))
+    seasons = [f"{wave}(2 * pi() * {n} * years)" for n in range(1, _HARMONICS + 1) for wave in ("sin", "cos")]
+    # The trend levels off towards the distant past, so that one misdated arrival has no leverage on it.
+    features = [*weekdays, "10 * exp(years / 10)", *seasons] if has_whole_year else weekdays
+    return array_to_vector(F.expr(f"array({', '.join(features)})"))
 
 
 def _daily_arrivals(registrations: DataFrame, year: int) -> DataFrame:
-    """The `actual` count of each day from the first arrival in the training years to the end of `year`."""
-    arrivals = registrations.where(
-        f"arrival_date BETWEEN make_date({year - TRAINING_YEARS}, 1, 1) AND make_date({year}, 12, 31)"
-    ).selectExpr("arrival_date AS day", "1 AS arrivals")
+    """The `actual` count of each day from the first arrival to the end of `year`, and its `years` from its start."""
+    arrivals = registrations.where(f"arrival_date <= make_date({year}, 12, 31)")
     year_ends = registrations.sparkSession.sql(f"VALUES (make_date({year}, 1, 1), 0), (make_date({year}, 12, 31), 0)")
-    counts = arrivals.union(year_ends).groupBy("day").agg(F.sum("arrivals").alias("actual"))
-    return fill_gaps(counts, "day", "INTERVAL 1 DAY", zero=["actual"])
+    days = arrivals.selectExpr("arrival_date AS day", "1 AS arrivals").union(year_ends).groupBy("day")
+    counts = fill_gaps(days.agg(F.sum("arrivals").alias("actual")), "day", "INTERVAL 1 DAY", zero=["actual"])
+    return counts.selectExpr("*", f"datediff(day, make_date({year}, 1, 1)) / 365.25D AS years")
 
 
-def arrivals_forecast(registrations: DataFrame, year: int) -> Evaluated:
-    """Each day of `year` with its actual arrivals and a Poisson regression's forecast from the years before.
+def arrivals_forecast(registrations: DataFrame, year: int, half_life_years: float = HALF_LIFE_YEARS) -> Evaluated:
+    """Each day of `year` with its actual arrivals and a robust Poisson regression's forecast from all days before.
 
     The baseline always forecasts the daily mean of the previous year.
     """
-    days = materialize(_daily_arrivals(registrations, year)).withColumn("features", _calendar_features(year))
-    past, future = days.where(f"year(day) < {year}"), days.where(f"year(day) = {year}")
-    usual_peak, previous_mean = past.selectExpr(
-        f"percentile_disc({_USUAL_SHARE}) WITHIN GROUP (ORDER BY nullif(actual, 0))",
-        f"coalesce(sum(IF(year(day) = {year - 1}, actual, 0)), 0) / dayofyear(make_date({year - 1}, 12, 31))",
+    days = materialize(_daily_arrivals(registrations, year))
+    recency = F.pow(2, F.col("years") / half_life_years)
+    typical, history_years, total_weight, previous_mean = days.where("years < 0").select(
+        F.median(F.nullifzero("actual")),
+        -F.min("years"),
+        F.sum(recency),
+        F.expr(f"coalesce(sum(IF(year(day) = {year - 1}, actual, 0)), 0) / dayofyear(make_date({year - 1}, 12, 31))"),
     ).first()
 
-    if usual_peak:
-        training = past.withColumn("label", F.least("actual", F.lit(usual_peak)))
-        model = GeneralizedLinearRegression(family="poisson", regParam=1e-3, tol=1e-3).fit(training)
-        # A short history says little about the trend, so the forecast may not run away from it.
-        forecasts = model.transform(future).withColumn("forecast", clamped(F.col("prediction"), (0, 3 * usual_peak)))
-    else:
-        forecasts = future.withColumn("forecast", F.lit(0.0))
+    fitted = days.withColumn("prediction", F.lit(typical or 0.0))
+    for _ in range(_ROBUST_FITS if typical else 0):
+        features = _calendar_features(has_whole_year=history_years >= 1)
+        deviations = F.expr("abs(actual - prediction) / sqrt(greatest(prediction, 1))")
+        # Counts that scatter more widely than Poisson's widen the loss with them.
+        scatter = F.greatest(fitted.where("years < 0").agg(F.median(deviations)).scalar() / 0.6745, F.lit(1))
+        weight = recency / F.greatest(deviations / scatter / _ROBUST_DEVIATIONS, F.lit(1))
+        training = fitted.where("years < 0").select("actual", features.alias("features"), weight.alias("weight"))
+        model = GeneralizedLinearRegression(
+            family="poisson", labelCol="actual", weightCol="weight", regParam=_PRIOR_ARRIVALS / total_weight, tol=1e-3
+        ).fit(materialize(training))
+        fitted = model.transform(days.withColumn("features", features)).drop("features")
 
-    forecasts = forecasts.select("day", "actual", "forecast")
+    forecasts = fitted.where("years >= 0").selectExpr("day", "actual", "prediction AS forecast")
     return Evaluated(forecasts, absolute_errors(forecasts, "actual", "forecast", F.lit(previous_mean)))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgebook.operators.columns import stack
-from lodgebook.operators.learning import fit_linear, with_hashed_features
+from lodgebook.operators.learning import FEATURE_BUCKETS, fit_linear, with_hashed_features
 from lodgebook.operators.text_index import with_terms
 from lodgebook.plans.models.evaluation import Evaluated, absolute_errors, clamped
 from lodgebook.scratch import materialize, scratch_folder
@@ -18,7 +18,9 @@ FOLDS = 5
 _PRICE_UNIT = 1000
 
 
-def room_price_model(rooms: DataFrame, fold_by: Column | str = "seq") -> Evaluated:
+def room_price_model(
+    rooms: DataFrame, fold_by: Column | str = "seq", feature_buckets: int = FEATURE_BUCKETS
+) -> Evaluated:
     """A `predicted_price` for every room document, by linear regression on the terms of its description.
 
     Documents fall into folds by the integer `fold_by`. Each fold is predicted from the plausible prices of the
@@ -27,7 +29,7 @@ def room_price_model(rooms: DataFrame, fold_by: Column | str = "seq") -> Evaluat
     described = with_terms(rooms.select("doc_key", "seq", "room_id", "price_per_day", "description"), "description")
     label = F.when(F.col("price_per_day").between(*PLAUSIBLE_PRICES), F.col("price_per_day") / _PRICE_UNIT)
     fold = F.pmod(fold_by, F.lit(FOLDS)).cast("int")
-    featured = with_hashed_features(described, "terms").withColumns({"fold": fold, "label": label})
+    featured = with_hashed_features(described, "terms", feature_buckets).withColumns({"fold": fold, "label": label})
     examples = materialize(featured.select("doc_key", "room_id", "price_per_day", "fold", "label", "features"))
     labelled = examples.where("label IS NOT NULL")
     fold_sizes = dict(labelled.groupBy("fold").count().collect())

@@ -1,19 +1,17 @@
 """Grouping guests by the services they order."""
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgebook.operators.joins import lookup
 from lodgebook.operators.learning import fit_kmeans
-from lodgebook.operators.ranking import top_n
+from lodgebook.operators.running import numbered
 from lodgebook.plans.reports.services import with_basket
 from lodgebook.scratch import materialize, scratch_folder
 from lodgebook.sources.tables import read_spread
+from lodgebook.sources.versioned import Versions
 
 SEGMENTS = 5
-# The widest profile that is clustered. Rarer names than these still appear in the segments' mean profiles.
-PROFILE_WIDTH = 500
 
 
 def service_shares(registrations: DataFrame) -> DataFrame:
@@ -31,22 +29,19 @@ def service_shares(registrations: DataFrame) -> DataFrame:
 
 
 def guest_segments(shares: DataFrame, segments: int = SEGMENTS) -> DataFrame:
-    """Each guest's `segment`, by k-means on the profiles in `service_shares`. Equal ones are fitted as one point."""
-    popularity = shares.groupBy("service").count()
-    axes = materialize(top_n(popularity, PROFILE_WIDTH, [F.desc("count"), "service"], "axis"))
-    by_axis = (
-        shares.join(F.broadcast(axes), "service", "left")
-        .groupBy("client_id", "registration_count")
-        .agg(F.expr("map_from_entries(collect_list(IF(axis IS NULL, NULL, struct(axis, share)))) AS shares"))
-    )
+    """Each guest's `segment`, by k-means on the profiles in `service_shares`. Equal ones are fitted as one point.
+
+    A profile is a sparse vector with an axis for every service name, however rare.
+    """
+    axes = numbered(shares.select("service").distinct(), ["service"], "axis")
+    profile = F.expr("sort_array(collect_list(struct(axis, share))) AS profile")
+    profiles = materialize(lookup(shares, axes, "service").groupBy("client_id", "registration_count").agg(profile))
     width = axes.count()
     if width == 0:
-        return by_axis.selectExpr("client_id", "registration_count", "0 AS segment")
+        return profiles.selectExpr("client_id", "registration_count", "0 AS segment")
 
-    dense = f"transform(sequence(1, {width}), axis -> coalesce(shares[axis], 0)) AS profile"
-    profiles = materialize(by_axis.selectExpr("client_id", "registration_count", dense))
     points = profiles.groupBy("profile").agg(F.count("*").alias("weight")).sortWithinPartitions("profile")
-    features = array_to_vector(F.col("profile"))
+    features = sparse_vector(width, F.col("profile.axis"), F.col("profile.share"))
     model = fit_kmeans(points.withColumn("features", features), segments)
     assigned = model.transform(profiles.withColumn("features", features))
     return assigned.selectExpr("client_id", "registration_count", "prediction AS segment")
@@ -61,10 +56,11 @@ def segment_profiles(shares: DataFrame, segmented: DataFrame) -> DataFrame:
 
 
 def segment_guests(registrations: DataFrame, base_path: str) -> DataFrame:
-    """Segment the guests and write the segments' sizes and mean profiles to the new folder `<base_path>/profiles`."""
+    """Segment the guests and write the sizes and mean profiles as the next version of `<base_path>/profiles`."""
     shares = service_shares(registrations)
     segmented = guest_segments(shares)
-    segment_profiles(shares, segmented).write.parquet(f"{base_path}/profiles")
+    with Versions(registrations.sparkSession, f"{base_path}/profiles").new_version() as folder:
+        segment_profiles(shares, segmented).write.parquet(folder)
     return segmented
 
 

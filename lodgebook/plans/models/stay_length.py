@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 
 from lodgebook.functions.dates import completed_years
 from lodgebook.functions.labels import service_names, tidy
-from lodgebook.operators.learning import fit_linear, with_hashed_features
+from lodgebook.operators.learning import FEATURE_BUCKETS, fit_linear, with_hashed_features
 from lodgebook.plans.models.evaluation import Evaluated, absolute_errors, clamped
 from lodgebook.scratch import materialize, scratch_folder
 from lodgebook.sources.tables import read_spread
+from lodgebook.sources.versioned import Versions
 
 PLAUSIBLE_NIGHTS = (1, 30)
 
 
-def with_check_in_features(registrations: DataFrame) -> DataFrame:
+def with_check_in_features(registrations: DataFrame, feature_buckets: int = FEATURE_BUCKETS) -> DataFrame:
     """Add `features` from what is known at check-in: the services, the guest's age and sex, and the date."""
     age = completed_years("card.birth_date", "arrival_date")
     traits = {
@@ -28,7 +29,7 @@ def with_check_in_features(registrations: DataFrame) -> DataFrame:
     }
     tokens = F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in traits.items()))
     described = registrations.withColumn("tokens", F.concat(tokens, F.coalesce(service_names(), F.array())))
-    return with_hashed_features(described, "tokens").drop("tokens")
+    return with_hashed_features(described, "tokens", feature_buckets).drop("tokens")
 
 
 def predict_stay_length(model: LinearRegressionModel, featured: DataFrame) -> DataFrame:
@@ -37,12 +38,15 @@ def predict_stay_length(model: LinearRegressionModel, featured: DataFrame) -> Da
     return model.transform(featured).withColumn("predicted_days", nights).drop("features", "prediction")
 
 
-def stay_length_model(registrations: DataFrame, cutoff: datetime.date, model_path: str) -> Evaluated:
+def stay_length_model(
+    registrations: DataFrame, cutoff: datetime.date, model_path: str, feature_buckets: int = FEATURE_BUCKETS
+) -> Evaluated:
     """Learn from plausible stays that began before `cutoff`, save the model, and predict all later ones.
 
     The model is linear in the logarithm of the length: effects multiply, and the prediction lies near the median.
+    It is saved as the next of the `Versions` at `model_path`.
     """
-    dated = with_check_in_features(registrations.where("arrival_date IS NOT NULL"))
+    dated = with_check_in_features(registrations.where("arrival_date IS NOT NULL"), feature_buckets)
     examples = materialize(
         dated.select("doc_key", "duration_days", (F.col("arrival_date") < cutoff).alias("is_past"), "features")
     )
@@ -52,7 +56,8 @@ def stay_length_model(registrations: DataFrame, cutoff: datetime.date, model_pat
     training_size = training.count()
     if training_size:
         model = fit_linear(training.withColumn("label", F.log("duration_days")), training_size)
-        model.save(model_path)
+        with Versions(registrations.sparkSession, model_path).new_version() as folder:
+            model.save(folder)
         scored = predict_stay_length(model, upcoming)
     else:
         scored = upcoming.withColumn("predicted_days", F.lit(float(PLAUSIBLE_NIGHTS[0])))

@@ -1,58 +1,65 @@
 """Discovering room types from the descriptions alone, where no catalog applies."""
 
-import numpy as np
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeansModel
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgebook.operators.learning import fit_kmeans
+from lodgebook.operators.ranking import top_n
 from lodgebook.operators.text_index import with_terms
 from lodgebook.scratch import materialize
 from lodgebook.sources.tables import read_spread
 
 TOPICS = 12
 TELLING_TERMS = 8
-VOCABULARY_SIZE = 5000
-# Rarer terms than this share of the descriptions are mostly proper names, which say nothing about the type.
-_MIN_SHARE = 0.005
+TERM_BUCKETS = 2**15
+# The topic of a description that has none of the telling terms of the topic nearest to it.
+UNTYPICAL = -1
 
 
-def _telling_terms(model: KMeansModel, vocabulary: list[str]) -> list[str]:
-    """For each topic, the terms in which its centre most exceeds the others, joined by spaces."""
-    centres = np.array(model.clusterCenters())
-    leads = centres - (centres.sum(axis=0) - centres) / max(len(centres) - 1, 1)
-    return [" ".join(vocabulary[i] for i in np.argsort(-lead)[:TELLING_TERMS] if lead[i] > 0) for lead in leads]
-
-
-def description_topics(rooms: DataFrame, topics: int = TOPICS) -> DataFrame:
+def description_topics(rooms: DataFrame, topics: int = TOPICS, term_buckets: int = TERM_BUCKETS) -> DataFrame:
     """Each room document with its `topic` and that topic's `telling_terms`; both null without a usable description.
 
-    Topics are k-means clusters of unit TF-IDF vectors. Each distinct set of terms counts once, so a text
-    pasted into many rooms does not claim a topic for itself.
+    Topics are k-means clusters of unit TF-IDF vectors, into which every term is hashed. Each distinct set of terms
+    counts once, so a text pasted into many rooms does not claim a topic for itself. An `UNTYPICAL` room is described
+    by its own first terms.
     """
     described = with_terms(rooms.select("doc_key", "room_id", "description"), "description")
-    documents = materialize(
-        described.select("doc_key", "room_id", F.sort_array(F.array_distinct("terms")).alias("terms"))
-    )
-    texts = materialize(documents.where("size(terms) > 0").select("terms").distinct().sortWithinPartitions("terms"))
-
-    counter = CountVectorizer(
-        inputCol="terms", outputCol="counts", vocabSize=VOCABULARY_SIZE, minDF=_MIN_SHARE
-    ).fit(texts)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
+    documents = materialize(described.select("doc_key", "room_id", F.array_distinct("terms").alias("terms")))
+    texts = documents.where("size(terms) > 0").select(F.sort_array("terms").alias("terms"))
+    texts = materialize(texts.distinct().sortWithinPartitions("terms"))
+    if texts.isEmpty():
         return documents.selectExpr("doc_key", "room_id", "int(NULL) AS topic", "string(NULL) AS telling_terms")
 
-    steps = [counter, IDF(inputCol="counts", outputCol="weights"), Normalizer(inputCol="weights", outputCol="features")]
+    steps = [
+        HashingTF(inputCol="terms", outputCol="counts", numFeatures=term_buckets),
+        IDF(inputCol="counts", outputCol="weights"),
+        Normalizer(inputCol="weights", outputCol="features"),
+    ]
     vectorizer = Pipeline(stages=steps).fit(texts)
     model = fit_kmeans(vectorizer.transform(texts).withColumn("weight", F.lit(1)), topics)
 
-    topic = F.when(F.size("terms") > 0, F.col("prediction"))
-    terms = F.get(F.lit(_telling_terms(model, vocabulary)), topic)
-    assigned = model.transform(vectorizer.transform(documents))
-    return assigned.select("doc_key", "room_id", topic.alias("topic"), terms.alias("telling_terms"))
+    one_per_topic = F.broadcast(_telling_terms(model.transform(vectorizer.transform(texts))))
+    assigned = model.transform(vectorizer.transform(documents)).join(one_per_topic, "prediction", "left")
+    verdict = f"""CASE
+        WHEN arrays_overlap(terms, telling) THEN struct(prediction AS topic, telling)
+        WHEN size(terms) > 0 THEN struct({UNTYPICAL} AS topic, slice(terms, 1, {TELLING_TERMS}) AS telling) END"""
+    return assigned.withColumn("verdict", F.expr(verdict)).selectExpr(
+        "doc_key", "room_id", "verdict.topic", "array_join(verdict.telling, ' ') AS telling_terms"
+    )
+
+
+def _telling_terms(assigned: DataFrame) -> DataFrame:
+    """Per topic, the terms whose share of its texts most exceeds their share of all others."""
+    assigned = materialize(assigned.select("prediction", "terms"))
+    one_per_topic = assigned.groupBy("prediction").agg(F.count("*").alias("texts"))
+    uses = assigned.select("prediction", F.explode("terms").alias("term")).groupBy("prediction", "term").count()
+    elsewhere = F.sum("count").over(Window.partitionBy("term")) - F.col("count")
+    lead = F.col("count") / F.col("texts") - elsewhere / F.greatest(assigned.count() - F.col("texts"), F.lit(1))
+    leading = uses.join(F.broadcast(one_per_topic), "prediction").withColumn("lead", lead).where("lead > 0")
+    best = top_n(leading, TELLING_TERMS, [F.desc("lead"), "term"], "place", ["prediction"])
+    return best.groupBy("prediction").agg(F.expr("sort_array(collect_list(struct(place, term))).term AS telling"))
 
 
 def run_description_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lodgebook.operators.ranking import top_n
 from lodgebook.plans.reports.arrivals import BUSIEST_ROOMS
 from lodgebook.plans.stays import priced_stays, with_arrival_year
-from lodgebook.scratch import materialize, scratch_folder
+from lodgebook.scratch import scratch_folder
 from lodgebook.sources.tables import read_collections, read_table
 from lodgebook.sources.versioned import VersionedTable
 
@@ -14,9 +14,6 @@ from lodgebook.sources.versioned import VersionedTable
 _REGISTER_BITS = 14
 # A quantile's rank is off by at most the number of rows divided by this.
 _RANK_ACCURACY = 5_000
-# A frequent-items sketch fills 3/4 of its slots and miscounts by at most 3.5 / slots of all rows.
-_COUNTER_SLOTS = 2**16
-_MERGE_GROUPS = 256
 
 
 def guest_sketches(spark: SparkSession, path: str) -> VersionedTable:
@@ -62,36 +59,17 @@ def approx_stay_cost_quantiles(registrations: DataFrame, rooms: DataFrame) -> Da
     return summary.selectExpr("year", "stays", "min_cost", "p[0] AS p50", "p[1] AS p90", "p[2] AS p99", "max_cost")
 
 
-def approx_busy_rooms(registrations: DataFrame, size: int = BUSIEST_ROOMS, slots: int = _COUNTER_SLOTS) -> DataFrame:
-    """Each year's most-booked rooms from a frequent-items sketch, with a bound on each count's error.
+def approx_busy_rooms(registrations: DataFrame, size: int = BUSIEST_ROOMS) -> DataFrame:
+    """Each year's most-booked rooms, with a bound on each count's error.
 
-    The sketch names only rooms that stand out from its error. A year too even to have `size` of them
-    is counted exactly instead.
+    That bound is 0. A frequent-items sketch cannot name the leaders of an evenly booked year, and exact counts combine
+    on the map side just as well.
     """
-    booked = with_arrival_year(registrations).where("room_id IS NOT NULL").select("year", "room_id")
-    tracked = slots * 3 // 4
-    # Merging in two steps keeps the sketches of all input splits from meeting in one task per year.
-    merged_groups = booked.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("year", "group")
-    sketches = merged_groups.agg(
-        F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(room_id, {tracked}) AS sketch")
-    )
-    years = materialize(
-        sketches.groupBy("year").agg(
-            F.sum("rows").alias("year_count"),
-            F.expr(f"IF(sum(rows) <= {tracked}, 0, bigint(3.5 * sum(rows) / {slots})) AS count_error"),
-            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {size}) AS top"),
-        )
-    )
-    conclusive = F.expr(f"size(top) = {size} OR year_count <= {tracked}")
-    counts = years.where(conclusive).selectExpr(
-        "year", "year_count", "count_error", "inline(top) AS (room_id, room_count)"
-    )
-    even_years = years.where(~conclusive).selectExpr("year", "year_count", "0 AS count_error")
-    if not even_years.isEmpty():
-        exact = booked.join(F.broadcast(even_years), "year").groupBy(*even_years.columns, "room_id")
-        counts = counts.unionByName(exact.agg(F.count("*").alias("room_count")))
-    ranked = top_n(counts, size, [F.desc("room_count"), "room_id"], "room_rank", ["year"])
-    return ranked.select("year", "room_rank", "room_id", "room_count", "count_error", "year_count")
+    booked = with_arrival_year(registrations).where("room_id IS NOT NULL")
+    counts = booked.groupBy("year", "room_id").agg(F.count("*").alias("room_count"))
+    one_per_year = counts.groupBy("year").agg(F.sum("room_count").alias("year_count"))
+    ranked = top_n(counts, size, [F.desc("room_count"), "room_id"], "room_rank", ["year"]).join(one_per_year, "year")
+    return ranked.selectExpr("year", "room_rank", "room_id", "room_count", "0L AS count_error", "year_count")
 
 
 def run_approx_distinct_guests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,5 +85,5 @@ def run_approx_stay_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def run_approx_busy_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's ten most-booked rooms, estimated within a stated error."""
+    """Each year's ten most-booked rooms, with the bound on their counts' error."""
     return approx_busy_rooms(read_table(spark, data_dir, "registrations"))

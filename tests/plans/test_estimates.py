@@ -44,14 +44,11 @@ def test_quantiles_are_costs_near_their_ranks(spark, registrations):
             assert np.abs(ranks - share * len(costs)).min() <= 0.001 * len(costs) + 1
 
 
-@pytest.mark.parametrize("slots", [512, 2**16])
-def test_busy_rooms_stay_within_their_stated_error(registrations, slots):
+def test_busy_rooms_are_exact_in_skewed_even_and_tiny_years(registrations):
     exact = registrations.groupBy(F.year("arrival_date").alias("year"), "room_id").count().toPandas()
-    found = estimates.approx_busy_rooms(registrations, slots=slots).toPandas()
+    found = estimates.approx_busy_rooms(registrations).toPandas().sort_values("room_rank")
     for year, rows in exact.groupby("year"):
-        counts, listed = rows.set_index("room_id")["count"], found[found.year == year].set_index("room_id")
-        allowance = 3.5 * counts.sum() / slots
-        assert sorted(listed.room_rank) == list(range(1, min(10, len(counts)) + 1))
-        assert (listed.year_count == counts.sum()).all() and (listed.count_error <= allowance).all()
-        assert ((listed.room_count - counts[listed.index]).abs() <= listed.count_error).all()
-        assert (counts.drop(listed.index) <= counts[listed.index].min() + 2 * allowance).all()
+        best = rows.sort_values(["count", "room_id"], ascending=[False, True]).head(10)
+        leaders = enumerate(zip(best.room_id, best["count"]), 1)
+        expected = [[year, rank, room_id, count, 0, rows["count"].sum()] for rank, (room_id, count) in leaders]
+        assert found[found.year == year].values.tolist() == expected

@@ -9,10 +9,12 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
 from lodgebook.plans.models import anomalies, forecast, recommendations, room_price, segments, stay_length, topics
+from lodgebook.plans.models.evaluation import Evaluated
 from lodgebook.plans.search.categories import run_room_category_recovery
 from lodgebook.sources.tables import read_collections, read_table
+from lodgebook.sources.versioned import Versions
 from tests.support import brute_force
-from tests.support.rows import CARD, assert_rows, day, frame, read_rows, registration
+from tests.support.rows import CARD, assert_rows, day, frame, read_rows, registration, room
 
 CUTOFF = day("2024-01-01")
 
@@ -29,7 +31,7 @@ def test_room_prices_halve_the_baseline_error_without_seeing_their_own_fold(spar
     error = (cases.price_per_day - cases.predicted_price).abs().mean()
     baseline = (cases.price_per_day - cases.price_per_day.median()).abs().mean()
     assert error < 0.5 * baseline
-    reported = json.loads(next((tmp_path / "quality").glob("*.json")).read_text())
+    reported = json.loads(next((tmp_path / "quality").glob("*/*.json")).read_text())
     assert (reported["model"], reported["baseline"]) == pytest.approx((error, baseline))
 
     tampered = rooms.withColumn("price_per_day", F.expr("IF(seq % 5 = 2, 5000, price_per_day)"))
@@ -59,7 +61,8 @@ def test_stay_lengths_beat_the_median_and_the_saved_model_scores_anything(spark,
     assert (cases.duration_days - cases.predicted_days).abs().mean() < 0.8 * (cases.duration_days - median).abs().mean()
 
     awkward = stay_length.with_check_in_features(read_table(spark, awkward_dir, "registrations").drop("duration_days"))
-    scored = stay_length.predict_stay_length(LinearRegressionModel.load(path), awkward).collect()
+    saved = LinearRegressionModel.load(Versions(spark, path).latest())
+    scored = stay_length.predict_stay_length(saved, awkward).collect()
     assert all(1 <= row.predicted_days <= 30 for row in scored)
 
 
@@ -101,7 +104,7 @@ def test_segments_are_compact_and_described(request, spark, tables, tmp_path):
     within = ((profiles - profiles.groupby(found.segment).transform("mean")) ** 2).to_numpy().sum()
     assert within < 0.7 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
-    written = pd.read_parquet(tmp_path / "profiles")
+    written = pd.read_parquet(Versions(spark, str(tmp_path / "profiles")).latest())
     means = profiles.groupby(found.segment).mean()
     assert dict(zip(written.segment, written.guests)) == found.segment.value_counts().to_dict()
     assert list(written.mean_share) == pytest.approx([means.at[key] for key in zip(written.segment, written.service)])
@@ -165,3 +168,42 @@ def test_planted_oddities_score_highest(spark, given_dir):
 def test_every_awkward_registration_gets_a_score(spark, awkward_dir):
     scores = anomalies.run_registration_anomaly_scores(spark, awkward_dir)
     assert scores.where("anomaly_score BETWEEN 0 AND 100").count() == len(read_rows(awkward_dir, "registrations"))
+
+
+def test_the_oldest_arrivals_count_in_a_forecast_and_a_bulk_import_does_not_bend_it(spark):
+    def mean_forecast(extra_day: str, extra: int) -> float:
+        steady = spark.range(5 * 3287).selectExpr("DATE '2015-01-01' + int(id % 3287) AS arrival_date")
+        arrivals = steady.union(spark.range(extra).selectExpr(f"DATE '{extra_day}'"))
+        return forecast.arrivals_forecast(arrivals, 2024).output.agg(F.avg("forecast")).first()[0]
+
+    assert mean_forecast("2015-06-01", 0) == pytest.approx(5, abs=1e-7)
+    assert mean_forecast("2015-06-01", 1) != pytest.approx(5, abs=1e-6)
+    assert mean_forecast("2023-06-01", 50_000) == pytest.approx(5, abs=0.1)
+
+
+def test_segments_tell_apart_guests_who_differ_only_in_rare_services(spark):
+    common = [f"услуга {n}" for n in range(600)]
+    guests = [registration(n, n, services=[*common, f"редкая {n % 2}"]) for n in range(8)]
+    found = segments.guest_segments(segments.service_shares(frame(spark, "registrations", guests)), 2).collect()
+    assert len({row.segment for row in found}) == len({(row.client_id % 2, row.segment) for row in found}) == 2
+
+
+def test_a_description_of_rare_terms_is_labelled_with_its_own_terms(spark, given_dir):
+    rare = frame(spark, "rooms", [room(1, 1, "юрта кочевника верблюд"), room(2, 2, "submarine periscope")])
+    found = topics.description_topics(read_table(spark, given_dir, "rooms").union(rare))
+    labels = dict(found.where("doc_key IN ('r1', 'r2')").select("doc_key", "telling_terms").collect())
+    assert set(labels["r1"].split()) == {"юрт", "кочевник", "верблюд"}
+    assert set(labels["r2"].split()) == {"submarine", "periscope"}
+
+
+def test_room_links_grow_with_the_visits_and_not_with_their_pairs(spark):
+    history = spark.range(100_000).selectExpr("id % 200 AS client_id", "pmod(xxhash64(id), 5000) AS room_id").distinct()
+    per_visit = recommendations.room_links(history, orders=2).groupBy("client_id", "room_id").count()
+    assert per_visit.agg(F.count("*"), F.max("count")).first() == (history.count(), 4)
+
+
+def test_a_model_can_report_to_the_same_path_again(spark, tmp_path):
+    for cases in (1, 2):
+        quality = spark.sql(f"SELECT 'error' AS metric, {cases} AS cases, 0.5 AS model, 1.0 AS baseline")
+        Evaluated(quality, quality).report(str(tmp_path))
+    assert spark.read.json(Versions(spark, str(tmp_path / "quality")).latest()).first().cases == 2
