@@ -63,23 +63,22 @@ def _flows(pairs: DataFrame, degrees: DataFrame, side: str, other: str) -> DataF
 def breadth_first(edges: DataFrame, starts: DataFrame, side: str, other: str) -> DataFrame:
     """Every vertex reachable from the `starts` on one `side`, as `(vertex_id, via_id, hops)`.
 
-    Even `hops` lie on the starts' side. `via_id` is the lowest neighbour one hop nearer. A neighbour of
-    one level lies in the next or the previous one, so no growing set of visited vertices is joined.
+    Even `hops` lie on the starts' side. `via_id` is the lowest neighbour one hop nearer. An edge is dropped
+    once the walk has taken it, so each level handles fewer edges and none leads back to a visited vertex.
     """
     spark = edges.sparkSession
     folder = scratch_folder(spark, "levels")
     reader = spark.read.schema("vertex_id bigint, via_id bigint")
-    links = materialize(edges.select(side, other).distinct())
+    links = edges.select(side, other).distinct()
 
     level = starts.select(F.col(side).alias("vertex_id"), F.lit(None).cast("bigint").alias("via_id"))
-    previous = level.limit(0)
     for hops in count():
         level.write.parquet(f"{folder}/hops={hops}")
         frontier = reader.parquet(f"{folder}/hops={hops}")
         if frontier.isEmpty():
             break
         near, far = (other, side) if hops % 2 else (side, other)
-        onward = lookup(links, frontier.select(F.col("vertex_id").alias(near)), near, "semi")
-        reached = onward.groupBy(F.col(far).alias("vertex_id")).agg(F.min(near).alias("via_id"))
-        level, previous = reached.join(previous, "vertex_id", "anti"), frontier
+        marked = materialize(lookup(links, frontier.selectExpr(f"vertex_id AS {near}", "true AS taken"), near, "left"))
+        level = marked.where("taken").groupBy(F.col(far).alias("vertex_id")).agg(F.min(near).alias("via_id"))
+        links = marked.where("taken IS NULL").drop("taken")
     return spark.read.schema("vertex_id bigint, via_id bigint, hops int").parquet(folder)

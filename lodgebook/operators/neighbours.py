@@ -6,16 +6,23 @@ first, and within an owner put together the items that have the same *wider* own
 narrowest one that an item shares with a partner, then every item of the partner's class shares at least
 as many owners with it. Ties go to the lower id, so only the `k + 1` lowest items of a class, its
 *stand-ins*, can make the list. The widest owner has one class and the next at most two, whatever their size.
+
+Many wide owners with unrelated items have as many classes as items, and then the work stays quadratic. It is cut into
+tiles of equal size, since adaptive execution sees what a join reads and not what it makes of that.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgebook.operators.columns import across_cores
 from lodgebook.operators.joins import lookup
 from lodgebook.operators.ranking import top_n
 from lodgebook.operators.running import over_earlier_rows, running_xor
 from lodgebook.scratch import materialize
 
+# A tile pairs about this many items of an owner with as many stand-ins.
+TILE_SIDE = 256
+
 
 def nearest_by_shared_owners(holdings: DataFrame, item: str, owner: str, k: int) -> DataFrame:
     """Per `item`, the `k` items with which it shares most owners, ties to the lower id.
@@ -28,7 +35,7 @@ def nearest_by_shared_owners(holdings: DataFrame, item: str, owner: str, k: int)
     stand_ins = materialize(stand_ins.selectExpr("owner", "item AS partner"))
     linked = classed.select("item", "owner")
 
-    met = lookup(linked, stand_ins, "owner").where("item != partner").groupBy("item", "partner").count()
+    met = tiled_pairs(linked, stand_ins).where("item != partner").groupBy("item", "partner").count()
     # A candidate's count still lacks the shared owners for which it is no stand-in.
     passed_over = linked.withColumnRenamed("item", "partner").join(stand_ins, ["owner", "partner"], "anti")
     unmet = lookup(lookup(met, passed_over, "partner"), edges, ["item", "owner"], "semi")
@@ -43,6 +50,21 @@ def nearest_by_shared_owners(holdings: DataFrame, item: str, owner: str, k: int)
     )
 
 
+def tiled_pairs(items: DataFrame, partners: DataFrame, side: int = TILE_SIDE) -> DataFrame:
+    """`(owner, item)` joined with `(owner, partner)`, such that all tasks make about equally many rows."""
+
+    def blocks(table: DataFrame, name: str) -> DataFrame:
+        return table.groupBy("owner").agg(F.ceil(F.count("*") / side).alias(name))
+
+    def placed(table: DataFrame, value: str, own: str, other: str) -> DataFrame:
+        tiles = f"pmod(xxhash64({value}), {own}s) AS {own}", f"explode(sequence(0L, {other}s - 1)) AS {other}"
+        return across_cores(lookup(table, grid, "owner").selectExpr("owner", value, *tiles), *tile)
+
+    grid, tile = blocks(items, "rows").join(blocks(partners, "columns"), "owner"), ["owner", "row", "column"]
+    paired = placed(items, "item", "row", "column").join(placed(partners, "partner", "column", "row"), tile)
+    return paired.select("owner", "item", "partner")
+
+
 def _with_class(edges: DataFrame) -> DataFrame:
     """The edges of owners with several items, each with a 128-bit digest of the item's wider owners."""
     widths = edges.groupBy("owner").agg(F.count("*").alias("width")).where("width > 1")

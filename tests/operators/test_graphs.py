@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from lodgebook.operators.bipartite import breadth_first, page_rank
 from lodgebook.operators.components import connected_components
-from lodgebook.operators.neighbours import nearest_by_shared_owners
+from lodgebook.operators.neighbours import nearest_by_shared_owners, tiled_pairs
 from tests.support import brute_force
 from tests.support.rows import assert_rows, frame
 
@@ -64,3 +64,12 @@ def test_owners_of_everything_cost_no_more_than_their_edges(spark):
         found.select("item", "partner", "shared"),
         [(0, 3, 2), (0, 6, 2), (1, 0, 1), (1, 2, 1), (99998, 0, 1), (99998, 1, 1), (99999, 0, 2), (99999, 3, 2)],
     )
+
+
+def test_the_pairs_of_wide_unrelated_owners_are_dealt_evenly(cluster):
+    """200 owners of 50 items, and one of 1000 that alone has two thirds of all pairs."""
+    items = cluster.range(11_000).selectExpr("IF(id < 1000, -1, id % 200) AS owner", "id AS item")
+    pairs = tiled_pairs(items, items.withColumnRenamed("item", "partner"), side=50)
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 200 * 50**2 + 1000**2
+    assert len(per_task) == 4 and max(per_task) < 1.4 * min(per_task)
