@@ -27,7 +27,7 @@ STATISTICS = (
     "symbol_share",
     "capital_share",
     "digit_share",
-    "exclamation_share",
+    "noise_share",
     "stops_per_word",
     "distinct_word_share",
     "same_word_chance",
@@ -35,9 +35,9 @@ STATISTICS = (
     "duplicate_line_share",
 )
 
-_TREES, _DEPTH, _MIN_LEAF_ROWS, _LEARNING_RATE = 40, 3, 2, 0.1
-# In units of summed log-loss: a rule must explain a few examples to earn a weight.
-_PENALTY = 1.0
+_TREES, _DEPTH, _MIN_LEAF_ROWS, _LEARNING_RATE = 60, 3, 2, 0.02
+# What a rule explains by chance grows with the root of the number of examples, and so does the penalty.
+_PENALTY = 0.01
 
 
 @dataclass(frozen=True)
@@ -90,7 +90,7 @@ def fit_rule_ensemble(features: Mapping[str, np.ndarray], targets: np.ndarray) -
     for rule in sorted(_tree_paths(features, targets), key=len):
         by_cover.setdefault(holds(rule, features).tobytes(), rule)
     covers = np.frombuffer(b"".join(by_cover), bool).reshape(len(by_cover), len(targets))
-    weights, bias = fit_lasso(covers.T, targets, _PENALTY)
+    weights, bias = fit_lasso(covers.T, targets, _PENALTY * len(targets) ** 0.5)
     return RuleEnsemble(bias, {rule: float(weight) for rule, weight in zip(by_cover.values(), weights) if weight})
 
 
@@ -117,7 +117,7 @@ def _statistics(texts: pa.StringArray) -> dict:
         "symbol_share": (counts.characters(SYMBOLS), chars),
         "capital_share": (counts.characters(string.ascii_uppercase.encode()), chars),
         "digit_share": (counts.characters(string.digits.encode()), chars),
-        "exclamation_share": (counts.characters(b"!?"), chars),
+        "noise_share": (counts.characters(SYMBOLS + b"!?=^_~"), chars),
         "stops_per_word": (counts.characters(b".,;:"), words),
         "distinct_word_share": (distinct, words),
         "same_word_chance": (same_pairs, words * (words - 1)),
