@@ -20,7 +20,7 @@ from lodgebook.llm.ngrams import SparseRows, character_ngrams, ngram_vectors, ve
 from lodgebook.llm.samples import collect_examples, labelled_sample
 
 UNDETERMINED = "und"
-MIN_SCORE = 0.3
+MIN_SCORE = 0.5
 SAMPLE_ROWS = 1_200
 SAMPLE_CHARS = 4_000_000
 

@@ -19,15 +19,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame | str, max_rows: int, bal
     else:
         texts = docs.select("doc_id", whole_text("text").alias("text"))
         candidates, keys = lookup(docs.select("doc_id"), labels.distinct(), "doc_id"), ["doc_id"]
-    candidates = candidates.select("doc_id", "label").dropna().distinct()
+    stratum = F.col("label") if balanced else F.col("label").isNotNull()
+    candidates = candidates.select("doc_id", "label", stratum.alias("stratum")).dropna()
+    sizes = candidates.groupBy("stratum").count().orderBy(F.desc("count"), "stratum").limit(max_rows)
 
     # A uniform draw times the size of the stratum estimates the row's rank in it. Rows whose estimate is far beyond
-    # the bound are left out before the final sort, which therefore sees a bounded number of rows.
-    candidates = candidates.withColumn("stratum", F.col("label") if balanced else F.col("label").isNotNull())
-    sized = lookup(candidates, candidates.groupBy("stratum").count(), "stratum")
+    # the bound are left out in the scan, so only a bounded number is shuffled.
     rank = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("count")
     turn = F.struct(rank.alias("rank"), "doc_id", "label").alias("turn")
-    chosen = sized.where(rank <= 2 * max_rows).select("doc_id", "label", turn).orderBy("turn").limit(max_rows)
+    likely = candidates.join(F.broadcast(sizes), "stratum").where(rank <= 4 * max_rows)
+    chosen = likely.select("doc_id", "label", turn).distinct().orderBy("turn").limit(max_rows)
     return texts.join(F.broadcast(chosen), keys).groupBy("turn", "label").agg(F.max("text").alias("text"))
 
 
