@@ -6,6 +6,7 @@ of passes. Each task first joins up the links that it happens to hold, like a co
 shuffle, and no step gathers the links of one vertex, so a hub costs no more than its links.
 """
 
+import math
 import sys
 from collections.abc import Iterator
 
@@ -28,8 +29,12 @@ def connected_components(links: DataFrame, links_in_memory: int = LINKS_IN_MEMOR
     """For undirected bigint links `(a, b)`, each linked `vertex` with a `component`: one of its members."""
     remaining = materialize(_tidied(links))
     renamings = []
-    while not renamings or not remaining.isEmpty():
-        renamings.append(materialize(_choose_leaders(remaining, len(renamings), links_in_memory)))
+    while (count := remaining.count()) or not renamings:
+        # The fuller a task, the more it joins up. One that holds all remaining links finishes the job.
+        tasks = max(math.ceil(count / links_in_memory), 1)
+        renamings.append(materialize(_choose_leaders(remaining.coalesce(tasks), len(renamings), links_in_memory)))
+        if tasks == 1:
+            break
         remaining = materialize(_tidied(_renamed(_renamed(remaining, "a", renamings[-1]), "b", renamings[-1])))
 
     # Composing from the last, smallest renaming keeps the total work linear.
