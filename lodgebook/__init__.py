@@ -1,3 +1,3 @@
 """Analytics over guest registrations, rooms and stays, built from Spark DataFrames."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
