@@ -1,14 +1,10 @@
 """Continuous jobs over the feed of guest envelopes, which may come late, twice or broken."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lodgebook.functions.dates import clock_hour
-from lodgebook.operators.columns import stack
 from lodgebook.operators.joins import with_keys_in
 from lodgebook.schemas import GUEST
 from lodgebook.scratch import scratch_folder
@@ -110,48 +106,42 @@ class LiveArrivals(LiveJob):
         return counts.join(F.broadcast(one_per_year), "year")
 
 
-def _first_copies(stream: DataFrame, key: str) -> DataFrame:
-    """A stream without repeats, where rows with one key are copies.
+class FeedHealth(LiveJob):
+    """Keeps hourly figures on the feed: its deliveries, the repeats among them, and the verdict on the rest.
 
-    Streaming deduplication has no map-side step, so one is put before it: a storm of redeliveries would
-    otherwise all go to a single task.
+    The stream's state has a row for each hour and one for each payload. Unlike streaming deduplication, an aggregation
+    combines on the map side, so a storm of redeliveries does not all go to a single task.
     """
 
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
-
-    return stream.mapInArrow(distinct, stream.schema).dropDuplicates([key])
-
-
-class FeedHealth(LiveJob):
-    """Keeps hourly figures on the feed: its deliveries, the repeats among them, and the verdict on the rest."""
-
     source = "guest_feed"
 
     def __init__(self, spark: SparkSession, base_path: str):
         super().__init__(spark, base_path)
-        schema = """window_start timestamp_ntz, deliveries bigint, redeliveries bigint,
-                    accepted bigint, unreadable bigint, rejected bigint"""
-        self.hours = LiveTable(spark, f"{base_path}/hours", schema, newest_per("window_start"))
+        schema = "window_start timestamp_ntz, deliveries bigint, accepted bigint, unreadable bigint, rejected bigint"
+        merge = combined_per(["window_start"], deliveries="max", accepted="sum", unreadable="sum", rejected="sum")
+        self.hours = LiveTable(spark, f"{base_path}/hours", schema, merge)
 
     def prepare(self, stream: DataFrame) -> DataStreamWriter:
-        verdicts = _envelopes(stream).selectExpr("source_id", "sent_at", "coalesce(reason, 'accepted') AS verdict")
-        events = stack(stream.select("sent_at"), _first_copies(verdicts, "source_id"))
-        hours = events.groupBy(clock_hour("sent_at").alias("window_start")).agg(
-            F.expr("count_if(verdict IS NULL) AS deliveries"),
-            F.expr("count_if(verdict IS NULL) - count(verdict) AS redeliveries"),
-            F.expr("count_if(verdict = 'accepted') AS accepted"),
-            F.expr("count_if(verdict = 'unreadable') AS unreadable"),
-            F.expr("count_if(verdict NOT IN ('accepted', 'unreadable')) AS rejected"),
+        hour_and_payload = "stack(2, NULL, NULL, source_id, coalesce(reason, 'accepted')) AS (source_id, verdict)"
+        events = _envelopes(stream).selectExpr("sent_at", hour_and_payload, "current_timestamp() AS batch_time")
+        states = events.groupBy(clock_hour("sent_at").alias("window_start"), "source_id", "verdict").agg(
+            F.count("*").alias("so_far"), F.expr("min(batch_time) = max(batch_time) AS is_new")
         )
-        return hours.writeStream.outputMode("update")
+        return states.writeStream.outputMode("update")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.hours.commit(batch_id, batch)
+        hours = batch.groupBy("window_start").agg(
+            F.expr("max(IF(verdict IS NULL, so_far, 0)) AS deliveries"),
+            F.expr("count_if(is_new AND verdict = 'accepted') AS accepted"),
+            F.expr("count_if(is_new AND verdict = 'unreadable') AS unreadable"),
+            F.expr("count_if(is_new AND verdict NOT IN ('accepted', 'unreadable')) AS rejected"),
+        )
+        self.hours.commit(batch_id, hours)
 
     def result(self) -> DataFrame:
-        return self.hours.read()
+        verdicts = ["accepted", "unreadable", "rejected"]
+        redeliveries = f"deliveries - {' - '.join(verdicts)} AS redeliveries"
+        return self.hours.read().selectExpr("window_start", "deliveries", redeliveries, *verdicts)
 
 
 def run_stream_guest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,4 +35,5 @@ def test_after_twenty_batches_a_few_keys_read_only_their_pages(spark, tmp_path):
     found = table.read(only=lambda rows: with_keys_in(rows, touched))
     assert [row.total for row in found.collect()] == [20, 20, 20]
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() <= 5 * 3 * 100
+    one_page_per_key_and_file = 100 * 3 * len(found.inputFiles())
+    assert scan.metrics().apply("numOutputRows").value() <= one_page_per_key_and_file < 20_000
