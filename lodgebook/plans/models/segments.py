@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgebook.operators.joins import lookup
-from lodgebook.operators.learning import fit_kmeans
+from lodgebook.operators.learning import fit_kmeans, sparse_vector
 from lodgebook.operators.running import numbered
 from lodgebook.plans.reports.services import with_basket
 from lodgebook.scratch import materialize, scratch_folder

@@ -44,7 +44,7 @@ def test_a_price_run_ends_when_the_price_changes_and_null_equals_null(ask):
 def test_a_price_is_in_force_from_the_very_moment_it_is_sent(ask):
     sent = [room_envelope("a", 1, price=7), room_envelope("b", 1, price=8), room_envelope("c", 2, price=None)]
     asked = {"early": (1, NOON), "same time": (1, LATER), "null price": (2, LATER), "no room": (None, LATER)}
-    feed = [feed_row(n, guest_envelope(key, 1, at, nights=2), when) for n, (key, (at, when)) in enumerate(asked.items())]
+    feed = [feed_row(n, guest_envelope(key, 1, to, nights=2), at) for n, (key, (to, at)) in enumerate(asked.items())]
     rooms = [room(1, 1, price=3), room(2, 1, price=4), room(3, 2)]
     assert_rows(
         ask("booking_price_as_of", guest_feed=feed, rooms=rooms, room_files=[room_file(1, sent, LATER)]),
@@ -91,8 +91,10 @@ def test_a_restored_card_keeps_every_digit_and_nulls_what_is_malformed(ask):
 
 def test_revenue_counts_an_equal_record_once_at_the_lowest_price(ask):
     stayed = ["0,1,5,2020-01-01,2020-01-04"] * 2 + ["1,2,5,2020-12-31,2020-12-30", ",3,5,2020-01-01,2020-01-02"]
-    files = csv_files(clients=["1", "1"], rooms=["5,,9", "5,,", "5,,7"], stayed=[*stayed, "2,1,6,2021-01-01,2021-01-02"])
-    assert_rows(ask("sql_views_room_revenue", csv_files=files), [(5, 2020, 2, 2, 1, 2, 14), (6, 2021, 1, 1, 1, 1, None)])
+    stayed.append("2,1,6,2021-01-01,2021-01-02")
+    files = csv_files(clients=["1", "1"], rooms=["5,,9", "5,,", "5,,7"], stayed=stayed)
+    expected = [(5, 2020, 2, 2, 1, 2, 14), (6, 2021, 1, 1, 1, 1, None)]
+    assert_rows(ask("sql_views_room_revenue", csv_files=files), expected)
 
 
 def test_a_null_card_differs_from_a_card_of_nulls_and_a_null_key_is_no_resubmission(ask):
@@ -173,7 +175,8 @@ def test_triplets_take_the_latest_card_and_the_first_price_even_if_null(ask):
 
 
 def test_revenue_is_cut_at_month_ends_and_gaps_lie_only_between_stays(ask):
-    stays = [(1, "2020-01-30", 5), (1, "2020-01-31", 1), (1, "2020-02-04", 1), (1, "2020-02-06", 1), (2, "2021-01-31", 1)]
+    stays = [(1, "2020-01-30", 5), (1, "2020-01-31", 1), (1, "2020-02-04", 1), (1, "2020-02-06", 1)]
+    stays.append((2, "2021-01-31", 1))
     guests = [registration(seq, 1, *stay) for seq, stay in enumerate(stays)]
     tables = {"registrations": guests, "rooms": [room(1, 1, price=10), room(2, 2, price=None)]}
     empty = [(day(f"2020-{month:02}-01"), 0, 0, None, None) for month in range(3, 13)]
