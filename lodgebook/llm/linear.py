@@ -12,6 +12,8 @@ from lodgebook.llm.ngrams import FEATURES, SparseRows
 Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 _FOLDS = 3
+# The bias is the weight of a constant feature, which is about as large as the others vary.
+_BIAS_SCALE = 0.2
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -60,16 +62,16 @@ def fit_calibrated(vectors: SparseRows, is_positive: np.ndarray, loss: Loss, pen
     return LinearClassifier((slope * weights).astype(np.float32), float(slope * bias + intercept))
 
 
-def fit_lasso(features: np.ndarray, targets: np.ndarray, penalty: float, rounds: int = 100) -> tuple[np.ndarray, float]:
+def fit_lasso(features: np.ndarray, targets: np.ndarray, penalty: float, sweeps: int = 100) -> tuple[np.ndarray, float]:
     """The weights and bias of a logistic regression with `penalty` on the absolute weights.
 
-    Each round approximates the summed loss by a quadratic and descends on it one coordinate at a time (Friedman,
+    Each sweep approximates the summed loss by a quadratic and descends on it one coordinate at a time (Friedman,
     Hastie and Tibshirani, 2010).
     """
     columns = np.vstack([np.ones(len(features)), features.T])
     penalties = np.append(0, np.full(features.shape[1], penalty))
     weights, margins = np.zeros(len(columns)), np.zeros(len(features))
-    for _ in range(rounds):
+    for _ in range(sweeps):
         predicted = sigmoid(margins)
         curvature, residuals = np.maximum(predicted * (1 - predicted), 0.005), targets - predicted
         for feature in np.flatnonzero((weights != 0) | (np.abs(columns @ residuals) > penalties)):
@@ -84,16 +86,23 @@ def fit_lasso(features: np.ndarray, targets: np.ndarray, penalty: float, rounds:
 
 
 def _fit(vectors: SparseRows, is_positive: np.ndarray, loss: Loss, penalty: float) -> tuple[np.ndarray, float]:
+    """Only the features that occur take part, and they are centred, after which the minimum takes far fewer steps."""
     signs, counts = np.where(is_positive, 1.0, -1.0), np.diff(vectors.offsets)
+    means = np.bincount(vectors.columns, vectors.values, FEATURES) / len(vectors)
+    occurs, means = means > 0, means[means > 0]
+    packed = SparseRows((np.cumsum(occurs) - 1)[vectors.columns], vectors.values.astype(float), vectors.offsets)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights = point[:-1]
-        losses, slopes = loss(signs * (vectors.times(weights) + point[-1]))
-        gradient = np.bincount(vectors.columns, vectors.values * np.repeat(signs * slopes, counts), FEATURES)
-        return losses.sum() + penalty / 2 * weights @ weights, np.append(gradient + penalty * weights, signs @ slopes)
-
-    best = _minimize(objective, np.zeros(FEATURES + 1))
-    return best[:-1], best[-1]
+        losses, slopes = loss(signs * (packed.times(weights) - means @ weights + _BIAS_SCALE * point[-1]))
+        pulls = signs * slopes
+        gradient = np.bincount(packed.columns, packed.values * np.repeat(pulls, counts)) - pulls.sum() * means
+        value = losses.sum() + penalty / 2 * weights @ weights
+        return value, np.append(gradient + penalty * weights, _BIAS_SCALE * pulls.sum())
+
+    best, weights = _minimize(objective, np.zeros(len(means) + 1)), np.zeros(FEATURES)
+    weights[occurs] = best[:-1]
+    return weights, _BIAS_SCALE * best[-1] - means @ best[:-1]
 
 
 def _platt_scaling(margins: np.ndarray, is_positive: np.ndarray) -> np.ndarray:
