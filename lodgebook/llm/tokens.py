@@ -48,6 +48,7 @@ _WITH_WORD_ENDS = {
 _BLANKS, _MARKS = b" \n", b".,;:!?#$%&*"
 # Latin, Greek and Cyrillic letters that normalization leaves alone and that have one letter as their lower case.
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-įı-žΑ-ΡΣ-ώЀ-џ]+$"
+_PLAIN_WORD_BYTES = 100
 
 _BLANK, _MARK, _LETTER = 1, 2, 3
 _KINDS = bytes(
@@ -92,6 +93,7 @@ class Encoder:
         cuts = _piece_starts(data, offsets)
         pieces = cut_strings(data, cuts).dictionary_encode()
         is_plain = pc.match_substring_regex(pieces.dictionary, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        is_plain &= pc.binary_length(pieces.dictionary).to_numpy() <= _PLAIN_WORD_BYTES
         plain, others = pieces.dictionary.filter(is_plain), pieces.dictionary.filter(~is_plain)
         known = pa.concat_arrays([self._word_encoder.encode(plain), self._encode_each(others)])
         place = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1

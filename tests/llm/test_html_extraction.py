@@ -15,7 +15,7 @@ BODY = f"<h1>{ARTICLE[0]}</h1>" + "".join(f"<p>{paragraph}</p>" for paragraph in
 LINKS = "<ul>" + "<li><a href='/x'>Some section</a>" * 4 + "</ul>"
 CHATTER = f"<p>{' '.join(prose(3, 60))}</p>"
 LAYOUTS = {
-    "semantic": f"<header>Site</header><nav>{LINKS}</nav><main><article>{BODY}</article><aside>{CHATTER}</aside></main>",
+    "semantic": f"<header>Us</header><nav>{LINKS}</nav><main><article>{BODY}</article><aside>{CHATTER}</aside></main>",
     "comments inside": f"<article>{BODY}<div class='readerComments'><h3>Replies</h3>{CHATTER * 5}</div></article>",
     "classes": f"<div class=cookie-bar>{CHATTER}</div><div class='entry-content'>{BODY}</div><div id=sidebar>{CHATTER}",
     "wrapped in a form": f"<form><div class='page has-sidebar'><div id='nav'>{LINKS}</div><div id='main'>{BODY}</div>",
