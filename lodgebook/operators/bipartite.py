@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgebook.operators.joins import lookup
-from lodgebook.scratch import materialize, scratch_folder
+from lodgebook.scratch import discard, materialize, scratch_folder
 
 # Steps planned together share one shuffle of the edges, but a long plan is slow to optimize.
 _STEPS_PER_PLAN = 10
@@ -69,7 +69,7 @@ def breadth_first(edges: DataFrame, starts: DataFrame, side: str, other: str) ->
     spark = edges.sparkSession
     folder = scratch_folder(spark, "levels")
     reader = spark.read.schema("vertex_id bigint, via_id bigint")
-    links = edges.select(side, other).distinct()
+    links, earlier = edges.select(side, other).distinct(), []
 
     level = starts.select(F.col(side).alias("vertex_id"), F.lit(None).cast("bigint").alias("via_id"))
     for hops in count():
@@ -79,6 +79,8 @@ def breadth_first(edges: DataFrame, starts: DataFrame, side: str, other: str) ->
             break
         near, far = (other, side) if hops % 2 else (side, other)
         marked = materialize(lookup(links, frontier.selectExpr(f"vertex_id AS {near}", "true AS taken"), near, "left"))
+        discard(*earlier)
+        earlier = [marked]
         level = marked.where("taken").groupBy(F.col(far).alias("vertex_id")).agg(F.min(near).alias("via_id"))
         links = marked.where("taken IS NULL").drop("taken")
     return spark.read.schema("vertex_id bigint, via_id bigint, hops int").parquet(folder)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgebook.operators.joins import lookup
-from lodgebook.scratch import materialize
+from lodgebook.scratch import discard, materialize
 
 # The task-side functions travel with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -35,7 +35,10 @@ def connected_components(links: DataFrame, links_in_memory: int = LINKS_IN_MEMOR
         renamings.append(materialize(_choose_leaders(remaining.coalesce(tasks), len(renamings), links_in_memory)))
         if tasks == 1:
             break
-        remaining = materialize(_tidied(_renamed(_renamed(remaining, "a", renamings[-1]), "b", renamings[-1])))
+        contracted = materialize(_tidied(_renamed(_renamed(remaining, "a", renamings[-1]), "b", renamings[-1])))
+        discard(remaining)
+        remaining = contracted
+    discard(remaining)
 
     # Composing from the last, smallest renaming keeps the total work linear.
     resolved = renamings.pop()

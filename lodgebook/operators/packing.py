@@ -20,7 +20,7 @@ from lodgebook.operators.columns import stack
 from lodgebook.operators.joins import lookup
 from lodgebook.operators.periods import EACH_NIGHT, PERIOD, split_by_month
 from lodgebook.operators.ranking import first_per_key
-from lodgebook.scratch import materialize
+from lodgebook.scratch import discard, materialize
 
 # The task-side functions travel with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -97,6 +97,7 @@ def place_in_gaps(waiting: DataFrame, taken: DataFrame, resources: DataFrame, po
     for deal in count():
         pool = F.expr(f"pmod(xxhash64({deal}, claim, resource, start), {pools})")
         packed = materialize(board.withColumn("pool", pool).groupBy("pool").applyInArrow(_pack_pool, _BOARD))
+        discard(board)
         placed.append(packed.select("claim", "resource").dropna())
         board = materialize(_still_matchable(packed.where("claim IS NULL OR resource IS NULL")))
         pools = math.ceil(board.count() / pool_rows)

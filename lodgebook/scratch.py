@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,8 @@ from lodgebook import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_STEP_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may do without one."""
@@ -33,6 +36,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     Like `checkpoint()` this cuts the lineage and survives the loss of executors. Being Parquet, the
     copy is also read by column, and its true size decides whether a later join may broadcast it.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(f"{folder}/rows")
+    copy = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _STEP_FOLDERS[copy] = folder
+    return copy
+
+
+def discard(*steps: DataFrame) -> None:
+    """Free the folders that `materialize` made for these results, which nothing may read again.
+
+    Any other DataFrame is refused with a KeyError, so no input can ever be removed this way.
+    """
+    for step in steps:
+        filesystem.remove_temporary_folder(step.sparkSession, _STEP_FOLDERS.pop(step))

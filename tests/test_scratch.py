@@ -4,7 +4,7 @@ import pytest
 
 from lodgebook import filesystem
 from lodgebook.catalog import named_queries
-from lodgebook.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
+from lodgebook.scratch import SHARED_FOLDER_SETTING, discard, materialize, shared_folder
 from lodgebook.session import run_together
 from tests.support.rows import assert_rows
 
@@ -52,3 +52,14 @@ def test_jobs_run_together_return_in_order_and_raise_failures(spark):
     assert run_together(spark, spark.range(5).count, spark.range(2).count) == [5, 2]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, spark.range(5).count, lambda: 1 / 0)
+
+
+def test_only_a_materialized_step_can_be_discarded(spark, tmp_path):
+    step = materialize(spark.range(3))
+    written = step.inputFiles()[0]
+    with pytest.raises(KeyError):
+        discard(spark.read.parquet(written))
+    filesystem.remove_temporary_folder(spark, str(tmp_path))
+    assert tmp_path.exists() and filesystem.exists(spark, written)
+    discard(step)
+    assert not filesystem.exists(spark, written)
