@@ -38,6 +38,7 @@ def nearest_by_shared_owners(holdings: DataFrame, item: str, owner: str, k: int)
     met = tiled_pairs(linked, stand_ins).where("item != partner").groupBy("item", "partner").count()
     # A candidate's count still lacks the shared owners for which it is no stand-in.
     passed_over = linked.withColumnRenamed("item", "partner").join(stand_ins, ["owner", "partner"], "anti")
+    met = materialize(_contenders(met, passed_over, k))
     unmet = lookup(lookup(met, passed_over, "partner"), edges, ["item", "owner"], "semi")
     votes = met.unionByName(unmet.select("item", "partner", F.lit(1).alias("count")))
     shared = votes.groupBy("item", "partner").agg(F.sum("count").alias("shared"))
@@ -65,6 +66,14 @@ def tiled_pairs(items: DataFrame, partners: DataFrame, side: int = TILE_SIDE) ->
     return paired.select("owner", "item", "partner")
 
 
+def _contenders(met: DataFrame, passed_over: DataFrame, k: int) -> DataFrame:
+    """The candidates that would reach an item's `k`-th best count if it shared all owners that passed them over."""
+    floors = top_n(met, k, [F.desc("count")], "place", ["item"]).groupBy("item").agg(F.min("count").alias("floor"))
+    slack = passed_over.groupBy("partner").agg(F.count("*").alias("slack"))
+    bounded = lookup(lookup(met, floors, "item"), slack, "partner", "left")
+    return bounded.where("count + coalesce(slack, 0) >= floor").select(*met.columns)
+
+
 def _with_class(edges: DataFrame) -> DataFrame:
     """The edges of owners with several items, each with a 128-bit digest of the item's wider owners."""
     widths = edges.groupBy("owner").agg(F.count("*").alias("width")).where("width > 1")

@@ -68,6 +68,7 @@ def refresh_description_index(index: TextIndex, deliveries: DataFrame) -> DataFr
     """Apply new and replaced room documents to the postings of a saved index, and return those that changed.
 
     Only the incoming descriptions are analyzed and written. The files of all other postings stay as they are.
+    The index of a store is instead kept current, with its lengths, by `DocumentStore.merge`.
     """
     incoming = materialize(latest_documents(parse_envelopes(deliveries, ROOM)).select("doc_key", "description"))
     before = index.postings.read()
