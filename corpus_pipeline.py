@@ -13,7 +13,7 @@ from lodgebook.llm.near_dedup import drop_near_duplicates
 from lodgebook.llm.queries import PACKING_TOKENIZER, packing_manifest, read_corpus_table
 from lodgebook.llm.substring_dedup import remove_repeats
 from lodgebook.llm.tokens import tokenizer_path
-from lodgebook.scratch import materialize
+from lodgebook.scratch import discard, materialize
 from lodgebook.sources.tables import spread
 
 
@@ -62,7 +62,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`, writing each result as Parquet to shared storage for the next."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs, consumed = read_corpus_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
+        discard(*consumed)
+        consumed = [docs]
     return docs
