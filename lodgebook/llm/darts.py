@@ -40,7 +40,7 @@ class WeightedSets:
 
 
 def dart_signatures(sets: WeightedSets, coordinates: int) -> np.ndarray:
-    """One row of `coordinates` hashes per set. Empty sets share one signature.
+    """One row of `coordinates` hashes per set. Empty sets share one; the others should weigh about 1 or more.
 
     Darts are thrown from rank 0 upward, in volleys of about as many as it takes to fill all coordinates, until none
     is empty. Later darts could only rank higher, so the result does not depend on the volleys.

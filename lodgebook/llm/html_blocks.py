@@ -42,6 +42,7 @@ _FURNITURE_WORDS = frozenset(
     "recommended related replies reply respond responses search share sharing side sidebar signup social sponsor "
     "sponsored subscribe toolbar topbar widget".split()
 )
+_WRAPPERS = frozenset("article div form main section".split())
 _HEADER_WORDS = frozenset(("head", "header"))
 _ARTICLE_WORDS = frozenset("article articlebody entry post story".split())
 _MAIN_WORDS = frozenset(("content", "main"))
@@ -199,8 +200,8 @@ def text_blocks(page: str) -> list[Block]:
 
     root, *elements = flattener.elements
     for element in elements:
-        # Whatever its name, an element with the headline and nearly all text wraps the page rather than furnishes it.
-        wraps_page = element.has_headline and element.words > 0.8 * root.words
+        # Whatever its class, a box with the headline and nearly all text wraps the page rather than furnishes it.
+        wraps_page = element.name in _WRAPPERS and element.has_headline and element.words > 0.8 * root.words
         if element.parent.zone == Zone.FURNITURE or (element.mark == Zone.FURNITURE and not wraps_page):
             element.zone = Zone.FURNITURE
         else:

@@ -34,6 +34,10 @@ def test_unseen_layouts_give_just_the_article(classifier, layout):
     assert classifier.main_texts([LAYOUTS[layout]]) == ["\n".join(ARTICLE)]
 
 
+def test_a_page_of_furniture_alone_has_no_text(classifier):
+    assert classifier.main_texts([f"<header><h1>Our site</h1>{CHATTER}</header><footer>Us</footer>"]) == [""]
+
+
 def test_given_pages_give_exactly_their_article_element(classifier, data_root):
     pages = [row["html"] for row in given_rows(data_root, "pages", "sf0.1")]
 

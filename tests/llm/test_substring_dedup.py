@@ -4,7 +4,9 @@ from collections import Counter
 import pytest
 
 from lodgebook.llm.substring_dedup import find_repeats
+from lodgebook.scratch import materialize
 from tests.llm.corpus import ODD_ROWS, blank_separated, documents, prose
+from tests.support.rows import executed_plan
 
 
 def brute_force(rows: list[tuple], window: int) -> Counter:
@@ -57,3 +59,12 @@ def test_a_block_hidden_by_an_earlier_anchor_still_finds_its_repeat_and_layout_i
 
 def test_empty_table(spark):
     assert find_repeats(documents(spark, [])).isEmpty()
+
+
+def test_the_texts_are_shuffled_once_and_the_result_survives_the_loss_of_all_shuffles(cluster):
+    rows = patchwork(100)
+    found = find_repeats(materialize(documents(cluster, rows)), chunk_bytes=20_000)
+    assert executed_plan(found).count("FileScan") == 1
+    executor = cluster._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert outcomes(found) == brute_force(rows, 20)
