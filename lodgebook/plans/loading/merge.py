@@ -53,9 +53,9 @@ def run_keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the guest feed into the stored registrations; a repeated key replaces the whole document."""
     guests = Collection(spark, scratch_folder(spark, "store"), GUEST)
     guests.adopt(read_spread(spark, data_dir, "registrations"))
-    stored = guests.read()
+    stored, load = guests.read(), guests.next_load()
     guests.merge(guest_deliveries(spark, data_dir))
-    return with_outcome(stored, guests.read(), load=1).select(
+    return with_outcome(stored, guests.read(), load).select(
         "doc_key",
         "outcome",
         "envelope_id",
@@ -73,8 +73,9 @@ def run_room_upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_table(spark, data_dir, "rooms")
     rooms = Collection(spark, scratch_folder(spark, "store"), ROOM)
     rooms.adopt(stored)
+    load = rooms.next_load()
     rooms.merge(room_deliveries(spark, data_dir))
-    return room_changes(stored, rooms.read(), load=1)
+    return room_changes(stored, rooms.read(), load)
 
 
 def run_merge_into_store(spark: SparkSession, data_dir: str) -> DataFrame:

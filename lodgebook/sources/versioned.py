@@ -88,8 +88,8 @@ class Ledger:
         yield name
         filesystem.touch(self.spark, f"{self.path}/{name}")
 
-    def holds(self, change: str) -> bool:
-        return filesystem.exists(self.spark, f"{self.path}/{change}")
+    def complete(self) -> list[str]:
+        return filesystem.matching(self.spark, self.path, "*")
 
 
 @dataclass(frozen=True)
@@ -106,7 +106,8 @@ class KeyedTable(VersionedTable):
         """The newest complete version with its complete amendments, and those of a `pending` change."""
         rows, folder = super().read(), self._amendments_folder()
         names = [name.split("-") for name in filesystem.matching(self.spark, folder, "*-*")]
-        counted = [f"{folder}/{turn}-{name}" for turn, name in names if name == pending or self.ledger.holds(name)]
+        changes = {pending, *self.ledger.complete()} if names else ()
+        counted = [f"{folder}/{turn}-{change}" for turn, change in names if change in changes]
         if not counted:
             return rows
         key_reader = self.spark.read.schema(rows.select(*self.keys).schema)
@@ -117,8 +118,8 @@ class KeyedTable(VersionedTable):
         is_stale = [*(written[key] == replaced[key] for key in self.keys), F.expr("_written < _replaced")]
         return written.join(replaced, is_stale, "anti").drop("_written")
 
-    def amend(self, change: str, keys: DataFrame, rows: DataFrame, partition_by: str | None = None) -> None:
-        """As part of a change of the ledger, replace all rows that have one of the `keys` by `rows`."""
+    def amend(self, change: str, keys: DataFrame, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """As part of a change, replace all rows that have one of the `keys` by `rows`, and return those as written."""
         folder = self._amendments_folder()
         path = f"{folder}/{len(filesystem.matching(self.spark, folder, '*-*')) + 1:08d}-{change}"
         run_together(
@@ -126,6 +127,7 @@ class KeyedTable(VersionedTable):
             lambda: keys.select(*self.keys).write.parquet(f"{path}/keys"),
             lambda: self._conform(rows).write.parquet(f"{path}/rows", partitionBy=partition_by),
         )
+        return self._scan(f"{path}/rows")
 
     def _amendments_folder(self) -> str:
         return f"{self.path}/amendments/{self._complete_versions()[-1]}"
