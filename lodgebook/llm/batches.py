@@ -24,6 +24,11 @@ def whole_text(column: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))
 
 
+def digest(text: Column) -> Column:
+    """128 bits of a text's SHA-256, which stand in for it in shuffles."""
+    return F.unhex(F.left(F.sha2(text, 256), F.lit(32)))
+
+
 def utf8_bytes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, without copying them, and the offsets at which the texts start."""
     _, offsets, data = texts.buffers()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgebook.llm.arrays import covered, hash_together, lists, offsets_of, owners, ranges, row_counts, tally
-from lodgebook.llm.batches import add_columns, unused_name, whole_text
+from lodgebook.llm.batches import add_columns, digest, unused_name, whole_text
 from lodgebook.llm.words import FOLDED, SPANS, Words, split_words
 from lodgebook.operators.columns import stack
 from lodgebook.operators.joins import lookup
@@ -167,7 +167,7 @@ def _search(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
 def _search_shards(docs: DataFrame, shards: list[DataFrame], window: int) -> DataFrame:
     """Gather the hits of all shards but the last by distinct text, and add them to those of the last."""
     key, earlier = unused_name(), unused_name()
-    keyed = docs.withColumn(key, F.unhex(F.sha2(whole_text("text"), 256)))
+    keyed = docs.withColumn(key, digest(whole_text("text")))
     columns = ("item_ids", "hit_spans")
     hits = [
         materialize(_search(keyed, shard, window).where("n_hit > 0").select(key, *columns).distinct())

@@ -8,9 +8,9 @@ Every window of `2 * block - 1` words or more holds one of the non-overlapping b
    and right. The extensions of successive anchors chain into maximal repeats.
 4. An anchor hides the later blocks with its fingerprint, which may continue differently. Those are hits themselves,
    so a repeat of one and its first occurrence are both among the windows around hits that no extension reached.
-   These few are compared with each other.
+   These few are grouped by a 128-bit digest of their words.
 
-No step pairs the occurrences of a block, and fingerprints only propose: equality is always decided on the words.
+No step pairs the occurrences of a block, and a collision of fingerprints costs only a failed extension.
 Documents are dealt into chunks of bounded size, each of which sends a fingerprint or a request only once.
 """
 
@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lodgebook.llm.arrays import KeyTable, covered, intervals, is_new, lists, ranges, row_counts, tally
-from lodgebook.llm.batches import whole_text
+from lodgebook.llm.batches import digest, whole_text
 from lodgebook.llm.words import SPANS, Words, split_words
 from lodgebook.operators.joins import lookup
 
@@ -310,4 +310,5 @@ def _decided(findings: DataFrame) -> DataFrame:
     """The extended repeats, and all but the earliest of each undecided window, which has one row a chunk at most."""
     apart = F.when(F.col("undecided").isNull(), F.struct("chunk", "start"))
     turn = F.row_number().over(Window.partitionBy("undecided", apart).orderBy("id", "chunk"))
-    return findings.withColumn("turn", turn).where("undecided IS NULL OR turn > 1").select("chunk", "start", "end")
+    digested = findings.withColumn("undecided", digest(F.col("undecided")))
+    return digested.withColumn("turn", turn).where("undecided IS NULL OR turn > 1").select("chunk", "start", "end")
