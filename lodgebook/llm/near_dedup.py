@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgebook.llm.arrays import hash_together, is_new, lists, mix, offsets_of, owners, ranges, row_sums, tally
-from lodgebook.llm.batches import ROW_BITS, add_columns, slices, whole_text
+from lodgebook.llm.batches import ROW_BITS, add_columns, digest, slices, whole_text
 from lodgebook.llm.darts import WeightedSets, dart_signatures
 from lodgebook.llm.words import split_words
 from lodgebook.operators.components import connected_components
@@ -28,6 +28,8 @@ from lodgebook.scratch import materialize
 
 # The shingles of a tile. A task compares at most two tiles, of about 1.3 MB of text each.
 TILE_WEIGHT = 200_000
+# Comparing takes up to members times shingles, so a tile of short texts holds no more than about this many.
+TILE_MEMBERS = 400
 
 _ELEMENT_BITS = 64 - ROW_BITS
 # Keeps a similarity that equals the threshold from being rounded below it.
@@ -133,12 +135,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _digest() -> Column:
-    return F.unhex(F.left(F.sha2(F.coalesce("text", F.lit("")), 256), F.lit(32)))
+    return digest(F.coalesce("text", F.lit("")))
 
 
-def _row_key(digest: Column) -> Column:
+def _row_key(text_digest: Column) -> Column:
     """Tells rows apart by id and text. Unlike the text's digest alone, it spreads a group of copies over tasks."""
-    return F.concat(digest, F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
+    return F.concat(text_digest, F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
 
 
 def _classified(docs: DataFrame, similarity: Similarity, tile_weight: int) -> DataFrame:
@@ -152,7 +154,7 @@ def _classified(docs: DataFrame, similarity: Similarity, tile_weight: int) -> Da
     )
     nodes = materialize(distinct.sortWithinPartitions("digest").withColumn("node", F.monotonically_increasing_id()))
 
-    members = materialize(_groups(nodes))
+    members = materialize(_groups(nodes, least_weight=tile_weight // TILE_MEMBERS))
     wanted = nodes.select("node", "first.row_key").join(members.select("node").distinct(), "node")
     texts = keyed.join(wanted, "row_key").select("row_key", "node", whole_text("text").alias("text"))
     texts = materialize(texts.dropDuplicates(["row_key"]).drop("row_key"))
@@ -165,9 +167,9 @@ def _classified(docs: DataFrame, similarity: Similarity, tile_weight: int) -> Da
     return lookup(signed.select("doc_id", "row_key", "digest"), by_text, "digest")
 
 
-def _groups(nodes: DataFrame) -> DataFrame:
+def _groups(nodes: DataFrame, least_weight: int) -> DataFrame:
     """The `node` and `weight` of each member of a bucket of several nodes, once per `pivot`, which is a member too."""
-    entries = nodes.select("node", "weight", F.explode("bands").alias("band"))
+    entries = nodes.selectExpr("node", f"greatest(weight, {least_weight}) AS weight", "explode(bands) AS band")
     buckets = entries.groupBy("band").agg(F.min("node").alias("pivot"), F.max("node").alias("highest"))
     return lookup(entries, buckets.where("pivot < highest"), "band").select("pivot", "node", "weight").distinct()
 
@@ -208,9 +210,9 @@ def _able_to_link(members: DataFrame, texts: DataFrame, similarity: Similarity)
 
     This rules out, in linear time, documents that collide only because they share a passage.
     """
-    nodes = texts.join(members.drop("pivot").distinct(), "node")
+    nodes = texts.join(members.select("node", "component").distinct(), "node")
     listed = add_columns(nodes, "text", "elements array<bigint>", similarity.occurrences)
-    elements = listed.select("node", "weight", "component", F.explode("elements").alias("element"))
+    elements = listed.withColumn("weight", F.size("elements")).withColumn("element", F.explode("elements"))
     crossing = elements.groupBy("element").agg(F.expr("min(component) < max(component) AS crosses")).where("crosses")
     counted = lookup(elements, crossing, "element", "semi").groupBy("node", "weight").count()
     return counted.where(F.col("count") >= (similarity.threshold - _TOLERANCE) * F.col("weight")).select("node")
