@@ -33,7 +33,7 @@ MAX_TEMPLATES = 5_000
 
 _STRETCH = 1.25
 _BAND_ROWS = 2
-_HASHES_AT_ONCE = 1 << 20
+_HASHES_AT_ONCE = 1 << 17
 _RESULT = "licenses array<string>, matches array<struct<license: string, containment: double, start: int, end: int>>"
 
 
@@ -82,28 +82,31 @@ class BandIndex:
         self.size, self.templates = size, templates
         self.least_similarity = min(one.needed / (2 * size + len(one.shingles) - one.needed) for one in templates)
         self.bands = math.ceil(math.log(miss_probability) / math.log1p(-(self.least_similarity**_BAND_ROWS)))
-        self._seeds = mix(np.arange(self.bands * _BAND_ROWS))
+        # Multiplying by an odd number permutes the 32-bit hashes.
+        self._permutations = mix(np.arange(self.bands * _BAND_ROWS)).astype(np.uint32) | 1
         self._table = KeyTable(np.concatenate([self._band_keys(one.hashes[np.newaxis]) for one in templates]))
+        self._shingles = KeyTable(tally(np.concatenate([one.hashes for one in templates]))[0])
 
     def _band_keys(self, windows: np.ndarray) -> np.ndarray:
         """The keys of all bands of the first row of shingle hashes, then those of the next."""
-        minima = np.full((len(windows), len(self._seeds)), np.iinfo(np.uint64).max)
-        for shingles in windows.T:
-            np.minimum(minima, mix(shingles[:, np.newaxis] ^ self._seeds), out=minima)
-        return hash_together(minima.reshape(-1, _BAND_ROWS).T)
+        minima = np.full((len(windows), len(self._permutations)), np.iinfo(np.uint32).max, np.uint32)
+        for shingles in windows.astype(np.uint32).T:
+            np.minimum(minima, np.multiply.outer(shingles | 1, self._permutations), out=minima)
+        return hash_together(minima.astype(np.uint64).reshape(-1, _BAND_ROWS).T)
 
     def candidates(self, words: Words, hashes: np.ndarray, known: np.ndarray) -> Iterator[tuple[int, int, Template]]:
         """The windows, from one shingle up to another, with each template that shares a band.
 
         `known` are the places of the shingles that any template has. A window with too few to verify is not hashed.
         """
+        known = known[self._shingles.matches(hashes[known])[0]]
         row = words.rows_of(known)
         halves = known - (known - words.offsets[row]) % self.size
         starts, _ = tally(np.concatenate([halves, np.maximum(halves - self.size, words.offsets[row])]))
         ends = np.minimum(starts + 2 * self.size, words.offsets[words.rows_of(starts) + 1] - SHINGLE_WORDS + 1)
         enough = np.searchsorted(known, ends) - np.searchsorted(known, starts) >= min(t.needed for t in self.templates)
 
-        for part in map(list, batched(np.flatnonzero(enough), max(_HASHES_AT_ONCE // len(self._seeds), 1))):
+        for part in map(list, batched(np.flatnonzero(enough), _HASHES_AT_ONCE // len(self._permutations) + 1)):
             places = np.minimum(starts[part, np.newaxis] + np.arange(2 * self.size), ends[part, np.newaxis] - 1)
             asking, found = self._table.matches(self._band_keys(hashes[places]))
             for pair in tally(asking // self.bands * len(self.templates) + found // self.bands)[0].tolist():

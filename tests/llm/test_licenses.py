@@ -1,9 +1,10 @@
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from lodgebook.llm.licenses import LicenseCatalog, scan_licenses, standard_templates
+from lodgebook.llm.licenses import MISS_PROBABILITY, LicenseCatalog, scan_licenses, standard_templates
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
 
@@ -33,6 +34,15 @@ def test_bands_retrieve_every_match_that_brute_force_finds():
     assert 50 < matched < 190
 
 
+def test_bands_collide_as_often_as_their_guarantee_assumes():
+    for index in LicenseCatalog(standard_templates()).indexes:
+        assert (1 - index.least_similarity**2) ** index.bands <= MISS_PROBABILITY
+    shingles = np.random.default_rng(0).integers(0, 2**64, (200, 50), np.uint64)
+    agreeing = index._band_keys(shingles[:, :40]) == index._band_keys(shingles[:, 30:])
+    assert agreeing.mean() == pytest.approx(0.2**2, rel=0.1)
+    assert agreeing.reshape(200, -1).any(axis=1).all()
+
+
 def test_every_standard_template_is_told_from_its_relatives():
     names, notices = zip(*standard_templates())
     texts = pa.array([f"Some words before.\n * {notice.upper()}\nSome words after." for notice in notices])
