@@ -20,8 +20,8 @@ import tokenizers
 from lodgebook.llm.arrays import lists
 from lodgebook.llm.batches import cut_strings, utf8_bytes
 
-# Larger batches repeat more of their words.
-BATCH_BYTES = 8 << 20
+# Larger batches repeat more of their words, but take more memory.
+BATCH_BYTES = 4 << 20
 
 # The two known ways, as tokenizer files state them, to prepare text such that no step crosses a word boundary.
 _BYTES = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
