@@ -22,6 +22,12 @@ _UP_TO_NEXT_FRACTION = (
     r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|-?[0-9]++(?![.eE]))*+)'
     r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*+:)"
 )
+# The digits before a number's point once the exponent has moved it, or twenty of them if there are more.
+_SIGNIFICANT = "trim(LEADING '0' FROM translate(substring_index(number, 'e', 1), '-.', ''))"
+_PLACES = f"""length({_SIGNIFICANT}) - length(regexp_extract(number, '[.]([0-9]+)'))
+              + zeroifnull(try_cast(regexp_extract(number, 'e(.*)') AS double))"""
+_INTEGER_PART = f"""number -> IF(startswith(number, '-'), '-0', '0')
+                              || rpad({_SIGNIFICANT}, int(greatest(least({_PLACES}, 20), 0)), '0')"""
 
 
 def _parse_before(text: Column, mark: str, value_type: str) -> Column:
@@ -68,18 +74,9 @@ def is_json_string(value: Column) -> Column:
 def whole_number(text: Column, sql_type: str) -> Column:
     """A guarded JSON number, or plain decimal string, without its fraction; null otherwise or out of range."""
     digits = F.when(text.rlike(_PLAIN_NUMBER), F.substring_index(text, ".", 1))
-    number = F.lower(F.substring_index(text, ":", -1))
-    return digits.when(text.startswith(_NUMBER_MARK), _with_value(number, _integer_part)).try_cast(sql_type)
-
-
-def _integer_part(number: Column) -> Column:
-    """The digits before the point once the exponent has moved it, or twenty of them if there are more."""
-    mantissa = F.substring_index(number, "e", 1)
-    significant = F.ltrim(F.translate(mantissa, "-.", ""), F.lit("0"))
-    exponent = F.zeroifnull(F.regexp_extract(number, "e(.*)", 1).try_cast("double"))
-    places = F.length(significant) - F.length(F.regexp_extract(mantissa, r"\.(.*)", 1)) + exponent
-    sign = F.when(number.startswith("-"), "-0").otherwise("0")
-    return F.concat(sign, F.rpad(significant, F.greatest(F.least(places, F.lit(20)), F.lit(0)).cast("int"), "0"))
+    number = F.array(F.lower(F.substring_index(text, ":", -1)))
+    exact = F.call_function("transform", number, F.expr(_INTEGER_PART))[0]
+    return digits.when(text.startswith(_NUMBER_MARK), exact).try_cast(sql_type)
 
 
 def wire_type(fields: tuple[Field, ...]) -> str:
