@@ -79,6 +79,13 @@ def whole_number(text: Column, sql_type: str) -> Column:
     return digits.when(text.startswith(_NUMBER_MARK), exact).try_cast(sql_type)
 
 
+def json_shape(text: Column) -> Column:
+    """Well-formed JSON with all names kept, but every string value emptied and every number 0."""
+    content = r'(?:[^"\\]++|\\.)*+'
+    emptied = F.regexp_replace(text, rf'"(?:({content})(?="\s*+:)|{content})"', '"$1"')
+    return F.regexp_replace(emptied, rf'\G(?<before>(?:"{content}"|[^"0-9-]++)*+)[-+.eE0-9]++', "${before}0")
+
+
 def wire_type(fields: tuple[Field, ...]) -> str:
     """The type to parse an object with: loose enough that a wrong value survives to be reported."""
 

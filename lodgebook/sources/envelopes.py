@@ -17,6 +17,7 @@ from lodgebook.functions.json_text import (
     coerce,
     guard_numbers,
     is_json_string,
+    json_shape,
     whole_number,
     wire_type,
 )
@@ -45,7 +46,7 @@ def parse_envelopes(deliveries: DataFrame, kind: DocumentKind) -> DataFrame:
     # Typed in two steps, because the code generated for all fields at once is too long for the JVM to compile.
     identified = compute_once(
         parsed,
-        doc_key=F.when(is_json_string(index) & (index.cast("string") != ""), index.cast("string")),
+        doc_key=_document_key(index),
         **{kind.id_column: whole_number(F.col("envelope.id"), "bigint")},
         **values(field for field in kind.fields if field.members),
     )
@@ -59,6 +60,19 @@ def parse_envelopes(deliveries: DataFrame, kind: DocumentKind) -> DataFrame:
     )
 
 
+def sound_shapes(deliveries: DataFrame) -> DataFrame:
+    """For each sound envelope, valid or not, the sender's order, `sent_at` and the `json_shape` of its `body`."""
+    head = F.from_json(guard_numbers(F.col("raw")), "index variant, id string", STRICT_JSON)
+    body = F.from_json(json_shape(F.col("raw")), "body string", STRICT_JSON).body
+    parsed = compute_once(deliveries.where("readable"), head=head, body=body)
+    has_ids = _document_key(F.col("head.index")).isNotNull() & whole_number(F.col("head.id"), "bigint").isNotNull()
+    return parsed.where(has_ids & F.col("body").startswith("{")).select(*SENDER_ORDER, "sent_at", "body")
+
+
+def _document_key(index: Column) -> Column:
+    return F.when(is_json_string(index) & (index.cast("string") != ""), index.cast("string"))
+
+
 def _field_checks(fields: tuple[Field, ...], sent: str = "envelope.body", typed: str = "") -> Iterator[tuple]:
     """Per field, in declared order, its column name and whether a value was sent but could not be typed."""
     for field in fields:
