@@ -12,6 +12,7 @@ Every window of `2 * block - 1` words or more holds one of the non-overlapping b
 
 No step pairs the occurrences of a block, and a collision of fingerprints costs only a failed extension.
 Documents are dealt into chunks of bounded size, each of which sends a fingerprint or a request only once.
+A row that is repeated often enough to overfill a chunk is dealt once; its copies need no search to lose their words.
 """
 
 import math
@@ -27,9 +28,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lodgebook.llm.arrays import KeyTable, covered, intervals, is_new, lists, ranges, row_counts, tally
-from lodgebook.llm.batches import digest, whole_text
+from lodgebook.llm.batches import add_columns, digest, whole_text
+from lodgebook.llm.copies import row_key, set_copies_aside
 from lodgebook.llm.words import SPANS, Words, split_words
 from lodgebook.operators.joins import lookup
+from lodgebook.scratch import materialize
 
 WINDOW_WORDS = 20
 CHUNK_BYTES = 4 << 20
@@ -203,17 +206,22 @@ class _Steps:
     def cut(self, repeats: pa.Table, rows: pa.Table) -> pa.Table:
         """The chunk's documents without the words of `repeats`."""
         chunk = _Chunk(rows)
-        words = chunk.words
-        removed = covered(len(words), repeats["start"].to_numpy(), repeats["end"].to_numpy())
-        return pa.table(
-            {
-                "row": chunk.rows["row"],
-                "text": _without_words(chunk.texts, words, removed),
-                "n_words": words.counts,
-                "n_removed": row_counts(removed, words.offsets),
-                "removed_spans": words.spans(removed),
-            }
-        )
+        removed = covered(len(chunk.words), repeats["start"].to_numpy(), repeats["end"].to_numpy())
+        return pa.table({"row": chunk.rows["row"], **_outcome(chunk.texts, chunk.words, removed)})
+
+    def cut_copies(self, texts: pa.StringArray) -> dict:
+        """Texts that are known to occur earlier lose all their words, unless they are shorter than a window."""
+        words = split_words(texts)
+        return _outcome(texts, words, np.repeat(words.counts >= self.window, words.counts))
+
+
+def _outcome(texts: pa.StringArray, words: Words, removed: np.ndarray) -> dict:
+    return {
+        "text": _without_words(texts, words, removed),
+        "n_words": words.counts,
+        "n_removed": row_counts(removed, words.offsets),
+        "removed_spans": words.spans(removed),
+    }
 
 
 def _in_parts(passages: pa.Table) -> Iterator[pa.Table]:
@@ -263,7 +271,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
 
 def _repeats(docs: DataFrame, window: int, chunk_bytes: int) -> DataFrame:
-    size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()[0] or 1
+    size, crowded = _measure(docs, chunk_bytes)
     most = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     partitions = min(most, math.ceil(size / min(chunk_bytes, _SMALLEST_CHUNK)))
     count = partitions * math.ceil(size / chunk_bytes / partitions)
@@ -272,15 +280,18 @@ def _repeats(docs: DataFrame, window: int, chunk_bytes: int) -> DataFrame:
     def dealt(rows: DataFrame, number: str) -> GroupedData:
         return rows.repartitionById(partitions, number).groupBy(number)
 
-    # Chunks are ranges of the tie-breaking hash, so the order of rows does not depend on how many chunks there are.
-    # All four steps that read the chunks share this one shuffle of the texts.
     identified = docs.select(
+        row_key().alias("row_key"),
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID)).alias("id"),
         F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1).alias("tie_break"),
         whole_text("text").alias("text"),
         F.struct("*").withField("text", F.left("text", F.lit(0))).alias("row"),
     )
-    chunks = dealt(identified.withColumn("chunk", F.expr(f"int((tie_break >> 32) * {count} >> 31)")), "chunk")
+    searched, copies = set_copies_aside(identified, crowded)
+    # Chunks are ranges of the tie-breaking hash, so the order of rows does not depend on how many chunks there are.
+    # All four steps that read the chunks share this one shuffle of the texts.
+    chunk = F.expr(f"int((tie_break >> 32) * {count} >> 31)")
+    chunks = dealt(searched.drop("row_key").withColumn("chunk", chunk), "chunk")
 
     fingerprints = chunks.applyInArrow(lambda key, rows: steps.fingerprint(key, rows), _FINGERPRINTS)
     runs = _runs(dealt(fingerprints, "bucket").applyInArrow(lambda rows: steps.probe(rows), _HITS), steps.block)
@@ -294,10 +305,21 @@ def _repeats(docs: DataFrame, window: int, chunk_bytes: int) -> DataFrame:
     schema = StructType([identified.schema["row"], *StructType.fromDDL(_RESULT)]).toNullable()
     repeats, arrow_schema = dealt(_decided(findings), "chunk"), to_arrow_schema(schema)
     result = repeats.cogroup(chunks).applyInArrow(lambda found, rows: steps.cut(found, rows).cast(arrow_schema), schema)
+    result = result.unionByName(add_columns(copies.select("row", "text"), "text", _RESULT, steps.cut_copies))
     text = F.when(F.col("row.text").isNotNull(), F.col("text"))
     return result.withColumn("row", F.col("row").withField("text", text)).drop("text")
 
 
+def _measure(docs: DataFrame, chunk_bytes: int) -> tuple[int, DataFrame]:
+    """The bytes to deal into chunks, and the `row_key` of each row whose copies alone would overfill one."""
+    sized = docs.select(row_key().alias("row_key"), (F.zeroifnull(F.octet_length("text")) + _ROW_BYTES).alias("size"))
+    is_crowded = (F.col("count") - 1) * F.col("size") > chunk_bytes
+    dealt_bytes = F.sum(F.when(is_crowded, 1).otherwise(F.col("count")) * F.col("size")).alias("size")
+    counted = sized.groupBy("row_key", "size").count()
+    sizes = materialize(counted.groupBy(F.when(is_crowded, F.col("row_key")).alias("row_key")).agg(dealt_bytes))
+    return sizes.agg(F.sum("size")).first()[0] or 1, sizes.select("row_key").dropna()
+
+
 def _runs(hits: DataFrame, block: int) -> DataFrame:
     """The consecutive anchors that a chunk hits, by the places of the `first` and the `last`."""
     along_source = Window.partitionBy("chunk", "source").orderBy("place")

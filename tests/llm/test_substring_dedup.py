@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from lodgebook.llm.substring_dedup import find_repeats
+from lodgebook.llm.substring_dedup import _measure, find_repeats
 from lodgebook.scratch import materialize
 from tests.llm.corpus import ODD_ROWS, blank_separated, documents, prose
 from tests.support.rows import executed_plan
@@ -57,6 +57,21 @@ def test_a_block_hidden_by_an_earlier_anchor_still_finds_its_repeat_and_layout_i
     assert dict(found.select("doc_id", "text").collect()) == {**dict(rows), 3: "Title\n\nq  end\n", 4: " z"}
 
 
+def test_rows_repeated_beyond_the_size_of_a_chunk_are_searched_once(cluster):
+    long, other = " ".join(prose(1, 70)), " ".join(prose(77, 20))
+    crowds = [(-60, long), (None, other), (None, None), (7, " too\tshort "), (8, " ".join(prose(78, 19)))]
+    rows = patchwork(40) + crowds * 400
+    docs = materialize(documents(cluster, rows, "row_key", "copy"))
+    size, crowded = _measure(docs, chunk_bytes=20_000)
+    assert crowded.count() == len(crowds)
+    assert size == _measure(docs.distinct(), chunk_bytes=20_000)[0]
+
+    found = materialize(find_repeats(docs, chunk_bytes=20_000))
+    assert outcomes(found) == brute_force(rows, 20)
+    texts = Counter(row.text for row in found.collect())
+    assert texts[None] == texts[" too\tshort "] == 400
+
+
 def test_empty_table(spark):
     assert find_repeats(documents(spark, [])).isEmpty()
 
