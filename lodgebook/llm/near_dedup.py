@@ -15,11 +15,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgebook.llm.arrays import hash_together, is_new, lists, mix, offsets_of, owners, ranges, row_sums, tally
-from lodgebook.llm.batches import ROW_BITS, add_columns, digest, slices, whole_text
+from lodgebook.llm.batches import ROW_BITS, add_columns, slices, whole_text
+from lodgebook.llm.copies import row_key, set_copies_aside, text_digest
 from lodgebook.llm.darts import WeightedSets, dart_signatures
 from lodgebook.llm.words import split_words
 from lodgebook.operators.components import connected_components
@@ -122,31 +123,34 @@ def near_duplicate_classes(
     A null id names a class only if no member has another. Other columns are ignored, and an empty table gives an
     empty table.
     """
-    return _classified(docs, similarity, tile_weight).selectExpr("doc_id", "first.doc_id AS class_id", "class_size")
+    signed, rows = _signed_and_keyed(docs.select("doc_id", "text"), similarity, tile_weight)
+    classified = _classified(signed, rows, similarity, tile_weight)
+    return classified.selectExpr("doc_id", "first.doc_id AS class_id", "class_size")
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_weight: int = TILE_WEIGHT
+) -> DataFrame:
     """Exactly one row of each class of `near_duplicate_classes`, unchanged: one with the lowest `doc_id`."""
-    classified = _classified(docs, similarity, TILE_WEIGHT)
-    beaten = classified.where("row_key != first.row_key").select("row_key")
-    rows = docs.select(_row_key(_digest()).alias("row_key"), F.struct("*").alias("row")).join(beaten, "row_key", "anti")
+    signed, rows = _signed_and_keyed(docs, similarity, tile_weight)
+    classified = _classified(signed, rows, similarity, tile_weight)
+    beaten = classified.where("row_key != first.row_key").select("row_key").distinct()
     turn = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
-    return rows.withColumn("turn", turn).where("turn = 1").select("row.*")
-
+    return rows.join(beaten, "row_key", "anti").withColumn("turn", turn).where("turn = 1").select("row.*")
 
-def _digest() -> Column:
-    return digest(F.coalesce("text", F.lit("")))
 
-
-def _row_key(text_digest: Column) -> Column:
-    """Tells rows apart by id and text. Unlike the text's digest alone, it spreads a group of copies over tasks."""
-    return F.concat(text_digest, F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
+def _signed_and_keyed(docs: DataFrame, similarity: Similarity, tile_weight: int) -> tuple[DataFrame, DataFrame]:
+    """The signature of every row, and each whole `row` by its key: just once if its copies outweigh a tile."""
+    keyed = docs.select("doc_id", "text", text_digest().alias("digest"), row_key().alias("row_key"))
+    signed = materialize(add_columns(keyed, "text", "weight bigint, bands array<bigint>", similarity.sign).drop("text"))
+    counted = signed.groupBy("row_key", "weight").count()
+    crowded = materialize(counted.where(f"(count - 1) * weight > {tile_weight}").select("row_key"))
+    rows, _ = set_copies_aside(docs.select(row_key().alias("row_key"), F.struct("*").alias("row")), crowded)
+    return signed, rows
 
 
-def _classified(docs: DataFrame, similarity: Similarity, tile_weight: int) -> DataFrame:
+def _classified(signed: DataFrame, rows: DataFrame, similarity: Similarity, tile_weight: int) -> DataFrame:
     """Per row its `doc_id` and `row_key`, the same of the `first` row of its class, and the `class_size`."""
-    keyed = docs.select("doc_id", "text", _digest().alias("digest")).withColumn("row_key", _row_key(F.col("digest")))
-    signed = materialize(add_columns(keyed, "text", "weight bigint, bands array<bigint>", similarity.sign).drop("text"))
     distinct = signed.groupBy("digest").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("is_last"), "doc_id", "row_key")).alias("first"),
         F.count("*").alias("class_size"),
@@ -156,7 +160,7 @@ def _classified(docs: DataFrame, similarity: Similarity, tile_weight: int) -> Da
 
     members = materialize(_groups(nodes, least_weight=tile_weight // TILE_MEMBERS))
     wanted = nodes.select("node", "first.row_key").join(members.select("node").distinct(), "node")
-    texts = keyed.join(wanted, "row_key").select("row_key", "node", whole_text("text").alias("text"))
+    texts = rows.select("row_key", "row.text").join(wanted, "row_key").withColumn("text", whole_text("text"))
     texts = materialize(texts.dropDuplicates(["row_key"]).drop("row_key"))
     components = _components(members, texts, similarity, tile_weight)
 

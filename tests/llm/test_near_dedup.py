@@ -7,7 +7,13 @@ import pytest
 
 from lodgebook.llm.arrays import offsets_of
 from lodgebook.llm.darts import WeightedSets, dart_signatures
-from lodgebook.llm.near_dedup import TILE_WEIGHT, Similarity, _cells_across_classes, near_duplicate_classes
+from lodgebook.llm.near_dedup import (
+    TILE_WEIGHT,
+    Similarity,
+    _cells_across_classes,
+    drop_near_duplicates,
+    near_duplicate_classes,
+)
 from tests.llm.corpus import ODD_ROWS, blank_separated, documents, prose
 
 
@@ -78,5 +84,16 @@ def test_a_huge_class_meets_a_few_outsiders_in_linear_work(spark):
     assert max(Counter(row.cell for row in cells).values()) < 150
 
 
+def test_rows_repeated_beyond_the_weight_of_a_tile_all_count_and_leave_one(cluster):
+    text, longer = " ".join(prose(1, 100)), " ".join(prose(1, 104))
+    rows = [(1, text), (2, longer), (None, None)] * 600 + [(3, longer), (4, "alone"), (5, "twice"), (5, "twice")]
+    docs = documents(cluster, rows, "row_key", "copy")
+    classes = Counter(map(tuple, near_duplicate_classes(docs, tile_weight=500).collect()))
+    crowds = {(1, 1, 1201): 600, (2, 1, 1201): 600, (None, None, 600): 600}
+    assert classes == {**crowds, (3, 1, 1201): 1, (4, 4, 1): 1, (5, 5, 2): 2}
+    kept = [(*row, "theirs", "theirs") for row in [(1, text), (None, None), (4, "alone"), (5, "twice")]]
+    assert Counter(map(tuple, drop_near_duplicates(docs, tile_weight=500).collect())) == Counter(kept)
+
+
 def test_empty_table(spark):
     assert near_duplicate_classes(documents(spark, [])).isEmpty()
