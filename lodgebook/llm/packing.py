@@ -108,16 +108,23 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add to each row its `sequence_id`, from 0, and its `offset` there, replacing any columns of those names.
 
     Only `length` matters, which must be from 1 to `capacity`. Pieces of one length take their slots in the order of a
-    hash of all their columns, which mixes the sources; equal rows get a slot each. Empty input gives empty output.
+    hash of all their columns, which mixes the sources. Equal rows get a slot each, and if there are very many of them,
+    their place in the input scatters them among the others. Empty input gives empty output.
     """
     spark = pieces.sparkSession
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
+    rows = materialize(
+        pieces.drop("sequence_id", "offset").select(
+            F.col("length").cast("bigint"),
+            F.xxhash64("*").alias("turn"),
+            F.monotonically_increasing_id().alias("number"),
+            F.struct("*").alias("row"),
+        )
+    )
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
-    histogram = dict(pieces.groupBy(fitting).count().collect())
+    histogram = dict(rows.groupBy(fitting).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
 
-    rows = pieces.select(F.col("length").cast("bigint"), F.xxhash64("*").alias("turn"), F.struct("*").alias("row"))
     slots = _small_table(spark, list(plan_best_fit(histogram, capacity)), Slots._fields)
     placed = _ranked(rows, histogram).join(slots, "length").withColumn("slot", F.expr("rank - first_rank"))
     return placed.where("slot >= 0 AND slot < count").selectExpr(
@@ -145,7 +152,7 @@ def _ranked(rows: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     groups = _GROUPS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     total = sum(histogram.values())
     splits = [(length, math.ceil(groups * count / total)) for length, count in histogram.items()]
-    split = rows.join(_small_table(spark, splits, ("length", "parts")), "length")
+    split = _scattered(rows, math.ceil(total / groups)).join(_small_table(spark, splits, ("length", "parts")), "length")
     split = split.withColumn("part", F.expr("((turn >> 32) + 2147483648) * parts >> 32"))
 
     before = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")
@@ -155,6 +162,16 @@ def _ranked(rows: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     return ranked.select("length", "row", (F.col("before") + in_part - 1).alias("rank"))
 
 
+def _scattered(rows: DataFrame, range_rows: int) -> DataFrame:
+    """Give a `turn` of its own to each of more than `range_rows` rows that share one.
+
+    Each such turn fills a range by itself, so there are fewer of them to broadcast than ranges.
+    """
+    crowded = rows.groupBy("turn").count().where(F.col("count") > range_rows)
+    turn = F.when(F.col("count").isNull(), F.col("turn")).otherwise(F.xxhash64("turn", "number"))
+    return rows.join(F.broadcast(crowded), "turn", "left").select("length", turn.alias("turn"), "row")
+
+
 def _small_table(spark: SparkSession, rows: list[tuple], columns: tuple[str, ...]) -> DataFrame:
     values = np.array(rows, np.int64).reshape(-1, len(columns))
     return F.broadcast(spark.createDataFrame(pa.table(dict(zip(columns, values.T)))))

@@ -73,6 +73,21 @@ def test_documents_can_be_read_back_from_their_sequences(cluster):
     assert gapless_fills(places) == best_fit_one_by_one([row.length for row in pieces], 1024)
 
 
+def test_a_third_of_all_pieces_may_be_equal(cluster):
+    pieces = cluster.range(0, 6000, 1, 4).selectExpr("IF(id % 3 = 0, -1, id) AS doc_id", "5 AS length")
+    packed = pack_pieces(pieces, capacity=10).collect()
+    assert gapless_fills((row.sequence_id, row.offset, row.length) for row in packed) == [10] * 3000
+    # Ranked in one task, the equal pieces would take adjacent slots.
+    by_tenth = Counter(row.sequence_id // 300 for row in packed if row.doc_id == -1)
+    assert by_tenth.total() == 2000 and max(by_tenth.values()) < 260
+
+
+def test_ordinary_pieces_are_packed_alike_however_they_are_partitioned(spark):
+    layouts = (spark.range(0, 500, 1, parts).selectExpr("id AS doc_id", "id % 9 + 1 AS length") for parts in (1, 5))
+    one, other = (sorted(pack_pieces(pieces, capacity=10).collect()) for pieces in layouts)
+    assert one == other
+
+
 def test_any_columns_travel_with_a_piece(spark):
     pieces = spark.range(6).selectExpr("3 AS length", "'theirs' AS rank", "'theirs' AS row", "'old' AS offset")
     expected = [(3, "theirs", "theirs", sequence, offset) for sequence in range(3) for offset in (0, 3)]
