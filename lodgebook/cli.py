@@ -13,6 +13,7 @@ from lodgebook.plans.end_to_end import documents_to_room_counts
 from lodgebook.plans.export.sql_reports import STAYS_PER_ROOM, query_export
 from lodgebook.plans.export.tables import export_tables
 from lodgebook.plans.loading.load import load_store
+from lodgebook.plans.loading.retention import erase_expired_guests
 from lodgebook.plans.loading.store import DocumentStore
 from lodgebook.plans.loading.synthesis import DEFAULT_SEED, synthetic_registrations, synthetic_rooms
 from lodgebook.plans.reports.questions import answer_from_store, spender_cards
@@ -68,6 +69,11 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     DocumentStore(spark, args.store).compact()
 
 
+def erase(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write a store's successor without the guests who last left before a date. Remove the old store yourself."""
+    return erase_expired_guests(spark, args.store, args.retain_from, args.successor)
+
+
 def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Arrivals by year and room, the number of luxury rooms and the top spender of a store."""
     return answer_from_store(DocumentStore(spark, args.store))
@@ -156,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--rooms")
 
     add(compact, "store")
+    add(erase, "store", "successor").add_argument("--retain-from", type=datetime.date.fromisoformat, required=True)
     add(report, "store")
     add(spender, "store").add_argument("--searches", metavar="TABLE", help="a Parquet table of saved searches")
 

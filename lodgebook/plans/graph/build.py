@@ -27,6 +27,7 @@ _COLUMNS_BY_LABEL = {
     "Room": ["room_id", "cost", "room_key", "degree"],
     "STAYED": ["doc_key", "client_id", "room_id", "duration"],
 }
+LABELS = tuple(_COLUMNS_BY_LABEL)
 
 
 @dataclass(frozen=True)

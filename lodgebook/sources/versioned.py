@@ -91,6 +91,11 @@ class Ledger:
     def complete(self) -> list[str]:
         return filesystem.matching(self.spark, self.path, "*")
 
+    def continue_from(self, earlier: "Ledger") -> None:
+        """Count the changes of another ledger as complete, so that new ones are numbered after them."""
+        for name in earlier.complete():
+            filesystem.touch(self.spark, f"{self.path}/{name}")
+
 
 @dataclass(frozen=True)
 class KeyedTable(VersionedTable):
