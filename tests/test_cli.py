@@ -9,7 +9,8 @@ import pytest
 
 from lodgebook.catalog import named_queries
 from lodgebook.cli import main
-from tests.support.rows import registration, room, room_envelope, write_table
+from lodgebook.plans.loading.store import DocumentStore
+from tests.support.rows import frame, registration, room, room_envelope, write_table
 
 
 @pytest.mark.usefixtures("spark")
@@ -39,6 +40,14 @@ def test_from_generated_documents_to_every_answer(tmp_path):
     assert answer("spender", store).dropna(subset="last_name").total_cost.tolist() == [report.sum()["top_spender"]]
 
 
+def test_an_erasure_reports_what_went(spark, tmp_path):
+    store, successor, account = (str(tmp_path / name) for name in ("store", "successor", "account"))
+    guests = frame(spark, "registrations", [registration(1), registration(2, 2, arrival="2023-01-01")])
+    DocumentStore(spark, store).adopt(guests, frame(spark, "rooms", [room(1, 1)]))
+    main(["--output", account, "erase", store, successor, "--retain-from", "2022-01-01"])
+    assert pd.read_parquet(account).set_index("name").rows_removed[["client", "room"]].tolist() == [1, 0]
+
+
 @pytest.mark.usefixtures("spark")
 def test_queries_can_be_listed_and_shown(data_root, capsys):
     main(["list"])
