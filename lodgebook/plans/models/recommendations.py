@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from lodgebook.operators.columns import stack
 from lodgebook.operators.joins import lookup
+from lodgebook.operators.neighbours import nearest_by_shared_owners
 from lodgebook.operators.ranking import top_n
-from lodgebook.operators.running import numbered, over_earlier_rows, running_max
+from lodgebook.operators.running import numbered
 from lodgebook.plans.models.evaluation import Evaluated
 from lodgebook.plans.stays import guest_stays
 from lodgebook.scratch import materialize, scratch_folder
@@ -21,29 +22,14 @@ from lodgebook.sources.tables import read_collections
 
 OFFERS = 5
 NEIGHBOURS = 10
-LINK_ORDERS = 6
 _VISIT = ["client_id", "room_id"]
 
 
-def room_links(history: DataFrame, orders: int = LINK_ORDERS) -> DataFrame:
-    """Links `(client_id, room_id, partner)` between the rooms of each guest, at most `2 * orders` for each room.
-
-    Pairing all rooms of a guest would be quadratic. They are instead put into a few random orders, and each is linked
-    to its neighbours there. That gives nearly all pairs of an ordinary guest, and every room of a frequent one counts.
-    """
-    visits = lookup(history, history.groupBy("client_id").count().where("count > 1"), "client_id", "semi")
-    shuffled = visits.selectExpr("*", f"explode(sequence(1, {orders})) AS turn")
-    drawn = shuffled.withColumn("draw", F.xxhash64(*_VISIT, "turn"))
-    chained = over_earlier_rows(drawn, ["client_id", "turn"], ["draw"], last=running_max(F.struct("draw", "room_id")))
-    both_ways = "stack(2, room_id, last.room_id, last.room_id, room_id) AS (room_id, partner)"
-    return chained.where("last IS NOT NULL").selectExpr("client_id", both_ways).distinct()
-
-
 def _similar_rooms(history: DataFrame, neighbours: int) -> DataFrame:
-    """The neighbours of each guest's rooms, with the number of guests that link the two as their `affinity`."""
-    linked = room_links(history).groupBy("room_id", "partner").agg(F.count("*").alias("affinity"))
-    nearest = top_n(linked, neighbours, [F.desc("affinity"), "partner"], "place", ["room_id"])
-    return lookup(history, nearest, "room_id").selectExpr("client_id", "partner AS room_id", "affinity")
+    """The neighbours of each guest's rooms, with the number of guests that the two share as their `affinity`."""
+    nearest = nearest_by_shared_owners(history, "room_id", "client_id", neighbours)
+    partners = nearest.selectExpr("item AS room_id", "partner", "shared AS affinity")
+    return lookup(history, partners, "room_id").selectExpr("client_id", "partner AS room_id", "affinity")
 
 
 def _popular_rooms(history: DataFrame, offers: int) -> DataFrame:

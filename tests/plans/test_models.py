@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter, defaultdict
+from random import Random
 
 import pandas as pd
 import pytest
@@ -196,10 +197,33 @@ def test_a_description_of_rare_terms_is_labelled_with_its_own_terms(spark, given
     assert set(labels["r2"].split()) == {"submarine", "periscope"}
 
 
-def test_room_links_grow_with_the_visits_and_not_with_their_pairs(spark):
-    history = spark.range(100_000).selectExpr("id % 200 AS client_id", "pmod(xxhash64(id), 5000) AS room_id").distinct()
-    per_visit = recommendations.room_links(history, orders=2).groupBy("client_id", "room_id").count()
-    assert per_visit.agg(F.count("*"), F.max("count")).first() == (history.count(), 4)
+def test_offers_count_every_shared_guest_however_many_rooms_they_have(spark):
+    random = Random(1)
+    widths = [80, 70, 60, 50, 40, *(random.randint(1, 3) for _ in range(40))]
+    history = {guest: set(random.sample(range(100), width)) for guest, width in enumerate(widths)}
+    visits = [(room_id, guest) for guest, own in history.items() for room_id in own]
+    nearest = brute_force.nearest_by_shared_owners(visits, recommendations.NEIGHBOURS)
+
+    stays = [registration(n, guest, room_id) for n, (room_id, guest) in enumerate(visits)]
+    tables = frame(spark, "registrations", stays), frame(spark, "rooms", [room(n, n) for n in range(100)])
+    offers = sorted(recommendations.room_recommendations(*tables, CUTOFF).output.collect())
+    for guest, own in history.items():
+        affinity = Counter()
+        for room_id, _, partner, shared, _ in nearest:
+            if room_id in own:
+                affinity[partner] += shared
+        best = sorted((affinity[new] for new in range(100) if new not in own), reverse=True)
+        assert [affinity[row.room_id] for row in offers if row.client_id == guest] == best[: recommendations.OFFERS]
+
+
+def test_offers_do_not_pair_up_the_rooms_of_a_guest_who_stayed_everywhere(spark):
+    """Pairing this guest's rooms would take ten billion rows."""
+    ids = spark.range(100_000).toDF("room_id")
+    rooms = ids.crossJoin(frame(spark, "rooms", [room(1, 1)]).drop("room_id"))
+    everywhere = ids.crossJoin(frame(spark, "registrations", [registration(1)]).drop("room_id"))
+    others = frame(spark, "registrations", [registration(2, 2, 500), registration(3, 3, 500), registration(4, 3, 900)])
+    offers = recommendations.room_recommendations(everywhere.unionByName(others), rooms, CUTOFF).output
+    assert_rows(offers.where("client_id = 2"), [(2, 1, 900), (2, 2, 0), (2, 3, 1), (2, 4, 2), (2, 5, 3)])
 
 
 def test_a_model_can_report_to_the_same_path_again(spark, tmp_path):
