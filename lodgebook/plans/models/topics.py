@@ -2,9 +2,11 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lodgebook.operators.columns import stack
+from lodgebook.operators.joins import lookup
 from lodgebook.operators.learning import fit_kmeans
 from lodgebook.operators.ranking import top_n
 from lodgebook.operators.text_index import with_terms
@@ -23,7 +25,7 @@ def description_topics(rooms: DataFrame, topics: int = TOPICS, term_buckets: int
 
     Topics are k-means clusters of unit TF-IDF vectors, into which every term is hashed. Each distinct set of terms
     counts once, so a text pasted into many rooms does not claim a topic for itself. An `UNTYPICAL` room is described
-    by its own first terms.
+    by the rarest terms of its whole description.
     """
     described = with_terms(rooms.select("doc_key", "room_id", "description"), "description")
     documents = materialize(described.select("doc_key", "room_id", F.array_distinct("terms").alias("terms")))
@@ -42,14 +44,23 @@ def description_topics(rooms: DataFrame, topics: int = TOPICS, term_buckets: int
 
     one_per_topic = F.broadcast(_telling_terms(model.transform(vectorizer.transform(texts))))
     assigned = model.transform(vectorizer.transform(documents)).join(one_per_topic, "prediction", "left")
-    verdict = f"""CASE
-        WHEN arrays_overlap(terms, telling) THEN struct(prediction AS topic, telling)
-        WHEN size(terms) > 0 THEN struct({UNTYPICAL} AS topic, slice(terms, 1, {TELLING_TERMS}) AS telling) END"""
-    return assigned.withColumn("verdict", F.expr(verdict)).selectExpr(
-        "doc_key", "room_id", "verdict.topic", "array_join(verdict.telling, ' ') AS telling_terms"
+    topic = f"CASE WHEN arrays_overlap(terms, telling) THEN prediction WHEN size(terms) > 0 THEN {UNTYPICAL} END"
+    assigned = materialize(assigned.selectExpr("doc_key", "room_id", f"{topic} AS topic", "terms", "telling"))
+    is_untypical = F.col("topic").eqNullSafe(UNTYPICAL)
+    labelled = stack(assigned.where(~is_untypical), _rarest_terms(assigned.where(is_untypical), texts))
+    return labelled.selectExpr(
+        "doc_key", "room_id", "topic", "IF(topic IS NULL, NULL, array_join(telling, ' ')) AS telling_terms"
     )
 
 
+def _rarest_terms(documents: DataFrame, texts: DataFrame) -> DataFrame:
+    """Per document, its terms of highest IDF. They are counted unhashed, so none takes on the frequency of another."""
+    uses = texts.select(F.explode("terms").alias("term")).groupBy("term").count()
+    document = ["doc_key", "room_id", "topic"]
+    own = documents.select(*document, F.explode("terms").alias("term"))
+    return _best_terms(lookup(own, uses, "term"), F.asc("count"), document)
+
+
 def _telling_terms(assigned: DataFrame) -> DataFrame:
     """Per topic, the terms whose share of its texts most exceeds their share of all others."""
     assigned = materialize(assigned.select("prediction", "terms"))
@@ -58,8 +69,12 @@ def _telling_terms(assigned: DataFrame) -> DataFrame:
     elsewhere = F.sum("count").over(Window.partitionBy("term")) - F.col("count")
     lead = F.col("count") / F.col("texts") - elsewhere / F.greatest(assigned.count() - F.col("texts"), F.lit(1))
     leading = uses.join(F.broadcast(one_per_topic), "prediction").withColumn("lead", lead).where("lead > 0")
-    best = top_n(leading, TELLING_TERMS, [F.desc("lead"), "term"], "place", ["prediction"])
-    return best.groupBy("prediction").agg(F.expr("sort_array(collect_list(struct(place, term))).term AS telling"))
+    return _best_terms(leading, F.desc("lead"), ["prediction"])
+
+
+def _best_terms(terms: DataFrame, order: Column, per: list[str]) -> DataFrame:
+    best = top_n(terms, TELLING_TERMS, [order, "term"], "place", per)
+    return best.groupBy(*per).agg(F.expr("sort_array(collect_list(struct(place, term))).term AS telling"))
 
 
 def run_description_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -197,6 +197,15 @@ def test_a_description_of_rare_terms_is_labelled_with_its_own_terms(spark, given
     assert set(labels["r2"].split()) == {"submarine", "periscope"}
 
 
+def test_an_untypical_room_is_labelled_with_its_rarest_terms_wherever_they_stand(spark):
+    usual = ["bed desk lamp chair sofa shelf rug mirror", "pool sauna gym spa bar lounge terrace garden"]
+    opening, ending = "airy big calm clean cosy dry neat quiet", "yurt yak wool steppe saddle tent stove"
+    texts = [f"{usual[n % 2]} wing{n}" for n in range(40)] + [opening, f"{opening} {ending}", f"{ending} {opening}"]
+    found = topics.description_topics(frame(spark, "rooms", [room(n, n, text) for n, text in enumerate(texts)]), 2)
+    label = "saddle steppe stove tent wool yak yurt airy"
+    assert_rows(found.where("room_id > 40"), [(f"r{n}", n, topics.UNTYPICAL, label) for n in (41, 42)])
+
+
 def test_offers_count_every_shared_guest_however_many_rooms_they_have(spark):
     random = Random(1)
     widths = [80, 70, 60, 50, 40, *(random.randint(1, 3) for _ in range(40))]
