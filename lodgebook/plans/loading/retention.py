@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lodgebook import filesystem
 from lodgebook.functions.dates import leaving_day
 from lodgebook.operators.columns import stack
-from lodgebook.operators.joins import lookup
+from lodgebook.operators.joins import with_keys_in
 from lodgebook.plans.graph.build import LABELS
 from lodgebook.plans.loading.store import DocumentStore
 from lodgebook.plans.search.index import ALL_TEXTS
@@ -36,9 +36,8 @@ def retained_registrations(registrations: DataFrame, retain_from: datetime.date)
     """
     end = leaving_day("coalesce(arrival_date, date(stored_at))", "greatest(duration_days, 0)")
     is_recent = F.coalesce(end >= F.unix_date(F.lit(retain_from)), F.lit(True))
-    current = registrations.where(is_recent).select("client_id", F.lit(True).alias("_is_current")).distinct()
-    marked = lookup(registrations, current, "client_id", "left")
-    return marked.where(is_recent | F.col("_is_current")).drop("_is_current")
+    recent = registrations.where(is_recent)
+    return stack(recent, with_keys_in(registrations.where(~is_recent), recent.select("client_id")))
 
 
 def erase_expired_guests(
