@@ -39,10 +39,12 @@ def spender_cards(store: DocumentStore, requests: DataFrame | None = None) -> Da
     stays = graph.priced_edges()
     selected = [stays.selectExpr("*", "bigint(NULL) AS request_id")]
     if requests is not None:
-        found = materialize(search_index(store.text_index, requests))
-        documents = found.where("field_name = 'description'").selectExpr("request_id", "doc_key AS room_key")
+        # Searched apart, each part reads only its own fields and is used once, as it lies partitioned by document.
+        in_rooms = search_index(store.text_index, requests.where("field_name = 'description'"))
+        in_guests = search_index(store.text_index, requests.where("field_name != 'description'"))
+        documents = in_rooms.selectExpr("request_id", "doc_key AS room_key")
         rooms = documents.join(graph.rooms, "room_key").select("request_id", "room_id")
-        selected += [lookup(stays, rooms, "room_id"), stays.join(found.where("field_name != 'description'"), "doc_key")]
+        selected += [lookup(stays, rooms, "room_id"), stays.join(in_guests, "doc_key")]
     winners = materialize(leaderboard(spend_totals(stack(*selected), "request_id"), 1, "request_id"))
     cards = with_keys_in(graph.clients, winners.select("client_id")).drop("degree")
     return winners.join(cards, "client_id").select("request_id", "client_id", "total_cost", *cards.columns[1:])
