@@ -33,8 +33,21 @@ def first_record(file_text: Column | str) -> Column:
 
 def split_fields(record: Column | str) -> Column:
     """The unquoted fields of one record, as an array."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.transform(fields, _unquote)
+    return F.transform(_raw_fields(record), _unquote)
+
+
+def split_well_formed(record: Column | str) -> Column:
+    """`split_fields` for a record in which quotes only enclose fields or stand doubled inside them."""
+
+    def unquote(field: Column) -> Column:
+        inner = field.substr(F.lit(2), F.length(field) - 2)
+        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+    return F.transform(_raw_fields(record), unquote)
+
+
+def _raw_fields(record: Column | str) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
 
 
 def _unquote(field: Column) -> Column:

@@ -21,7 +21,7 @@ from lodgebook.plans.stays import in_known_rooms, with_stay_dates
 from lodgebook.schemas import CARD
 from lodgebook.scratch import scratch_folder
 from lodgebook.session import run_together
-from lodgebook.sources.csv_export import EXPORT_SCHEMAS, CsvFolders, with_headings, write_csv
+from lodgebook.sources.csv_export import EXPORT_SCHEMAS, CsvFolders, LargeCsvFiles, with_headings, write_csv
 from lodgebook.sources.tables import read_collections, read_spread, read_table
 
 # The arrival date that the clients table shows for a registration without one.
@@ -132,9 +132,10 @@ def export_tables(
     return CsvFolders(rooms.sparkSession, base_path)
 
 
-def read_back(spark: SparkSession, base_path: str, name: str) -> DataFrame:
+def read_back(spark: SparkSession, base_path: str, name: str, single_file: bool = False) -> DataFrame:
     """A table as this job wrote it. It never writes a null, so an empty text field is an empty string."""
-    return CsvFolders(spark, base_path).table(name, EXPORT_SCHEMAS[name]).fillna("")
+    export = LargeCsvFiles if single_file else CsvFolders
+    return export(spark, base_path).table(name, EXPORT_SCHEMAS[name]).fillna("")
 
 
 def run_export_tables_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +158,7 @@ def run_rooms_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the rooms table as a single CSV file, and show it as written."""
     base_path = scratch_folder(spark, "export")
     export_table("rooms", rooms_rows(read_table(spark, data_dir, "rooms")), base_path, single_file=True)
-    return read_back(spark, base_path, "rooms").selectExpr("id", "description", "int(price_per_day)")
+    return read_back(spark, base_path, "rooms", single_file=True).selectExpr("id", "description", "int(price_per_day)")
 
 
 def run_stays_table(spark: SparkSession, data_dir: str) -> DataFrame:

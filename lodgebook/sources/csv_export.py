@@ -3,12 +3,19 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lodgebook import filesystem
-from lodgebook.functions.csv_text import DIALECT, first_record, split_fields, split_records, typed_value
+from lodgebook.functions.csv_text import (
+    DIALECT,
+    first_record,
+    split_fields,
+    split_records,
+    split_well_formed,
+    typed_value,
+)
 from lodgebook.operators.columns import compute_once
 from lodgebook.schemas import GUEST_FIELDS, ROOM_FIELDS
 from lodgebook.sources.tables import TABLE_SCHEMAS, MissingTableError, spread
@@ -112,12 +119,15 @@ class CsvFolders(CsvExport):
         self.spark = spark
         self.base_path = base_path
 
-    def _read(self, folder: str, schema: StructType | None = None) -> DataFrame:
+    def _path(self, folder: str) -> str:
         path = f"{self.base_path}/{folder}"
         if not filesystem.exists(self.spark, path):
             raise MissingTableError(folder, path)
+        return path
+
+    def _read(self, folder: str, schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read.options(**DIALECT, header=True)
-        return reader.csv(path, schema, multiLine=True, recursiveFileLookup=True)
+        return reader.csv(self._path(folder), schema, multiLine=True, recursiveFileLookup=True)
 
     def header(self, folder: str) -> list[str]:
         return self._read(folder).columns
@@ -127,6 +137,51 @@ class CsvFolders(CsvExport):
         return text.select(F.lit(folder).alias("folder"), F.array("*").cast("array<string>").alias("fields"))
 
 
+class LargeCsvFiles(CsvFolders):
+    """Folders as `write_csv` left them, in which many tasks share each file, at the cost of shuffling its text.
+
+    Spark's reader gives one task a whole file if fields may span lines. Here the file is read as lines instead.
+    All its quotes are paired, so a line ends a record exactly if the number of quotes up to its end is even.
+    """
+
+    def records(self, folder: str, header: list[str]) -> DataFrame:
+        lines = self.spark.read.text(self._path(folder), lineSep="\n", recursiveFileLookup=True).selectExpr(
+            "value",
+            "_metadata.file_path AS file",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS line",
+            """octet_length(value) - octet_length(replace(value, '"', '')) AS quotes""",
+        )
+        grouped = _with_record_number(lines).where("record > 0").groupBy("file", "record")
+        texts = grouped.agg(F.array_join(F.sort_array(F.collect_list("piece")).value, "\n").alias("text"))
+        return compute_once(texts, fields=split_well_formed("text")).select(F.lit(folder).alias("folder"), "fields")
+
+
+def _with_record_number(lines: DataFrame) -> DataFrame:
+    """Each line as a sortable `piece` of a `record`, which is numbered from 0 in its `file`.
+
+    A block counts its record ends twice: as if it began outside quotes, and as if inside. One row per block then
+    tells which is true, and how many records ended before it.
+    """
+    in_block, in_file = Window.partitionBy("file", "block").orderBy("line"), Window.partitionBy("file").orderBy("block")
+
+    def before(value: Column, order: WindowSpec) -> Column:
+        return F.sum(value).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - value
+
+    quotes, odd = F.col("quotes"), F.col("odd")
+    marked = lines.withColumn("odd", (before(quotes, in_block) + quotes) % 2)
+    blocks = (
+        marked.groupBy("file", "block")
+        .agg(F.sum(quotes).alias("quotes"), F.sum(odd).alias("odd"), F.sum(1 - odd).alias("even"))
+        .withColumn("inside", before(quotes, in_file) % 2 == 1)
+        .select("file", "block", "inside", before(F.expr("IF(inside, odd, even)"), in_file).alias("ended"))
+    )
+    counted = marked.withColumns({"odd_before": before(odd, in_block), "even_before": before(1 - odd, in_block)})
+    return counted.join(blocks, ["file", "block"]).selectExpr(
+        "file", "ended + IF(inside, odd_before, even_before) AS record", "struct(block, line, value) AS piece"
+    )
+
+
 class CsvArchive(CsvExport):
     """An export packed into a table of `(file_id, folder, file_text)`, one row per file."""
 
