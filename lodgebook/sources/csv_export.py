@@ -42,6 +42,7 @@ _HEADINGS = {
 }
 # A file whose fields may span lines is read by one task, so files are kept to a task's size.
 _RECORDS_PER_FILE = 500_000
+_BYTES_PER_FILE = 2**26
 _SQL_TYPES = {"integer": "bigint", "date": "date", "string": "string"}
 
 
@@ -61,10 +62,20 @@ def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
     """
     target = filesystem.checked_output(rows.sparkSession, path)
     writer = rows.repartition(1).write if single_file else rows.write
-    limit = 0 if single_file else _RECORDS_PER_FILE
+    limit = 0 if single_file else _records_per_file(rows)
     writer.options(**DIALECT, header=True, maxRecordsPerFile=limit).csv(target, mode="overwrite")
 
 
+def _records_per_file(rows: DataFrame) -> int:
+    """As many records as hold a file's worth of text, in the partition where they are longest on average."""
+    sizes = [F.zeroifnull(F.octet_length(rows[n])) for n, (_, kind) in enumerate(rows.dtypes) if kind == "string"]
+    if not sizes:
+        return _RECORDS_PER_FILE
+    measured = rows.select(F.spark_partition_id().alias("part"), sum(sizes, F.expr("0L")).alias("bytes"))
+    (widest,) = measured.groupBy("part").agg(F.avg("bytes").alias("bytes")).agg(F.max("bytes")).first()
+    return max(1, min(_RECORDS_PER_FILE, int(_BYTES_PER_FILE / (widest or 1))))
+
+
 def profile_fields(records: DataFrame) -> DataFrame:
     """Per folder and field position, from all records: `inferred_type`, `present`, `filled`, `max_length`."""
     values = records.select("folder", F.posexplode("fields").alias("pos", "value"))
